@@ -1,0 +1,16 @@
+"""Loading the decoder's many sources into the one `user_events` table."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from lendlake.settings import Settings
+from lendlake.sources.families import read_event_sources
+from lendlake.storage.tables import Table
+
+
+def load_event_sources(spark: SparkSession, folder: str, path: str, settings: Settings) -> Table:
+    """Store the events of all sources in `folder` at `path`, partitioned by event date."""
+    table = Table(spark, path, partition_by="evt_block_date")
+    table.overwrite(read_event_sources(spark, folder, settings))
+    return table
