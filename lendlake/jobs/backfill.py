@@ -15,8 +15,7 @@ def store_backfill(backfill_logs: DataFrame, events: Table, quarantine: Table) -
 
     Both tables are replaced, so a rerun adds nothing. The raw logs are scanned once.
     """
-    scratch = Scratch.for_session(backfill_logs.sparkSession, "backfill")
-    decoded = scratch.save(backfill_logs.select("*", event_day()))
-    events.overwrite(logs.recovered_events(decoded))
-    quarantine.overwrite(logs.rejected_logs(decoded).select("*", event_day()))
-    scratch.remove()
+    with Scratch.for_session(backfill_logs.sparkSession, "backfill") as scratch:
+        decoded = scratch.save(backfill_logs)
+        events.overwrite(logs.recovered_events(decoded).select("*", event_day()))
+        quarantine.overwrite(logs.rejected_logs(decoded).select("*", event_day()))

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 
 def ordered_scan(
@@ -39,7 +40,9 @@ def ordered_scan(
         summary[name] = F.sum(value)
         carry[name] = F.sum(name).over(across.rowsBetween(start, -1))
         so_far = F.sum(value).over(within.rowsBetween(start, Window.currentRow))
-        result[name] = F.zeroifnull(so_far) + F.zeroifnull(f"_carry.{name}")
+        addend = _addend_type(rows, value)
+        here, before = (F.zeroifnull(part).cast(addend) for part in (so_far, f"_carry.{name}"))
+        result[name] = here + before
     for name, value in (overall or {}).items():
         summary[name] = F.sum(value)
         carry[name] = F.sum(name).over(across.rowsBetween(start, end))
@@ -61,5 +64,13 @@ def ordered_scan(
     return chunked.join(carried, piece).select(*rows.columns, *_named(result))
 
 
+def _addend_type(rows: DataFrame, value: Column) -> DataType:
+    """The type in which two partial sums add up without Spark dropping a decimal place."""
+    kind = rows.select(F.sum(value)).schema[0].dataType
+    if isinstance(kind, DecimalType) and kind.scale > 0:
+        return DecimalType(min(kind.precision, 37), kind.scale)
+    return kind
+
+
 def _named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

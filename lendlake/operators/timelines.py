@@ -39,17 +39,23 @@ def covers(start: Column, end: Column, point: Column) -> Column:
     return (start <= point) & (end.isNull() | (point < end))
 
 
-def merge_timelines(keys: Sequence[str], **timelines: DataFrame) -> DataFrame:
+def merge_timelines(
+    keys: Sequence[str], *, spread_by: str | None = None, **timelines: DataFrame
+) -> DataFrame:
     """Stretches during which none of the timelines changes.
 
     Each timeline becomes a struct column of its name that holds its latest row, including that
     row's own `day`, and is null before its first. Whole rows are carried, so a value that changes
     to null stays null instead of reviving an older one. It all takes one shuffle and one sort.
+
+    `spread_by` names one of the keys to shuffle by, so that later groupings by it need no shuffle.
     """
     changes = stack(
         timeline.select(*keys, "day", _state(timeline, keys).alias(name))
         for name, timeline in timelines.items()
     )
+    if spread_by:
+        changes = changes.repartition(spread_by)
     in_force = {name: F.last(name, ignorenulls=True).over(so_far(keys)) for name in timelines}
     stretches = with_next_update(changes.withColumns(in_force), keys)
     superseded = F.coalesce(F.col("next_update_day") == F.col("day"), F.lit(False))
@@ -95,6 +101,12 @@ def days_between(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def months_between(first: Column, last: Column) -> Column:
+    """One row per month, as its first day, that has a day from `first` through `last`."""
+    months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+    return F.explode(F.when(first <= last, months))
+
+
 def expand_to_days(stretches: DataFrame, first_day: date | None, last_day: date) -> DataFrame:
     """Repeat each stretch for every `day` on which it holds within the period."""
     first = F.greatest("day", F.lit(first_day).cast("date"))
@@ -102,6 +114,12 @@ def expand_to_days(stretches: DataFrame, first_day: date | None, last_day: date)
     return stretches.withColumn("day", days_between(first, last)).drop("next_update_day")
 
 
+def on_days(stretches: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Repeat each stretch for those of the given days on which it holds."""
+    holds = F.filter(F.lit(list(days)), lambda d: covers(F.col("day"), F.col("next_update_day"), d))
+    return stretches.withColumn("day", F.explode(holds)).drop("next_update_day")
+
+
 def clip(stretches: DataFrame, start: date | None, end: date | None) -> DataFrame:
     """The parts of the stretches from `start` until before `end`; None leaves that side alone."""
     day, next_update = F.col("day"), F.col("next_update_day")

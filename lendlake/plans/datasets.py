@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.keys import MARKET
+from lendlake.operators.timelines import expand_to_days
 from lendlake.plans import (
     actions,
     fees,
@@ -51,6 +52,10 @@ class Datasets:
         """The datasets over a folder of inputs, with default settings, or those given."""
         return source if isinstance(source, Datasets) else cls(Inputs.from_folder(spark, source))
 
+    def known_before(self, day: date) -> Datasets:
+        """The datasets derived from the events and prices before a day alone."""
+        return Datasets(self.inputs.dated_before(day), self.settings.on(day))
+
     def decoded(self, name: str) -> DataFrame:
         """An input of decoded events or calls, without its strays."""
         return without_strays(self.inputs[name], self.settings)
@@ -138,14 +143,30 @@ class Datasets:
             return self.stored["daily_market_stats"]
         return self.build_market_stats()
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        """`all_user_transactions`."""
+        if "all_user_transactions" in self.stored:
+            return self.stored["all_user_transactions"]
+        return self.build_ledger()
+
     @cached_property
     def ledger_entries(self) -> DataFrame:
         """The rows of the ledger with their market's columns, but not always with prices."""
         if "all_user_transactions" in self.stored:
-            return ledger.as_entries(self.stored["all_user_transactions"])
+            return ledger.as_entries(self.ledger)
         entries = ledger.entries(self.lending_actions, self.transfer_legs)
         return ledger.with_market_day(entries, self.market_info)
 
+    @cached_property
+    def valued_actions(self) -> DataFrame:
+        """The rows of the ledger that are no transfers, with their `amount_usd`."""
+        if "all_user_transactions" in self.stored:
+            return self.ledger_entries.where(F.col("action").isin(actions.ACTIONS))
+        return ledger.with_usd_value(
+            self.lending_actions, self.market_info, self.inputs["prices_minute"], self.settings
+        )
+
     @cached_property
     def user_stats(self) -> DataFrame:
         """`daily_user_stats`."""
@@ -153,13 +174,17 @@ class Datasets:
             return self.stored["daily_user_stats"]
         return self.build_user_stats()
 
-    def balances(self, since: date | None = None) -> DataFrame:
-        """Every position's valued shares and debt on each day, closed positions included."""
-        stretches = positions.position_stretches(
+    def position_stretches(self, since: date | None = None) -> DataFrame:
+        """Stretches of every position's shares and debt, exact from a day on."""
+        return positions.position_stretches(
             positions.daily_activity(self.ledger_entries, since),
             positions.debt_history(self.user_events, since),
         )
-        return positions.daily_balances(stretches, self.market_info, since, self.settings.as_of)
+
+    def balances(self, since: date | None = None) -> DataFrame:
+        """Every position's valued shares and debt on each day, closed positions included."""
+        days = expand_to_days(self.position_stretches(since), since, self.settings.as_of)
+        return positions.with_balances(days, self.market_info)
 
     def build_market_info(self, since: date | None = None) -> DataFrame:
         """The rows of `daily_market_info` from a day on. Settings come from all history."""

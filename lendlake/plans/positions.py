@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import round_half_away, scale_down, share_difference, sum_if
 from lendlake.functions.times import DAY
-from lendlake.keys import MARKET_DAY, POSITION
+from lendlake.keys import MARKET, MARKET_DAY, POSITION
 from lendlake.operators.rows import latest_per_key
-from lendlake.operators.timelines import expand_to_days, merge_timelines, so_far, with_next_update
+from lendlake.operators.timelines import merge_timelines, so_far, with_next_update
 from lendlake.plans.actions import ACTIONS, TRANSFER_IN, TRANSFER_OUT
+from lendlake.plans.registry import DESCRIPTION
 from lendlake.sources.families import DEBT_EVENTS
 
 DAILY_AMOUNTS = [*(f"daily_{action}" for action in ACTIONS), "net_daily_supply", "net_daily_borrow"]
@@ -96,7 +97,8 @@ def debt_history(user_events: DataFrame, since: date | None = None) -> DataFrame
 def position_stretches(activity: DataFrame, debts: DataFrame, **others: DataFrame) -> DataFrame:
     """Stretches of each position's `state`, `debt` and other timelines, once its calendar is open.
 
-    Decimals become doubles here, once per change rather than once per day.
+    Decimals become doubles here, once per change rather than once per day. A wallet's stretches,
+    at most one per market and day, share a partition, so its days can be summed up in place.
     """
     state = with_running_state(activity).select(
         *POSITION,
@@ -109,22 +111,22 @@ def position_stretches(activity: DataFrame, debts: DataFrame, **others: DataFram
         F.col("share_balance").cast("double").alias("shares"),
     )
     debt = debts.select(*POSITION, "day", F.col("account_borrows").cast("double").alias("raw"))
-    return merge_timelines(POSITION, state=state, debt=debt, **others).where(F.col("state.opened"))
+    merged = merge_timelines(POSITION, spread_by="user", state=state, debt=debt, **others)
+    return merged.where(F.col("state.opened"))
 
 
-def daily_balances(
-    stretches: DataFrame, market_info: DataFrame, since: date | None, as_of: date
-) -> DataFrame:
-    """Repeat the stretches for every day, with the market's columns, totals and balances.
+def with_balances(position_days: DataFrame, market_info: DataFrame) -> DataFrame:
+    """Add the market's description, and the totals and balances, to days of position stretches.
 
     All four balances are null on a day without market information.
     """
+    descriptions = latest_per_key(market_info, MARKET, ["day", *DESCRIPTION]).drop("day")
+    values = market_info.select(*MARKET_DAY, "exchange_rate", "price", "underlying_token_decimals")
     supply = F.col("state.shares") * F.col("exchange_rate")
     debt = scale_down(F.col("debt.raw"), F.col("underlying_token_decimals"))
-    market_days = market_info if since is None else market_info.where(F.col("day") >= since)
     return (
-        expand_to_days(stretches, since, as_of)
-        .join(market_days, MARKET_DAY, "left")
+        position_days.join(values, MARKET_DAY, "left")
+        .join(descriptions, MARKET, "left")
         .withColumns(
             {
                 **{name: F.col(f"state.{name}") for name in TOTALS},

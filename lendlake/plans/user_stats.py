@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import flag
 from lendlake.keys import POSITION, WALLET
+from lendlake.operators.timelines import expand_to_days
 from lendlake.plans import positions
 from lendlake.plans.actions import ACTIONS
 from lendlake.plans.fees import PAYER, fee_columns
@@ -63,12 +64,12 @@ def daily_user_stats(
         fees=held.join(fee_timeline, PAYER),
         segments=held.join(segment_history, WALLET),
     )
-    days = positions.daily_balances(_cut_closed(stretches), market_info, since, settings.as_of)
+    days = expand_to_days(_cut_closed(stretches), since, settings.as_of)
 
     today = F.when(F.col("state.day") == F.col("day"), F.col("state"))
     did = {action: flag(today[f"daily_{action}"] > 0) for action in ACTIONS}
     active = flag(sum((did[action] for action in settings.active_actions), F.lit(0)) > 0)
-    described = days.withColumns(
+    described = positions.with_balances(days, market_info).withColumns(
         {
             **{name: today[name] for name in ("num_txs", *positions.DAILY_AMOUNTS)},
             "net_daily_flow": today["net_shares"] * F.col("exchange_rate"),

@@ -27,7 +27,9 @@ _ON_ONE_MACHINE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Without its native library, Hadoop starts a process for each local file that it creates.
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"
-    " -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -Xmn1g",
+    " -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn384m",
+    # By default every sort and aggregation starts by clearing up to 64 MB, however few its rows.
+    "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }

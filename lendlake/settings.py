@@ -102,6 +102,9 @@ class Settings:
     # Manipulated markets, whose interest accrued on bad debt and is no revenue.
     no_revenue_markets: Sequence[str] = ("0xe92992bbdf266f1315482cc3bfe10e17e0e37a37",)
 
+    # An asset whose symbol contains this text is a stablecoin.
+    stable_mark: str = "USD"
+
     # The actions that make a position count as active on a day. Borrowing alone does not.
     active_actions: Sequence[str] = ("supply", "redeem", "repay")
 

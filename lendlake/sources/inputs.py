@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import moment
-from lendlake.sources.schemas import DATED_BY, SCHEMAS, conform
+from lendlake.sources.schemas import DATED_BY, SCHEMAS, conform, ddl
+from lendlake.storage.files import Location
 
 
 class Inputs:
@@ -29,6 +30,21 @@ class Inputs:
         """Inputs registered as tables or views of one database."""
         return cls(lambda name: spark.table(f"{database}.{name}"))
 
+    @classmethod
+    def from_landing(
+        cls, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> Inputs:
+        """Inputs as streams of the Parquet files that arrive in `<folder>/<table>`."""
+
+        def load(name: str) -> DataFrame:
+            path = f"{folder}/{name}"
+            if Location(spark, path).children():
+                conform(spark.read.parquet(path), SCHEMAS[name], path)
+            limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+            return spark.readStream.schema(ddl(SCHEMAS[name])).options(**limit).parquet(path)
+
+        return cls(load)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = conform(self._load(name), SCHEMAS[name], name)

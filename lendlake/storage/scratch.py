@@ -31,10 +31,10 @@ class Scratch:
         file_system.deleteOnExit(path)
         return scratch
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, name: str = "rows") -> DataFrame:
         """Write the rows into this folder and return them as read back."""
-        rows.write.parquet(f"{self.path}/rows")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.path}/rows")
+        rows.write.parquet(f"{self.path}/{name}")
+        return self._location.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
 
     def remove(self) -> None:
         """Free the space. Frames that read from this folder become unusable."""
@@ -42,6 +42,12 @@ class Scratch:
         file_system.cancelDeleteOnExit(path)
         file_system.delete(path, True)
 
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, now, for a frame that is read several times."""
