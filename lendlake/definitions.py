@@ -32,4 +32,4 @@ def definition_sql(name: str, extra: Mapping[str, str] | None = None) -> str:
         yield current
 
     steps = [f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(in_order(name))]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return _USES.sub("", "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}")

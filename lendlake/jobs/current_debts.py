@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.keys import POSITION
-from lendlake.operators.rows import latest_per_key
-from lendlake.plans.positions import DEBT_ORDER, debt_events
-from lendlake.storage.tables import BUCKETS, BucketedTable
+from lendlake.plans.positions import DEBT_ORDER
+from lendlake.storage.tables import BucketedTable
 
 
 class CurrentDebts:
@@ -18,23 +17,21 @@ class CurrentDebts:
     cannot change the result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
         self.table = BucketedTable(spark, path, POSITION, buckets)
 
-    def merge(self, user_events: DataFrame) -> None:
+    def merge(self, debt_events: DataFrame) -> None:
         """Insert new positions and update those for which the batch has a later event."""
-        reported = self.table.with_bucket(debt_events(user_events).select(*POSITION, *DEBT_ORDER))
-        keys = [*POSITION, self.table.partition_by]
-        self.table.merge(
-            reported, lambda old, new: latest_per_key(old.unionByName(new), keys, DEBT_ORDER)
-        )
-
-    def load_by_month(self, user_events: DataFrame) -> None:
-        """Merge a long history in one batch per month of arrival, so a stop loses little work."""
+        self.table.keep_latest(debt_events, DEBT_ORDER)
+
+    def load_by_month(self, debt_events: DataFrame) -> None:
+        """Merge a long history in one batch per month of arrival, oldest first."""
         month = F.trunc(F.to_date("ingested_at"), "month")
-        months = sorted(row[0] for row in user_events.select(month).distinct().collect())
-        for batch in [user_events.where(month == first) for first in months] or [user_events]:
-            self.merge(batch)
+        months = sorted(row[0] for row in debt_events.select(month).distinct().collect())
+        for first_day in months:
+            self.merge(debt_events.where(month == first_day))
+        if not months:
+            self.merge(debt_events)
 
     def read(self) -> DataFrame:
         """One row per position, including those whose debt is 0 or unknown."""

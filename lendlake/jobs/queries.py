@@ -14,6 +14,7 @@ from lendlake.jobs.current_debts import CurrentDebts
 from lendlake.jobs.segment_versions import SegmentVersions
 from lendlake.jobs.warehouse import TABLES, Warehouse
 from lendlake.plans.datasets import Datasets, Source
+from lendlake.plans.positions import debt_events
 from lendlake.storage.scratch import materialize, target_or_scratch
 from lendlake.storage.tables import Table
 
@@ -61,8 +62,10 @@ def current_debt_upsert(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Merge all borrows and repays, month by month, into the table of current debts."""
-    debts = CurrentDebts(spark, f"{target_or_scratch(spark, target, 'debts')}/current_debts")
-    debts.load_by_month(Datasets.open(spark, source).user_events)
+    data = Datasets.open(spark, source)
+    folder = target_or_scratch(spark, target, "debts")
+    debts = CurrentDebts(spark, f"{folder}/current_debts", data.settings.position_buckets)
+    debts.load_by_month(debt_events(data.user_events))
     return debts.read()
 
 

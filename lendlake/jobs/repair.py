@@ -40,7 +40,7 @@ def stale_partitions(table: Table, current: DataFrame) -> DataFrame:
 
 def repair(table: Table, current: DataFrame) -> DataFrame:
     """Make the table equal `current` by replacing its stale partitions, and return those."""
-    table.prepare(current.schema)
+    table.recover()
     stale = materialize(stale_partitions(table, current), "stale-partitions")
     rows_after = dict(stale.select(table.partition_by, "rows_after").collect())
     if refilled := [partition for partition, count in rows_after.items() if count]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import DAY
+from lendlake.jobs.repair import repair
 from lendlake.operators.rows import stack
 from lendlake.plans.datasets import Datasets
 from lendlake.plans.ledger import EXACT_COLUMNS
@@ -116,9 +117,7 @@ class Warehouse:
         those that read it are skipped, the others are still written, and `RunFailed` is raised.
         `on_stored` is told the name of each table as soon as it is ready to be read.
         """
-        selected = self._checked_selection(select)
-        inputs.validate(source for name in selected for source in TABLES[name].inputs)
-
+        selected = self._checked_selection(select, inputs)
         outcomes: dict[str, Outcome] = {}
         errors: dict[str, Exception] = {}
         for name in selected:
@@ -138,6 +137,25 @@ class Warehouse:
             raise RunFailed(outcomes) from next(iter(errors.values()))
         return outcomes
 
+    def repair(
+        self, inputs: Inputs, settings: Settings, select: Collection[str] | None = None
+    ) -> DataFrame:
+        """Give built tables the rows of a full refresh, but rewrite only the days that differ.
+
+        This catches up with rows that came too late for the nightly runs. It returns the days
+        that were rewritten, by table.
+        """
+        selected = self._checked_selection(select, inputs)
+        return stack(
+            repair(self.tables[name], self._build(name, inputs, settings, None)).select(
+                F.lit(name).alias("table_name"),
+                F.col(TABLES[name].day_column).alias("day"),
+                "rows_before",
+                "rows_after",
+            )
+            for name in selected
+        )
+
     def read(self, name: str) -> DataFrame:
         """The published columns of a stored table."""
         return self.tables[name].read().drop(*TABLES[name].unpublished)
@@ -161,7 +179,7 @@ class Warehouse:
             F.count("*").alias("row_count"), F.sum("usd").alias("usd_total")
         )
 
-    def _checked_selection(self, select: Collection[str] | None) -> list[str]:
+    def _checked_selection(self, select: Collection[str] | None, inputs: Inputs) -> list[str]:
         wanted = set(TABLES if select is None else select)
         if unknown := wanted - TABLES.keys():
             raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(TABLES)}")
@@ -169,15 +187,19 @@ class Warehouse:
             for upstream in set(TABLES[name].upstream) - wanted:
                 if not self.tables[upstream].exists():
                     raise ValueError(f"{name} needs {upstream}, which is not built or selected")
+            inputs.validate(TABLES[name].inputs)
         return [name for name in TABLES if name in wanted]
 
+    def _build(self, name: str, inputs: Inputs, settings: Settings, since: date | None) -> DataFrame:
+        stored = {upstream: self.tables[upstream].read() for upstream in TABLES[name].upstream}
+        return TABLES[name].build(Datasets(inputs, settings, stored), since)
+
     def _write(self, name: str, inputs: Inputs, settings: Settings, full_refresh: bool) -> Outcome:
-        spec, table = TABLES[name], self.tables[name]
-        data = Datasets(inputs, settings, {up: self.tables[up].read() for up in spec.upstream})
+        table = self.tables[name]
         if full_refresh or not table.exists():
-            table.overwrite(spec.build(data, None))
+            table.overwrite(self._build(name, inputs, settings, None))
             return Outcome.BUILT
-        table.replace_partitions(spec.build(data, settings.refresh_start))
+        table.replace_partitions(self._build(name, inputs, settings, settings.refresh_start))
         window = [settings.as_of - back * DAY for back in range(settings.lookback_days + 1)]
         compact(table, fragmented(table, window))
         return Outcome.REFRESHED

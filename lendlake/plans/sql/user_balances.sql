@@ -1,4 +1,4 @@
--- uses: calendar, user_running_state, user_debt_history
+-- uses: calendar, daily_market_info, user_running_state, user_debt_history
 WITH position_days AS (
     SELECT blockchain, vtoken_address, "user", day
     FROM (

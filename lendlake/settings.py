@@ -108,6 +108,13 @@ class Settings:
     # The actions that make a position count as active on a day. Borrowing alone does not.
     active_actions: Sequence[str] = ("supply", "redeem", "repay")
 
+    # A live alert is raised at the first loan-to-value and withdrawn below the second.
+    alert_loan_to_value: float = 0.8
+    all_clear_loan_to_value: float = 0.75
+
+    # Partitions of the tables that have one row per position. A merge rewrites those it touches.
+    position_buckets: int = 16
+
     @property
     def refresh_start(self) -> date:
         """The first day that an incremental run rewrites."""

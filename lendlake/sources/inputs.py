@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from copy import copy
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ class Inputs:
     def __init__(self, load: Callable[[str], DataFrame]) -> None:
         self._load = load
         self._opened: dict[str, DataFrame] = {}
+        self._filters: list[tuple[Mapping[str, str], Callable[[Column], Column]]] = []
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
@@ -48,12 +50,22 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = conform(self._load(name), SCHEMAS[name], name)
-        return self._opened[name]
+        rows = self._opened[name]
+        for columns, keep in self._filters:
+            if name in columns:
+                rows = rows.where(keep(F.col(columns[name])))
+        return rows
 
     def validate(self, names: Iterable[str]) -> list[DataFrame]:
         """Open the tables now, so that a bad one fails before any work is done."""
         return [self[name] for name in names]
 
+    def reopened(self) -> Inputs:
+        """The same inputs, including files that have been added since they were opened."""
+        fresh = copy(self)
+        fresh._opened = {}
+        return fresh
+
     def ingested_before(self, cutoff: datetime) -> Inputs:
         """The inputs as a run saw them at that moment. Tables without `ingested_at` stay whole."""
         arrival = {name: "ingested_at" for name in SCHEMAS if "ingested_at" in SCHEMAS[name]}
@@ -63,12 +75,17 @@ class Inputs:
         """Only events and prices dated before the day. The registry and status lists stay whole."""
         return self._filtered(DATED_BY, lambda dated: dated < F.lit(day))
 
-    def dated_from(self, day: date | None) -> Inputs:
-        """Only events and prices dated on or after the day, if one is given."""
-        return self if day is None else self._filtered(DATED_BY, lambda dated: dated >= F.lit(day))
+    def dated_from(self, day: date) -> Inputs:
+        """Only events and prices dated on or after the day."""
+        return self._filtered(DATED_BY, lambda dated: dated >= F.lit(day))
 
-    def _filtered(self, columns: dict[str, str], keep: Callable[[Column], Column]) -> Inputs:
-        def load(name: str) -> DataFrame:
-            return self[name].where(keep(F.col(columns[name]))) if name in columns else self[name]
+    def dated_on(self, days: Iterable[date]) -> Inputs:
+        """Only events and prices dated on one of the days."""
+        wanted = list(days)
+        return self._filtered(DATED_BY, lambda dated: F.to_date(dated).isin(wanted))
 
-        return Inputs(load)
+    def _filtered(self, columns: Mapping[str, str], keep: Callable[[Column], Column]) -> Inputs:
+        """A view that shares the opened tables, and tests one column of those in `columns`."""
+        view = copy(self)
+        view._filters = [*self._filters, (columns, keep)]
+        return view

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendlake.operators.rows import latest_per_key
 from lendlake.storage.files import Location
 from lendlake.storage.scratch import Scratch
 
 Partition = date | int | None
 
 ROWS_PER_FILE = 1_000_000
-BUCKETS = 16
 # Rows that bring this column along are written to one file per partition and value of it.
 FILE_NUMBER = "_file_number"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -195,12 +195,19 @@ class BucketedTable(Table):
     with another number than it was built with.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> None:
         super().__init__(spark, path, partition_by=f"bucket_of_{buckets}")
+        self.keys = list(keys)
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
         """Add the partition column to rows that are to be stored."""
         return rows.withColumn(self.partition_by, self._bucket)
+
+    def keep_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Merge rows so that each key has its greatest by `order`, whenever that one came."""
+        groups = [*self.keys, self.partition_by]
+        self.merge(
+            self.with_bucket(rows.select(*self.keys, *order)),
+            lambda stored, added: latest_per_key(stored.unionByName(added), groups, order),
+        )
