@@ -31,8 +31,9 @@ def whole_shares(raw: Column) -> Column:
 
 
 def raw_shares(shares: Column) -> Column:
-    """Whole shares as an exact count of raw share units."""
-    return (shares * 10**SHARE_DECIMALS).cast(RAW)
+    """Whole shares as an exact count of raw units; one product would overflow at 32 digits."""
+    unit = 10**SHARE_DECIMALS
+    return F.floor(shares) * unit + (F.pmod(shares, F.lit(1)) * unit).cast(RAW)
 
 
 def share_difference(left: Column, right: Column) -> Column:

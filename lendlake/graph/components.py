@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,19 @@ _WORTHWHILE_TRIM = 0.9
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` with its `component`, ignoring the direction of the edges."""
+    """Each `node` with its `component`, ignoring the direction of the edges.
+
+    Besides its neighbours' labels, a node takes that of the node which its own label names, and
+    tells that node when it finds a better one. Whole groups then change label at once, and the
+    passes grow with the logarithm of a component's size, not with its diameter.
+    """
+
+    def shortcuts(labels: DataFrame, changed: DataFrame) -> list[DataFrame]:
+        return [_take_from(labels, "label"), changed.selectExpr("previous AS node", "label")]
+
     both_ways = edges.select("src", "dst").union(edges.select("dst", "src"))
-    return _smallest_ancestors(both_ways, symmetric=True).toDF("node", "component")
+    labels = _spread_smallest(both_ways, _first_labels(both_ways).drop("upstream"), shortcuts)
+    return labels.toDF("node", "component")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -38,35 +50,52 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return stack(found)
 
 
-def _smallest_ancestors(edges: DataFrame, symmetric: bool = False) -> DataFrame:
-    """Each `node` with the smallest `label` among itself and the nodes that can reach it.
-
-    A node also listens to the node that its label names, which lets labels leap along lines and
-    rings in a logarithmic number of passes. In a symmetric graph it reports back as well: the node
-    that it named before learns of a better label, and passes that on to all its followers.
-    """
-    generations = Generations("labels")
-    labels = generations.save(
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), "src")
+def _first_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` with its smallest sender, `upstream`, and the smaller of the two as `label`."""
+    sender = F.min(F.when(F.col("node") == F.col("dst"), F.col("src")))
+    return (
+        edges.withColumn("node", F.explode(F.array("src", "dst")))
         .groupBy("node")
-        .agg(F.min(F.least("node", "src")).alias("label"))
+        .agg(sender.alias("upstream"), F.least("node", sender).alias("label"))
         .withColumn("previous", F.col("node"))
     )
+
+
+def _spread_smallest(
+    edges: DataFrame,
+    labels: DataFrame,
+    shortcuts: Callable[[DataFrame, DataFrame], list[DataFrame]],
+) -> DataFrame:
+    """Pass labels along the edges and the shortcuts until each `node` has the smallest it can."""
+    smallest = [F.min(name).alias(name) for name in labels.columns if name != "node"]
+    generations = Generations("labels")
+    labels = generations.save(labels)
     while not (changed := labels.where("label < previous")).isEmpty():
+        sent = edges.join(changed.selectExpr("node AS src", "label"), "src")
         offers = [
             labels.selectExpr("node", "label", "label AS previous"),
-            edges.join(changed.selectExpr("node AS src", "label"), "src").selectExpr(
-                "dst AS node", "label"
-            ),
-            labels.selectExpr("node", "label AS named")
-            .join(labels.selectExpr("node AS named", "label"), "named")
-            .drop("named"),
+            sent.selectExpr("dst AS node", "label"),
+            *shortcuts(labels, changed),
         ]
-        if symmetric:
-            offers.append(changed.selectExpr("previous AS node", "label"))
-        best = [F.min(name).alias(name) for name in ("label", "previous")]
-        labels = generations.save(stack(offers).groupBy("node").agg(*best))
-    return labels.drop("previous")
+        labels = generations.save(stack(offers).groupBy("node").agg(*smallest))
+    return labels.select("node", "label")
+
+
+def _take_from(labels: DataFrame, pointer: str) -> DataFrame:
+    """Offer each node the values of the node that one of its columns points to."""
+    targets = labels.drop("previous").withColumnRenamed("node", "target")
+    return labels.selectExpr("node", f"{pointer} AS target").join(targets, "target").drop("target")
+
+
+def _smallest_ancestors(edges: DataFrame) -> DataFrame:
+    """Each `node` with the smallest `label` among itself and the nodes that can reach it.
+
+    A node also listens to one ancestor, and takes over that one's ancestor for the next pass. The
+    distance doubles each time, so labels cross lines and rings in a logarithmic number of passes.
+    """
+    return _spread_smallest(
+        edges, _first_labels(edges), lambda labels, _: [_take_from(labels, "upstream")]
+    )
 
 
 def _ancestor_and_descendant(edges: DataFrame) -> DataFrame:

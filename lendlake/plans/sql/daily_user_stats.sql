@@ -1,4 +1,4 @@
--- uses: user_balances, user_fees, user_segments
+-- uses: user_balances, user_fees, segment_days
 SELECT b.user, b.day, b.blockchain, b.vtoken_address, vtoken, underlying_token,
     underlying_token_address, pool, num_txs, daily_supply, daily_redeem, daily_borrow, daily_repay,
     net_daily_supply, net_daily_borrow, net_shares::DOUBLE * exchange_rate AS net_daily_flow,
@@ -14,5 +14,5 @@ FROM user_balances b
 LEFT JOIN daily_market_info USING (blockchain, vtoken_address, day)
 LEFT JOIN user_daily_activity USING (blockchain, vtoken_address, "user", day)
 LEFT JOIN user_fees USING (vtoken_address, "user", day)
-LEFT JOIN user_segments USING (blockchain, "user", day)
+LEFT JOIN segment_days USING (blockchain, "user", day)
 WHERE supply_balance_usd > 0 OR borrow_balance_usd > 0 OR active = 1

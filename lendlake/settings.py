@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from datetime import date, datetime, time, timedelta
 
 ZERO_ADDRESS = "0x" + "0" * 40
@@ -133,6 +133,8 @@ class Settings:
     def from_toml(cls, text: str) -> Settings:
         """Read settings from TOML whose keys are the field names; others keep their default."""
         values = tomllib.loads(text)
+        if unknown := values.keys() - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"unknown settings {sorted(unknown)}")
         for name in ("price_proxies", "last_resort_prices"):
             if name in values:
                 values[name] = {key: PriceSeries(**series) for key, series in values[name].items()}

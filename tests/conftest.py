@@ -2,7 +2,10 @@ import os
 
 import pytest
 
+from lendlake.plans.datasets import Datasets
 from lendlake.session import local_session
+from tests.awkward import AwkwardWorld
+from tests.build import World
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +24,24 @@ def data_root():
 @pytest.fixture(scope="session")
 def sample_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return AwkwardWorld(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Realistic tables, and then tables made of edge cases."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def data(spark, data_dir):
+    return Datasets.open(spark, data_dir)
+
+
+@pytest.fixture
+def world():
+    return World()
