@@ -1 +1 @@
-"""Checks that find lost, doubled, late and implausible rows in the inputs."""
+"""Checks that find lost, doubled, late and implausible rows in the inputs and the tables."""

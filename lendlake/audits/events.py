@@ -122,7 +122,7 @@ def late_arrivals(inputs: Inputs, settings: Settings) -> DataFrame:
 
 
 def uncovered_activity(inputs: Inputs, settings: Settings) -> DataFrame:
-    """Events and accruals that the family lists or the registry leave out, by contract and reason."""
+    """Events and accruals that the family lists or the registry leave out, and the reason."""
     entries = inputs["markets"].select(
         "blockchain",
         F.col("vtoken_contract_address").alias("contract_address"),

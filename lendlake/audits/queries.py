@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.audits import events, intervals, prices
+from lendlake.audits import events, intervals, markets, prices, tables
 from lendlake.plans.datasets import Datasets, Source
+from lendlake.plans.positions import debt_history
 from lendlake.plans.prices import positive_ticks
 
 
@@ -56,3 +57,28 @@ def status_interval_audit(spark: SparkSession, source: Source) -> DataFrame:
     data = Datasets.open(spark, source)
     fees, statuses = data.inputs["borrower_fees"], data.inputs["wallet_status"]
     return intervals.interval_issues(intervals.status_intervals(fees, statuses, data.settings))
+
+
+def implied_exchange_rate_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """The rate that mints and redeems imply, against the rate that values the balances."""
+    data = Datasets.open(spark, source)
+    return markets.implied_exchange_rates(data.lending_actions, data.market_info)
+
+
+def market_debt_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """The debt that each market reports, against the debts that its borrowers' events report."""
+    data = Datasets.open(spark, source)
+    return markets.debt_reconciliation(data.accrual_history, debt_history(data.user_events))
+
+
+def warehouse_table_checks(spark: SparkSession, source: Source) -> DataFrame:
+    """Repeated keys, missing prices and impossible balances in the four warehouse tables."""
+    data = Datasets.open(spark, source)
+    return tables.check_tables(
+        {
+            "daily_market_info": data.market_info,
+            "daily_market_stats": data.market_stats,
+            "all_user_transactions": data.ledger,
+            "daily_user_stats": data.user_stats,
+        }
+    )

@@ -37,7 +37,8 @@ def visits(graph: Graph, damping: float = 0.85, tolerance: float = 1e-8) -> Data
     while True:
         before = current.withColumnRenamed("visits", "before")
         for _ in range(_STEPS_PER_JOB):
-            current = transitions.join(current, "src").groupBy(destination).agg(arriving)
+            leaving = lookup_join(transitions, current, ["src"], "inner")
+            current = leaving.groupBy(destination).agg(arriving)
         current = generations.save(current)
         moving = F.abs(F.col("visits") - F.col("before")) > tolerance * F.col("visits")
         if current.join(before, "src").where(moving).isEmpty():

@@ -8,7 +8,9 @@ WITH RECURSIVE paths(blockchain, vtoken_address, origin, "user") AS (
         AND t.from_address = p.user
 ), members AS (
     SELECT blockchain, vtoken_address, "user", min(origin) AS ring_id, count(*) AS ring_size
-    FROM (SELECT * FROM paths INTERSECT SELECT blockchain, vtoken_address, "user", origin FROM paths)
+    FROM (
+        SELECT * FROM paths INTERSECT SELECT blockchain, vtoken_address, "user", origin FROM paths
+    )
     GROUP BY ALL
 )
 SELECT t.blockchain, t.vtoken_address, s.ring_id, s.ring_size, count(*) AS transfer_count,

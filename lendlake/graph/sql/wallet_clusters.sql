@@ -1,6 +1,7 @@
 -- uses: wallet_transfers
 WITH RECURSIVE links(blockchain, one, other) AS (
-    SELECT DISTINCT blockchain, unnest([from_address, to_address]), unnest([to_address, from_address])
+    SELECT DISTINCT blockchain,
+        unnest([from_address, to_address]), unnest([to_address, from_address])
     FROM wallet_transfers
 ), linked(blockchain, "user", origin) AS (
     SELECT blockchain, one, one FROM links

@@ -22,8 +22,6 @@ EXPORT_SCHEMA = {
     "liquidation_revenue": "double",
 }
 
-_FOLDER = "market_stats_csv"
-
 # RFC 4180, with a null as an empty field and empty text as a pair of quotes.
 _DIALECT = {
     "header": True,
@@ -44,14 +42,14 @@ def in_reporting_order(market_stats: DataFrame) -> DataFrame:
     )
 
 
-def write_export(market_stats: DataFrame, target: str) -> None:
-    """Write the numbered rows under `target`, so that they ascend across the file names."""
+def write_export(market_stats: DataFrame, folder: str) -> None:
+    """Write the numbered rows to a new folder, so that they ascend across the file names."""
     numbered = in_reporting_order(market_stats).select(*EXPORT_SCHEMA).orderBy("row_no")
-    numbered.write.mode("overwrite").options(**_DIALECT).csv(f"{target}/{_FOLDER}")
+    numbered.write.options(**_DIALECT).csv(folder)
 
 
-def read_export(spark: SparkSession, target: str) -> DataFrame:
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that `write_export` wrote, value for value."""
     # The reader takes quoted empty text for null too, unless its null marker is something else.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0", mode="FAILFAST")
-    return reader.schema(ddl(EXPORT_SCHEMA)).csv(f"{target}/{_FOLDER}")
+    return reader.schema(ddl(EXPORT_SCHEMA)).csv(folder)

@@ -72,15 +72,15 @@ def current_debt_upsert(
 def wallet_segment_versions(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Merge the current month into the segment history, after the earlier days if it is new."""
+    """Merge the current month into the segment history, after any earlier days that it lacks."""
     data = Datasets.open(spark, source)
     first_day, as_of = data.settings.first_day, data.settings.as_of
     month_start = max(first_day, data.settings.refresh_start.replace(day=1))
     folder = target_or_scratch(spark, target, "segments")
     versions = SegmentVersions(spark, f"{folder}/wallet_segment_versions")
     history = materialize(data.segment_history, "segment-history")
-    if not versions.table.exists():
-        versions.merge(history, first_day, month_start - DAY)
+    if (resume_on := versions.end() or first_day) < month_start:
+        versions.merge(history, resume_on, month_start - DAY)
     versions.merge(history, month_start, as_of)
     return versions.read(as_of)
 
@@ -88,9 +88,10 @@ def wallet_segment_versions(
 def market_stats_export(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Publish the market statistics as CSV files in their reporting order."""
-    folder = target_or_scratch(spark, target, "export")
-    export.write_export(materialize(Datasets.open(spark, source).market_stats, "stats"), folder)
+    """Publish the market statistics as CSV files in reporting order, once per as-of day."""
+    data = Datasets.open(spark, source)
+    folder = f"{target_or_scratch(spark, target, 'export')}/market_stats_{data.settings.as_of}"
+    export.write_export(materialize(data.market_stats, "market-stats"), folder)
     return export.read_export(spark, folder)
 
 

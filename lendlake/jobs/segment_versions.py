@@ -41,6 +41,10 @@ class SegmentVersions:
             replacing=self.table.partitions_of(reaching),
         )
 
+    def end(self) -> date | None:
+        """The day after the last one that any stored version covers, if there is one."""
+        return self.table.read().agg(F.max("valid_to")).first()[0] if self.table.exists() else None
+
     def read(self, as_of: date) -> DataFrame:
         """The versions known on a day. Those that include the day have a null `valid_to`."""
         ended = F.when(F.col("valid_to") <= as_of, F.col("valid_to"))

@@ -147,7 +147,7 @@ class Warehouse:
         """
         selected = self._checked_selection(select, inputs)
         return stack(
-            repair(self.tables[name], self._build(name, inputs, settings, None)).select(
+            repair(self.tables[name], self._build(name, inputs, settings)).select(
                 F.lit(name).alias("table_name"),
                 F.col(TABLES[name].day_column).alias("day"),
                 "rows_before",
@@ -190,14 +190,16 @@ class Warehouse:
             inputs.validate(TABLES[name].inputs)
         return [name for name in TABLES if name in wanted]
 
-    def _build(self, name: str, inputs: Inputs, settings: Settings, since: date | None) -> DataFrame:
+    def _build(
+        self, name: str, inputs: Inputs, settings: Settings, since: date | None = None
+    ) -> DataFrame:
         stored = {upstream: self.tables[upstream].read() for upstream in TABLES[name].upstream}
         return TABLES[name].build(Datasets(inputs, settings, stored), since)
 
     def _write(self, name: str, inputs: Inputs, settings: Settings, full_refresh: bool) -> Outcome:
         table = self.tables[name]
         if full_refresh or not table.exists():
-            table.overwrite(self._build(name, inputs, settings, None))
+            table.overwrite(self._build(name, inputs, settings))
             return Outcome.BUILT
         table.replace_partitions(self._build(name, inputs, settings, settings.refresh_start))
         window = [settings.as_of - back * DAY for back in range(settings.lookback_days + 1)]

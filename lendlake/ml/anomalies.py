@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import is_finite, positive_part, sum_if
 from lendlake.keys import WALLET
+from lendlake.operators.timelines import days_back
 from lendlake.plans.actions import ACTIONS, TRANSFER_IN, TRANSFER_OUT
 from lendlake.storage.scratch import materialize
 
@@ -65,7 +66,7 @@ def score_wallet_days(measures: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 def _excess(name: str) -> Column:
     """By how many standard deviations a measure is above the wallet's norm, at least 0."""
-    earlier = Window.partitionBy(*WALLET).orderBy(F.unix_date("day")).rangeBetween(-_HISTORY_DAYS, -1)
+    earlier = days_back(WALLET, _HISTORY_DAYS, 1)
     level = F.log1p(name)
     own_days = F.count("*").over(earlier)
 

@@ -48,7 +48,7 @@ def new_version(folder: str, day: date) -> str:
 
 def train(examples: DataFrame, features: Sequence[str], path: str) -> None:
     """Fit the probability of a boolean `outcome` to the features and store the model."""
-    weighted = examples.select(*features, F.col("outcome").cast("double"), F.lit(1.0).alias("weight"))
+    weighted = examples.selectExpr(*features, "double(outcome) AS outcome", "1D AS weight")
     # One nearly weightless example of each outcome keeps the fit defined if history lacks one.
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
         *[F.lit(0.0) for _ in features], F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)

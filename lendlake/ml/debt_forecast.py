@@ -42,7 +42,8 @@ def debt_forecast(accrual_days: DataFrame, cutoff: date) -> DataFrame:
         .join(weights, "horizon", "left")
         .fillna(0.0, list(_CANDIDATES))
         .join(actual, MARKET_DAY, "left")
-        .select(*MARKET_DAY, "last_borrows", "actual_borrows", _forecast().alias("forecast_borrows"))
+        .withColumn("forecast_borrows", _forecast())
+        .select(*MARKET_DAY, "last_borrows", "actual_borrows", "forecast_borrows")
     )
 
 

@@ -46,13 +46,12 @@ def _affinities(baskets: DataFrame) -> DataFrame:
         .agg(F.sum("users").alias("shared"))
     )
     sizes = memberships.groupBy("used").agg(F.sum("users").alias("users"))
-    catalogue = F.collect_list(F.struct(F.col("used").alias("candidate"), F.col("users").alias("fans")))
+    catalogue = sizes.toDF("candidate", "fans").select(F.collect_list(F.struct("*")))
     usual = F.col("fans") / baskets.select(F.sum("users")).scalar()
-    affinity = (F.zeroifnull("shared") + _SMOOTHING_USERS * usual) / (
-        F.col("users") + _SMOOTHING_USERS
-    )
+    in_both = F.zeroifnull("shared") + _SMOOTHING_USERS * usual
+    affinity = in_both / (F.col("users") + _SMOOTHING_USERS)
     return (
-        sizes.withColumn("catalogue", sizes.select(catalogue).scalar())
+        sizes.withColumn("catalogue", catalogue.scalar())
         .select("used", "users", F.inline("catalogue"))
         .join(shared, ["used", "candidate"], "left")
         .select("used", "candidate", affinity.alias("affinity"))

@@ -1,4 +1,4 @@
-"""Joins that add columns to a large frame without ever adding or dropping one of its rows."""
+"""Joins that add columns to a large frame without ever multiplying its rows."""
 
 from __future__ import annotations
 
@@ -8,19 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.timelines import covers, greatest_covering
+from lendlake.storage.scratch import materialize
 
 LIST_LIMIT = 64
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a frame with one row per key, in a form whose hot keys Spark can split.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join to a frame with one row per key, in a form whose hot keys Spark can split.
 
     A lookup is usually an aggregate on the join keys. Spark would then reuse that shuffle for the
     join, and adaptive execution cannot split the skewed partitions of such a join. Joining on a
     struct of the keys gives the lookup a shuffle of its own. Null keys match each other.
     """
     keyed = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return facts.join(keyed, F.struct(*keys) == F.col("_key"), "left").drop("_key")
+    return facts.join(keyed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
 def interval_lookup(
@@ -58,8 +61,9 @@ def interval_lookup(
         point,
         last_boundary,
     )
+    resolved = materialize(resolved.withColumnRenamed("value", "_resolved"), "crowded-points")
     return (
-        lookup_join(listed, resolved.withColumnRenamed("value", "_resolved"), [*keys, point])
+        lookup_join(listed, resolved, [*keys, point])
         .withColumn("value", F.coalesce("value", "_resolved"))
         .drop("_resolved")
     )

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from lendlake.operators.rows import without_nulls
+
 
 def ordered_scan(
     rows: DataFrame,
@@ -55,7 +57,8 @@ def ordered_scan(
             neighbour = shift(value).over(within)
             result[name] = F.when(at_edge, F.col(f"_carry.{name}")).otherwise(neighbour)
 
-    chunked = rows.withColumn("_chunk", chunk)
+    # The join would add this filter to one of its sides only, and they could not share a shuffle.
+    chunked = without_nulls(rows.withColumn("_chunk", chunk), piece)
     carried = (
         chunked.groupBy(*piece)
         .agg(*_named(summary))

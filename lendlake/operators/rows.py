@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows that have all these columns. Unlike `dropna`, the test reaches the file scan."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The keys and `order` columns of each key's greatest row by `order`, nulls lowest.
 

@@ -29,6 +29,11 @@ def so_far(keys: Sequence[str]) -> WindowSpec:
     return by_day(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def days_back(keys: Sequence[str], farthest: int, nearest: int = 0) -> WindowSpec:
+    """Each key's rows that are between so many calendar days before the current one."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-farthest, -nearest)
+
+
 def with_next_update(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn a timeline into stretches."""
     return timeline.withColumn("next_update_day", F.lead("day").over(by_day(keys)))

@@ -7,6 +7,7 @@ the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -94,22 +95,18 @@ def debt_history(user_events: DataFrame, since: date | None = None) -> DataFrame
     return with_next_update(last.select(*POSITION, "day", "account_borrows"), POSITION)
 
 
-def position_stretches(activity: DataFrame, debts: DataFrame, **others: DataFrame) -> DataFrame:
+def position_stretches(
+    activity: DataFrame, debts: DataFrame, details: Sequence[str] = (), **others: DataFrame
+) -> DataFrame:
     """Stretches of each position's `state`, `debt` and other timelines, once its calendar is open.
 
-    Decimals become doubles here, once per change rather than once per day. A wallet's stretches,
-    at most one per market and day, share a partition, so its days can be summed up in place.
+    The state has the lifetime totals, the `shares`, and those `details` of the day's activity that
+    the caller needs. A wallet's stretches, at most one per market and day, share a partition, so
+    its days can later be summed up without a shuffle.
     """
-    state = with_running_state(activity).select(
-        *POSITION,
-        "day",
-        "opened",
-        "num_txs",
-        *DAILY_AMOUNTS,
-        *TOTALS,
-        F.col("net_shares").cast("double").alias("net_shares"),
-        F.col("share_balance").cast("double").alias("shares"),
-    )
+    shares = F.col("share_balance").cast("double").alias("shares")
+    running = with_running_state(activity)
+    state = running.select(*POSITION, "day", "opened", shares, *TOTALS, *details)
     debt = debts.select(*POSITION, "day", F.col("account_borrows").cast("double").alias("raw"))
     merged = merge_timelines(POSITION, spread_by="user", state=state, debt=debt, **others)
     return merged.where(F.col("state.opened"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import flag
 from lendlake.keys import POSITION, WALLET
+from lendlake.operators.rows import without_nulls
 from lendlake.operators.timelines import expand_to_days
 from lendlake.plans import positions
 from lendlake.plans.actions import ACTIONS
@@ -57,10 +58,12 @@ def daily_user_stats(
     therefore merged while each still has one row per change, and closed positions are dropped,
     before anything is expanded to days.
     """
-    held = entries.where(F.col("pool").isNotNull()).select(*POSITION).distinct()
+    # With null keys ruled out here, the two joins below share one scan and shuffle of the ledger.
+    held = without_nulls(entries, [*POSITION, "pool"]).select(*POSITION).distinct()
     stretches = positions.position_stretches(
         positions.daily_activity(entries, since),
         positions.debt_history(user_events, since),
+        details=["num_txs", "net_shares", *positions.DAILY_AMOUNTS],
         fees=held.join(fee_timeline, PAYER),
         segments=held.join(segment_history, WALLET),
     )

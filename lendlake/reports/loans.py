@@ -27,23 +27,29 @@ def leverage_loops(user_events: DataFrame) -> DataFrame:
         .select(*keys, *order, deposits, amount)
         .distinct()
     )
-    chunk = F.floor(F.col("evt_index") / _LOGS_PER_CHUNK)
+    totals = steps.groupBy(*keys).agg(
+        sum_if(deposits, amount).alias("supplied"), sum_if(~deposits, amount).alias("borrowed")
+    )
+    # Few transactions do both, and only those have to be put in order.
+    mixed = materialize(totals.where("supplied > 0 AND borrowed > 0"), "mixed-transactions")
+    ordered = ordered_scan(
+        steps.join(mixed, keys, "left_semi"),
+        keys,
+        order,
+        chunk=F.floor(F.col("evt_index") / _LOGS_PER_CHUNK),
+        following={"deposits_next": deposits},
+    )
+    loops = ordered.where(~deposits & F.col("deposits_next")).groupBy(*keys).count()
     own_funds = (F.col("supplied") - F.col("borrowed")).cast("double")
     return (
-        ordered_scan(steps, keys, order, chunk, following={"deposits_next": deposits})
-        .groupBy(*keys)
-        .agg(
-            F.count_if(~deposits & F.col("deposits_next")).alias("loops"),
-            sum_if(deposits, amount).alias("supplied"),
-            sum_if(~deposits, amount).alias("borrowed"),
-        )
-        .where(F.col("loops") > 0)
+        loops.withColumnRenamed("count", "loops")
+        .join(mixed, keys)
         .withColumn("leverage", ratio(F.col("supplied").cast("double"), own_funds))
     )
 
 
 def loan_episodes(user_events: DataFrame) -> DataFrame:
-    """Each position's loans, from the event that first reports debt to the one that reports none."""
+    """Each position's loans, from the event that first reports debt to the next without any."""
     owes, owed = F.col("account_borrows") > 0, F.col("previous_debt") > 0
     is_borrow, time = F.col("event_name") == "borrow", F.col("evt_block_time")
     in_loans = materialize(debt_steps(user_events).where(owes | owed), "loan-events")

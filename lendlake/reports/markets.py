@@ -12,7 +12,7 @@ from lendlake.functions.times import DAY, HOUR, time_bucket
 from lendlake.keys import MARKET, MARKET_DAY
 from lendlake.operators.ordered import ordered_scan
 from lendlake.operators.rows import top_per_key
-from lendlake.operators.timelines import by_day, days_between
+from lendlake.operators.timelines import by_day, days_back, days_between
 from lendlake.plans.actions import event_day
 from lendlake.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ def market_rates(
 
     The weekly rate also counts the accruals of days that have no statistics.
     """
-    week = Window.partitionBy(*MARKET).orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    week = days_back(MARKET, 6)
     interest, debt = F.col("interest_raw"), F.col("borrows_raw")
     utilization = ratio(F.col("token_borrows"), F.col("token_supply"))
     borrow_apr = ratio(_DAYS_PER_YEAR * interest, debt)
@@ -97,6 +97,7 @@ def rate_curves(rates: DataFrame, min_days: int = 10, min_range: float = 0.0001)
 def monthly_revenue(market_stats: DataFrame) -> DataFrame:
     """Each market's revenue per month, its share of all markets', and that of the month before."""
     total = F.col("total_revenue")
+    all_markets = F.sum(total).over(Window.partitionBy("month"))
     by_month = Window.partitionBy(*MARKET).orderBy("month")
     follows = F.lag("month").over(by_month) == F.add_months("month", -1)
     return (
@@ -109,9 +110,7 @@ def monthly_revenue(market_stats: DataFrame) -> DataFrame:
         .withColumn("total_revenue", F.col("reserve_revenue") + F.col("liquidation_revenue"))
         .select(
             "*",
-            F.try_divide(total, F.sum(total).over(Window.partitionBy("month"))).alias(
-                "revenue_share"
-            ),
+            F.try_divide(total, all_markets).alias("revenue_share"),
             F.when(follows, F.lag(total).over(by_month)).alias("previous_revenue"),
         )
     )
@@ -152,9 +151,9 @@ def peak_outflows(actions: DataFrame, window: timedelta = DAY) -> DataFrame:
     return peaks.join(redeems, MARKET, "left").fillna(0, ["redeemed", "redeemers"])
 
 
-def reserve_factor_impact(factor_history: DataFrame, actions: DataFrame, days: int = 7) -> DataFrame:
+def reserve_factor_impact(factors: DataFrame, actions: DataFrame, days: int = 7) -> DataFrame:
     """Borrowing in the days before and after each change of a reserve factor, less its own day."""
-    changes = factor_history.select(
+    changes = factors.select(
         *MARKET_DAY,
         F.lag("reserve_factor").over(by_day(MARKET)).alias("old_factor"),
         F.col("reserve_factor").alias("new_factor"),

@@ -113,7 +113,8 @@ def loan_episodes(spark: SparkSession, source: Source) -> DataFrame:
 
 def account_leverage(spark: SparkSession, source: Source) -> DataFrame:
     """Every borrower's daily debt against their collateral in a pool."""
-    return risk.account_leverage(Datasets.open(spark, source).balances())
+    data = Datasets.open(spark, source)
+    return risk.account_leverage(data.position_stretches(), data.market_info, data.settings.as_of)
 
 
 def price_drop_shortfall(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,29 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import positive_part, ratio, round_half_away, sum_if
-from lendlake.keys import ACCOUNT, TOKEN
+from lendlake.keys import ACCOUNT, TOKEN, WALLET
 from lendlake.operators.sessions import sessionize
+from lendlake.operators.timelines import expand_to_days
+from lendlake.plans.positions import with_balances
 
 _USD_BALANCES = {"supply_usd": "supply_balance_usd", "borrow_usd": "borrow_balance_usd"}
 # Differences below this many dollars are noise of floating-point sums.
 _UNDERWATER_MARGIN = 0.00001
 
 
-def account_leverage(balances: DataFrame) -> DataFrame:
+def account_leverage(stretches: DataFrame, market_info: DataFrame, as_of: date) -> DataFrame:
     """Each indebted account's collateral and debt per day, and the debt that is not covered."""
+    days = expand_to_days(_since_first_debt(stretches), None, as_of)
     supply, debt = F.col("supply_usd"), F.col("borrow_usd")
     totals = [
         round_half_away(F.sum(positive_part(F.col(balance))), 3).alias(name)
         for name, balance in _USD_BALANCES.items()
     ]
     return (
-        balances.groupBy(*ACCOUNT, "day")
+        with_balances(days, market_info)
+        .groupBy(*ACCOUNT, "day")
         .agg(*totals, F.count_if(F.isnull("supply_balance_usd")).alias("unvalued_positions"))
         .where(debt > 0)
         .select(
@@ -131,3 +135,13 @@ def price_volatility(ticks: DataFrame) -> DataFrame:
         )
         .where(F.col("price_count") >= 2)
     )
+
+
+def _since_first_debt(stretches: DataFrame) -> DataFrame:
+    """Cut off the days before a wallet first owed anything, which for most wallets is all days."""
+    indebted_on = F.when(F.col("debt.raw") != 0, F.col("day"))
+    return (
+        stretches.withColumn("first_debt", F.min(indebted_on).over(Window.partitionBy(*WALLET)))
+        .where(F.col("first_debt").isNotNull())
+        .withColumn("day", F.greatest("day", "first_debt"))
+    )

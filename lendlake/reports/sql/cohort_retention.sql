@@ -4,7 +4,8 @@ WITH visits AS (
     FROM lending_actions
 ), member_weeks AS (
     SELECT blockchain, "user", min(week) AS cohort_week,
-        unnest(generate_series(0, ((SELECT max(week) FROM visits) - min(week)) // 7))::INT AS week_no
+        unnest(generate_series(0, ((SELECT max(week) FROM visits) - min(week)) // 7))::INT
+            AS week_no
     FROM visits
     GROUP BY blockchain, "user"
 )

@@ -11,6 +11,7 @@ WITH transactions AS (
     WHERE amount > 0 AND event_name IN ('mint', 'mint_behalf', 'borrow')
     GROUP BY ALL
 )
-SELECT *, if(supplied > borrowed, supplied::DOUBLE / (supplied - borrowed)::DOUBLE, NULL) AS leverage
+SELECT *,
+    if(supplied > borrowed, supplied::DOUBLE / (supplied - borrowed)::DOUBLE, NULL) AS leverage
 FROM transactions
 WHERE loops > 0

@@ -39,12 +39,11 @@ def heavy_senders(token_transfers: DataFrame, min_share: float = 0.0075) -> Data
     """
     most = math.ceil(1 / min_share)
     frequent = F.expr(f"approx_top_k(from_address, {most}, {_TRACKED_SENDERS})")
+    senders = F.inline("frequent").alias("sender", "approx_transfers")
     return (
         token_transfers.where(F.col("from_address").isNotNull())
         .groupBy("blockchain")
         .agg(frequent.alias("frequent"), F.count("*").alias("chain_transfers"))
-        .select(
-            "blockchain", F.inline("frequent").alias("sender", "approx_transfers"), "chain_transfers"
-        )
+        .select("blockchain", senders, "chain_transfers")
         .where(F.col("approx_transfers") >= min_share * F.col("chain_transfers"))
     )

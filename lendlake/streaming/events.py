@@ -64,8 +64,8 @@ class PricedActions(LiveJob):
         # Prices are opened anew to see files that have arrived since, and only for these days.
         prices = Datasets(self.data.inputs.reopened().dated_on(days), self.settings)
         with Scratch.for_session(self.spark, "market-days") as scratch:
-            market_days = scratch.save(prices.market_days)
-            valued = with_usd_value(batch, market_days, prices.inputs["prices_minute"], self.settings)
+            by_day, by_minute = scratch.save(prices.market_days), prices.inputs["prices_minute"]
+            valued = with_usd_value(batch, by_day, by_minute, self.settings)
             columns = [*batch.drop("amount").columns, "amount_token", "price", "amount_usd", "day"]
             append_unseen(scratch.save(valued.select(*columns), "valued"), ledger, EVENT_ID)
 

@@ -95,13 +95,15 @@ class AwkwardWorld(World):
             for number in _DAYS:
                 for minute in self._random.sample([-10, -2, -1, 0, 1, 9, 10, 11, 30, 60], 5):
                     price = self._maybe(*prices, -1.0, float("nan"), float("inf"))
-                    self.minute_price(at(number, "00:00") + timedelta(minutes=minute), price, **token)
+                    when = at(number, "00:00") + timedelta(minutes=minute)
+                    self.minute_price(when, price, **token)
 
     def _fill_settings(self):
         comptrollers = [address(0xC0), address(0xC1)]
         for _ in range(90):
             name = self._pick("reserve_factor", "reserve_factor", "seize_share")
-            self.parameter(self._time(), name, self._maybe(0, 10**17, 10**18 // 4), **self._origin())
+            when, mantissa = self._time(), self._maybe(0, 10**17, 10**18 // 4)
+            self.parameter(when, name, mantissa, **self._origin())
         for _ in range(40):
             when = at(self._pick(*_DAYS[:7]), self._pick(*_CLOCKS))
             setting = {"new_comptroller": self._maybe(*comptrollers), "evt_index": self._pick(0, 1)}

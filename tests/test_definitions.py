@@ -9,7 +9,9 @@ from lendlake.jobs.warehouse import TABLES, Warehouse
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
-DEFINED = sorted(QUERIES.keys() & definitions().keys() - {*TABLES, "full_refresh_run"})
+ON_STORED_TABLES = ["segment_balance_breakdown", "warehouse_table_checks"]
+STORING = [*TABLES, "full_refresh_run"]
+DEFINED = sorted(QUERIES.keys() & definitions().keys() - {*STORING, *ON_STORED_TABLES})
 SLOW_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
@@ -26,7 +28,7 @@ def test_stored_tables_and_reports_on_them_equal_their_definitions(spark, data,
     warehouse = Warehouse(spark, str(tmp_path))
     results |= {name: warehouse.read(name) for name in TABLES}
     stored = warehouse.datasets(data.inputs, data.settings)
-    for name in ("monthly_revenue", "collateral_debt_matrix", "segment_balance_breakdown"):
+    for name in ("monthly_revenue", "collateral_debt_matrix", *ON_STORED_TABLES):
         results[name] = QUERIES[name](spark, stored)
 
     for name, rows in results.items():

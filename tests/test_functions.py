@@ -57,7 +57,8 @@ def test_sums_and_means_survive_more_than_38_digits(spark):
 def test_halves_are_rounded_away_from_zero(spark):
     cases = {0.125: 0.13, -0.125: -0.13, 0.375: 0.38, 0.124: 0.12, -0.001: 0.0, 1e30: 1e30}
     values = frame(spark, "value double", [(value,) for value in cases])
-    assert dict(values.select("value", amounts.round_half_away(F.col("value"), 2)).collect()) == cases
+    rounded = values.select("value", amounts.round_half_away(F.col("value"), 2))
+    assert dict(rounded.collect()) == cases
 
 
 def test_time_arithmetic_ignores_the_session_time_zone(spark):

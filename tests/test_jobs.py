@@ -65,10 +65,11 @@ def test_export_keeps_text_exactly_and_ascends_across_files(spark, tmp_path):
         for market, supply in enumerate([None, 1e-300, -2.5, 1e21, 7.0, 7.0] * 20)
     ]
     columns = ", ".join(f"{name} {kind}" for name, kind in list(EXPORT_SCHEMA.items())[1:])
-    write_export(frame(spark, columns, rows), str(tmp_path))
+    write_export(frame(spark, columns, rows), f"{tmp_path}/export")
 
     rows.sort(key=lambda r: (r[0], -r[1].toordinal(), r[5] is None, -(r[5] or 0), r[2]))
-    assert rows_of(read_export(spark, str(tmp_path))) == [(n, *r) for n, r in enumerate(rows, 1)]
+    numbered = [(number, *row) for number, row in enumerate(rows, 1)]
+    assert rows_of(read_export(spark, f"{tmp_path}/export")) == numbered
     files, numbers = sorted(tmp_path.glob("*/*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as lines:

@@ -25,7 +25,8 @@ def large_dir(data_root):
 @pytest.fixture(scope="module")
 def actions(large_dir):
     rows = run_sql(definition_sql("lending_actions"), large_dir).to_pandas()
-    return rows.assign(day=rows.evt_block_time.dt.date, market=rows.blockchain + rows.vtoken_address)
+    market = rows.blockchain + rows.vtoken_address
+    return rows.assign(day=rows.evt_block_time.dt.date, market=market)
 
 
 def wallets_of(rows):
@@ -41,7 +42,7 @@ def test_liquidation_risk_ranks_those_liquidated_first(spark, large_dir):
     risks = queries.liquidation_risk_model(spark, large_dir).toPandas()
     debts = run_sql(definition_sql("user_debt_history"), large_dir).to_pandas()
     latest = debts[debts.day < CUTOFF].sort_values("day").groupby([*debts.columns[:3]]).tail(1)
-    hit = f"SELECT blockchain, borrower AS user FROM liquidations WHERE evt_block_date >= '{CUTOFF}'"
+    hit = f"SELECT *, borrower AS user FROM liquidations WHERE evt_block_date >= '{CUTOFF}'"
     borrowers = wallets_of(latest[latest.account_borrows > 0])
 
     assert wallets_of(risks) == borrowers

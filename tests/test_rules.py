@@ -82,12 +82,18 @@ def test_equal_borrows_collapse_only_in_some_families_and_mints_never(spark, wor
         for name in ("borrow", "mint"):
             world.event(at(1), name, amount, source_family=family, evt_tx_hash=tx(0))
     actions = world.datasets(spark).lending_actions.groupBy("action", "amount").count()
-    assert rows_of(actions) == [("borrow", 1, 1), ("borrow", 2, 2), ("supply", 1, 2), ("supply", 2, 2)]
+    assert rows_of(actions) == [
+        ("borrow", 1, 1),
+        ("borrow", 2, 2),
+        ("supply", 1, 2),
+        ("supply", 2, 2),
+    ]
 
 
 def test_only_wallets_get_transfer_legs(spark, world):
     world.market()
-    for amount, parties in enumerate([(ANN, BEN), (ANN, ANN), (ZERO_ADDRESS, BEN), (None, MARKET_A)]):
+    pairs = [(ANN, BEN), (ANN, ANN), (ZERO_ADDRESS, BEN), (None, MARKET_A)]
+    for amount, parties in enumerate(pairs):
         world.transfer(at(1), *parties, amount)
     world.transfer(at(1), ANN, BEN, 9, blockchain="base")
     assert rows_of(world.datasets(spark).transfer_legs, "amount_vtoken", "action", "user") == [

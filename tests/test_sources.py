@@ -54,7 +54,8 @@ def test_views_of_the_inputs_cut_at_the_right_moment(spark, world):
 def test_sources_with_different_columns_stack_into_one_table(spark, world, tmp_path):
     served = DEFAULTS.family_contracts["delegate"][0]
     world.event(at(1), "mint_behalf", 10**38 - 1, receiver=BEN, shares=5)
-    world.event(at(2), "borrow", 0, source_family="multichain", blockchain="base", account_borrows=1)
+    elsewhere = {"source_family": "multichain", "blockchain": "base"}
+    world.event(at(2), "borrow", 0, account_borrows=1, **elsewhere)
     world.event(at(2), "redeem", 3, source_family="delegate", contract_address=served)
     expected = rows_of(world.inputs(spark)["user_events"])
     world.event(at(3), "redeem", 4, source_family="delegator")

@@ -70,7 +70,8 @@ def test_compaction_gives_the_fewest_files_and_leaves_tidy_days_alone(spark, tab
 
     assert sorted(compact(table)) == [day(1), day(3)]
     assert rows_of(table.read()) == content
-    assert [size for _, size in rows_of(data_files(table), "day", "row_count")] == [1, 10, 1, 8, 10, 10]
+    sizes = [size for _, size in rows_of(data_files(table), "day", "row_count")]
+    assert sizes == [1, 10, 1, 8, 10, 10]
     assert files_by_partition(table)[str(day(2))] == before[str(day(2))]
     assert compact(table) == []
 
@@ -107,7 +108,7 @@ def test_repair_rewrites_exactly_the_days_that_differ(table, rows):
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir", "")
-    assert all(f"{shared}/lendlake-" in file for file in materialize(rows((1, 1)), "x").inputFiles())
+    assert f"{shared}/lendlake-" in materialize(rows((1, 1)), "test").inputFiles()[0]
 
 
 def test_only_the_last_two_generations_are_kept(rows):

@@ -46,7 +46,8 @@ def deliver(spark, tmp_path):
 
 def test_ingest_stores_each_log_once_and_sets_strays_aside(world, make_job, deliver):
     recent, twin = (world.event(at(60), "mint", 0, evt_tx_hash=tx(0)) for _ in range(2))
-    late, stray = world.event(at(1), "mint", 1), world.event(at(1), "mint", 2, source_family="delegate")
+    late = world.event(at(1), "mint", 1)
+    stray = world.event(at(1), "mint", 2, source_family="delegate")
     job = make_job(EventIngest)
     deliver(job, user_events=[recent, recent, stray])
     deliver(job, user_events=[late, twin, recent, stray])
@@ -64,7 +65,8 @@ def test_actions_are_priced_with_what_is_known_on_arrival(world, make_job, deliv
 
     world.price(2, 5.0)
     world.write(tmp_path / "static")
-    deliver(job, user_events=[*first, world.event(at(2, "13:00"), "mint_behalf", 10**6, receiver=BEN)])
+    gift = world.event(at(2, "13:00"), "mint_behalf", 10**6, receiver=BEN)
+    deliver(job, user_events=[*first, gift])
     assert [row[1:] for row in rows_of(job.read(), "evt_block_time", "user", "amount_usd")] == [
         (ANN, 3.0),
         (ANN, 2.0),
@@ -93,7 +95,10 @@ def test_a_late_accrual_corrects_only_its_own_day(world, make_job, deliver):
     deliver(job, accruals=[closing, world.accrual(at(80), 5, 5)])
     recent_files = files_by_partition(job.table("days"))[str(day(80))]
     deliver(job, accruals=[closing, world.accrual(at(1), 10, 2)])
-    assert [row[2:] for row in rows_of(job.read())] == [(day(1), 3, 30, 4, 40), (day(80), 1, 5, 5, 5)]
+    assert [row[2:] for row in rows_of(job.read())] == [
+        (day(1), 3, 30, 4, 40),
+        (day(80), 1, 5, 5, 5),
+    ]
     assert files_by_partition(job.table("days"))[str(day(80))] == recent_files
 
 
@@ -115,8 +120,8 @@ def test_balances_count_a_batch_once_wherever_it_stops(world, make_job, deliver,
 
 
 def test_deposits_and_transfers_match_whichever_arrives_first(world, make_job, deliver):
-    deposits = [world.event(at(n), "mint", 1, shares=n * 10**8, evt_tx_hash=tx(n)) for n in (1, 2, 3)]
     amounts = {1: "1", 2: "2", 3: "3.00000001"}
+    deposits = [world.event(at(n), "mint", 1, shares=n * 10**8, evt_tx_hash=tx(n)) for n in amounts]
     transfers = [
         world.transfer(at(n), MARKET_A, ANN, amount, tx_hash=tx(n), evt_index=n)
         for n, amount in amounts.items()

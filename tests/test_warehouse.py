@@ -135,7 +135,8 @@ def test_a_selected_table_is_rebuilt_from_stored_upstream_tables(spark, warehous
     world.event(at(5), "borrow", 10**6)
     name = "all_user_transactions"
     warehouse.run(world.inputs(spark), DEFAULTS.on(day(5)), [name], full_refresh=True)
-    assert [other for other, files in all_files(warehouse).items() if files != before[other]] == [name]
+    after = all_files(warehouse)
+    assert [table for table in TABLES if after[table] != before[table]] == [name]
     amounts = rows_of(warehouse.read(name), "evt_block_date", "amount_usd")
     assert len(amounts) == 8
     assert amounts[-1] == (day(5), None)
