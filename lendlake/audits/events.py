@@ -17,6 +17,7 @@ from lendlake.plans.registry import is_lending_market
 from lendlake.settings import Settings
 from lendlake.sources.families import is_stray
 from lendlake.sources.inputs import Inputs
+from lendlake.storage.scratch import materialize
 
 _BLOCK_TIMES = {
     "user_events": "evt_block_time",
@@ -105,7 +106,7 @@ def late_arrivals(inputs: Inputs, settings: Settings) -> DataFrame:
         F.max(lag).alias("lag"),
     )
     cumulative = ordered_scan(
-        histogram,
+        materialize(histogram, "delays"),
         ["source", "day"],
         order=["delay"],
         chunk=F.floor(F.col("delay") / HOUR.total_seconds()),

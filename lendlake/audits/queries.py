@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.audits import events, intervals, markets, prices, tables
+from lendlake.keys import MARKET
 from lendlake.plans.datasets import Datasets, Source
 from lendlake.plans.positions import debt_history
 from lendlake.plans.prices import positive_ticks
 
 
 def share_supply_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Market supply from mints and redeems against user balances from transfers."""
+    """Each lending market's supply from mints and redeems against its balances from transfers."""
     data = Datasets.open(spark, source)
-    return events.share_supply_reconciliation(data.share_supply_history, data.transfer_legs)
+    issued = data.share_supply_history.join(data.markets, MARKET, "left_semi")
+    return events.share_supply_reconciliation(issued, data.transfer_legs)
 
 
 def backfill_overlap_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -31,7 +31,7 @@ def wallet_day_measures(entries: DataFrame) -> DataFrame:
         *[sum_if(action == name, usd).alias(f"{name}_usd") for name in ACTIONS],
         sum_if(is_transfer, usd).alias("transferred_usd"),
         F.count_distinct("tx_hash").alias("transactions"),
-        F.count_distinct("vtoken_address").alias("markets"),
+        F.size(F.collect_set("vtoken_address")).cast("long").alias("markets"),
     )
 
 

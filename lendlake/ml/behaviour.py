@@ -40,6 +40,8 @@ def fit_groups(profiles: DataFrame, path: str, groups: int = 6, seed: int = 0) -
     )
     points = materialize(profiles.groupBy(*COUNTS).count().orderBy(*COUNTS), "points")
     k_means = KMeans(k=groups, seed=seed, maxIter=200, weightCol="count", predictionCol="group_no")
+    # The block solver fails if there are fewer distinct points than groups.
+    k_means.setSolver("row")
     PipelineModel([*scaling.stages, k_means.fit(scaling.transform(points))]).save(path)
 
 

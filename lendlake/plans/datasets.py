@@ -25,7 +25,7 @@ from lendlake.plans import (
     user_stats,
 )
 from lendlake.settings import DEFAULTS, Settings
-from lendlake.sources.families import without_strays
+from lendlake.sources.families import is_stray, without_strays
 from lendlake.sources.inputs import Inputs
 from lendlake.storage.scratch import materialize
 
@@ -56,14 +56,21 @@ class Datasets:
         """The datasets derived from the events and prices before a day alone."""
         return Datasets(self.inputs.dated_before(day), self.settings.on(day))
 
-    def decoded(self, name: str) -> DataFrame:
-        """An input of decoded events or calls, without its strays."""
-        return without_strays(self.inputs[name], self.settings)
-
     @cached_property
     def user_events(self) -> DataFrame:
-        """The decoded user events that count."""
-        return self.decoded("user_events")
+        """The decoded user events, without strays."""
+        return without_strays(self.inputs["user_events"], self.settings)
+
+    @cached_property
+    def rate_calls(self) -> DataFrame:
+        """The observed exchange-rate calls, without strays."""
+        return without_strays(self.inputs["rate_calls"], self.settings)
+
+    @cached_property
+    def parameter_events(self) -> DataFrame:
+        """The changes of settings, without strays. Incentives, set by comptrollers, all stay."""
+        is_incentive = F.col("event_name") == "incentive"
+        return self.inputs["parameter_events"].where(is_incentive | ~is_stray(self.settings))
 
     @cached_property
     def markets(self) -> DataFrame:
@@ -118,7 +125,7 @@ class Datasets:
     @cached_property
     def accrual_history(self) -> DataFrame:
         """Each market's daily debt and interest."""
-        return market_stats.accrual_history(self.decoded("accruals"))
+        return market_stats.accrual_history(without_strays(self.inputs["accruals"], self.settings))
 
     @cached_property
     def segment_history(self) -> DataFrame:
@@ -190,8 +197,8 @@ class Datasets:
         """The rows of `daily_market_info` from a day on. Settings come from all history."""
         rows = market_info.daily_market_info(
             self._dated_from(since).market_days,
-            self.decoded("rate_calls"),
-            self.decoded("parameter_events"),
+            self.rate_calls,
+            self.parameter_events,
             self.settings,
         )
         return _from_day(rows, since)

@@ -30,7 +30,7 @@ def entries(actions: DataFrame, legs: DataFrame) -> DataFrame:
 
 def with_market_day(rows: DataFrame, market_days: DataFrame) -> DataFrame:
     """Add the `day` of each row and its market's columns for that day, null if it has none."""
-    return rows.select("*", event_day()).join(market_days, MARKET_DAY, "left")
+    return rows.withColumn("day", event_day()).join(market_days, MARKET_DAY, "left")
 
 
 def with_usd_value(

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import scale_exchange_rate
-from lendlake.keys import MARKET
-from lendlake.operators.timelines import asof_join
 from lendlake.plans import parameters
 from lendlake.settings import Settings
 
@@ -20,14 +18,15 @@ def daily_market_info(
     The null day of a market that was never priced comes before every change, so it has no
     settings.
     """
-    in_force = asof_join(
+    in_force = parameters.with_liquidation_terms(
         market_days,
-        MARKET,
+        parameter_events,
+        settings,
         rate=parameters.exchange_rate_history(rate_calls),
         reserve=parameters.reserve_factor_history(parameter_events),
     )
     rate = scale_exchange_rate(F.col("rate.exchange_rate_raw"), F.col("underlying_token_decimals"))
-    return parameters.with_liquidation_terms(in_force, parameter_events, settings).select(
+    return in_force.select(
         "blockchain",
         "pool",
         "vtoken",

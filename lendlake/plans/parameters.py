@@ -95,12 +95,13 @@ def liquidation_incentive_history(parameter_events: DataFrame, settings: Setting
 
 
 def with_liquidation_terms(
-    market_days: DataFrame, parameter_events: DataFrame, settings: Settings
+    market_days: DataFrame, parameter_events: DataFrame, settings: Settings, **others: DataFrame
 ) -> DataFrame:
     """Add the `comptroller`, `liquidation_mantissa` and `liquidation_seize_share` in force.
 
     A market of the home core pool prefers its own incentive to its pool's. A market that announces
-    no seize share is taken to keep half of the liquidation bonus.
+    no seize share is taken to keep half of the liquidation bonus. Any `others` are timelines of the
+    markets that are joined as of each day in the same pass.
     """
     incentives = liquidation_incentive_history(parameter_events, settings)
     in_force = asof_join(
@@ -109,6 +110,7 @@ def with_liquidation_terms(
         governed_by=comptroller_history(parameter_events),
         announced=seize_share_history(parameter_events, settings),
         own=_market_incentives(incentives),
+        **others,
     )
     pool_wide = incentives.where(F.col("vtoken_address").isNull()).select(
         F.struct(*_POOL, "day", "next_update_day", "liquidation_mantissa").alias("pool_wide")
@@ -126,6 +128,7 @@ def with_liquidation_terms(
     seize_share = F.coalesce("announced.seize_share", half_of_bonus, F.lit(0.0))
     return in_force.join(pool_wide, holds, "left").select(
         *market_days.columns,
+        *others,
         "governed_by.comptroller",
         incentive.alias("liquidation_mantissa"),
         seize_share.alias("liquidation_seize_share"),

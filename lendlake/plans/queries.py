@@ -17,30 +17,30 @@ def market_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 def exchange_rate_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each market's mean raw exchange rate per day with calls, and how long it holds."""
-    return parameters.exchange_rate_history(Datasets.open(spark, source).decoded("rate_calls"))
+    return parameters.exchange_rate_history(Datasets.open(spark, source).rate_calls)
 
 
 def reserve_factor_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each market's reserve factor, as validity intervals."""
     data = Datasets.open(spark, source)
-    return parameters.reserve_factor_history(data.decoded("parameter_events"))
+    return parameters.reserve_factor_history(data.parameter_events)
 
 
 def comptroller_history(spark: SparkSession, source: Source) -> DataFrame:
     """The contract that holds each market's pool settings, and the day from which it does."""
-    return parameters.comptroller_history(Datasets.open(spark, source).decoded("parameter_events"))
+    return parameters.comptroller_history(Datasets.open(spark, source).parameter_events)
 
 
 def liquidation_incentive_history(spark: SparkSession, source: Source) -> DataFrame:
     """Pool-wide and per-market liquidation incentives, as validity intervals."""
     data = Datasets.open(spark, source)
-    return parameters.liquidation_incentive_history(data.decoded("parameter_events"), data.settings)
+    return parameters.liquidation_incentive_history(data.parameter_events, data.settings)
 
 
 def seize_share_history(spark: SparkSession, source: Source) -> DataFrame:
     """The protocol's announced share of seized collateral per market, as validity intervals."""
     data = Datasets.open(spark, source)
-    return parameters.seize_share_history(data.decoded("parameter_events"), data.settings)
+    return parameters.seize_share_history(data.parameter_events, data.settings)
 
 
 def market_liquidation_terms(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,7 +48,7 @@ def market_liquidation_terms(spark: SparkSession, source: Source) -> DataFrame:
     data = Datasets.open(spark, source)
     priced = data.market_prices.join(data.markets, MARKET)
     return parameters.with_liquidation_terms(
-        priced, data.decoded("parameter_events"), data.settings
+        priced, data.parameter_events, data.settings
     ).select(*MARKET_DAY, "comptroller", "liquidation_mantissa", "liquidation_seize_share")
 
 

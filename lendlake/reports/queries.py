@@ -39,7 +39,7 @@ def peak_outflows(spark: SparkSession, source: Source) -> DataFrame:
 def reserve_factor_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Borrowing in the week before and the week after every change of a reserve factor."""
     data = Datasets.open(spark, source)
-    history = parameters.reserve_factor_history(data.decoded("parameter_events"))
+    history = parameters.reserve_factor_history(data.parameter_events)
     return markets.reserve_factor_impact(history, data.lending_actions)
 
 
@@ -71,7 +71,7 @@ def share_holding_periods(spark: SparkSession, source: Source) -> DataFrame:
 def supplier_earnings(spark: SparkSession, source: Source) -> DataFrame:
     """The interest that each supplier earned through the rising exchange rate."""
     data = Datasets.open(spark, source)
-    rates = parameters.exchange_rate_history(data.decoded("rate_calls"))
+    rates = parameters.exchange_rate_history(data.rate_calls)
     return returns.supplier_earnings(data.transfer_legs, rates, data.markets)
 
 

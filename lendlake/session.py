@@ -10,7 +10,7 @@ _EVERYWHERE = {
     # Split the partition of a hot wallet or market even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No job forces a broadcast. This limit admits years of market-days; beyond it Spark shuffles.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One table build generates more classes than the default cache of 100 holds.

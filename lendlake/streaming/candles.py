@@ -55,9 +55,8 @@ class PriceCandles(LiveJob):
 
 
 def _merge_candles(stored: DataFrame, added: DataFrame) -> DataFrame:
-    # Without `distinct`, the copies of one price could pile up in its candle's list.
     return (
-        stored.unionByName(added.distinct())
+        stored.unionByName(added)
         .groupBy(*_CANDLE, "day")
         .agg(
             F.min("open").alias("open"),

@@ -12,7 +12,9 @@ from lendlake.plans.ledger import with_usd_value
 from lendlake.sources.families import is_stray, without_strays
 from lendlake.sources.inputs import Inputs
 from lendlake.storage.scratch import Scratch
-from lendlake.streaming.base import LiveJob, append_unseen
+from lendlake.streaming.base import LiveJob, append_unseen, unseen
+
+_VALUES = ["amount_token", "price", "amount_usd"]
 
 
 class EventIngest(LiveJob):
@@ -55,19 +57,24 @@ class PricedActions(LiveJob):
                 action_of_event().alias("action"),
                 acting_user().alias("user"),
                 "amount",
+                event_day(),
             )
         )
 
     def store(self, batch: DataFrame, change: str) -> None:
         ledger = self.table("actions")
-        days = ledger.partitions_of(batch.select(event_day()))
+        unpriced = {name: F.lit(None).cast("double") for name in _VALUES}
+        shape = batch.drop("amount").withColumns(unpriced).schema
+        ledger.prepare(shape)
         # Prices are opened anew to see files that have arrived since, and only for these days.
-        prices = Datasets(self.data.inputs.reopened().dated_on(days), self.settings)
-        with Scratch.for_session(self.spark, "market-days") as scratch:
-            by_day, by_minute = scratch.save(prices.market_days), prices.inputs["prices_minute"]
-            valued = with_usd_value(batch, by_day, by_minute, self.settings)
-            columns = [*batch.drop("amount").columns, "amount_token", "price", "amount_usd", "day"]
-            append_unseen(scratch.save(valued.select(*columns), "valued"), ledger, EVENT_ID)
+        inputs = self.data.inputs.reopened().dated_on(ledger.partitions_of(batch))
+        with (
+            Scratch.for_session(self.spark, "market-days") as scratch,
+            unseen(batch, ledger, EVENT_ID) as rows,
+        ):
+            market_days = scratch.save(Datasets(inputs, self.settings).market_days)
+            valued = with_usd_value(rows, market_days, inputs["prices_minute"], self.settings)
+            ledger.append(valued.select(shape.names))
 
     def read(self) -> DataFrame:
         return self.table("actions").read().drop("day")

@@ -30,7 +30,10 @@ _WALLETS = [address(0x100 + n) for n in range(12)] + [address(0x100)] * 5
 _DAYS = [-1, 1, 2, 3, 8, 31, 32, 33, 34, 61, 62, 64, 65, 89, 90, 91, 92, 93]
 _CLOCKS = ["00:00", "00:00:00.5", "00:10", "00:30", "01:00", "01:00:01", "23:50", "23:59:59.999999"]
 _AMOUNTS = [0, 1, 10**6, 10**6, 2_500_001, 123_456_789, 10**24 + 7]
-_SHARES = ["0", "0.00000001", "0.01", "0.01", "50", "50", "1234.56789012", "467451800.00000003"]
+_SHARES = ["0", "0.00000001", "0.01", "0.01", "50", "50", "1234.56789012"]
+# More digits than a double has. It is only ever minted: sent by a wallet that lacks it, it would
+# leave huge opposite USD balances, whose sum in doubles depends on the order of the rows.
+_HUGE_SHARES = "467451800.00000003"
 _FAMILIES = ["native", "core", "core", "multichain", "multichain", "delegate", "delegator"]
 
 
@@ -144,7 +147,8 @@ class AwkwardWorld(World):
             outsiders = (ZERO_ADDRESS, market["contract_address"]) * 5
             parties = [self._maybe(*_WALLETS, *outsiders) for _ in range(2)]
             details = market | self._arrival(when) | {"tx_hash": tx(10**9 + block_at(when))}
-            self.transfer(when, *parties, self._maybe(*_SHARES), **details)
+            largest = _HUGE_SHARES if parties[0] in outsiders else _SHARES[-1]
+            self.transfer(when, *parties, self._maybe(*_SHARES, largest), **details)
         for _ in range(250):
             when = self._time()
             amounts = [self._pick(*_AMOUNTS[:-1]) for _ in range(2)]

@@ -12,6 +12,7 @@ from tests.build import World
 def spark():
     session = local_session()
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
 
 

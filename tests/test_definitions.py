@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendlake.cli import named_queries
@@ -15,11 +17,25 @@ DEFINED = sorted(QUERIES.keys() & definitions().keys() - {*STORING, *ON_STORED_T
 SLOW_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data):
+    """The rows and plan of each selected query. Small queries leave cores idle, so several run."""
+
+    def run(name):
+        rows = QUERIES[name](spark, data)
+        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {test.callspec.params.get("name") for test in tests}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in DEFINED if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, data, data_dir, name):
-    rows = QUERIES[name](spark, data)
+def test_query_equals_its_definition(started, data_dir, name):
+    rows, plan = started[name].result()
     assert_same_rows(rows, run_sql(definition_sql(name), data_dir))
-    plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 

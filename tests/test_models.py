@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.definitions import definition_sql
+from lendlake.keys import MARKET
 from lendlake.ml import anomalies, queries
-from lendlake.ml.behaviour import COUNTS
+from lendlake.ml.behaviour import COUNTS, assign_groups
 from lendlake.plans.datasets import Datasets
-from tests.build import ANN, address, at, day, frame, rows_of
+from tests.build import ANN, BEN, CAT, address, at, day, frame, rows_of
 from tests.compare import assert_same_rows, run_sql
 
 CUTOFF = day(65)
@@ -134,6 +135,46 @@ def test_rows_from_the_cutoff_on_change_no_prediction(spark, sample_dir, model,
     assert_same_rows(whole, cut)
 
 
+def test_recommendations_equal_a_direct_count(spark, awkward_dir):
+    actions = run_sql(definition_sql("lending_actions"), awkward_dir).to_pandas()
+    markets = run_sql(definition_sql("lending_markets"), awkward_dir).to_pandas()
+    cutoff = day(2)
+    history = actions[actions.evt_block_time.dt.date < cutoff].merge(markets[MARKET])
+    fans = history.groupby(MARKET).user.agg(set).to_dict()
+    everyone = set(history.user)
+
+    def affinity(used, candidate):
+        usual = len(fans[candidate]) / len(everyone)
+        return (len(fans[used] & fans[candidate]) + 10 * usual) / (len(fans[used]) + 10)
+
+    found = sorted(queries.next_market_recommendation(spark, awkward_dir, cutoff).collect())
+    assert found
+    for user in everyone:
+        own = [market for market in fans if user in fans[market]]
+        scores = {new: np.mean([affinity(used, new) for used in own]) for new in fans.keys() - own}
+        rows = [row for row in found if row.user == user]
+        assert [row.score for row in rows] == pytest.approx(sorted(scores.values())[::-1][:3])
+        assert [row.score for row in rows] == pytest.approx([scores[row[2:4]] for row in rows])
+
+
+def test_unpriced_and_unregistered_debts_get_a_risk(spark, awkward_dir):
+    risks = queries.liquidation_risk_model(spark, awkward_dir).toPandas()
+    assert "zksync" in set(risks.blockchain)
+    assert not risks.duplicated(["blockchain", "user"]).any()
+    assert risks.risk.between(0, 1).all()
+
+
+def test_equal_wallets_share_a_group_even_if_there_are_few_kinds(spark, world, tmp_path):
+    for user, name, times in ((ANN, "mint", 1), (BEN, "mint", 1), (CAT, "borrow", 9)):
+        for _ in range(times):
+            world.event(at(1), name, 1, user_address=user)
+    groups = queries.wallet_behaviour_groups(spark, world.datasets(spark), str(tmp_path))
+    group_of = dict(rows_of(groups, "user", "group_no"))
+    assert group_of[ANN] == group_of[BEN] != group_of[CAT]
+    (model,) = tmp_path.glob("behaviour_groups/*")
+    assert rows_of(assign_groups(groups.drop("group_no"), str(model))) == rows_of(groups)
+
+
 def test_a_model_without_history_to_learn_from_still_scores(spark, world):
     world.event(at(60), "mint", 1)
     scores = queries.wallet_churn_model(spark, world.datasets(spark))
