@@ -11,6 +11,7 @@ from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.jobs.event_sources import load_event_sources
@@ -58,8 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(query)}")
+        print("\n".join(f"{name:32}{query.__doc__}" for name, query in named_queries().items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = local_session(args.local) if args.local else cluster_session()
     try:
         args.handler(spark, args, settings.on(args.as_of or settings.as_of))
-    except (RunFailed, ValueError, OSError) as error:
+    except (RunFailed, AnalysisException, ValueError, OSError) as error:
         print(f"lendlake: {error}", file=sys.stderr)
         return 1
     return 0
