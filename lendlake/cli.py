@@ -14,12 +14,13 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.jobs.event_sources import load_event_sources
+from lendlake.jobs.loading import load_input
 from lendlake.jobs.warehouse import TABLES, RunFailed, Warehouse
 from lendlake.plans.datasets import Datasets
 from lendlake.session import cluster_session, local_session
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.inputs import Inputs
+from lendlake.sources.stacking import SPLIT_BY
 from lendlake.storage.compaction import compact
 from lendlake.streaming.alerts import LeverageAlerts
 from lendlake.streaming.balances import ShareBalances
@@ -120,9 +121,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
         job.catch_up(streams)
 
 
-def _load_events(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Stack the decoder's per-family sources into one table of user events."""
-    load_event_sources(spark, args.sources, args.output, settings)
+def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Stack the per-family or per-blockchain sources of an input into one table."""
+    load_input(spark, args.sources, args.name, args.inputs, settings)
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
@@ -178,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most files of a stream per batch")
 
-    load = command("load-events", _load_events)
-    load.add_argument("--sources", required=True, help="folder of <family>/<event> sources")
-    load.add_argument("--output", required=True, help="folder of the stacked table")
+    load = command("load", _load)
+    load.add_argument("name", choices=list(SPLIT_BY))
+    load.add_argument("--sources", required=True, help="folder of the input's sources")
+    load.add_argument("--inputs", required=True, help="folder of the raw tables, to store it in")
     return parser

@@ -160,6 +160,12 @@ class Warehouse:
         """The published columns of a stored table."""
         return self.tables[name].read().drop(*TABLES[name].unpublished)
 
+    def create_views(self) -> None:
+        """Let `spark.sql` query the tables that have been built, by their names."""
+        for name, table in self.tables.items():
+            if table.exists():
+                self.read(name).createOrReplaceTempView(name)
+
     def datasets(self, inputs: Inputs, settings: Settings) -> Datasets:
         """Datasets for reports, which read every table that has been built here."""
         stored = {name: table.read() for name, table in self.tables.items() if table.exists()}

@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.keys import MARKET
 from lendlake.operators.timelines import expand_to_days
 from lendlake.plans import (
     actions,
@@ -35,6 +34,9 @@ class Datasets:
 
     `stored` holds warehouse tables by name. Those given are read in place of being derived, so the
     same report runs on raw inputs or on the warehouse.
+
+    Market days and market information are computed up front. They are small but come from large
+    inputs, and Spark would otherwise shuffle the events joined to them before finding that out.
     """
 
     def __init__(
@@ -84,8 +86,8 @@ class Datasets:
 
     @cached_property
     def market_days(self) -> DataFrame:
-        """The markets on their priced days; one that has none gets a row with a null day."""
-        return self.markets.join(self.market_prices.drop("price_source"), MARKET, "left")
+        """The markets on their priced days, for joins that need no rates or settings."""
+        return materialize(prices.market_days(self.markets, self.market_prices), "market-days")
 
     @cached_property
     def backfill_logs(self) -> DataFrame:
@@ -134,11 +136,7 @@ class Datasets:
 
     @cached_property
     def market_info(self) -> DataFrame:
-        """`daily_market_info`.
-
-        If it is not stored it is computed up front. It is small, but comes from large inputs, so
-        Spark would otherwise shuffle the events that it is joined to before finding that out.
-        """
+        """`daily_market_info`."""
         if "daily_market_info" in self.stored:
             return self.stored["daily_market_info"]
         return materialize(self.build_market_info(), "market-info")
@@ -159,11 +157,11 @@ class Datasets:
 
     @cached_property
     def ledger_entries(self) -> DataFrame:
-        """The rows of the ledger with their market's columns, but not always with prices."""
+        """The rows of the ledger with their market's pool and decimals, but not always valued."""
         if "all_user_transactions" in self.stored:
             return ledger.as_entries(self.ledger)
         entries = ledger.entries(self.lending_actions, self.transfer_legs)
-        return ledger.with_market_day(entries, self.market_info)
+        return ledger.with_market_day(entries, self.market_days)
 
     @cached_property
     def valued_actions(self) -> DataFrame:
@@ -171,7 +169,7 @@ class Datasets:
         if "all_user_transactions" in self.stored:
             return self.ledger_entries.where(F.col("action").isin(actions.ACTIONS))
         return ledger.with_usd_value(
-            self.lending_actions, self.market_info, self.inputs["prices_minute"], self.settings
+            self.lending_actions, self.market_days, self.inputs["prices_minute"], self.settings
         )
 
     @cached_property
@@ -196,7 +194,7 @@ class Datasets:
     def build_market_info(self, since: date | None = None) -> DataFrame:
         """The rows of `daily_market_info` from a day on. Settings come from all history."""
         rows = market_info.daily_market_info(
-            self._dated_from(since).market_days,
+            prices.market_days(self.markets, self._dated_from(since).market_prices),
             self.rate_calls,
             self.parameter_events,
             self.settings,

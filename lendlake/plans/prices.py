@@ -73,15 +73,20 @@ def market_prices(markets: DataFrame, prices_day: DataFrame, settings: Settings)
     )
 
 
+def market_days(markets: DataFrame, prices: DataFrame) -> DataFrame:
+    """The markets on their priced days. One that has none gets a row with a null day."""
+    return markets.join(prices.drop("price_source"), MARKET, "left")
+
+
 def with_minute_price(
-    events: DataFrame, prices_minute: DataFrame, market_days: DataFrame, settings: Settings
+    events: DataFrame, prices_minute: DataFrame, priced_days: DataFrame, settings: Settings
 ) -> DataFrame:
     """Add the `minute_price` of each event's market in the minute of its `evt_block_time`.
 
     It is null if that very minute has no sound price or the market has no row for the day. The
     feed is cut down to lent tokens, and freed of its repeats, before it meets the events.
     """
-    lent = market_days.select(
+    lent = priced_days.select(
         *MARKET_DAY, F.col("underlying_token_address").alias("contract_address")
     )
     quotes = (

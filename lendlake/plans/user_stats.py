@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import flag
 from lendlake.keys import POSITION, WALLET
-from lendlake.operators.rows import without_nulls
 from lendlake.operators.timelines import expand_to_days
 from lendlake.plans import positions
 from lendlake.plans.actions import ACTIONS
@@ -17,6 +16,7 @@ from lendlake.plans.fees import PAYER, fee_columns
 from lendlake.plans.registry import DESCRIPTION
 from lendlake.plans.segments import SEGMENTS
 from lendlake.settings import Settings
+from lendlake.storage.scratch import materialize
 
 _COLUMNS = [
     "user",
@@ -56,12 +56,12 @@ def daily_user_stats(
 
     This is by far the largest table: positions times days. Shares, debt, fees and segments are
     therefore merged while each still has one row per change, and closed positions are dropped,
-    before anything is expanded to days.
+    before anything is expanded to days. The ledger is scanned once.
     """
-    # With null keys ruled out here, the two joins below share one scan and shuffle of the ledger.
-    held = without_nulls(entries, [*POSITION, "pool"]).select(*POSITION).distinct()
+    activity = materialize(positions.daily_activity(entries, since), "activity")
+    held = activity.where("has_pool").select(*POSITION).distinct()
     stretches = positions.position_stretches(
-        positions.daily_activity(entries, since),
+        activity,
         positions.debt_history(user_events, since),
         details=["num_txs", "net_shares", *positions.DAILY_AMOUNTS],
         fees=held.join(fee_timeline, PAYER),

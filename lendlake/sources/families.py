@@ -1,29 +1,19 @@
-"""Decoded events by contract family.
+"""Kinds of decoded events, and which contract family's decoding of an event counts.
 
-The decoder writes one source per contract family and event. The sources differ in their columns,
-and some families also decode contracts that another family serves, which would count twice.
+Some families also decode contracts that another family serves, so those rows would count twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.rows import stack
 from lendlake.settings import Settings
-from lendlake.sources.schemas import SCHEMAS, Schema, conform
-from lendlake.storage.files import Location
 
 DEPOSIT_EVENTS = ["mint", "mint_behalf"]
 SHARE_EVENTS = [*DEPOSIT_EVENTS, "redeem"]
 DEBT_EVENTS = ["borrow", "repay"]
 
-_EVENTS_WITH_COLUMN = {
-    "receiver": ["mint_behalf"],
-    "shares": SHARE_EVENTS,
-    "account_borrows": DEBT_EVENTS,
-}
-
 
 def is_stray(settings: Settings) -> Column:
     """Whether a row was decoded by a family that does not serve its contract."""
@@ -36,37 +26,3 @@ def is_stray(settings: Settings) -> Column:
 def without_strays(rows: DataFrame, settings: Settings) -> DataFrame:
     """The decoded events or calls that count."""
     return rows.where(~is_stray(settings))
-
-
-def source_schema(family: str, event: str, settings: Settings) -> Schema:
-    """The columns that the source of one family and event must have."""
-    absent = {"source_family", "event_name"}
-    absent |= {name for name, events in _EVENTS_WITH_COLUMN.items() if event not in events}
-    if family != settings.multichain_family:
-        absent.add("blockchain")
-    return {name: kind for name, kind in SCHEMAS["user_events"].items() if name not in absent}
-
-
-def read_event_sources(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    """Stack all sources `<folder>/<family>/<event>` in the shape of `user_events`, less strays."""
-    sources = [
-        _read_source(spark, event.path, family.name, event.name, settings)
-        for family in Location(spark, folder).children()
-        for event in family.children()
-    ]
-    if not sources:
-        raise FileNotFoundError(f"no event sources in {folder}")
-    return without_strays(stack(sources), settings)
-
-
-def _read_source(
-    spark: SparkSession, path: str, family: str, event: str, settings: Settings
-) -> DataFrame:
-    schema = source_schema(family, event, settings)
-    implied = {"source_family": family, "event_name": event, "blockchain": settings.home_chain}
-    return conform(spark.read.parquet(path), schema, path).select(
-        *[
-            name if name in schema else F.lit(implied.get(name)).cast(kind).alias(name)
-            for name, kind in SCHEMAS["user_events"].items()
-        ]
-    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from copy import copy
 from datetime import date, datetime
 
@@ -10,17 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import moment
-from lendlake.sources.schemas import DATED_BY, SCHEMAS, conform, ddl
+from lendlake.sources.schemas import DATED_BY, DAY_PARTITION, SCHEMAS, check_schema, ddl
 from lendlake.storage.files import Location
 
 
 class Inputs:
-    """The raw tables by name, as in `inputs["user_events"]`. Each is opened and checked once."""
+    """The raw tables by name, as in `inputs["user_events"]`. Each is opened and checked once.
+
+    The methods that narrow the inputs return views, which share the opened tables.
+    """
 
     def __init__(self, load: Callable[[str], DataFrame]) -> None:
         self._load = load
         self._opened: dict[str, DataFrame] = {}
-        self._filters: list[tuple[Mapping[str, str], Callable[[Column], Column]]] = []
+        self._ingested_before: datetime | None = None
+        self._date_tests: list[Callable[[Column], Column]] = []
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
@@ -41,24 +45,26 @@ class Inputs:
         def load(name: str) -> DataFrame:
             path = f"{folder}/{name}"
             if Location(spark, path).children():
-                conform(spark.read.parquet(path), SCHEMAS[name], path)
+                check_schema(spark.read.parquet(path), SCHEMAS[name], path)
             limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
             return spark.readStream.schema(ddl(SCHEMAS[name])).options(**limit).parquet(path)
 
         return cls(load)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self._load(name), SCHEMAS[name], name)
-        rows = self._opened[name]
-        for columns, keep in self._filters:
-            if name in columns:
-                rows = rows.where(keep(F.col(columns[name])))
-        return rows
-
-    def validate(self, names: Iterable[str]) -> list[DataFrame]:
+        rows = self._open(name)
+        if "ingested_at" in SCHEMAS[name] and self._ingested_before:
+            rows = rows.where(F.col("ingested_at") < moment(self._ingested_before))
+        if name in DATED_BY:
+            dated = DAY_PARTITION if DAY_PARTITION in rows.columns else DATED_BY[name]
+            for keep in self._date_tests:
+                rows = rows.where(keep(F.col(dated)))
+        return rows.selectExpr(*SCHEMAS[name])
+
+    def validate(self, names: Iterable[str]) -> None:
         """Open the tables now, so that a bad one fails before any work is done."""
-        return [self[name] for name in names]
+        for name in names:
+            self._open(name)
 
     def reopened(self) -> Inputs:
         """The same inputs, including files that have been added since they were opened."""
@@ -68,24 +74,31 @@ class Inputs:
 
     def ingested_before(self, cutoff: datetime) -> Inputs:
         """The inputs as a run saw them at that moment. Tables without `ingested_at` stay whole."""
-        arrival = {name: "ingested_at" for name in SCHEMAS if "ingested_at" in SCHEMAS[name]}
-        return self._filtered(arrival, lambda landed: landed < moment(cutoff))
+        view = copy(self)
+        view._ingested_before = min(cutoff, self._ingested_before or cutoff)
+        return view
 
     def dated_before(self, day: date) -> Inputs:
         """Only events and prices dated before the day. The registry and status lists stay whole."""
-        return self._filtered(DATED_BY, lambda dated: dated < F.lit(day))
+        return self._dated(lambda dated: dated < F.lit(day))
 
     def dated_from(self, day: date) -> Inputs:
         """Only events and prices dated on or after the day."""
-        return self._filtered(DATED_BY, lambda dated: dated >= F.lit(day))
+        return self._dated(lambda dated: dated >= F.lit(day))
 
     def dated_on(self, days: Iterable[date]) -> Inputs:
         """Only events and prices dated on one of the days."""
         wanted = list(days)
-        return self._filtered(DATED_BY, lambda dated: F.to_date(dated).isin(wanted))
+        return self._dated(lambda dated: F.to_date(dated).isin(wanted))
 
-    def _filtered(self, columns: Mapping[str, str], keep: Callable[[Column], Column]) -> Inputs:
-        """A view that shares the opened tables, and tests one column of those in `columns`."""
+    def _dated(self, keep: Callable[[Column], Column]) -> Inputs:
         view = copy(self)
-        view._filters = [*self._filters, (columns, keep)]
+        view._date_tests = [*self._date_tests, keep]
         return view
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            rows = self._load(name)
+            check_schema(rows, SCHEMAS[name], name)
+            self._opened[name] = rows
+        return self._opened[name]

@@ -161,6 +161,8 @@ DATED_BY = {
     "prices_minute": "price_time",
     "liquidations": "evt_block_date",
 }
+# An input that is dated by a time can bring its date along under this name, as a partition column.
+DAY_PARTITION = "day"
 
 
 class SchemaError(ValueError):
@@ -172,8 +174,8 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
-def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
-    """The declared columns of an input, after checking that all are there with the right type.
+def check_schema(rows: DataFrame, schema: Schema, source: str) -> None:
+    """Fail unless an input has all declared columns, in any case, with the right types.
 
     Handing the schema to the Parquet reader would not do: it fills a missing column with nulls.
     """
@@ -185,4 +187,3 @@ def conform(rows: DataFrame, schema: Schema, source: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{source}: " + "; ".join(problems))
-    return rows.select(*schema)

@@ -4,21 +4,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.jobs.event_sources import load_event_sources
+from lendlake.jobs.loading import load_input
 from lendlake.settings import DEFAULTS, PriceSeries, Settings, SpikeRule
-from lendlake.sources.families import read_event_sources, source_schema
 from lendlake.sources.inputs import Inputs
 from lendlake.sources.schemas import SCHEMAS, SchemaError
-from tests.build import BEN, arrow_table, at, day, rows_of
+from lendlake.sources.stacking import SPLIT_BY, read_sources, source_schema
+from tests.build import BEN, MARKET_A, arrow_table, at, day, rows_of
 
 
-def write_source(folder, row, without=()):
-    family, event = row["source_family"], row["event_name"]
-    declared = source_schema(family, event, DEFAULTS)
-    schema = {name: kind for name, kind in declared.items() if name not in without}
-    (folder / family / event).mkdir(parents=True)
-    table = arrow_table(schema, [{name: row.get(name) for name in schema}])
-    pq.write_table(table, folder / family / event / "rows.parquet")
+def write_source(folder, table, row, **changed_types):
+    """Store one row as a source of its own. A changed type of None leaves the column out."""
+    labels = {name: row[name] for name in SPLIT_BY[table]}
+    declared = source_schema(table, labels, DEFAULTS) | changed_types
+    schema = {name: kind for name, kind in declared.items() if kind}
+    source = folder.joinpath(*labels.values())
+    source.mkdir(parents=True)
+    rows = arrow_table(schema, [{name: row.get(name) for name in schema}])
+    pq.write_table(rows, source / "rows.parquet")
 
 
 def test_missing_and_mistyped_columns_are_named(spark, world):
@@ -60,17 +62,42 @@ def test_sources_with_different_columns_stack_into_one_table(spark, world, tmp_p
     expected = rows_of(world.inputs(spark)["user_events"])
     world.event(at(3), "redeem", 4, source_family="delegator")
     for row in world.tables["user_events"]:
-        write_source(tmp_path / "sources", row)
+        write_source(tmp_path / "sources", "user_events", row)
 
-    table = load_event_sources(spark, f"{tmp_path}/sources", f"{tmp_path}/events", DEFAULTS)
-    assert rows_of(table.read()) == expected
+    table = load_input(spark, f"{tmp_path}/sources", "user_events", str(tmp_path), DEFAULTS)
+    assert rows_of(Inputs.from_folder(spark, str(tmp_path))["user_events"]) == expected
     assert len(table.location.children()) == 2
 
 
+def test_only_some_incentive_sources_name_a_market(spark, world, tmp_path):
+    pool_wide = world.parameter(at(1), "incentive", 1, source_family="side_pool")
+    own = world.parameter(at(1), "incentive", 2, source_family="core_pool", vtoken_address=MARKET_A)
+    write_source(tmp_path, "parameter_events", pool_wide)
+    write_source(tmp_path, "parameter_events", own, vtoken_address="string")
+    stacked = read_sources(spark, str(tmp_path), "parameter_events", DEFAULTS)
+    assert rows_of(stacked) == rows_of(world.inputs(spark)["parameter_events"])
+
+
+def test_transfers_get_comparable_addresses_and_are_pruned_by_day(spark, world, tmp_path):
+    sources, name = tmp_path / "sources", "token_transfers"
+    as_bytes = world.transfer(at(2), bytes.fromhex(MARKET_A[2:]), None, 1, blockchain="base")
+    write_source(sources, name, as_bytes, from_address="binary")
+    write_source(sources, name, world.transfer(at(1), MARKET_A.upper(), None, 1))
+    load_input(spark, str(sources), name, str(tmp_path), DEFAULTS)
+
+    inputs = Inputs.from_folder(spark, str(tmp_path))
+    senders = rows_of(inputs[name], "blockchain", "from_address")
+    assert senders == [("base", MARKET_A), ("bnb", MARKET_A)]
+    # The earlier day's file is spoilt on purpose: reading it would fail.
+    (earlier,) = tmp_path.glob(f"*/day={day(1)}/*.parquet")
+    earlier.write_bytes(b"not parquet")
+    assert rows_of(inputs.dated_from(day(2))[name], "blockchain") == [("base",)]
+
+
 def test_a_source_without_a_required_column_fails(spark, world, tmp_path):
-    write_source(tmp_path, world.event(at(1), "repay", 1), without=["account_borrows"])
+    write_source(tmp_path, "user_events", world.event(at(1), "repay", 1), account_borrows=None)
     with pytest.raises(SchemaError, match="core/repay: account_borrows is missing"):
-        read_event_sources(spark, str(tmp_path), DEFAULTS)
+        read_sources(spark, str(tmp_path), "user_events", DEFAULTS)
 
 
 def test_settings_from_toml_override_only_what_they_name():

@@ -91,6 +91,11 @@ def test_daily_values(warehouse, table, column, values):
     assert by_day(warehouse, table, column) == approx(values)
 
 
+def test_tables_can_be_queried_in_sql(spark, warehouse):
+    warehouse.create_views()
+    assert spark.sql("SELECT max(usd_supply) FROM daily_market_stats").first()[0] == 262.5
+
+
 def test_ledger_values(warehouse):
     columns = ["evt_block_date", "action", "price", "amount_usd", "amount_vtoken"]
     assert rows_of(warehouse.read("all_user_transactions"), *columns) == [
