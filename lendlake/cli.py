@@ -32,7 +32,7 @@ from lendlake.streaming.sessions import WalletSessions
 
 _QUERY_PACKAGES = ("plans", "jobs", "reports", "audits", "sketches", "graph", "ml")
 
-_LIVE_JOBS = {
+LIVE_JOBS = {
     "event_ingest": EventIngest,
     "priced_actions": PricedActions,
     "market_flows": MarketFlows,
@@ -99,11 +99,12 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     """Run a dataset, report, audit or model, and show or store its rows."""
     query, inputs = named_queries()[args.name], _inputs(spark, args)
     if args.warehouse:
-        stores = "target" in inspect.signature(query).parameters
         data = Warehouse(spark, args.warehouse).datasets(inputs, settings)
-        rows = query(spark, data, target=args.warehouse) if stores else query(spark, data)
     else:
-        rows = query(spark, Datasets(inputs, settings))
+        data = Datasets(inputs, settings)
+    options = {"target": args.warehouse, "cutoff": args.cutoff}
+    accepted = options.keys() & inspect.signature(query).parameters.keys()
+    rows = query(spark, data, **{name: options[name] for name in accepted})
     if args.output:
         rows.write.format(args.format).option("header", True).save(args.output)
     else:
@@ -113,7 +114,7 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a streaming job on the files that arrive in a landing folder."""
     data = Datasets(_inputs(spark, args), settings)
-    job = _LIVE_JOBS[args.name](spark, f"{args.target}/{args.name}", data)
+    job = LIVE_JOBS[args.name](spark, f"{args.target}/{args.name}", data)
     streams = Inputs.from_landing(spark, args.landing, args.files_per_batch)
     if args.every:
         job.start(streams, processingTime=args.every).awaitTermination()
@@ -169,11 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, reading)
     query.add_argument("name", choices=list(named_queries()), metavar="NAME", help="see `list`")
     query.add_argument("--warehouse", help="read stored tables from here, and store new ones here")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model predicts")
     query.add_argument("--output", help="new folder for the rows; without it, a few are shown")
     query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
 
     stream = command("stream", _stream, reading)
-    stream.add_argument("name", choices=list(_LIVE_JOBS))
+    stream.add_argument("name", choices=list(LIVE_JOBS))
     stream.add_argument("--landing", required=True, help="folder with one subfolder per stream")
     stream.add_argument("--target", required=True, help="folder for tables and checkpoints")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")

@@ -13,7 +13,7 @@ from lendlake.storage.scratch import Generations, materialize
 _STEPS_PER_JOB = 10
 
 
-def visits(graph: Graph, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def visits(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The expected `visits` to each `node` if one walk starts at every node.
 
     With probability `damping` a walk follows an edge, chosen by `weight`, and otherwise it ends, as

@@ -67,6 +67,11 @@ class Table:
         value = _NULL_PARTITION if partition is None else partition
         return self.location / f"{self.partition_by}={value}"
 
+    def days(self) -> list[date]:
+        """The days that have a folder, in a table that is partitioned by day."""
+        values = [child.name.partition("=")[2] for child in self.location.children()]
+        return [date.fromisoformat(value) for value in values if value != _NULL_PARTITION]
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows fall into; the calendar or bucket count bounds the list."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]

@@ -25,6 +25,8 @@ class DepositMatch(LiveJob):
     batch touches can be matched again from the journal alone, whichever side came first.
     """
 
+    appends_to = ("journal",)
+
     def select(self, streams: Inputs) -> DataFrame:
         deposits = (
             without_strays(streams["user_events"], self.settings)

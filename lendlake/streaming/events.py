@@ -9,6 +9,7 @@ from lendlake.keys import EVENT_ID
 from lendlake.plans.actions import acting_user, action_of_event, event_day
 from lendlake.plans.datasets import Datasets
 from lendlake.plans.ledger import with_usd_value
+from lendlake.plans.prices import market_days
 from lendlake.sources.families import is_stray, without_strays
 from lendlake.sources.inputs import Inputs
 from lendlake.storage.scratch import Scratch
@@ -20,6 +21,8 @@ _VALUES = ["amount_token", "price", "amount_usd"]
 class EventIngest(LiveJob):
     """Stores each decoded log exactly once in `events`, and sets strays aside in `strays`."""
 
+    appends_to = ("events", "strays")
+
     def select(self, streams: Inputs) -> DataFrame:
         return streams["user_events"].select(
             *EVENT_ID,
@@ -46,6 +49,8 @@ class EventIngest(LiveJob):
 class PricedActions(LiveJob):
     """A live ledger: each action once, valued with the prices known when it arrives."""
 
+    appends_to = ("actions",)
+
     def select(self, streams: Inputs) -> DataFrame:
         return (
             without_strays(streams["user_events"], self.settings)
@@ -68,12 +73,13 @@ class PricedActions(LiveJob):
         ledger.prepare(shape)
         # Prices are opened anew to see files that have arrived since, and only for these days.
         inputs = self.data.inputs.reopened().dated_on(ledger.partitions_of(batch))
+        static = Datasets(inputs, self.settings)
         with (
             Scratch.for_session(self.spark, "market-days") as scratch,
             unseen(batch, ledger, EVENT_ID) as rows,
         ):
-            market_days = scratch.save(Datasets(inputs, self.settings).market_days)
-            valued = with_usd_value(rows, market_days, inputs["prices_minute"], self.settings)
+            priced_days = scratch.save(market_days(static.markets, static.market_prices))
+            valued = with_usd_value(rows, priced_days, inputs["prices_minute"], self.settings)
             ledger.append(valued.select(shape.names))
 
     def read(self) -> DataFrame:

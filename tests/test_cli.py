@@ -1,6 +1,9 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
-from lendlake.cli import main
+from lendlake.cli import LIVE_JOBS, main, named_queries
 from tests.build import at, day
 
 
@@ -11,6 +14,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_query_and_live_job():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == {*named_queries(), *LIVE_JOBS}
+
+
 def test_a_run_and_a_report_on_its_tables(spark, world, tmp_path, capsys):
     world.market()
     world.price(1, 2.0)

@@ -55,6 +55,16 @@ def test_ingest_stores_each_log_once_and_sets_strays_aside(world, make_job, deli
     assert rows_of(job.table("strays").read(), "amount") == [(2,)]
 
 
+def test_small_files_are_merged_between_batches(world, make_job, deliver):
+    events = [world.event(at(1), "mint", amount) for amount in (1, 2)]
+    job = make_job(EventIngest)
+    job.batches_per_compaction = 2
+    for delivery in (events[:1], events[1:], events):
+        deliver(job, user_events=delivery)
+    assert rows_of(job.read(), "amount") == [(1,), (2,)]
+    assert len(job.read().inputFiles()) == 1
+
+
 def test_actions_are_priced_with_what_is_known_on_arrival(world, make_job, deliver, tmp_path):
     world.price(1, 2.0)
     world.minute_price(at(1), 3.0)
