@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -164,8 +165,12 @@ class Table:
             arranged = rows.repartition(self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
         else:
             arranged = rows.hint("rebalance", self.partition_by)
+        # Hadoop commits all finished task files in an attempt's work folder, even those that a
+        # killed write left there. An attempt number of its own keeps this write from adopting them.
+        attempt = secrets.randbits(31)
         (
             arranged.write.mode(mode)
+            .option("mapreduce.job.application.attempt.id", attempt)
             .option("partitionOverwriteMode", overwrite_scope)
             .option("maxRecordsPerFile", self.rows_per_file)
             .partitionBy(self.partition_by)

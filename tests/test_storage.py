@@ -41,6 +41,14 @@ def test_replacing_partitions_touches_no_other_file(table, rows):
     assert files_by_partition(table)[str(day(1))] == before[str(day(1))]
 
 
+def test_an_append_ignores_the_task_files_of_a_killed_one(table, rows):
+    table.overwrite(rows((1, 1)))
+    left_behind = f"{table.location.path}/_temporary/0/task_0_0_m_0"
+    rows((2, 2)).write.partitionBy("day").parquet(left_behind)
+    table.append(rows((2, 2)))
+    assert rows_of(table.read()) == [(day(1), 1), (day(2), 2)]
+
+
 def test_a_table_refuses_foreign_folders_and_other_columns(spark, table, rows, tmp_path):
     table.overwrite(rows((1, 1)))
     with pytest.raises(ValueError, match="columns"):
