@@ -138,7 +138,6 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", type=Path, help="TOML file that overrides default settings")
-    common.add_argument("--as-of", type=date.fromisoformat, help="last day to report on")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
 
     reading = argparse.ArgumentParser(add_help=False)
@@ -153,23 +152,28 @@ def _parser() -> argparse.ArgumentParser:
     selecting.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     selecting.add_argument("--select", nargs="+", choices=list(TABLES), help="only these tables")
 
+    # Required where tables are written, as a forgotten day would cut them short.
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=date.fromisoformat, required=True, help="last day to build")
+
     parser = argparse.ArgumentParser(prog="lendlake")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
     def command(name: str, handler: Callable, *parents: argparse.ArgumentParser):
         added = commands.add_parser(name, help=handler.__doc__, parents=[*parents, common])
-        added.set_defaults(handler=handler)
+        added.set_defaults(handler=handler, as_of=None)
         return added
 
-    run = command("run", _run, reading, selecting)
+    run = command("run", _run, reading, selecting, dated)
     run.add_argument("--full-refresh", action="store_true", help="rebuild all days")
-    command("repair", _repair, reading, selecting)
+    command("repair", _repair, reading, selecting, dated)
     command("compact", _compact, selecting)
 
     query = command("query", _query, reading)
     query.add_argument("name", choices=list(named_queries()), metavar="NAME", help="see `list`")
     query.add_argument("--warehouse", help="read stored tables from here, and store new ones here")
+    query.add_argument("--as-of", type=date.fromisoformat, help="last day to report on")
     query.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model predicts")
     query.add_argument("--output", help="new folder for the rows; without it, a few are shown")
     query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])

@@ -145,16 +145,12 @@ class Warehouse:
         This catches up with rows that came too late for the nightly runs. It returns the days
         that were rewritten, by table.
         """
-        selected = self._checked_selection(select, inputs)
-        return stack(
-            repair(self.tables[name], self._build(name, inputs, settings)).select(
-                F.lit(name).alias("table_name"),
-                F.col(TABLES[name].day_column).alias("day"),
-                "rows_before",
-                "rows_after",
-            )
-            for name in selected
-        )
+        rewritten = []
+        for name in self._checked_selection(select, inputs):
+            stale = repair(self.tables[name], self._build(name, inputs, settings))
+            days = stale.withColumnRenamed(TABLES[name].day_column, "day")
+            rewritten.append(days.select(F.lit(name).alias("table_name"), "*"))
+        return stack(rewritten)
 
     def read(self, name: str) -> DataFrame:
         """The published columns of a stored table."""

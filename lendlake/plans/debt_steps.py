@@ -12,7 +12,7 @@ from lendlake.operators.ordered import ordered_scan
 from lendlake.plans.positions import debt_events
 
 _CHAIN_ORDER = ["evt_block_number", "evt_index", "evt_tx_hash", "source_family"]
-_BLOCKS_PER_CHUNK = 10_000
+_BLOCKS_PER_CHUNK = 1_000
 
 
 def debt_steps(user_events: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from lendlake.operators.timelines import days_between, months_between, so_far, w
 from lendlake.plans.actions import daily_share_flows, net_shares
 
 _LARGE_HOLDERS = 10
-# Balances are ranked in bands about 0.4% wide, so that no task has to sort a whole market.
-_BANDS_PER_LOG_UNIT = 256
+# Balances are ranked in bands 0.01% wide, so that no task sorts a whole market, or even a crowd
+# of wallets that all deposited about the same.
+_BANDS_PER_LOG_UNIT = 10_000
 
 
 def supply_concentration(legs: DataFrame, first_day: date, as_of: date) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_EVERYWHERE = {
+# Defaults that a `--conf` of `spark-submit` overrides.
+_TUNING = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot wallet or market even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # No job forces a broadcast. This limit admits years of market-days; beyond it Spark shuffles.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+}
+
+_AT_START = {
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One table build generates more classes than the default cache of 100 holds.
@@ -20,14 +23,20 @@ _EVERYWHERE = {
     "spark.ui.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = [
+    # Without its native library, Hadoop starts a process for each local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=vfork",
+    # A small young generation keeps the memory that short jobs touch small.
+    "-XX:+UseParallelGC -Xmn384m",
+    "-XX:ReservedCodeCacheSize=512m",
+]
+
 _ON_ONE_MACHINE = {
+    "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     # Listing local folders is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Creating files dominates small writes, so even a little data is spread over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # Without its native library, Hadoop starts a process for each local file that it creates.
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork"
-    " -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn384m",
     # By default every sort and aggregation starts by clearing up to 64 MB, however few its rows.
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
@@ -35,17 +44,24 @@ _ON_ONE_MACHINE = {
 }
 
 
-def cluster_session(app_name: str = "lendlake") -> SparkSession:
+def cluster_session() -> SparkSession:
     """A session that takes its master and resources from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map=_EVERYWHERE).getOrCreate()
+    return _start({})
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, for development and tests."""
-    resources = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
-    return (
-        SparkSession.builder.appName("lendlake")
-        .master(f"local[{cores}]")
-        .config(map=_EVERYWHERE | _ON_ONE_MACHINE | resources)
-        .getOrCreate()
-    )
+    resources = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return _start(_ON_ONE_MACHINE | resources)
+
+
+def _start(options: dict[str, str]) -> SparkSession:
+    spark = SparkSession.builder.appName("lendlake").config(map=_AT_START | options).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in _TUNING.items():
+        spark.conf.set(name, submitted.get(name, value))
+    return spark

@@ -25,10 +25,10 @@ def test_a_run_and_a_report_on_its_tables(spark, world, tmp_path, capsys):
     world.rate(1, 10**16)
     world.event(at(1), "mint", 1, shares=5 * 10**8)
     places = ["--inputs", world.write(tmp_path / "in"), "--warehouse", f"{tmp_path}/tables"]
+    run = ["run", *places, "--as-of", str(day(1)), "--select"]
 
-    assert main(["run", *places, "--select", "daily_market_stats"]) == 1
+    assert main([*run, "daily_market_stats"]) == 1
     assert "needs daily_market_info" in capsys.readouterr().err
-    selection = ["--select", "daily_market_info", "daily_market_stats"]
-    assert main(["run", *places, "--as-of", str(day(1)), *selection]) == 0
+    assert main([*run, "daily_market_info", "daily_market_stats"]) == 0
     assert main(["query", "protocol_daily_totals", *places, "--output", f"{tmp_path}/out"]) == 0
     assert pq.read_table(tmp_path / "out")["usd_supply"].to_pylist() == [10.0] * 3
