@@ -10,6 +10,8 @@ from tests.build import World
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests are too short for the JVM's optimising compiler to pay off.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1")
     session = local_session()
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.shuffle.partitions", "3")
