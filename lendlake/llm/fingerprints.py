@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.frames import once
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -65,18 +67,18 @@ class Syncmers:
                 ),
             )
 
-        return _once(_shifts(anchors, others), spans)
+        return once(_shifts(anchors, others), spans)
 
     def _per_anchor(self, text: Column, result: Callable[[Column, Column], Column]) -> Column:
         def from_bytes(data: Column) -> Column:
-            starts = _once(self._inner_hashes(data), self._syncmer_starts)
-            starts = _once(starts, lambda found: _or_else(found, F.array(F.lit(0))))
+            starts = once(self._inner_hashes(data), self._syncmer_starts)
+            starts = once(starts, lambda found: _or_else(found, F.array(F.lit(0))))
             anchors = F.transform(
                 starts, lambda at: result(at, F.xxhash64(F.substring(data, at + 1, self.k)))
             )
             return F.when(F.length(data) > 0, anchors).otherwise(F.array())
 
-        return _once(text.cast("binary"), from_bytes)
+        return once(text.cast("binary"), from_bytes)
 
     def _inner_hashes(self, data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(data) - self.s + 1, F.lit(1)))
@@ -104,7 +106,7 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> D
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints; 1 if both texts are empty."""
     sizes = F.size(fingerprint) + F.size(other)
-    return _once(
+    return once(
         F.size(F.array_intersect(fingerprint, other)),
         lambda shared: F.coalesce(F.try_divide(shared, sizes - shared), F.lit(1.0)),
     )
@@ -138,13 +140,8 @@ def _shifts(anchors: Column, others: Column) -> Column:
     hash_first = F.transform(
         others, lambda other: F.struct(other.hash.alias("hash"), other.position.alias("position"))
     )
-    return _once(F.sort_array(hash_first), locate)
+    return once(F.sort_array(hash_first), locate)
 
 
 def _or_else(values: Column, default: Column) -> Column:
     return F.when(F.size(values) > 0, values).otherwise(default)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once per row, where Spark would repeat it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

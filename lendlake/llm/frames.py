@@ -1,11 +1,17 @@
-"""What the operators share on the Spark side: document keys and stored intermediate results."""
+"""What the operators share on the Spark side: document keys, sums and stored results."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lendlake.storage.scratch import materialize
+from lendlake.storage.scratch import Scratch
 
 _WHILE_STORING = {
     # Hashes and token ids hardly shrink under the default codec.
@@ -20,19 +26,62 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("version"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each document's `key` and `text`."""
+    return docs.select(document_key().alias("key"), "text")
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document's `key` and its whole `row`, in a struct where no name can clash."""
     return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def with_key(rows: DataFrame, columns: str) -> StructType:
+    """The schema of a result that has the `key` of the rows, and then the given columns."""
+    return StructType([rows.schema["key"], *StructType.fromDDL(columns)])
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row, where Spark would repeat it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def sum_over_tasks(
+    rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up the vector that each task makes of its rows. Only the sum leaves the executors."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = summarize(batches)
+        places = np.flatnonzero(vector)
+        yield pa.record_batch({"place": places, "value": vector[places].astype(np.float64)})
+
+    parts = rows.mapInArrow(entries, "place long, value double")
+    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size)
+    total[sums["place"].to_numpy()] = sums["value"].to_numpy()
+    return total
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder now, and return them as read from there."""
+    return _save(rows, Scratch.for_session(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As `store`, but the space is freed at the end of the block."""
+    with Scratch.for_session(rows.sparkSession, label) as scratch:
+        yield _save(rows, scratch)
+
+
+def _save(rows: DataFrame, scratch: Scratch) -> DataFrame:
     conf = rows.sparkSession.conf
     before = {name: conf.get(name) for name in _WHILE_STORING}
     try:
         for name, value in _WHILE_STORING.items():
             conf.set(name, value)
-        return materialize(rows, label)
+        return scratch.save(rows)
     finally:
         for name, value in before.items():
             conf.set(name, value)

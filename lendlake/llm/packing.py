@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import as_blobs, from_blobs, owners_of, ranges
-from lendlake.llm.frames import document_key, store
+from lendlake.llm.frames import keyed_texts, store, with_key
 from lendlake.llm.hilbert import hilbert_keys
 from lendlake.llm.tokens import Encoder, Vocabulary
 from lendlake.llm.words import Words, chunks
@@ -115,8 +115,8 @@ def _tokenized(
                 }
             )
 
-    texts = docs.select(document_key().alias("key"), "text")
-    schema = texts.select("key").schema.toDDL() + ", curve_key long, doc_tokens long, ids binary"
+    texts = keyed_texts(docs)
+    schema = with_key(texts, "curve_key long, doc_tokens long, ids binary")
     return texts.mapInArrow(tokenize, schema).withColumn("row", F.monotonically_increasing_id())
 
 

@@ -5,9 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.decontamination import flag_contamination
+from lendlake.llm.language import identify_languages
+from lendlake.llm.language_text import train_text_model
+from lendlake.llm.line_dedup import remove_repeated_lines
+from lendlake.llm.near_duplicates import near_duplicate_groups
 from lendlake.llm.packing import pack_documents
+from lendlake.llm.pseudo_likelihood import score_pseudo_likelihood
 from lendlake.llm.quality import QualityModel, score_quality, train_quality_model
 from lendlake.llm.tokens import Vocabulary
+from lendlake.llm.url_filter import Rule, judge_urls, mentions
+
+# The hand-kept verdicts on parts of the web.
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+# Words that label an address as advertising, adult, gambling, pharmacy or link spam.
+SPAM_TERMS = "ads adserver adult porn xxx bets betting casino poker pills viagra spam".split()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +71,36 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, by five-word shingles and a Jaccard similarity of 0.8."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def deduplicated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and their numbers."""
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and the closest one."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's words follow from their neighbours, by a model of the corpus."""
+    return score_pseudo_likelihood(read_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's language, with a text model learnt from the documents' `lang`."""
+    model = train_text_model(read_table(spark, folder, "documents"))
+    return identify_languages(read_table(spark, folder, "pages"), model)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for each page. The rules and the spam terms label the template tree."""
+    is_bad = mentions(F.col("url"), SPAM_TERMS)
+    return judge_urls(read_table(spark, folder, "pages"), is_bad, URL_RULES)

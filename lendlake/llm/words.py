@@ -30,6 +30,12 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     return (batch[bounds] for batch in batches for bounds in chunk_bounds(batch[column]))
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def letters_and_digits(words: pa.Array) -> pa.Array:
     """The words in lower case and without punctuation or symbols."""
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")
@@ -59,9 +65,8 @@ class Words:
 
     @cached_property
     def vocabulary_hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of each distinct word."""
-        encoded = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+        """The hash of each distinct word."""
+        return string_hashes(self.vocabulary)
 
     def hashes(self) -> np.ndarray:
         """The hash of each word of each text."""
