@@ -96,7 +96,9 @@ def train_quality_model(
         yield pa.record_batch({"embeddings": [embeddings.tobytes()], "output": [output.tobytes()]})
 
     sample = _sample(docs, labels, training).repartition(1).sortWithinPartitions("key", "quality")
-    [fitted] = sample.mapInArrow(fit, "embeddings binary, output binary").collect()
+    fitted = sample.mapInArrow(fit, "embeddings binary, output binary").first()
+    if fitted is None:
+        return QualityModel(*_descend([], [], training), training.ngram_sizes)
     return QualityModel(
         np.frombuffer(fitted.embeddings, np.float32).reshape(training.buckets, -1),
         np.frombuffer(fitted.output, np.float32).reshape(-1, 2),
