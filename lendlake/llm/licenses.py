@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.frames import once, store
 from lendlake.llm.license_templates import PROPRIETARY, TEMPLATES, UNRECOGNISED
 
-# A header starts at a line with one of these, wherever it stands, and is tried at several lengths.
+# A header starts at a line with one of these, wherever in the file that stands.
 _CUES = (
     "licen",
     "copyright",
@@ -27,7 +27,9 @@ _CUES = (
     "cc by",
     "cc-by",
 )
+# It is tried at these lengths, and to the end of its comment or paragraph if that is near.
 _HEADER_LINES = (1, 2, 4, 8, 16)
+_COMMENT_LINES = 60
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?:md|rst|txt))?$"
 
 
@@ -39,8 +41,8 @@ def scan_licenses(
     `origin` is `license_file` or `header` for the file's own text, `inherited` with the licence file
     in `inherited_from`, or `none`. `similarity` is the cosine, which must reach the threshold. A
     licence file that matches nothing is `NOASSERTION`, and hides those further up. Of several
-    candidates a named licence beats "all rights reserved"; then the higher cosine wins, then the
-    first name. A file without a repository or a path neither inherits nor passes anything on.
+    candidates a named licence beats "all rights reserved"; then the closer and fuller wording wins,
+    then the first name. A file without a repository or a path neither inherits nor bequeaths.
     """
     files = files.select(
         "doc_id",
@@ -56,7 +58,8 @@ def scan_licenses(
     passages = passages.withColumn("passage", F.unhex(F.md5("text")))
     matches = best_templates(passages.select("passage", "text"), templates, threshold)
     own = passages.join(matches, "passage").groupBy("file").agg(F.min("match").alias("own"))
-    unrecognised = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNISED), F.lit(None)))
+    unknown = F.lit(None).cast("double")
+    unrecognised = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNISED), unknown, unknown))
     files = files.drop("passages").join(own, "file", "left")
     files = files.withColumns({"own": F.coalesce("own", unrecognised), "folder": _folder()})
     files = store(files, "own-licenses")
@@ -74,7 +77,7 @@ def scan_licenses(
         "path",
         match.license.alias("license"),
         origin.alias("origin"),
-        (1 - match.distance).alias("similarity"),
+        match.cosine.alias("similarity"),
         F.when(F.isnull("own"), F.col("nearest.path")).alias("inherited_from"),
     )
 
@@ -99,28 +102,34 @@ def best_templates(
     weight = ((1 + F.log("count")) * rarity).alias("weight")
     vectors = store(counts.join(documents, "term").select("owner", "term", weight), "tf-idf")
     norms = vectors.groupBy("owner").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    units = vectors.join(norms, "owner").selectExpr("owner.*", "term", "weight / norm AS weight")
+    units = vectors.join(norms, "owner").selectExpr(
+        "owner.*", "norm", "term", "weight / norm AS weight"
+    )
 
     of_passages = units.where("template IS NULL").select("passage", "term", "weight")
     of_templates = units.where("template IS NOT NULL").selectExpr(
-        "template", "license", "term", "weight AS template_weight"
+        "template", "license", "norm", "term", "weight AS template_weight"
     )
     return (
         of_passages.join(F.broadcast(of_templates), "term")
-        .groupBy("passage", "template", "license")
+        .groupBy("passage", "template", "license", "norm")
         .agg(F.round(F.sum(F.expr("weight * template_weight")), 9).alias("cosine"))
         .where(F.col("cosine") >= threshold)
         .groupBy("passage")
-        .agg(F.min(_match(F.col("license"), F.col("cosine"))).alias("match"))
+        .agg(F.min(_match(F.col("license"), F.col("cosine"), F.col("norm"))).alias("match"))
     )
 
 
-def _match(license_name: Column, cosine: Column) -> Column:
-    """A finding, in a form in which the smallest is the best."""
+def _match(license_name: Column, cosine: Column, template_norm: Column) -> Column:
+    """A finding, in a form in which the smallest is the best.
+
+    Closeness counts most. Length decides between wordings of which one is part of the other.
+    """
     return F.struct(
         F.array_position(F.lit([PROPRIETARY, UNRECOGNISED]), license_name).alias("fallback"),
-        (1 - cosine).cast("double").alias("distance"),
+        F.round(-template_norm * cosine**4, 6).alias("weakness"),
         license_name.alias("license"),
+        cosine.alias("cosine"),
     )
 
 
@@ -133,7 +142,10 @@ def _passages() -> Column:
 
     def headers(lines: Column) -> Column:
         def starting_at(line: Column, index: Column) -> Column:
-            runs = (F.array_join(F.slice(lines, index + 1, size), "\n") for size in _HEADER_LINES)
+            onward = F.slice(lines, index + 1, _COMMENT_LINES)
+            continued = F.transform(onward, lambda later: _margin(later) == _margin(line))
+            to_end = (F.array_position(F.array_append(continued, False), False) - 1).cast("int")
+            runs = (F.array_join(F.slice(onward, 1, n), "\n") for n in (*_HEADER_LINES, to_end))
             return F.when(has_cue(line), F.array(*runs)).otherwise(F.array())
 
         return F.flatten(F.transform(lines, starting_at))
@@ -142,6 +154,11 @@ def _passages() -> Column:
     return F.array_distinct(F.concat(once(F.split("text", "\n"), headers), whole))
 
 
+def _margin(line: Column) -> Column:
+    """What lines of one comment or paragraph have in common: their first mark, or a first word."""
+    return F.regexp_replace(F.regexp_extract(line, r"\S", 0), r"[^-#%*/;]", "a")
+
+
 def _terms() -> Column:
     """The words and version numbers of a `text`, and each two that stand together."""
 
