@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.timelines import covers, greatest_covering
+from lendlake.operators.timelines import covers
 from lendlake.storage.scratch import materialize
 
-LIST_LIMIT = 64
-
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -27,91 +25,58 @@ def lookup_join(
 
 
 def interval_lookup(
-    facts: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    point: str,
-    list_limit: int = LIST_LIMIT,
+    facts: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str, page_size: int = 64
 ) -> DataFrame:
     """Add the greatest `value` among the key's intervals that cover each fact's `point`, or null.
 
     `intervals` has the keys, `start`, `end` (excluded, null is open) and `value`. Points and ends
-    are integers from 0, such as block numbers.
+    are only ever compared, so they can be of any ordered type and size.
 
-    A key with up to `list_limit` intervals hands them to its facts as one short list. Keys with
-    more, if a first pass over the intervals finds any, are resolved through power-of-two cells, so
-    no key ever pairs all its facts with all its intervals.
+    A key's range is cut into pages at some of its own boundaries, drawn by hash. A fact finds its
+    page among those cuts, and meets only that page's intervals. A key with up to `page_size`
+    intervals needs no cut. Beyond that, cuts and pages both grow with the square root of their
+    number, so no key ever pairs all its facts with all its intervals.
     """
-    start, end = F.col("start"), F.col("end")
+    start, end, page = F.col("start"), F.col("end"), F.col("_page")
     spans = intervals.where(covers(start, end, start))
-    crowded = (
-        spans.groupBy(*keys)
-        .agg(F.count("*").alias("spans"), F.max(F.greatest(start, end)).alias("last_boundary"))
-        .where(F.col("spans") > list_limit)
-    )
-    last_boundary = crowded.agg(F.max("last_boundary")).first()[0]
-    if last_boundary is None:
-        return _lookup_in_lists(facts, spans, keys, point)
-
-    listed = _lookup_in_lists(facts, spans.join(crowded, list(keys), "left_anti"), keys, point)
-    resolved = _lookup_in_cells(
-        facts.select(*keys, point).join(crowded, list(keys), "left_semi").distinct(),
-        spans.join(crowded, list(keys), "left_semi"),
-        keys,
-        point,
-        last_boundary,
-    )
-    resolved = materialize(resolved.withColumnRenamed("value", "_resolved"), "crowded-points")
-    return (
-        lookup_join(listed, resolved, [*keys, point])
-        .withColumn("value", F.coalesce("value", "_resolved"))
-        .drop("_resolved")
+    cuts = materialize(_cuts(spans, keys, page_size), "page-cuts")
+
+    # An end outside the page is left open, so all intervals that span a page are reduced to one.
+    own_start, own_end = (F.when(page == _page_of(edge), edge) for edge in (start, end))
+    pages = (
+        lookup_join(spans, cuts, keys)
+        .withColumn("_page", F.explode(F.sequence(_page_of(start), _page_of(end))))
+        .withColumns({"start": own_start, "end": own_end})
+        .groupBy(*keys, "_page", "start", "end")
+        .agg(F.max("value").alias("value"))
+        .groupBy(*keys, "_page")
+        .agg(F.collect_list(F.struct("value", "start", "end")).alias("_spans"))
     )
 
+    def holds(span: Column) -> Column:
+        return covers(F.coalesce(span["start"], point), span["end"], F.col(point))
 
-def _lookup_in_lists(
-    facts: DataFrame, spans: DataFrame, keys: Sequence[str], point: str
-) -> DataFrame:
-    as_list = F.collect_list(F.struct("value", "start", "end")).alias("_spans")
+    placed = lookup_join(facts, cuts, keys).withColumn("_page", _page_of(F.col(point)))
     return (
-        lookup_join(facts, spans.groupBy(*keys).agg(as_list), keys)
-        .withColumn("value", greatest_covering(F.col("_spans"), F.col(point)))
-        .drop("_spans")
+        lookup_join(placed.drop("_cuts"), pages, [*keys, "_page"])
+        .withColumn("value", F.array_max(F.filter("_spans", holds)["value"]))
+        .drop("_page", "_spans")
     )
 
 
-def _lookup_in_cells(
-    points: DataFrame, spans: DataFrame, keys: Sequence[str], point: str, last_boundary: int
-) -> DataFrame:
-    """Resolve distinct points with equi-joins, in work that grows with the range's logarithm.
-
-    Cell `c` of level `l` is the range `[c * 2^l, (c + 1) * 2^l)`. An interval is the union of at
-    most two cells per level, and a point lies in exactly one cell per level.
-    """
-    # Nothing changes after the last boundary, so open intervals end just past it.
-    horizon = last_boundary + 1
-    levels = F.explode(F.sequence(F.lit(0), F.lit(horizon.bit_length())))
-    first = _cell_of(F.col("start") - 1) + 1
-    beyond = _cell_of(F.coalesce("end", F.lit(horizon)))
-    unpaired = F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1))
-    cells = (
-        spans.withColumn("level", levels)
-        .where(first < beyond)
-        .withColumn("cell", F.explode(F.array_compact(unpaired)))
-        .groupBy(*keys, "level", "cell")
-        .agg(F.max("value").alias("value"))
-    )
-    probes = (
-        points.where(F.col(point).isNotNull())
-        .withColumn("level", levels)
-        .withColumn("cell", _cell_of(F.least(point, F.lit(last_boundary))))
-    )
+def _cuts(spans: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:
+    counts = spans.groupBy(*keys).count().where(F.col("count") > page_size)
+    one_in = F.ceil(F.sqrt(max(page_size, 1) * F.col("count")))
     return (
-        lookup_join(probes, cells, [*keys, "level", "cell"])
-        .groupBy(*keys, point)
-        .agg(F.max("value").alias("value"))
+        lookup_join(spans, counts, keys, "inner")
+        .withColumn("cut", F.explode(F.array("start", "end")))
+        .where(F.xxhash64("cut") % one_in == 0)
+        .groupBy(*keys)
+        .agg(F.collect_set("cut").alias("_cuts"))
     )
 
 
-def _cell_of(position: Column) -> Column:
-    return F.call_function("shiftright", position.cast("long"), F.col("level"))
+def _page_of(position: Column) -> Column:
+    """How many cuts lie at or before a position; all of them if it is null."""
+    passed = F.filter("_cuts", lambda cut: position.isNull() | (cut <= position))
+    return F.zeroifnull(F.array_size(passed))

@@ -88,8 +88,8 @@ def test_adjacent_stretches_fuse_only_if_they_touch_and_agree(spark):
     ]
 
 
-@pytest.mark.parametrize("list_limit", [0, 10, 1000])
-def test_interval_lookup_is_exact_for_short_lists_and_crowded_keys(spark, draw, list_limit):
+@pytest.mark.parametrize("page_size", [0, 10, 1000])
+def test_interval_lookup_is_exact_for_short_lists_and_crowded_keys(spark, draw, page_size):
     span = [*range(65), 2**40]
     intervals = random_intervals(draw, keys=25, most=20, span=span)
     facts = [(key, point) for key in range(26) for point in [*span, 0, 70, 2**50]]
@@ -98,11 +98,26 @@ def test_interval_lookup_is_exact_for_short_lists_and_crowded_keys(spark, draw,
         frame(spark, "key int, start bigint, end bigint, value int", intervals),
         ["key"],
         "point",
-        list_limit,
+        page_size,
     )
     assert rows_of(found) == [(*fact, winner(intervals, *fact)) for fact in sorted(facts)]
 
 
+@pytest.mark.parametrize("count", [64, 65, 3000])
+def test_interval_lookup_takes_any_number_of_intervals_up_to_the_largest_end(spark, draw, count):
+    last = 2**63 - 1
+    intervals = [(0, n * 3, n * 3 + draw.choice([1, 2, 40, 900]), n) for n in range(count - 1)]
+    intervals.append((0, -(2**63), last, -1))
+    facts = [(0, point) for point in (-(2**63), *range(-1, 3 * count + 999, 37), last - 1, last)]
+    found = interval_lookup(
+        frame(spark, "key int, point bigint", facts),
+        frame(spark, "key int, start bigint, end bigint, value int", intervals),
+        ["key"],
+        "point",
+    )
+    assert rows_of(found) == [(*fact, winner(intervals, *fact)) for fact in facts]
+
+
 def test_spark_can_split_a_hot_key_of_a_lookup_join(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
