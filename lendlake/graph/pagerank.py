@@ -1,4 +1,4 @@
-"""Weighted PageRank."""
+"""Weighted PageRank, by passing on only the walks that have not been counted yet."""
 
 from __future__ import annotations
 
@@ -7,39 +7,75 @@ from pyspark.sql import functions as F
 
 from lendlake.graph.indexing import Graph
 from lendlake.operators.lookups import lookup_join
-from lendlake.storage.scratch import Generations, materialize
+from lendlake.operators.rows import combine_totals, stack
+from lendlake.storage.scratch import materialize
 
-# Steps of one job share a single shuffle or broadcast of the edges.
-_STEPS_PER_JOB = 10
+# The steps of a sweep share one shuffle of the edges. Cycles of most short lengths fit into it.
+_STEPS_PER_SWEEP = 12
+_PLACE = ["node", "relay"]
 
 
-def visits(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def visits(
+    graph: Graph, damping: float = 0.85, tolerance: float = 1e-9, hub_edges: int = 1_000_000
+) -> DataFrame:
     """The expected `visits` to each `node` if one walk starts at every node.
 
     With probability `damping` a walk follows an edge, chosen by `weight`, and otherwise it ends, as
     it does at a node without edges. Scaled to sum to 1 over any part of the graph that no edge
     enters or leaves, this is the PageRank of that part. So no step needs a total over all nodes.
 
-    Iteration stops when no value has changed by more than the fraction `tolerance` in a job.
+    A node drops out once at most `tolerance` walks are waiting at it. Walks in a cycle keep coming
+    back, so a node that saw a share of them return sends all their future returns in advance. What
+    that gets wrong waits for the next sweep, so it saves steps without changing the result.
     """
-    sent = graph.edges.groupBy("src").agg(F.sum("weight").alias("sent"))
-    moves = lookup_join(graph.edges, sent, ["src"]).select(
-        "src", "dst", (damping * F.col("weight") / F.col("sent")).alias("chance")
+    transitions = materialize(_transitions(graph, damping, hub_edges), "transitions")
+    active = graph.nodes.selectExpr("node", "0L AS relay", "1D AS waiting", "0D AS returning")
+    sweeps = []
+    while not sweeps or not active.isEmpty():
+        sweeps.append(materialize(_sweep(active, transitions, damping), "visits"))
+        active = sweeps[-1].where(F.abs("waiting") > tolerance)
+    return stack(sweeps).where("relay = 0").groupBy("node").agg(F.sum("visits").alias("visits"))
+
+
+def _sweep(active: DataFrame, transitions: DataFrame, damping: float) -> DataFrame:
+    """The `visits` of the walks that are waiting, and what is `waiting` and `returning` after."""
+    sent = active.selectExpr(*_PLACE, "waiting", "waiting / (1 - returning) AS sent")
+    walks = sent.selectExpr(*_PLACE, "sent AS moving", "0D AS visits")
+    for _ in range(_STEPS_PER_SWEEP):
+        # A merge join uses the partitioning of the step before, and needs no shuffle of its own.
+        arriving = (
+            walks.join(transitions.hint("merge"), _PLACE)
+            .where("stays OR moving != 0")
+            .selectExpr("to.*", "chance * moving AS moving", "if(stays, visits + moving, 0) visits")
+        )
+        walks = combine_totals(arriving, _PLACE)
+    returned = F.greatest(F.try_divide("moving", "sent"), F.lit(0.0))
+    return combine_totals(stack([sent, walks]), _PLACE).select(
+        *_PLACE,
+        "visits",
+        F.expr("zeroifnull(waiting - sent) + moving AS waiting"),
+        F.least(returned, F.lit(damping**_STEPS_PER_SWEEP)).alias("returning"),
+    )
+
+
+def _transitions(graph: Graph, damping: float, hub_edges: int) -> DataFrame:
+    """The `chance` to move from each place `to` another, and a row by which its count `stays`.
+
+    The edges of a hub are dealt to several relays, so that no task has to follow them all. Relay 0
+    is the node itself, and passes its walks on to the others.
+    """
+    relays = F.ceil(F.count("*") / hub_edges).alias("relays")
+    senders = graph.edges.groupBy("src").agg(F.sum("weight").alias("total"), relays)
+    moves = lookup_join(graph.edges, senders, ["src"]).selectExpr(
+        "src AS node",
+        "pmod(xxhash64(dst), relays) AS relay",
+        "struct(dst AS node, 0L AS relay) AS to",
+        f"{damping}D * weight / total AS chance",
+        "false AS stays",
     )
-    # A move of no chance to itself keeps every node in the sums, without a second join per step.
-    stays = graph.nodes.selectExpr("node AS src", "node AS dst", "0D AS chance")
-    transitions = materialize(moves.union(stays), "transitions")
-
-    arriving = (1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits")
-    destination = F.col("dst").alias("src")
-    generations = Generations("visits")
-    current = graph.nodes.selectExpr("node AS src", "1D AS visits")
-    while True:
-        before = current.withColumnRenamed("visits", "before")
-        for _ in range(_STEPS_PER_JOB):
-            leaving = lookup_join(transitions, current, ["src"], "inner")
-            current = leaving.groupBy(destination).agg(arriving)
-        current = generations.save(current)
-        moving = F.abs(F.col("visits") - F.col("before")) > tolerance * F.col("visits")
-        if current.join(before, "src").where(moving).isEmpty():
-            return current.withColumnRenamed("src", "node")
+    extra = senders.where("relays > 1").selectExpr("src", "explode(sequence(1L, relays - 1))")
+    extra = extra.toDF(*_PLACE)
+    own_place = "struct(node, relay) AS to"
+    passes = extra.selectExpr("node", "0L AS relay", own_place, "1D AS chance", "false AS stays")
+    places = graph.nodes.selectExpr("node", "0L AS relay").union(extra)
+    return stack([moves, passes, places.selectExpr("*", own_place, "0D AS chance", "true AS stays")])

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.lookups import lookup_join
 from lendlake.operators.rows import stack
 from lendlake.storage.scratch import Generations, materialize
 
+# No shortcut leads through a node with more edges, since one task would have to sort them all.
+_HUB_EDGES = 100_000
+
 
 def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each `node` that can be reached from `starts`, with the earliest time `reached_at`.
@@ -17,8 +20,10 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     taken if its source was reached strictly before its time. Each pass follows only the edges of
     nodes whose time has just improved.
     """
+    first_start = starts.select(F.min("reached_at")).scalar()
+    edges = edges.where(F.col("time") > first_start)
     steps = edges.selectExpr("src", "dst", "time AS departs", "time AS arrives")
-    routes = stack([steps, *_shortcuts(steps)])
+    routes = stack([steps, *_shortcuts(edges)])
     earliest = [F.min(name).alias(name) for name in ("reached_at", "previous")]
     generations = Generations("arrivals")
     offers = starts.withColumn("previous", F.lit(None).cast(starts.schema["reached_at"].dataType))
@@ -36,25 +41,37 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
         )
 
 
-def _shortcuts(steps: DataFrame) -> list[DataFrame]:
-    """Routes of 2, 4, 8, ... steps, at most one of each length per node.
+def _shortcuts(edges: DataFrame) -> list[DataFrame]:
+    """Routes that go on for 1, 2, 4, ... more edges, at most one of each length per edge.
 
-    They follow each node's first step that leads on. Being real routes they change no result, but
-    a line of n wallets is then crossed in about log n passes instead of n.
+    Being real routes they change no result, but a line of n wallets is then crossed in about log n
+    passes instead of n.
     """
-    last_departures = steps.groupBy(F.col("src").alias("dst")).agg(F.max("departs").alias("last"))
-    leads_on = lookup_join(steps, last_departures, ["dst"]).where("last > arrives")
-    first = F.min(F.struct("departs", "dst", "arrives")).alias("step")
-    routes = materialize(leads_on.groupBy("src").agg(first).select("src", "step.*"), "routes")
     shortcuts = []
-    while True:
-        second = routes.selectExpr("src AS dst", "struct(dst, departs, arrives) AS next")
-        doubled = (
-            routes.join(second, "dst")
-            .where("next.departs > arrives")
-            .select("src", "next.dst", "departs", "next.arrives")
+    jumps = materialize(_next_edges(edges), "jumps")
+    while not jumps.isEmpty():
+        shortcuts.append(
+            jumps.selectExpr("first.src", "last.dst", "first.time departs", "last.time arrives")
         )
-        routes = materialize(doubled, "routes")
-        if routes.isEmpty():
-            return shortcuts
-        shortcuts.append(routes)
+        onward = jumps.toDF("first", "middle").join(jumps.toDF("middle", "last"), "middle")
+        jumps = materialize(onward.select("first", "last"), "jumps")
+    return shortcuts
+
+
+def _next_edges(edges: DataFrame) -> DataFrame:
+    """Each edge as `first`, with the earliest edge that can follow it and leads on as `last`."""
+    last_departures = edges.groupBy(F.col("src").alias("dst")).agg(F.max("time").alias("latest"))
+    leading_on = lookup_join(edges, last_departures, ["dst"]).where("latest > time")
+    ends = "stack(2, src, false, dst, true) AS (node, arrives)"
+    traffic = leading_on.selectExpr("struct(src, dst, time) AS edge", ends)
+    hubs = traffic.groupBy("node").count().where(F.col("count") > _HUB_EDGES)
+
+    backwards = Window.partitionBy("node").orderBy(F.desc("edge.time"), F.desc("arrives"), "edge")
+    departure = F.when(~F.col("arrives"), F.col("edge"))
+    return (
+        traffic.join(hubs, "node", "left_anti")
+        .withColumn("last", F.last(departure, ignorenulls=True).over(backwards))
+        .where("arrives AND last IS NOT NULL")
+        .selectExpr("edge AS first", "last")
+        .distinct()
+    )

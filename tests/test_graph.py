@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from lendlake.definitions import definition_sql
+from lendlake.graph import pagerank
 from lendlake.graph.components import connected_components, strong_components
+from lendlake.graph.indexing import Graph
 from lendlake.graph.queries import wallet_influence
 from lendlake.graph.reachability import earliest_arrivals
 from lendlake.storage.scratch import Generations
@@ -75,6 +77,8 @@ def test_strong_components_are_the_mutually_reachable_nodes(spark, tangle, passe
 def test_arrivals_respect_time_and_cross_a_long_line_quickly(spark, passes):
     draw = random.Random(5)
     edges = [(node, node + 1, node) for node in range(1000, 2000)] + [(2000, 2001, 1999)]
+    # Every wallet of the line has sent to a hub, which sends on, before the shares reach it.
+    edges += [(node, 3000, 500) for node in range(1001, 2000)] + [(3000, 3001, 600)]
     edges += [(*draw.sample(range(60), 2), draw.randrange(12)) for _ in range(300)]
     starts = {0: 3, 1: 9, 1000: 0}
     expected = dict(starts)
@@ -90,6 +94,22 @@ def test_arrivals_respect_time_and_cross_a_long_line_quickly(spark, passes):
     assert len(passes) < 20
 
 
+@pytest.mark.parametrize("hub_edges", [4, 1000])
+def test_visits_settle_in_few_sweeps_however_hubs_are_split(spark, monkeypatch, hub_edges):
+    edges = [(0, node) for node in range(1, 12)] + [(1, 0), (2, 3), (3, 2), *line([4, 5, 6, 4])]
+    chances = np.zeros((12, 12))
+    for src, dst in edges:
+        chances[dst, src] = 0.85 / sum(sender == src for sender, _ in edges)
+    expected = np.linalg.solve(np.eye(12) - chances, np.ones(12))
+
+    sweeps, sweep = [], pagerank._sweep
+    monkeypatch.setattr(pagerank, "_sweep", lambda *args: sweeps.append(None) or sweep(*args))
+    links = frame(spark, "src bigint, dst bigint, weight int", [(*edge, 1) for edge in edges])
+    found = pagerank.visits(Graph(spark.range(12).toDF("node"), links), hub_edges=hub_edges)
+    assert dict(found.collect()) == pytest.approx(dict(enumerate(expected)), rel=1e-8)
+    assert len(sweeps) <= 6
+
+
 def test_influence_is_the_stationary_distribution_of_each_blockchain(spark, world, tmp_path):
     draw = random.Random(9)
     for chain in ("bnb", "base"):
