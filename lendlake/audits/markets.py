@@ -5,21 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.amounts import SHARE_DECIMALS, flag, ratio, scale_down, wide_sum
+from lendlake.functions.amounts import (
+    SHARE_DECIMALS,
+    flag,
+    ratio,
+    scale_down,
+    scale_exchange_rate,
+    wide_sum,
+)
 from lendlake.keys import MARKET, MARKET_DAY, POSITION
 from lendlake.operators.timelines import asof_join, by_day, so_far
 from lendlake.plans.actions import event_day
 
 
-def implied_exchange_rates(actions: DataFrame, market_info: DataFrame) -> DataFrame:
+def implied_exchange_rates(actions: DataFrame, markets: DataFrame, rates: DataFrame) -> DataFrame:
     """The rate at which shares were really minted and redeemed, against the one they are valued at.
 
     The `deviation` is relative. It grows when a market's rate calls stop, since the last observed
-    rate is then carried on, and it is null while the market has no rate.
+    rate is then carried on, and it is null while the market has no rate. No price is needed.
     """
-    tokens = scale_down(F.col("amount"), F.col("underlying_token_decimals"))
-    implied = tokens / scale_down(F.col("shares"), SHARE_DECIMALS)
-    return (
+    decimals = F.col("underlying_token_decimals")
+    implied = scale_down(F.col("amount"), decimals) / scale_down(F.col("shares"), SHARE_DECIMALS)
+    rate = scale_exchange_rate(F.col("rates.exchange_rate_raw"), decimals)
+    exchanged = (
         actions.where(F.col("amount_vtoken") > 0)
         .groupBy(*MARKET, event_day())
         .agg(
@@ -27,20 +35,24 @@ def implied_exchange_rates(actions: DataFrame, market_info: DataFrame) -> DataFr
             wide_sum(F.col("amount")).alias("amount"),
             wide_sum(F.col("amount_vtoken")).alias("shares"),
         )
-        .join(market_info, MARKET_DAY)
+    )
+    return (
+        asof_join(exchanged, MARKET, rates=rates)
+        .join(markets, MARKET)
         .select(
             *MARKET_DAY,
             "exchanges",
             implied.alias("implied_rate"),
-            "exchange_rate",
-            (ratio(implied, F.col("exchange_rate")) - 1).alias("deviation"),
+            rate.alias("exchange_rate"),
+            (ratio(implied, rate) - 1).alias("deviation"),
         )
     )
 
 
 def debt_reconciliation(accrual_days: DataFrame, debt_history: DataFrame) -> DataFrame:
-    """Each market's reported debt against the sum of its borrowers' last reported debts, per day.
+    """Each market's reported debt against the sum of its borrowers' last reported debts.
 
+    There is a row for each day on which the market reported its debt, which takes an accrual.
     Borrowers' debts lag by the interest since their last event, so a `coverage` just below 1 is
     normal. Only changes of debt are summed, so no position is expanded to days.
     """

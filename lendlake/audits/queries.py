@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.audits import events, intervals, markets, prices, tables
+from lendlake.jobs.warehouse import Warehouse
 from lendlake.keys import MARKET
 from lendlake.plans.datasets import Datasets, Source
+from lendlake.plans.parameters import exchange_rate_history
 from lendlake.plans.positions import debt_history
 from lendlake.plans.prices import positive_ticks
+from lendlake.storage.scratch import Scratch
 
 
 def share_supply_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +67,8 @@ def status_interval_audit(spark: SparkSession, source: Source) -> DataFrame:
 def implied_exchange_rate_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The rate that mints and redeems imply, against the rate that values the balances."""
     data = Datasets.open(spark, source)
-    return markets.implied_exchange_rates(data.lending_actions, data.market_info)
+    rates = exchange_rate_history(data.rate_calls)
+    return markets.implied_exchange_rates(data.lending_actions, data.markets, rates)
 
 
 def market_debt_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -74,13 +78,10 @@ def market_debt_reconciliation(spark: SparkSession, source: Source) -> DataFrame
 
 
 def warehouse_table_checks(spark: SparkSession, source: Source) -> DataFrame:
-    """Repeated keys, missing prices and impossible balances in the four warehouse tables."""
+    """Repeated keys, missing prices and impossible balances in the stored warehouse tables."""
     data = Datasets.open(spark, source)
-    return tables.check_tables(
-        {
-            "daily_market_info": data.market_info,
-            "daily_market_stats": data.market_stats,
-            "all_user_transactions": data.ledger,
-            "daily_user_stats": data.user_stats,
-        }
-    )
+    if not data.stored:
+        warehouse = Warehouse(spark, Scratch.for_session(spark, "warehouse").path)
+        warehouse.run(data.inputs, data.settings)
+        data = warehouse.datasets(data.inputs, data.settings)
+    return tables.check_tables(data.stored)

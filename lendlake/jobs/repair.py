@@ -2,50 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.amounts import RAW, sum_if
+from lendlake.functions.amounts import RAW, signed
 from lendlake.operators.rows import stack
-from lendlake.storage.scratch import materialize
-from lendlake.storage.tables import Table
+from lendlake.storage.scratch import Scratch, materialize
+from lendlake.storage.tables import Partition, Table
+
+# Sums of doubles depend on the order of their rows, by far less than this fraction.
+_TOLERANCE = 1e-9
 
 
-def stale_partitions(table: Table, current: DataFrame) -> DataFrame:
-    """The partitions whose stored rows differ from `current`, with `rows_before` and `rows_after`.
+def repair(table: Table, current: DataFrame, usd_column: str | None = None) -> DataFrame:
+    """Make the table equal `current` by replacing its stale partitions, and return those.
 
-    Each side is reduced to a row count and a sum of 64-bit row hashes per partition. That notices
-    added, lost, changed and repeated rows without shuffling any of them.
+    A partition is stale if a row was added, lost, changed or repeated; doubles that agree to nine
+    digits are equal. The result has the stored `rows_before` and `rows_after`, and likewise
+    `usd_before` and `usd_after` for the sum of a given column.
     """
-    # The hash skips nulls, so it is told where they are.
-    fields = [part for name in current.columns for part in (F.isnull(name), F.col(name))]
-    row_hash = F.xxhash64(*fields).cast(RAW).alias("row_hash")
+    table.recover()
+    differing, only_in_doubles = _differing_partitions(table, current)
+    with Scratch.for_session(table.spark, "repair") as scratch:
+        fresh = scratch.save(_within(table, current, differing), "fresh")
+        stale = differing - _equal_within_tolerance(table, fresh, only_in_doubles)
+        before = scratch.save(_totals(table, stale, usd_column, "before"), "before")
+        refilled = _within(table, fresh, stale)
+        if stale:
+            table.replace_partitions(refilled)
+            table.clear(stale - set(table.partitions_of(refilled)))
+        both = stack([before, _totals(table, stale, usd_column, "after")])
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")]
+        if usd_column:
+            totals += [F.sum(name).alias(name) for name in ("usd_before", "usd_after")]
+        return materialize(both.groupBy(table.partition_by).agg(*totals), "repaired")
+
+
+def _differing_partitions(table: Table, current: DataFrame) -> tuple[set, set]:
+    """The partitions that differ in any bit, and those of them that differ only in doubles.
+
+    Each side is reduced to sums of 64-bit row hashes per partition, so no row is shuffled.
+    """
+    exact = [name for name, kind in current.dtypes if kind != "double"]
     hashes = stack(
-        rows.select(table.partition_by, row_hash, F.lit(stored).alias("stored"))
-        for rows, stored in ((table.read(), True), (current, False))
-    )
-    stored = F.col("stored")
-    same_hashes = sum_if(stored, F.col("row_hash")) == sum_if(~stored, F.col("row_hash"))
-    return (
-        hashes.groupBy(table.partition_by)
-        .agg(
-            F.count_if(stored).alias("rows_before"),
-            F.count_if(~stored).alias("rows_after"),
-            same_hashes.alias("same_hashes"),
+        rows.select(
+            table.partition_by,
+            signed(_row_hash(current.columns), F.lit(is_stored)).alias("whole"),
+            signed(_row_hash(exact), F.lit(is_stored)).alias("exact"),
         )
-        .where(~F.col("same_hashes") | (F.col("rows_before") != F.col("rows_after")))
-        .drop("same_hashes")
+        for rows, is_stored in ((table.read(), True), (current, False))
     )
+    sums = hashes.groupBy(table.partition_by).sum("whole", "exact").collect()
+    differing = {partition for partition, whole, _ in sums if whole}
+    return differing, differing - {partition for partition, _, exact_sum in sums if exact_sum}
 
 
-def repair(table: Table, current: DataFrame) -> DataFrame:
-    """Make the table equal `current` by replacing its stale partitions, and return those."""
-    table.recover()
-    stale = materialize(stale_partitions(table, current), "stale-partitions")
-    rows_after = dict(stale.select(table.partition_by, "rows_after").collect())
-    if refilled := [partition for partition, count in rows_after.items() if count]:
-        partition = F.col(table.partition_by)
-        wanted = partition.isin(refilled) | (partition.isNull() & F.lit(None in refilled))
-        table.replace_partitions(current.where(wanted))
-    table.clear([partition for partition, count in rows_after.items() if not count])
-    return stale
+def _equal_within_tolerance(table: Table, fresh: DataFrame, partitions: set) -> set:
+    """Pair the rows of partitions that agree in all exact columns, and compare their doubles."""
+    if not partitions:
+        return set()
+    doubles = [name for name, kind in fresh.dtypes if kind == "double"]
+    exact = [name for name in fresh.columns if name not in doubles]
+    copy = F.row_number().over(Window.partitionBy(*exact).orderBy(*doubles)).alias("copy")
+    old, new = (
+        rows.select(F.struct(*exact).alias("key"), copy, F.struct(*doubles).alias(side))
+        for rows, side in ((table.read(partitions), "old"), (_within(table, fresh, partitions), "new"))
+    )
+    close = reduce(and_, (_close(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in doubles))
+    changed = old.join(new, ["key", "copy"]).where(~close)
+    return partitions - set(table.partitions_of(changed.select("key.*")))
+
+
+def _close(old: Column, new: Column) -> Column:
+    near = F.abs(old - new) < _TOLERANCE * F.greatest(F.abs(old), F.abs(new))
+    return old.eqNullSafe(new) | F.coalesce(near, F.lit(False))
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so it is told where they are.
+    fields = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return F.xxhash64(*fields).cast(RAW)
+
+
+def _within(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+    partition, named = F.col(table.partition_by), [each for each in partitions if each is not None]
+    return rows.where(partition.isin(named) | (partition.isNull() & F.lit(None in partitions)))
+
+
+def _totals(table: Table, partitions: set, usd_column: str | None, when: str) -> DataFrame:
+    usd = [F.sum(usd_column).alias(f"usd_{when}")] if usd_column else []
+    by_partition = table.read(partitions).groupBy(table.partition_by)
+    return by_partition.agg(F.count("*").alias(f"rows_{when}"), *usd)

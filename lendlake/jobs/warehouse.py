@@ -142,13 +142,15 @@ class Warehouse:
     ) -> DataFrame:
         """Give built tables the rows of a full refresh, but rewrite only the days that differ.
 
-        This catches up with rows that came too late for the nightly runs. It returns the days
-        that were rewritten, by table.
+        This catches up with rows that came too late for the nightly runs. Each table is repaired
+        from its repaired upstream tables. The result has the rewritten days by table, with their
+        stored rows and USD totals before and after.
         """
         rewritten = []
         for name in self._checked_selection(select, inputs):
-            stale = repair(self.tables[name], self._build(name, inputs, settings))
-            days = stale.withColumnRenamed(TABLES[name].day_column, "day")
+            spec = TABLES[name]
+            stale = repair(self.tables[name], self._build(name, inputs, settings), spec.usd_column)
+            days = stale.withColumnRenamed(spec.day_column, "day")
             rewritten.append(days.select(F.lit(name).alias("table_name"), "*"))
         return stack(rewritten)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import round_half_away, scale_down, share_difference, sum_if
@@ -23,7 +23,8 @@ from lendlake.plans.registry import DESCRIPTION
 from lendlake.sources.families import DEBT_EVENTS
 
 DAILY_AMOUNTS = [*(f"daily_{action}" for action in ACTIONS), "net_daily_supply", "net_daily_borrow"]
-TOTALS = ["total_supply", "total_borrow"]
+_GROSS, _SUMS = ("supply", "borrow"), ("exact", "rough")
+TOTALS = [f"total_{action}" for action in _GROSS]
 BALANCES = ["supply_balance", "supply_balance_usd", "borrow_balance", "borrow_balance_usd"]
 # The event that is greatest in these columns reports a position's current debt.
 DEBT_ORDER = ["evt_block_time", "evt_index", "account_borrows"]
@@ -33,7 +34,8 @@ def daily_activity(entries: DataFrame, since: date | None = None) -> DataFrame:
     """Totals of the ledger entries of each position and active day.
 
     Entries of a day without market information add no tokens, but their shares still count.
-    `has_pool` says whether the day can open the position's calendar.
+    `has_pool` says whether the day can open the position's calendar, and `raw` keeps what lifetime
+    totals are made from.
     """
     action, decimals = F.col("action"), F.col("underlying_token_decimals")
     # Raw totals make flows that cancel give exactly 0; doubles take over beyond 38 digits.
@@ -61,6 +63,7 @@ def daily_activity(entries: DataFrame, since: date | None = None) -> DataFrame:
         share_difference(F.col("transfer_in"), F.col("transfer_out")).alias("net_shares"),
         "num_txs",
         "has_pool",
+        F.struct("decimals", *(f"{kind}_{name}" for name in _GROSS for kind in _SUMS)).alias("raw"),
     )
 
 
@@ -73,8 +76,7 @@ def with_running_state(activity: DataFrame) -> DataFrame:
     history = so_far(POSITION)
     return activity.withColumns(
         {
-            "total_supply": F.sum("daily_supply").over(history),
-            "total_borrow": F.sum("daily_borrow").over(history),
+            **{f"total_{action}": _lifetime_total(action, history) for action in _GROSS},
             "share_balance": F.sum("net_shares").over(history),
             "opened": F.bool_or("has_pool").over(history),
         }
@@ -136,6 +138,15 @@ def with_balances(position_days: DataFrame, market_info: DataFrame) -> DataFrame
     )
 
 
+def _lifetime_total(action: str, history: WindowSpec) -> Column:
+    """Raw amounts are summed first and scaled last, so folding earlier days changes no bit."""
+    exact, rough = (F.col(f"raw.{kind}_{action}") for kind in _SUMS)
+    fits = F.bool_and(exact.isNotNull() | rough.isNull()).over(history)
+    exact_total = F.when(fits, F.try_sum(exact).over(history)).cast("double")
+    total = F.coalesce(exact_total, F.sum(rough).over(history))
+    return F.zeroifnull(scale_down(total, F.max("raw.decimals").over(history)))
+
+
 def _day_or_opening(day: Column, since: date | None) -> Column:
     return (day if since is None else F.greatest(day, F.lit(since - DAY))).alias("day")
 

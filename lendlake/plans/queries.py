@@ -85,7 +85,8 @@ def transfer_legs(spark: SparkSession, source: Source) -> DataFrame:
 
 def user_daily_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each position's action totals, net flows and transaction count per active day."""
-    return positions.daily_activity(Datasets.open(spark, source).ledger_entries).drop("has_pool")
+    entries = Datasets.open(spark, source).ledger_entries
+    return positions.daily_activity(entries).drop("has_pool", "raw")
 
 
 def user_running_state(spark: SparkSession, source: Source) -> DataFrame:

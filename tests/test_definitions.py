@@ -8,6 +8,8 @@ from lendlake.cli import named_queries
 from lendlake.definitions import definition_sql, definitions
 from lendlake.jobs.queries import full_refresh_run
 from lendlake.jobs.warehouse import TABLES, Warehouse
+from lendlake.plans.datasets import Datasets
+from lendlake.storage.scratch import Scratch
 from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
@@ -39,6 +41,15 @@ def test_query_equals_its_definition(started, data_dir, name):
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("table", TABLES)
+def test_no_step_of_a_table_build_has_a_slow_operator(spark, awkward_dir, monkeypatch, table):
+    steps, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda *args: steps.append(args[1]) or save(*args))
+    steps.append(TABLES[table].build(Datasets.open(spark, awkward_dir), None))
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in steps)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plans]
+
+
 def test_stored_tables_and_reports_on_them_equal_their_definitions(spark, data, data_dir, tmp_path):
     results = {"full_refresh_run": full_refresh_run(spark, data, str(tmp_path))}
     warehouse = Warehouse(spark, str(tmp_path))

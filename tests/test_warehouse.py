@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pytest import approx
 
+from lendlake.audits.queries import warehouse_table_checks
 from lendlake.jobs.warehouse import TABLES, Outcome, RunFailed, Warehouse
 from lendlake.plans import ledger
 from lendlake.settings import DEFAULTS
@@ -135,6 +136,26 @@ def test_a_stopped_refresh_is_finished_by_a_rerun_and_old_days_by_a_repair(
     assert repaired == approx([105, 126, 105, 105, 105])
 
 
+def test_a_nightly_run_writes_the_very_same_positions_as_a_full_build(spark, sample_dir, tmp_path):
+    warehouse, inputs = Warehouse(spark, str(tmp_path)), Inputs.from_folder(spark, sample_dir)
+    warehouse.run(inputs, DEFAULTS)
+    recent = f"day >= '{DEFAULTS.refresh_start}'"
+    built = rows_of(warehouse.read("daily_user_stats").where(recent))
+    warehouse.run(inputs, DEFAULTS)
+    assert rows_of(warehouse.read("daily_user_stats").where(recent)) == built
+    files = all_files(warehouse)
+    assert warehouse.repair(inputs, DEFAULTS).isEmpty()
+    assert all_files(warehouse) == files
+
+
+def test_the_table_checks_find_a_day_that_was_stored_twice(spark, warehouse):
+    table = warehouse.tables["daily_market_stats"]
+    table.append(table.read([day(2)]))
+    checks = warehouse_table_checks(spark, warehouse.datasets(three_days().inputs(spark), DEFAULTS))
+    failed = rows_of(checks.where("failing_rows > 0"), "table_name", "rule", "failing_rows")
+    assert failed == [("daily_market_stats", "repeated_key", 1)]
+
+
 def test_a_selected_table_is_rebuilt_from_stored_upstream_tables(spark, warehouse):
     world, before = five_days_with_a_late_transfer(), all_files(warehouse)
     world.event(at(5), "borrow", 10**6)
