@@ -7,17 +7,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.amounts import ratio, signed, sum_if, sum_or_zero
+from lendlake.functions.amounts import (
+    is_finite,
+    ratio,
+    share_difference,
+    signed,
+    sum_if,
+    sum_or_zero,
+)
 from lendlake.functions.times import DAY, HOUR, time_bucket
 from lendlake.keys import MARKET, MARKET_DAY
 from lendlake.operators.ordered import ordered_scan
 from lendlake.operators.rows import top_per_key
-from lendlake.operators.timelines import by_day, days_back, days_between
+from lendlake.operators.timelines import asof_join, by_day, days_back, days_between
 from lendlake.plans.actions import event_day
 from lendlake.storage.scratch import materialize
 
 _DAYS_PER_YEAR = 365
 _SMALLEST_FACTOR_CHANGE = 1e-9
+_SMALLEST_RATE_CHANGE = 1e-12
 
 
 def protocol_daily_totals(market_stats: DataFrame) -> DataFrame:
@@ -94,6 +102,39 @@ def rate_curves(rates: DataFrame, min_days: int = 10, min_range: float = 0.0001)
     )
 
 
+def supply_change_attribution(market_info: DataFrame, share_supply: DataFrame) -> DataFrame:
+    """Each market's change in USD supply since its last valued day, in three parts that sum to it.
+
+    Supply is shares times rate times price. The price changes first, then the rate, and the shares
+    last. On a market's first day all of its supply is flow.
+    """
+    rate, price, shares = F.col("exchange_rate"), F.col("price"), F.col("supply.vtoken_supply")
+    valued = market_info.where(is_finite(rate) & is_finite(price)).select(*MARKET_DAY, rate, price)
+    state = F.struct("day", shares.alias("shares"), rate.alias("rate"), "price")
+    old = F.col("old")
+    new_shares = share_difference(shares, F.zeroifnull(old.shares))
+    rate_change = F.when(
+        F.abs(rate - old.rate) > _SMALLEST_RATE_CHANGE * F.greatest(F.abs(rate), F.abs(old.rate)),
+        rate - old.rate,
+    )
+    parts = {
+        "flow_usd": new_shares * rate * price,
+        "interest_usd": old.shares * rate_change * price,
+        "price_usd": old.shares * old.rate * (price - old.price),
+    }
+    return (
+        asof_join(valued, MARKET, supply=share_supply)
+        .where(shares.isNotNull())
+        .withColumn("old", F.lag(state).over(by_day(MARKET)))
+        .select(
+            *MARKET_DAY,
+            old.day.alias("previous_day"),
+            (shares * rate * price).alias("usd_supply"),
+            *[F.zeroifnull(part).alias(name) for name, part in parts.items()],
+        )
+    )
+
+
 def monthly_revenue(market_stats: DataFrame) -> DataFrame:
     """Each market's revenue per month, its share of all markets', and that of the month before."""
     total = F.col("total_revenue")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.plans import parameters
 from lendlake.plans.datasets import Datasets, Source
+from lendlake.plans.positions import debt_events
 from lendlake.plans.prices import positive_ticks
-from lendlake.reports import holders, loans, markets, returns, risk, wallets
+from lendlake.reports import holders, interest, loans, markets, returns, risk, settlements, wallets
+from lendlake.sources.families import without_strays
 
 
 def protocol_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -26,6 +28,12 @@ def rate_curve_fit(spark: SparkSession, source: Source) -> DataFrame:
     return markets.rate_curves(market_rates(spark, source))
 
 
+def supply_change_attribution(spark: SparkSession, source: Source) -> DataFrame:
+    """Each market's daily change in USD supply, split into net deposits, interest and price."""
+    data = Datasets.open(spark, source)
+    return markets.supply_change_attribution(data.market_info, data.share_supply_history)
+
+
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Each market's monthly revenue, its share of the protocol's, and the month before."""
     return markets.monthly_revenue(Datasets.open(spark, source).market_stats)
@@ -130,6 +138,21 @@ def collateral_debt_matrix(spark: SparkSession, source: Source) -> DataFrame:
     return risk.collateral_debt_matrix(data.balances(since=data.settings.as_of))
 
 
+def accrued_borrower_debt(spark: SparkSession, source: Source) -> DataFrame:
+    """Every open debt, with the interest that has compounded since it was last reported."""
+    data = Datasets.open(spark, source)
+    accruals = without_strays(data.inputs["accruals"], data.settings)
+    return interest.accrued_debts(debt_events(data.user_events), accruals)
+
+
+def liquidation_settlements(spark: SparkSession, source: Source) -> DataFrame:
+    """Who took which collateral in each liquidation, at what incentive and protocol fee."""
+    data = Datasets.open(spark, source)
+    return settlements.liquidation_settlements(
+        data.inputs["liquidations"], data.share_transfers, data.market_info
+    )
+
+
 def liquidation_cascades(spark: SparkSession, source: Source) -> DataFrame:
     """Bursts of liquidations on each blockchain, and their size."""
     return risk.liquidation_cascades(Datasets.open(spark, source).inputs["liquidations"])
