@@ -7,6 +7,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
@@ -14,7 +15,8 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.jobs.loading import load_input
+from lendlake.functions.times import EPOCH
+from lendlake.jobs.loading import load_input, load_minute_prices
 from lendlake.jobs.warehouse import TABLES, RunFailed, Warehouse
 from lendlake.plans.datasets import Datasets
 from lendlake.session import cluster_session, local_session
@@ -31,6 +33,12 @@ from lendlake.streaming.markets import AccrualDays, MarketFlows
 from lendlake.streaming.sessions import WalletSessions
 
 _QUERY_PACKAGES = ("plans", "jobs", "reports", "audits", "sketches", "graph", "ml")
+_NEED_A_FIRST_DAY = (
+    "user_segments",
+    "wallet_segment_versions",
+    "supply_concentration",
+    "time_weighted_shares",
+)
 
 LIVE_JOBS = {
     "event_ingest": EventIngest,
@@ -66,9 +74,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lendlake").setLevel(logging.INFO)
     settings = Settings.from_toml(args.settings.read_text()) if args.settings else DEFAULTS
+    # The period comes from the arguments alone, because a default would silently cut data short.
+    settings = replace(settings, first_day=args.first_day or EPOCH, as_of=args.as_of or EPOCH)
     spark = local_session(args.local) if args.local else cluster_session()
     try:
-        args.handler(spark, args, settings.on(args.as_of or settings.as_of))
+        args.handler(spark, args, settings)
     except (RunFailed, AnalysisException, ValueError, OSError) as error:
         print(f"lendlake: {error}", file=sys.stderr)
         return 1
@@ -97,12 +107,16 @@ def _compact(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a dataset, report, audit or model, and show or store its rows."""
+    if args.name in _NEED_A_FIRST_DAY and not args.first_day:
+        raise ValueError(f"{args.name} reports on a period, and needs --first-day")
     query, inputs = named_queries()[args.name], _inputs(spark, args)
     if args.warehouse:
         data = Warehouse(spark, args.warehouse).datasets(inputs, settings)
     else:
         data = Datasets(inputs, settings)
-    options = {"target": args.warehouse, "cutoff": args.cutoff}
+    # Only `run`, `repair` and `compact` may change the warehouse's own tables.
+    builds_tables = args.name in (*TABLES, "full_refresh_run")
+    options = {"target": None if builds_tables else args.warehouse, "cutoff": args.cutoff}
     accepted = options.keys() & inspect.signature(query).parameters.keys()
     rows = query(spark, data, **{name: options[name] for name in accepted})
     if args.output:
@@ -123,8 +137,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Stack the per-family or per-blockchain sources of an input into one table."""
-    load_input(spark, args.sources, args.name, args.inputs, settings)
+    """Stack the sources of an input into one table, or bring the minute prices up to date."""
+    if args.name in SPLIT_BY:
+        load_input(spark, args.sources, args.name, args.inputs, settings)
+    else:
+        feed = Inputs(lambda _: spark.read.parquet(args.sources))
+        load_minute_prices(feed, args.inputs, settings)
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
@@ -152,9 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     selecting.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     selecting.add_argument("--select", nargs="+", choices=list(TABLES), help="only these tables")
 
-    # Required where tables are written, as a forgotten day would cut them short.
     dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--as-of", type=date.fromisoformat, required=True, help="last day to build")
+    dated.add_argument("--as-of", type=date.fromisoformat, required=True, help="last day to cover")
 
     parser = argparse.ArgumentParser(prog="lendlake")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -162,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, handler: Callable, *parents: argparse.ArgumentParser):
         added = commands.add_parser(name, help=handler.__doc__, parents=[*parents, common])
-        added.set_defaults(handler=handler, as_of=None)
+        added.set_defaults(handler=handler, as_of=None, first_day=None)
         return added
 
     run = command("run", _run, reading, selecting, dated)
@@ -170,10 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, reading, selecting, dated)
     command("compact", _compact, selecting)
 
-    query = command("query", _query, reading)
+    query = command("query", _query, reading, dated)
     query.add_argument("name", choices=list(named_queries()), metavar="NAME", help="see `list`")
-    query.add_argument("--warehouse", help="read stored tables from here, and store new ones here")
-    query.add_argument("--as-of", type=date.fromisoformat, help="last day to report on")
+    query.add_argument("--warehouse", help="read its tables; store models and exports here")
+    query.add_argument("--first-day", type=date.fromisoformat, help="start of a reporting period")
     query.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model predicts")
     query.add_argument("--output", help="new folder for the rows; without it, a few are shown")
     query.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
@@ -186,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="most files of a stream per batch")
 
     load = command("load", _load)
-    load.add_argument("name", choices=list(SPLIT_BY))
+    load.add_argument("name", choices=[*SPLIT_BY, "prices_minute"])
+    load.add_argument("--as-of", type=date.fromisoformat, help="replace only its recent prices")
     load.add_argument("--sources", required=True, help="folder of the input's sources")
     load.add_argument("--inputs", required=True, help="folder of the raw tables, to store it in")
     return parser

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.keys import POSITION
+from lendlake.operators.rows import latest_per_key
 from lendlake.plans.positions import DEBT_ORDER
-from lendlake.storage.tables import BucketedTable
+from lendlake.storage.layers import LayeredTable
+from lendlake.storage.scratch import Scratch
+from lendlake.storage.tables import Table
 
 
 class CurrentDebts:
@@ -17,22 +20,28 @@ class CurrentDebts:
     cannot change the result.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
-        self.table = BucketedTable(spark, path, POSITION, buckets)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._debts = LayeredTable(spark, path, _latest)
 
     def merge(self, debt_events: DataFrame) -> None:
         """Insert new positions and update those for which the batch has a later event."""
-        self.table.keep_latest(debt_events, DEBT_ORDER)
+        self._debts.add(debt_events)
 
     def load_by_month(self, debt_events: DataFrame) -> None:
-        """Merge a long history in one batch per month of arrival, oldest first."""
-        month = F.trunc(F.to_date("ingested_at"), "month")
-        months = sorted(row[0] for row in debt_events.select(month).distinct().collect())
-        for first_day in months:
-            self.merge(debt_events.where(month == first_day))
-        if not months:
-            self.merge(debt_events)
+        """Merge a long history in one batch per month of arrival, oldest first, in one scan."""
+        spark = debt_events.sparkSession
+        self._debts.prepare(debt_events)
+        dated = debt_events.withColumn("month", F.trunc(F.to_date("ingested_at"), "month"))
+        with Scratch.for_session(spark, "debt-months") as scratch:
+            months = Table(spark, scratch.path, partition_by="month")
+            months.overwrite(latest_per_key(dated, [*POSITION, "month"], DEBT_ORDER))
+            for month in months.days():
+                self.merge(months.read([month]))
 
     def read(self) -> DataFrame:
         """One row per position, including those whose debt is 0 or unknown."""
-        return self.table.read().drop(self.table.partition_by)
+        return self._debts.read()
+
+
+def _latest(debt_events: DataFrame) -> DataFrame:
+    return latest_per_key(debt_events, POSITION, DEBT_ORDER)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.ordered import ordered_scan
 from lendlake.sources.schemas import ddl
+from lendlake.storage.files import Location
 
 EXPORT_SCHEMA = {
     "row_no": "bigint",
@@ -43,9 +46,15 @@ def in_reporting_order(market_stats: DataFrame) -> DataFrame:
 
 
 def write_export(market_stats: DataFrame, folder: str) -> None:
-    """Write the numbered rows to a new folder, so that they ascend across the file names."""
+    """Write the numbered rows so that they ascend across the file names.
+
+    They replace an earlier or unfinished export in the folder, which may hold nothing else.
+    """
+    for child in Location(market_stats.sparkSession, folder).children():
+        if not fnmatch(child.name, "part-*.csv"):
+            raise FileExistsError(f"{child.path} is no part of an export")
     numbered = in_reporting_order(market_stats).select(*EXPORT_SCHEMA).orderBy("row_no")
-    numbered.write.options(**_DIALECT).csv(folder)
+    numbered.write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

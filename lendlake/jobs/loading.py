@@ -1,23 +1,103 @@
-"""Loading the many sources of an input into the one table that all other jobs read."""
+"""Loading the many sources of the inputs into the tables that all other jobs read."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.times import DAY
+from lendlake.operators.rows import stack
 from lendlake.settings import Settings
+from lendlake.sources.inputs import Inputs
 from lendlake.sources.schemas import DATED_BY, DAY_PARTITION, SCHEMAS
-from lendlake.sources.stacking import read_sources
+from lendlake.sources.stacking import SPLIT_BY, read_sources
 from lendlake.storage.tables import Table
 
+# How each input's rows enter the control totals.
+_CONTROLLED = {
+    "user_events": (
+        "event_name",
+        "date(evt_block_time) AS day",
+        "user_address AS sender",
+        "receiver",
+        "double(amount) AS amount",
+        "double(shares) AS shares",
+        "double(account_borrows) AS debt",
+    ),
+    "accruals": (
+        "'accrual' AS event_name",
+        "date(evt_block_time) AS day",
+        "double(interest_accumulated) AS amount",
+        "double(total_borrows) AS debt",
+    ),
+    "token_transfers": (
+        "'transfer' AS event_name",
+        "date(block_time) AS day",
+        "from_address AS sender",
+        "to_address AS receiver",
+        "double(amount) AS amount",
+    ),
+}
+
 
 def load_input(
     spark: SparkSession, sources: str, name: str, inputs_folder: str, settings: Settings
 ) -> Table:
-    """Store all sources of an input in the folder of inputs, partitioned by date."""
-    rows, dated_by = read_sources(spark, sources, name, settings), DATED_BY[name]
-    if SCHEMAS[name][dated_by] != "date":
-        rows, dated_by = rows.withColumn(DAY_PARTITION, F.to_date(dated_by)), DAY_PARTITION
-    table = Table(spark, f"{inputs_folder}/{name}.parquet", partition_by=dated_by)
-    table.overwrite(rows)
+    """Store all sources of an input in the folder of inputs, in place of an earlier load."""
+    return load_inputs(spark, {name: sources}, inputs_folder, settings)[name]
+
+
+def load_inputs(
+    spark: SparkSession, sources: Mapping[str, str], inputs_folder: str, settings: Settings
+) -> dict[str, Table]:
+    """Load several inputs from their folders. Every source is checked before anything is stored."""
+    stacked = {name: read_sources(spark, path, name, settings) for name, path in sources.items()}
+    tables = {}
+    for name, rows in stacked.items():
+        partition_by = DATED_BY.get(name, SPLIT_BY[name][0])
+        if SCHEMAS[name][partition_by] == "timestamp_ntz":
+            rows = rows.withColumn(DAY_PARTITION, F.to_date(partition_by))
+            partition_by = DAY_PARTITION
+        tables[name] = Table(spark, f"{inputs_folder}/{name}.parquet", partition_by)
+        tables[name].overwrite(rows)
+    return tables
+
+
+def price_window_start(settings: Settings) -> date:
+    """The first day of prices that a nightly load replaces: one before the first rewritten day."""
+    return settings.refresh_start - DAY
+
+
+def load_minute_prices(feed: Inputs, inputs_folder: str, settings: Settings) -> Table:
+    """Keep the minute prices stored by day, each once, so that jobs read only the days they need.
+
+    The first load stores the whole feed. Later ones replace the days from `price_window_start` on.
+    """
+    ticks = feed["prices_minute"]
+    table = Table(ticks.sparkSession, f"{inputs_folder}/prices_minute.parquet", DAY_PARTITION)
+    if table.exists():
+        recent = feed.dated_from(price_window_start(settings))["prices_minute"]
+        table.replace_partitions(_by_day(recent))
+    else:
+        table.overwrite(_by_day(ticks))
     return table
+
+
+def control_totals(inputs: Inputs) -> DataFrame:
+    """Rows, parties and raw sums per event, contract and day, to check a load against upstream."""
+    rows = stack(
+        inputs[name].selectExpr("blockchain", "contract_address", *columns)
+        for name, columns in _CONTROLLED.items()
+    )
+    return rows.groupBy("event_name", "blockchain", "contract_address", "day").agg(
+        F.count("*").alias("row_count"),
+        *[F.count_distinct(party).alias(f"{party}s") for party in ("sender", "receiver")],
+        *[F.sum(name).alias(f"{name}_total") for name in ("amount", "shares", "debt")],
+    )
+
+
+def _by_day(ticks: DataFrame) -> DataFrame:
+    return ticks.distinct().withColumn(DAY_PARTITION, F.to_date("price_time"))

@@ -1,6 +1,7 @@
 """The storing jobs as queries: each writes under `target` and returns what it reads back.
 
-Without a target they write to a folder that lasts as long as the Spark application.
+Without a target they write to a folder that lasts as long as the Spark application, and a
+warehouse table that the source already has in store is only read.
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def current_debt_upsert(
     """Merge all borrows and repays, month by month, into the table of current debts."""
     data = Datasets.open(spark, source)
     folder = target_or_scratch(spark, target, "debts")
-    debts = CurrentDebts(spark, f"{folder}/current_debts", data.settings.position_buckets)
+    debts = CurrentDebts(spark, f"{folder}/current_debts")
     debts.load_by_month(debt_events(data.user_events))
     return debts.read()
 
@@ -97,6 +98,8 @@ def market_stats_export(
 
 def _build(spark: SparkSession, source: Source, target: str | None, name: str) -> DataFrame:
     data = Datasets.open(spark, source)
+    if name in data.stored and not target:
+        return data.stored[name].drop(*TABLES[name].unpublished)
     warehouse = Warehouse(spark, target_or_scratch(spark, target, "warehouse"))
     warehouse.run(data.inputs, data.settings, [*TABLES[name].upstream, name], full_refresh=True)
     return warehouse.read(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -29,6 +29,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
+def combine_totals(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per key from partial totals: their `sum`, or the aggregate named for a column."""
+    return rows.groupBy(*keys).agg(
+        *[
+            F.call_function((aggregates or {}).get(name, "sum"), name).alias(name)
+            for name in rows.columns
+            if name not in keys
+        ]
+    )
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

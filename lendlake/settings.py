@@ -57,12 +57,41 @@ _PRICE_PROXIES = {
     "wKelETH": PriceSeries("ETH"),
 }
 
+# What sources call our columns, by patterns of their paths such as `user_events/core/borrow`.
+_SOURCE_COLUMNS = {
+    "*": {"blockchain": "chain"},
+    "user_events/*/mint*": {"amount": "mintAmount", "shares": "mintTokens"},
+    "user_events/*/mint": {"user_address": "minter"},
+    "user_events/*/mint_behalf": {"user_address": "payer"},
+    "user_events/*/redeem": {
+        "user_address": "redeemer",
+        "amount": "redeemAmount",
+        "shares": "redeemTokens",
+    },
+    "user_events/*/borrow": {
+        "user_address": "borrower",
+        "amount": "borrowAmount",
+        "account_borrows": "accountBorrows",
+    },
+    "user_events/*/repay": {
+        "user_address": "borrower",
+        "amount": "repayAmount",
+        "account_borrows": "accountBorrows",
+    },
+    "accruals/*": {"total_borrows": "totalBorrows", "interest_accumulated": "interestAccumulated"},
+    "token_transfers/*": {"from_address": "from", "to_address": "to"},
+    "wallet_status/*": {"user_address": "user"},
+    "wallet_status/stake/*": {"start_day": "day"},
+    "wallet_status/emode/*": {"start_day": "block_date"},
+    "wallet_status/multisig/*": {"user_address": "address", "blockchain": "blockchain"},
+}
+
 
 @dataclass(frozen=True)
 class Settings:
     """The rules of a deployment. No job reads the clock, so equal settings give equal results."""
 
-    # The reporting period, both ends included.
+    # The reporting period, both ends included. The command line takes it from its arguments.
     first_day: date = date(2023, 10, 1)
     as_of: date = date(2023, 12, 31)
 
@@ -84,6 +113,11 @@ class Settings:
     family_contracts: Mapping[str, Sequence[str]] = field(default_factory=_FAMILY_CONTRACTS.copy)
     collapsed_families: Sequence[str] = ("native", "core")
 
+    # By patterns of source paths, of which later ones win: the sources' own names for columns, and
+    # the blockchain of those that have no such column and are not about `home_chain`.
+    source_columns: Mapping[str, Mapping[str, str]] = field(default_factory=_SOURCE_COLUMNS.copy)
+    source_blockchains: Mapping[str, str] = field(default_factory=dict)
+
     # Mints and redeems before `backfill_cutoff` are recovered from raw logs.
     backfill_cutoff: date = date(2023, 11, 3)
     backfill_excluded_vtokens: Sequence[str] = ("vNATV",)
@@ -112,8 +146,8 @@ class Settings:
     alert_loan_to_value: float = 0.8
     all_clear_loan_to_value: float = 0.75
 
-    # Partitions of the tables that have one row per position. A merge rewrites those it touches.
-    position_buckets: int = 16
+    # The risk and churn classifiers learn from one snapshot of all wallets for each of these weeks.
+    training_weeks: int = 3
 
     @property
     def refresh_start(self) -> date:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.times import moment
 from lendlake.sources.schemas import DATED_BY, DAY_PARTITION, SCHEMAS, check_schema, ddl
 from lendlake.storage.files import Location
+from lendlake.storage.tables import Table
 
 
 class Inputs:
@@ -29,7 +30,13 @@ class Inputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Inputs:
         """Inputs stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        return cls(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+
+        def load(name: str) -> DataFrame:
+            # A loaded table knows its columns even if it has no rows.
+            table = Table(spark, f"{folder}/{name}.parquet")
+            return table.read() if table.exists() else spark.read.parquet(table.location.path)
+
+        return cls(load)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Inputs:

@@ -2,11 +2,13 @@
 
 A decoder writes one source per contract family and event, and transfers come per blockchain. The
 names of a source's folders stand for the columns that it leaves out, as in `core/borrow`.
+A source can use our column names, or those that the settings list for it, in any case.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from lendlake.functions.binary import to_hex
 from lendlake.operators.rows import stack
 from lendlake.settings import Settings
 from lendlake.sources.families import DEBT_EVENTS, SHARE_EVENTS, without_strays
-from lendlake.sources.schemas import SCHEMAS, Schema, check_schema
+from lendlake.sources.schemas import SCHEMAS, Schema, check_schema, ddl
 from lendlake.storage.files import Location
 
 # The columns that the folder levels of each input stand for.
@@ -25,6 +27,7 @@ SPLIT_BY = {
     "accruals": ("source_family",),
     "rate_calls": ("source_family",),
     "token_transfers": ("blockchain",),
+    "wallet_status": ("kind", "source_family"),
 }
 
 _EVENTS_WITH_COLUMN = {
@@ -34,6 +37,14 @@ _EVENTS_WITH_COLUMN = {
     "new_mantissa": ["reserve_factor", "seize_share", "incentive"],
     "new_comptroller": ["comptroller"],
 }
+_PRIME_COLUMNS = ["evt_block_time", "evt_index", "block_number"]
+_PERIOD = ["start_day", "next_update_day"]
+_STATUS_COLUMNS = {
+    "prime_grant": _PRIME_COLUMNS,
+    "prime_revoke": _PRIME_COLUMNS,
+    "stake": [*_PERIOD, "staked_amount"],
+    "emode": [*_PERIOD, "block_number", "next_update_block", "emode_flag", "pool_id", "pool_name"],
+}
 # Only some comptrollers can set an incentive for one market or e-mode group.
 _OPTIONAL_COLUMNS = {"vtoken_address", "pool_id"}
 _HEX_SUFFIXES = ("_address", "tx_hash", "receiver", "new_comptroller")
@@ -44,20 +55,32 @@ def source_schema(table: str, labels: Mapping[str, str], settings: Settings) ->
     event = labels.get("event_name")
     absent = {name for name, events in _EVENTS_WITH_COLUMN.items() if event not in events}
     absent |= {*labels, *_OPTIONAL_COLUMNS}
+    if table == "wallet_status":
+        present = ["user_address", "blockchain", *_STATUS_COLUMNS.get(labels["kind"], [])]
+        absent = SCHEMAS[table].keys() - present
     if labels.get("source_family") != settings.multichain_family:
         absent.add("blockchain")
     return {name: kind for name, kind in SCHEMAS[table].items() if name not in absent}
 
 
+def source_names(table: str, labels: Mapping[str, str], settings: Settings) -> dict[str, str]:
+    """What a source calls those of our columns for which it may have a name of its own."""
+    renamings = _for_source(settings.source_columns, table, labels)
+    return {ours: theirs for renaming in renamings for ours, theirs in renaming.items()}
+
+
 def read_sources(spark: SparkSession, folder: str, table: str, settings: Settings) -> DataFrame:
-    """All sources of an input in its declared shape. Repeated rows stay, and strays do not."""
+    """All sources of an input in its declared shape. Repeated rows stay, and strays do not.
+
+    A folder without sources gives no rows, but one that does not exist is an error.
+    """
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"no sources of {table} in {folder}")
     sources = [
         _read_source(source, table, labels, settings)
         for source, labels in _find_sources(Location(spark, folder), SPLIT_BY[table])
     ]
-    if not sources:
-        raise FileNotFoundError(f"no sources of {table} in {folder}")
-    rows = stack(sources)
+    rows = stack(sources) if sources else spark.createDataFrame([], ddl(SCHEMAS[table]))
     return without_strays(rows, settings) if "source_family" in rows.columns else rows
 
 
@@ -87,15 +110,24 @@ def _find_sources(
 def _read_source(
     source: Location, table: str, labels: Mapping[str, str], settings: Settings
 ) -> DataFrame:
-    rows = normalize_addresses(source.spark.read.parquet(source.path))
+    rows = source.spark.read.parquet(source.path)
+    present = set(map(str.lower, rows.columns))
+    names = source_names(table, labels, settings)
+    our_names = {theirs.lower(): ours for ours, theirs in names.items() if ours not in present}
+    rows = normalize_addresses(rows.toDF(*(our_names.get(n.lower(), n) for n in rows.columns)))
     optional = _OPTIONAL_COLUMNS.intersection(map(str.lower, rows.columns), SCHEMAS[table])
     schema = {name: SCHEMAS[table][name] for name in optional}
     schema |= source_schema(table, labels, settings)
     check_schema(rows, schema, source.path)
-    implied = {"blockchain": settings.home_chain, **labels}
+    *_, blockchain = settings.home_chain, *_for_source(settings.source_blockchains, table, labels)
     return rows.select(
         *[
-            name if name in schema else F.lit(implied.get(name)).cast(kind).alias(name)
+            name if name in schema else F.lit(labels.get(name)).cast(kind).alias(name)
             for name, kind in SCHEMAS[table].items()
         ]
-    )
+    ).withColumn("blockchain", F.coalesce("blockchain", F.lit(blockchain)))
+
+
+def _for_source(by_pattern: Mapping, table: str, labels: Mapping[str, str]) -> list:
+    path = "/".join([table, *labels.values()])
+    return [value for pattern, value in by_pattern.items() if fnmatchcase(path, pattern)]

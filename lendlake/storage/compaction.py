@@ -7,10 +7,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.storage.scratch import materialize
+from lendlake.storage.scratch import Scratch
 from lendlake.storage.tables import FILE_NUMBER, Partition, Table
 
-SMALL_FILE_BYTES = 1 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 
 def data_files(table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -23,12 +23,12 @@ def data_files(table: Table, partitions: Collection[Partition] | None = None) ->
 
 
 def fragmented(table: Table, partitions: Collection[Partition]) -> list[Partition]:
-    """Those of the partitions that have several small files, judging by a listing alone."""
-    return [
-        partition
-        for partition in partitions
-        if sum(size < SMALL_FILE_BYTES for size in table.folder_of(partition).file_sizes()) > 1
-    ]
+    """The partitions with two files that would fit into one, judging by a listing alone."""
+
+    def can_merge(sizes: list[int]) -> bool:
+        return len(sizes) > 1 and sum(sorted(sizes)[:2]) <= TARGET_FILE_BYTES
+
+    return [each for each in partitions if can_merge(table.folder_of(each).file_sizes())]
 
 
 def compact(table: Table, partitions: Collection[Partition] | None = None) -> list[Partition]:
@@ -40,21 +40,21 @@ def compact(table: Table, partitions: Collection[Partition] | None = None) -> li
     table.recover()
     if partitions is not None and not partitions:
         return []
-    offsets = materialize(_offsets_of_untidy_files(table, partitions), "file-offsets")
-    untidy = table.partitions_of(offsets)
-    if untidy:
-        rows = table.read(untidy)
-        located = rows.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_row"),
-        )
-        file_number = F.floor((F.col("_offset") + F.col("_row")) / table.rows_per_file)
-        numbered = located.join(offsets.drop(table.partition_by), "_file", "left")
-        table.rewrite(numbered.select(*rows.columns, file_number.alias(FILE_NUMBER)))
+    with Scratch.for_session(table.spark, "file-offsets") as scratch:
+        offsets = scratch.save(_offsets_of_untidy_files(table, partitions))
+        untidy = table.partitions_of(offsets)
+        if untidy:
+            table.rewrite(_with_file_numbers(table, table.read(untidy), offsets))
     return untidy
 
 
+def _with_file_numbers(table: Table, rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    located = rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    file_number = F.floor((F.col("_offset") + F.col("_row")) / table.rows_per_file)
+    numbered = located.join(offsets.drop(table.partition_by), "_file", "left")
+    return numbered.select(*rows.columns, file_number.alias(FILE_NUMBER))
+
+
 def _offsets_of_untidy_files(table: Table, partitions: Collection[Partition] | None) -> DataFrame:
     """The files of partitions with too many or too large files, and the rows before each."""
     whole = Window.partitionBy(table.partition_by)

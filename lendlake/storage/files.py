@@ -48,13 +48,17 @@ class Location:
     def create_text(self, text: str) -> None:
         """Create a small text file, which appears with all its content or not at all."""
         draft = Location(self.spark, f"{self.path.removesuffix(self.name)}.{uuid4().hex}")
-        file_system, path = draft.hadoop()
-        stream = file_system.create(path, False)
+        draft.write_text(text)
+        draft.move_to(self)
+
+    def write_text(self, text: str) -> None:
+        """Set the content of a small text file. A stop can leave it incomplete."""
+        file_system, path = self.hadoop()
+        stream = file_system.create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
         """Rename this file. The target must not exist."""

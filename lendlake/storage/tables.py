@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.operators.rows import latest_per_key
 from lendlake.storage.files import Location
 from lendlake.storage.scratch import Scratch
 
@@ -45,7 +44,7 @@ class Table:
         self.rows_per_file = rows_per_file
         self._schema_file = self.location / "_schema.json"
         self._pending = self.location / "_pending"
-        self._applied = self.location / "_applied"
+        self._last_change = self.location / "_last_change"
 
     def exists(self) -> bool:
         """Whether a build of the table was completed."""
@@ -111,8 +110,8 @@ class Table:
     ) -> None:
         """Replace partitions with rows that were computed from this table, after `prepare`.
 
-        Partitions in `replacing` that get no rows are cleared. A `change` that has been applied
-        before is skipped, which makes it safe to replay one that adds to stored totals.
+        Partitions in `replacing` that get no rows are cleared. A `change` with the name of the last
+        named one is skipped, which makes it safe to replay a batch that adds to stored totals.
         """
         if self.has_applied(change):
             return
@@ -121,10 +120,11 @@ class Table:
         emptied = set(replacing) - set(self.partitions_of(staged)) if replacing else ()
         ticket = {
             "staging": staging.name,
+            "change": change,
             "schema": staged.schema.jsonValue(),
             "clear": [self.folder_of(partition).name for partition in emptied],
         }
-        (self._pending / f"{change or staging.name}.json").create_text(json.dumps(ticket))
+        (self._pending / f"{staging.name}.json").create_text(json.dumps(ticket))
         self.recover()
         staging.remove()
 
@@ -145,8 +145,10 @@ class Table:
         self.merge(rows, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
     def has_applied(self, change: str | None) -> bool:
-        """Whether a named change is part of the table."""
-        return change is not None and (self._applied / f"{change}.json").exists()
+        """Whether this is the last named change that became part of the table."""
+        if change is None or not self._last_change.exists():
+            return False
+        return self._last_change.read_text() == change
 
     def recover(self) -> None:
         """Publish the staged rewrite, if there is one. Doing so twice does no harm."""
@@ -157,7 +159,9 @@ class Table:
                 staged = reader.parquet((self._pending / ticket["staging"] / "rows").path)
                 self._write(staged, "overwrite", "dynamic")
                 self._clear_folders(ticket["clear"])
-                ticket_file.move_to(self._applied / ticket_file.name)
+                if ticket.get("change"):
+                    self._last_change.write_text(ticket["change"])
+                ticket_file.move_to(self._pending / ticket["staging"] / "published.json")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -196,28 +200,3 @@ class Table:
     def _no_rows(self, schema: StructType) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).select(*nulls)
-
-
-class BucketedTable(Table):
-    """A table of rows that have keys but no day, partitioned by a hash of the keys.
-
-    The number of buckets is part of the partition column's name, so that a table cannot be changed
-    with another number than it was built with.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> None:
-        super().__init__(spark, path, partition_by=f"bucket_of_{buckets}")
-        self.keys = list(keys)
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-    def with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column to rows that are to be stored."""
-        return rows.withColumn(self.partition_by, self._bucket)
-
-    def keep_latest(self, rows: DataFrame, order: Sequence[str]) -> None:
-        """Merge rows so that each key has its greatest by `order`, whenever that one came."""
-        groups = [*self.keys, self.partition_by]
-        self.merge(
-            self.with_bucket(rows.select(*self.keys, *order)),
-            lambda stored, added: latest_per_key(stored.unionByName(added), groups, order),
-        )

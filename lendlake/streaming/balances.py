@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.keys import POSITION, TRANSFER_ID
+from lendlake.operators.rows import combine_totals
 from lendlake.plans.actions import net_shares, share_transfers, transfer_legs
 from lendlake.sources.inputs import Inputs
-from lendlake.storage.tables import BucketedTable
-from lendlake.streaming.base import CountingJob, add_totals
+from lendlake.storage.layers import LayeredTable
+from lendlake.streaming.base import CountingJob
 
 
 class ShareBalances(CountingJob):
@@ -18,10 +19,9 @@ class ShareBalances(CountingJob):
     row_id = TRANSFER_ID
 
     @property
-    def balances(self) -> BucketedTable:
+    def balances(self) -> LayeredTable:
         """The stored balances."""
-        path = f"{self.folder}/balances"
-        return BucketedTable(self.spark, path, POSITION, self.settings.position_buckets)
+        return LayeredTable(self.spark, f"{self.folder}/balances", _add_up)
 
     def select(self, streams: Inputs) -> DataFrame:
         transfers = share_transfers(streams["token_transfers"], self.data.markets)
@@ -38,8 +38,11 @@ class ShareBalances(CountingJob):
                 F.max("evt_block_time").alias("last_seen"),
             )
         )
-        bucketed = self.balances.with_bucket(totals)
-        add_totals(self.balances, bucketed, POSITION, change, first_seen="min", last_seen="max")
+        self.balances.add(totals, change)
 
     def read(self) -> DataFrame:
-        return self.balances.read().drop(self.balances.partition_by)
+        return self.balances.read()
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return combine_totals(totals, POSITION, {"first_seen": "min", "last_seen": "max"})

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from lendlake.functions.amounts import raw_shares
 from lendlake.keys import EVENT_ID, POSITION
 from lendlake.operators.lookups import lookup_join
-from lendlake.operators.rows import stack
+from lendlake.operators.rows import latest_per_key, stack
 from lendlake.plans.actions import acting_user, event_day
 from lendlake.sources.families import DEPOSIT_EVENTS, without_strays
 from lendlake.sources.inputs import Inputs
 from lendlake.streaming.base import LiveJob, append_unseen
 
+_DEPOSIT = [*EVENT_ID, "vtoken_address", "user", "shares"]
 # A deposit and the transfer that delivers its shares agree in all of these.
 _DELIVERY = [*POSITION, "evt_tx_hash", "evt_block_time", "shares"]
 
@@ -21,11 +22,12 @@ _DELIVERY = [*POSITION, "evt_tx_hash", "evt_block_time", "shares"]
 class DepositMatch(LiveJob):
     """Each deposit with the number of transfers that match it, which is 0 until one arrives.
 
-    Both streams go into one journal. Matching rows share their block time, so the days that a
-    batch touches can be matched again from the journal alone, whichever side came first.
+    Both streams go into one journal. A batch matches the journal's rows of its own transactions
+    again, whichever side came first, and appends the result. Matches only ever grow, so the
+    greatest of a deposit's rows is its current one, even if a batch was stored twice.
     """
 
-    appends_to = ("journal",)
+    appends_to = ("journal", "deposits")
 
     def select(self, streams: Inputs) -> DataFrame:
         deposits = (
@@ -50,11 +52,12 @@ class DepositMatch(LiveJob):
     def store(self, batch: DataFrame, change: str) -> None:
         journal = self.table("journal")
         append_unseen(batch, journal, [*EVENT_ID, "is_deposit"])
-        touched = journal.read(journal.partitions_of(batch))
-        self.table("deposits").replace_partitions(_match(touched))
+        days = journal.read(journal.partitions_of(batch))
+        self.table("deposits").append(_match(days.join(batch, "evt_tx_hash", "left_semi")))
 
     def read(self) -> DataFrame:
-        return self.table("deposits").read().drop("day")
+        outcome = ["matching_transfers", "first_transfer_index"]
+        return latest_per_key(self.table("deposits").read(), _DEPOSIT, outcome)
 
 
 def _match(journal: DataFrame) -> DataFrame:
@@ -64,10 +67,7 @@ def _match(journal: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transfers"), F.min("evt_index").alias("first_transfer_index"))
     )
     return lookup_join(journal.where("is_deposit"), delivered, _DELIVERY).select(
-        *EVENT_ID,
-        "vtoken_address",
-        "user",
-        "shares",
+        *_DEPOSIT,
         F.zeroifnull("transfers").alias("matching_transfers"),
         "first_transfer_index",
         "day",

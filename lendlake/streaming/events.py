@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.times import DAY
 from lendlake.keys import EVENT_ID
 from lendlake.plans.actions import acting_user, action_of_event, event_day
 from lendlake.plans.datasets import Datasets
@@ -47,14 +48,18 @@ class EventIngest(LiveJob):
 
 
 class PricedActions(LiveJob):
-    """A live ledger: each action once, valued with the prices known when it arrives."""
+    """A live ledger: each event once, valued with the prices known when it arrives.
+
+    An event of an unknown kind has a null action. Once events pass the as-of day of the settings,
+    that day follows them, so that every price published for their days counts.
+    """
 
     appends_to = ("actions",)
 
     def select(self, streams: Inputs) -> DataFrame:
         return (
             without_strays(streams["user_events"], self.settings)
-            .where((F.col("amount") > 0) & action_of_event().isNotNull())
+            .where(F.col("amount") > 0)
             .select(
                 *EVENT_ID,
                 "evt_block_time",
@@ -72,8 +77,10 @@ class PricedActions(LiveJob):
         shape = batch.drop("amount").withColumns(unpriced).schema
         ledger.prepare(shape)
         # Prices are opened anew to see files that have arrived since, and only for these days.
-        inputs = self.data.inputs.reopened().dated_on(ledger.partitions_of(batch))
-        static = Datasets(inputs, self.settings)
+        days = ledger.partitions_of(batch)
+        inputs = self.data.inputs.reopened().dated_on(days)
+        later_ends = (day + DAY for day in days if day > self.settings.as_of)
+        static = Datasets(inputs, self.settings.on(max(later_ends, default=self.settings.as_of)))
         with (
             Scratch.for_session(self.spark, "market-days") as scratch,
             unseen(batch, ledger, EVENT_ID) as rows,

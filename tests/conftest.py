@@ -1,11 +1,15 @@
 import os
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendlake.plans.datasets import Datasets
 from lendlake.session import local_session
+from lendlake.sources.inputs import Inputs
+from lendlake.sources.schemas import SCHEMAS
 from tests.awkward import AwkwardWorld
-from tests.build import World
+from tests.build import World, arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -48,3 +54,27 @@ def data(spark, data_dir):
 @pytest.fixture
 def world():
     return World()
+
+
+@pytest.fixture
+def make_job(spark, world, tmp_path):
+    """Start a live job of some kind on the tables of the world, which gets one market."""
+    world.market()
+    return lambda kind: kind(
+        spark, f"{tmp_path}/job", Datasets.open(spark, world.write(tmp_path / "static"))
+    )
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land one file per table, then let the job catch up as a newly started query."""
+    landing = tmp_path / "landing"
+    for name in SCHEMAS:
+        (landing / name).mkdir(parents=True)
+
+    def land_and_run(job, **tables):
+        for name, rows in tables.items():
+            pq.write_table(arrow_table(SCHEMAS[name], rows), landing / name / f"{uuid4()}.parquet")
+        job.catch_up(Inputs.from_landing(spark, str(landing)))
+
+    return land_and_run

@@ -2,9 +2,11 @@ import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from lendlake.cli import LIVE_JOBS, main, named_queries
-from tests.build import at, day
+from lendlake.sources.schemas import SCHEMAS
+from tests.build import ANN, MARKET_A, arrow_table, at, day
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -30,5 +32,38 @@ def test_a_run_and_a_report_on_its_tables(spark, world, tmp_path, capsys):
     assert main([*run, "daily_market_stats"]) == 1
     assert "needs daily_market_info" in capsys.readouterr().err
     assert main([*run, "daily_market_info", "daily_market_stats"]) == 0
-    assert main(["query", "protocol_daily_totals", *places, "--output", f"{tmp_path}/out"]) == 0
+    report = ["query", "protocol_daily_totals", *places, "--as-of", str(day(1))]
+    assert main([*report, "--output", f"{tmp_path}/out"]) == 0
     assert pq.read_table(tmp_path / "out")["usd_supply"].to_pylist() == [10.0] * 3
+
+
+def test_a_query_assumes_no_period_and_changes_no_stored_table(spark, world, tmp_path, capsys):
+    world.market()
+    world.rate(90, 10**16)
+    world.transfer(at(90), MARKET_A, ANN, 5)
+    for number in range(90, 98):
+        world.price(number, 2.0)
+    places = ["--inputs", world.write(tmp_path / "in"), "--warehouse", f"{tmp_path}/tables"]
+    assert main(["run", *places, "--as-of", "2024-01-05"]) == 0
+    files = set((tmp_path / "tables").rglob("*"))
+
+    with pytest.raises(SystemExit):
+        main(["query", "daily_user_stats", *places])
+    earlier = [*places, "--as-of", "2023-12-31"]
+    assert main(["query", "daily_user_stats", *earlier, "--output", f"{tmp_path}/out"]) == 0
+    assert pq.read_table(tmp_path / "out").num_rows == 8
+    assert set((tmp_path / "tables").rglob("*")) == files
+
+    assert main(["query", "user_segments", *earlier]) == 1
+    assert "--first-day" in capsys.readouterr().err
+
+
+def test_a_stream_uses_the_prices_of_whatever_days_it_meets(spark, world, tmp_path):
+    world.market()
+    world.price(95, 3.0, feed="extra")
+    events = arrow_table(SCHEMAS["user_events"], [world.event(at(95), "borrow", 10**6)])
+    (tmp_path / "user_events").mkdir()
+    pq.write_table(events, tmp_path / "user_events" / "january.parquet")
+    places = ["--inputs", world.write(tmp_path / "in"), "--landing", str(tmp_path)]
+    assert main(["stream", "priced_actions", *places, "--target", f"{tmp_path}/live"]) == 0
+    assert pq.read_table(tmp_path / "live/priced_actions/actions")["price"].to_pylist() == [3.0]

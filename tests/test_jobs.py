@@ -1,5 +1,8 @@
 import csv
 
+import pytest
+from pyspark.sql import functions as F
+
 from lendlake.jobs import queries
 from lendlake.jobs.current_debts import CurrentDebts
 from lendlake.jobs.export import EXPORT_SCHEMA, read_export, write_export
@@ -31,12 +34,23 @@ def test_an_older_event_never_overwrites_the_current_debt(spark, world, tmp_path
     world.event(at(1), "borrow", 2, account_borrows=5)
     world.event(at(1), "borrow", 2, account_borrows=None, user_address=BEN)
     events = debt_events(world.datasets(spark).user_events)
-    debts = CurrentDebts(spark, str(tmp_path), buckets=2)
+    debts = CurrentDebts(spark, str(tmp_path))
     for amount in (1, 2, 2):
         debts.merge(events.where(f"amount = {amount}"))
     assert rows_of(debts.read(), "user", "account_borrows") == [(ANN, 0), (BEN, None)]
 
 
+def test_a_monthly_load_scans_its_events_once(spark, world, tmp_path):
+    for number in (1, 40, 80):
+        world.event(at(number), "borrow", 1, account_borrows=number)
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda user: scanned.add(1) or user)
+    events = debt_events(world.datasets(spark).user_events).withColumn("user", counted("user"))
+    debts = CurrentDebts(spark, str(tmp_path))
+    debts.load_by_month(events)
+    assert (rows_of(debts.read(), "account_borrows"), scanned.value) == ([(80,)], 3)
+
+
 def test_segment_versions_extend_close_and_can_be_merged_again(spark, world, tmp_path):
     world.status("multisig")
     for start, end in ((1, 3), (4, 8)):
@@ -56,7 +70,7 @@ def test_segment_versions_extend_close_and_can_be_merged_again(spark, world, tmp
     assert files_by_partition(versions.table)[str(day(3))] == closed
 
 
-def test_export_keeps_text_exactly_and_ascends_across_files(spark, tmp_path):
+def test_export_can_be_rerun_keeps_text_exactly_and_ascends_across_files(spark, tmp_path):
     texts = [None, "", " Éther ", 'a,"b"\nc', "\\N", "null", "back\\slash\\"]
     rows = [
         (chain, day(number), address(market), texts[market % 7], None, supply, *[0.1] * 4)
@@ -65,7 +79,10 @@ def test_export_keeps_text_exactly_and_ascends_across_files(spark, tmp_path):
         for market, supply in enumerate([None, 1e-300, -2.5, 1e21, 7.0, 7.0] * 20)
     ]
     columns = ", ".join(f"{name} {kind}" for name, kind in list(EXPORT_SCHEMA.items())[1:])
+    write_export(frame(spark, columns, rows[:5]), f"{tmp_path}/export")
     write_export(frame(spark, columns, rows), f"{tmp_path}/export")
+    with pytest.raises(FileExistsError):
+        write_export(frame(spark, columns, rows), str(tmp_path))
 
     rows.sort(key=lambda r: (r[0], -r[1].toordinal(), r[5] is None, -(r[5] or 0), r[2]))
     numbered = [(number, *row) for number, row in enumerate(rows, 1)]

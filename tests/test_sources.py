@@ -1,10 +1,12 @@
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.jobs.loading import load_input
+from lendlake.jobs.loading import load_input, load_inputs, load_minute_prices
+from lendlake.plans.datasets import Datasets
 from lendlake.settings import DEFAULTS, PriceSeries, Settings, SpikeRule
 from lendlake.sources.inputs import Inputs
 from lendlake.sources.schemas import SCHEMAS, SchemaError
@@ -100,6 +102,74 @@ def test_a_source_without_a_required_column_fails(spark, world, tmp_path):
         read_sources(spark, str(tmp_path), "user_events", DEFAULTS)
 
 
+def test_a_folder_without_sources_loads_no_rows_but_a_wrong_one_fails(spark, tmp_path):
+    (tmp_path / "sources").mkdir()
+    load_input(spark, f"{tmp_path}/sources", "user_events", str(tmp_path), DEFAULTS)
+    assert Inputs.from_folder(spark, str(tmp_path))["user_events"].isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_sources(spark, f"{tmp_path}/sauces", "user_events", DEFAULTS)
+
+
+def test_a_source_has_the_column_names_and_blockchain_of_the_settings(spark, world, tmp_path):
+    world.event(at(1), "borrow", 7, account_borrows=9, blockchain="base")
+    events = world.inputs(spark)["user_events"]
+    theirs = {"user_address": "BORROWER", "amount": "borrowAmount", "account_borrows": "owed"}
+    events.drop("blockchain").withColumnsRenamed(theirs).write.parquet(f"{tmp_path}/core/borrow")
+    settings = replace(
+        DEFAULTS,
+        source_columns={**DEFAULTS.source_columns, "*/core/*": {"account_borrows": "Owed"}},
+        source_blockchains={"user_events/core/*": "base"},
+    )
+    assert rows_of(read_sources(spark, str(tmp_path), "user_events", settings)) == rows_of(events)
+
+
+def test_nothing_is_loaded_if_any_source_is_faulty(spark, world, tmp_path):
+    write_source(tmp_path / "events", "user_events", world.event(at(1), "mint", 1))
+    write_source(tmp_path / "accruals", "accruals", world.accrual(at(1), 1, 1), total_borrows=None)
+    sources = {"user_events": f"{tmp_path}/events", "accruals": f"{tmp_path}/accruals"}
+    with pytest.raises(SchemaError):
+        load_inputs(spark, sources, f"{tmp_path}/inputs", DEFAULTS)
+    assert not (tmp_path / "inputs").exists()
+
+
+def test_status_lists_stack_with_the_home_chain_where_they_name_none(spark, world, tmp_path):
+    rows = [
+        world.status("prime_grant", evt_block_time=at(1), blockchain="base"),
+        world.status("prime_grant", evt_block_time=at(2)),
+        world.status("emode", start_day=day(3), pool_name=" Éther "),
+        world.status("multisig"),
+    ]
+    for row, family in zip(rows, ("multichain", "legacy", "home", "multichain")):
+        write_source(tmp_path / "sources", "wallet_status", row | {"source_family": family})
+    for _ in range(2):
+        load_input(spark, f"{tmp_path}/sources", "wallet_status", str(tmp_path), DEFAULTS)
+    expected = world.inputs(spark)["wallet_status"].fillna("bnb", "blockchain")
+    assert rows_of(Inputs.from_folder(spark, str(tmp_path))["wallet_status"]) == rows_of(expected)
+
+
+def test_nightly_jobs_touch_only_the_recent_days_of_loaded_minute_prices(spark, world, tmp_path):
+    world.market()
+    world.price(9, 1.0)
+    world.event(at(9), "borrow", 10**6)
+    world.minute_price(at(5), 2.0)
+    folder, settings = str(tmp_path), DEFAULTS.on(day(9))
+    load_minute_prices(world.inputs(spark), folder, DEFAULTS.on(day(8)))
+    # The old day's file is spoilt on purpose: reading or replacing it would show.
+    (old,) = tmp_path.glob(f"*/day={day(5)}/*.parquet")
+    old.write_bytes(b"not parquet")
+    for number in (6, 9, 9):
+        world.minute_price(at(number), 3.0)
+    table = load_minute_prices(world.inputs(spark), folder, settings)
+    assert old.exists()
+    assert rows_of(table.read([day(6), day(9)]), "day") == [(day(6),), (day(9),)]
+
+    others = world.inputs(spark)
+    inputs = Inputs(lambda name: table.read() if name == "prices_minute" else others[name])
+    ledger = Datasets(inputs, settings).build_ledger(settings.refresh_start)
+    assert rows_of(ledger, "amount_usd") == [(3.0,)]
+    assert rows_of(inputs.dated_on([day(9)])["prices_minute"], "price") == [(3.0,)]
+
+
 def test_settings_from_toml_override_only_what_they_name():
     settings = Settings.from_toml(
         """

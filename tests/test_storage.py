@@ -1,8 +1,12 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from lendlake.jobs.repair import repair
+from lendlake.operators.rows import combine_totals
 from lendlake.storage.compaction import compact, data_files, fragmented
+from lendlake.storage.layers import BASE, LayeredTable
 from lendlake.storage.scratch import Generations, materialize
 from lendlake.storage.tables import Table
 from tests.build import day, frame, rows_of
@@ -114,6 +118,42 @@ def test_repair_rewrites_exactly_the_days_that_differ(table, rows):
     assert repair(table, current).isEmpty()
 
 
+def test_repair_ignores_the_last_digits_of_doubles(spark, table):
+    def amounts(*values):
+        return frame(spark, "day date, usd double", [(day(n // 2), v) for n, v in enumerate(values)])
+
+    table.overwrite(amounts(0.3, 5.0, 1.0, 2.0, None, 1.0, math.nan, math.inf))
+    current = amounts(5.0, 0.1 + 0.2, 1.0, 2.000001, 0.0, 1.0, math.nan, math.inf)
+    assert rows_of(repair(table, current, "usd")) == [
+        (day(1), 2, 2, 3.0, 3.000001),
+        (day(2), 2, 2, 1.0, 1.0),
+    ]
+
+
+def test_files_of_some_megabytes_are_still_merged(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table")
+    for _ in range(2):
+        table.append(spark.range(300_000).select(F.lit(day(1)).alias("day"), F.xxhash64("id")))
+    assert min(table.folder_of(day(1)).file_sizes()) > 2 << 20
+    assert compact(table, fragmented(table, table.days())) == [day(1)]
+    assert not list(tmp_path.glob("table/_pending/*"))
+
+
+def test_small_batches_leave_the_base_alone_until_they_add_up(spark, tmp_path):
+    totals = LayeredTable(spark, str(tmp_path), lambda rows: combine_totals(rows, ["key"]), 2)
+
+    def add(count, change):
+        totals.add(spark.range(count).selectExpr("xxhash64(id) AS key", "1L AS total"), change)
+        return files_by_partition(totals.table).get(str(BASE))
+
+    *_, base = [add(50_000, f"large-{number}") for number in range(3)]
+    assert base
+    assert all(add(100, f"small-{number}") == base for number in (0, 1, 1, 2, 2, 3))
+    assert rows_of(totals.read().groupBy("total").count()) == [(3, 49_900), (7, 100)]
+    assert [add(50_000, f"more-{number}") == base for number in range(3)] == [True, True, False]
+    assert rows_of(totals.read().groupBy("total").count()) == [(6, 49_900), (10, 100)]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir", "")
     assert f"{shared}/lendlake-" in materialize(rows((1, 1)), "test").inputFiles()[0]

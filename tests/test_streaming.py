@@ -1,49 +1,19 @@
 """The live jobs, fed in small deliveries that are late, repeated and interrupted."""
 
-from uuid import uuid4
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendlake.plans.datasets import Datasets
-from lendlake.sources.inputs import Inputs
-from lendlake.sources.schemas import SCHEMAS
 from lendlake.storage.tables import Table
-from lendlake.streaming.alerts import LeverageAlerts
 from lendlake.streaming.balances import ShareBalances
 from lendlake.streaming.candles import PriceCandles
 from lendlake.streaming.deposits import DepositMatch
 from lendlake.streaming.events import EventIngest, PricedActions
 from lendlake.streaming.markets import AccrualDays, MarketFlows
 from lendlake.streaming.sessions import WalletSessions
-from tests.build import ANN, BEN, MARKET_A, MARKET_B, arrow_table, at, day, rows_of, tx
+from tests.build import ANN, BEN, MARKET_A, MARKET_B, at, day, rows_of, tx
 from tests.faults import files_by_partition, stop_once
 
 
-@pytest.fixture
-def make_job(spark, world, tmp_path):
-    world.market()
-    return lambda kind: kind(
-        spark, f"{tmp_path}/job", Datasets.open(spark, world.write(tmp_path / "static"))
-    )
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Land one file per table, then let the job catch up as a newly started query."""
-    landing = tmp_path / "landing"
-    for name in SCHEMAS:
-        (landing / name).mkdir(parents=True)
-
-    def land_and_run(job, **tables):
-        for name, rows in tables.items():
-            pq.write_table(arrow_table(SCHEMAS[name], rows), landing / name / f"{uuid4()}.parquet")
-        job.catch_up(Inputs.from_landing(spark, str(landing)))
-
-    return land_and_run
-
-
 def test_ingest_stores_each_log_once_and_sets_strays_aside(world, make_job, deliver):
     recent, twin = (world.event(at(60), "mint", 0, evt_tx_hash=tx(0)) for _ in range(2))
     late = world.event(at(1), "mint", 1)
@@ -85,6 +55,13 @@ def test_actions_are_priced_with_what_is_known_on_arrival(world, make_job, deliv
     ]
 
 
+def test_an_event_of_an_unknown_kind_is_priced_without_an_action(world, make_job, deliver):
+    world.price(1, 2.0)
+    job = make_job(PricedActions)
+    deliver(job, user_events=[world.event(at(1), "flash_loan", 10**6)])
+    assert rows_of(job.read(), "action", "amount_usd") == [(None, 2.0)]
+
+
 def test_a_late_event_joins_its_four_windows_across_midnight(world, make_job, deliver):
     deposit = world.event(at(2, "00:15"), "mint", 10)
     job = make_job(MarketFlows)
@@ -147,6 +124,16 @@ def test_deposits_and_transfers_match_whichever_arrives_first(world, make_job, d
     ]
 
 
+def test_a_batch_matches_only_the_deposits_of_its_own_transactions(world, make_job, deliver):
+    deposits = [world.event(at(1), "mint", 1, shares=10**8) for _ in range(50)]
+    delivery = world.transfer(at(1), MARKET_A, ANN, 1, tx_hash=deposits[0]["evt_tx_hash"])
+    job = make_job(DepositMatch)
+    deliver(job, user_events=deposits)
+    deliver(job, token_transfers=[delivery])
+    assert job.table("deposits").read().count() == 51
+    assert rows_of(job.read().groupBy("matching_transfers").count()) == [(0, 49), (1, 1)]
+
+
 def test_a_late_event_joins_two_sessions_across_midnight(world, make_job, deliver):
     apart = [world.event(when, "mint", 1) for when in (at(1, "23:20"), at(2, "00:20"))]
     job = make_job(WalletSessions)
@@ -170,29 +157,3 @@ def test_candles_ignore_order_repeats_and_bad_prices(world, make_job, deliver):
     deliver(job, prices_minute=ticks[2:] * 2)
     deliver(job, prices_minute=ticks[:3])
     assert [row[2:] for row in rows_of(job.read())] == [(at(1, "10:00"), 2.0, 9.0, 1.0, 3.0, 4)]
-
-
-def test_alerts_follow_prices_and_repayments_without_repeating(world, make_job, deliver):
-    stable = world.market(MARKET_B, underlying_token_address=MARKET_B)["underlying_token_address"]
-    job = make_job(LeverageAlerts)
-
-    def debt(number, dollars):
-        owed = {"account_borrows": dollars * 10**6, "contract_address": MARKET_B}
-        return [world.event(at(number), "borrow", 1, **owed)]
-
-    deliver(
-        job,
-        user_events=debt(1, 100),
-        token_transfers=[world.transfer(at(1), MARKET_A, ANN, 100)],
-        rate_calls=[world.rate(1, 10**16)],
-        prices_minute=[world.minute_price(at(1), 1.0, contract_address=stable)],
-    )
-    assert job.read().isEmpty(), "collateral without a price must not raise an alert"
-    for number, price in ((2, 1.2), (3, 1.3), (4, 0.5)):
-        deliver(job, prices_minute=[world.minute_price(at(number), price)])
-    deliver(job, user_events=debt(5, 0))
-    assert rows_of(job.read(), "alert_no", "observed_at", "level", "loan_to_value") == [
-        (1, at(2), "at_risk", pytest.approx(1 / 1.2)),
-        (2, at(4), "underwater", pytest.approx(2)),
-        (3, at(5), "healthy", 0),
-    ]
