@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.storage.scratch import Scratch
 
+_T = TypeVar("_T")
+
 _WHILE_STORING = {
     # Hashes and token ids hardly shrink under the default codec.
     "spark.sql.parquet.compression.codec": "zstd",
@@ -46,6 +49,18 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def per_worker(spark: SparkSession, build: Callable[[], _T]) -> Callable[[], _T]:
+    """A getter for tasks, which builds its value once per Python worker instead of once per task."""
+    holder = spark.sparkContext.broadcast([])
+
+    def get() -> _T:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return get
+
+
 def sum_over_tasks(
     rows: DataFrame, summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:

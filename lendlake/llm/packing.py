@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import as_blobs, from_blobs, owners_of, ranges
-from lendlake.llm.frames import keyed_texts, store, with_key
+from lendlake.llm.frames import keyed_texts, per_worker, store, with_key
 from lendlake.llm.hilbert import hilbert_keys
-from lendlake.llm.tokens import Encoder, Vocabulary
+from lendlake.llm.tokens import Encoder, Vocabulary, words_and_punctuation
 from lendlake.llm.words import Words, chunks
 from lendlake.operators.ordered import ordered_scan
 
@@ -101,17 +101,18 @@ def curve_keys(words: Words, dimensions: int, seed: int) -> np.ndarray:
 def _tokenized(
     docs: DataFrame, vocabulary: Vocabulary, id_type: np.dtype, dimensions: int, seed: int
 ) -> DataFrame:
+    encoder = per_worker(docs.sparkSession, lambda: Encoder(vocabulary, id_type))
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in chunks(batches):
-            words = Words.of(batch["text"])
-            ids, counts = encoder.encode(batch["text"], words)
+            words = words_and_punctuation(batch["text"])
+            ids, counts = encoder().encode(batch["text"], words)
             yield pa.record_batch(
                 {
                     "key": batch["key"],
                     "curve_key": curve_keys(words, dimensions, seed),
                     "doc_tokens": counts.astype(np.int64),
-                    "ids": as_blobs(ids.astype(id_type), counts),
+                    "ids": as_blobs(ids, counts),
                 }
             )
 

@@ -46,7 +46,7 @@ def quality_model(spark: SparkSession, folder: str) -> QualityModel:
 
 def piece_manifest(docs: DataFrame) -> DataFrame:
     """Pack the documents, and give each piece's place and checksum instead of its ids."""
-    vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, ignores_spacing=True)
+    vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1, by_word=True)
     return pack_documents(docs, vocabulary).select(
         "doc_id",
         "start",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,35 +13,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lendlake.llm.arrays import as_lists, run_sums
+from lendlake.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, run_sums
 from lendlake.llm.words import Words
 
-# A task remembers the ids of this many words, which takes about 50 MB.
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 500
-# Words are tokenized many at a time, with this control character after each.
-_SEPARATOR = "\x01"
+# An encoder remembers the ids of this many words. With the slots that find them, that is 60 MB.
+_REMEMBERED_WORDS = 1_500_000
+_SLOTS = 1 << 22
+_STRINGS_PER_CALL = 500
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b"!,.:;?"))
+
+# The ids of some strings, end to end, and their number per string.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The JSON `definition` of a tokenizer, and the id that ends a document.
 
-    Set `ignores_spacing` for a tokenizer that splits at white space and drops it. Each distinct
-    word is then tokenized only once, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space and splits punctuation from letters. Each
+    distinct word is then tokenized only once, which gives the same ids several times faster.
     """
 
     definition: str
     end_id: int
-    ignores_spacing: bool = False
+    by_word: bool = False
 
     @classmethod
     def load(
-        cls, name: str, end_id: int, ignores_spacing: bool = False, folder: str | None = None
+        cls, name: str, end_id: int, by_word: bool = False, folder: str | None = None
     ) -> Vocabulary:
         """Read a `tokenizers` file from the folder, by default `TOKENIZER_DIR`, on this machine."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), end_id, ignores_spacing)
+        return cls(path.read_text(encoding="utf-8"), end_id, by_word)
 
     def id_type(self) -> np.dtype:
         """The narrowest unsigned type that holds every id."""
@@ -49,55 +53,84 @@ class Vocabulary:
 
 
 class Encoder:
-    """Tokenizes the batches of one task."""
+    """Tokenizes one batch after another, and remembers the ids of words between them."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, id_type: np.dtype) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._vocabulary = vocabulary
+        self._vocabulary, self._id_type = vocabulary, id_type
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, each followed by the end id, and their number per text."""
-        if self._vocabulary.ignores_spacing:
-            per_word = self._ids_of(words.vocabulary).take(words.codes)
+        tokens = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in tokens.items() if token.endswith(suffix)]] = True
+
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._known_words = pa.array([""])
+        self._known_ids = as_lists(*self._separately([""]))
+
+    def encode(self, texts: pa.Array, words: Words) -> Encoded:
+        """The ids of the texts, whose `words_and_punctuation` are given, each with the end id."""
+        if self._vocabulary.by_word:
+            per_word = self._ids_of(words).take(words.codes)
             ids = per_word.flatten().to_numpy()
             counts = run_sums(pc.list_value_length(per_word).to_numpy(), words.lengths)
         else:
-            ids, counts = self._separately(texts.fill_null("").to_pylist())
+            ids, counts = self._in_calls(texts.fill_null(""), self._separately)
         return np.insert(ids, np.cumsum(counts), self._vocabulary.end_id), counts + 1
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        unknown = places < 0
-        places[unknown] = len(self._known_words) + np.arange(unknown.sum())
-        new_words = words.filter(unknown).cast(pa.string())
-        spelled = new_words.to_numpy(zero_copy_only=False)
-        new_ids = [
-            as_lists(*self._together(spelled[start : start + _WORDS_PER_CALL]))
-            for start in range(0, len(spelled), _WORDS_PER_CALL)
-        ]
-        ids = pa.concat_arrays([self._known_ids, *new_ids])
+    def _ids_of(self, words: Words) -> pa.Array:
+        """The list of ids of each distinct word."""
+        spellings, slots = words.vocabulary.cast(pa.string()), words.vocabulary_hashes % _SLOTS
+        places = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._known_words.take(places), spellings))
+        only_letters = np.asarray(pc.utf8_is_alpha(spellings.take(unknown)))
+        plain, mixed = unknown[only_letters], unknown[~only_letters]
+        ids = pa.concat_arrays(
+            [
+                self._known_ids,
+                as_lists(*self._in_calls(spellings.take(plain), self._together)),
+                as_lists(*self._in_calls(spellings.take(mixed), self._separately)),
+            ]
+        )
+        added = np.concatenate([plain, mixed])
+        places[added] = np.arange(len(self._known_ids), len(ids))
         if len(ids) <= _REMEMBERED_WORDS:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            # A slot stays with its first word, which is more likely a frequent one.
+            unclaimed = added[self._slots[slots[added]] == 0]
+            self._slots[slots[unclaimed]] = places[unclaimed]
+            self._known_words = pa.concat_arrays([self._known_words, spellings.take(added)])
             self._known_ids = ids
         return ids.take(places)
 
-    def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One call for all the words, unless the separator's id cannot tell them apart."""
-        (ids, _), (separator, _) = map(
-            self._separately, ([f" {_SEPARATOR} ".join([*words, ""])], [_SEPARATOR])
-        )
-        ends = np.flatnonzero(np.isin(ids, separator))
-        if len(separator) != 1 or len(ends) != len(words):
+    def _in_calls(self, strings: pa.Array, call: Callable[[Sequence[str]], Encoded]) -> Encoded:
+        values = strings.to_numpy(zero_copy_only=False)
+        groups = np.array_split(values, len(values) // _STRINGS_PER_CALL + 1)
+        ids, counts = zip(*map(call, groups))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _together(self, words: Sequence[str]) -> Encoded:
+        """Tokenize words as one text, which is twice as fast, if the ids show where each ends."""
+        ids, _ = self._separately([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
             return self._separately(words)
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-
-    def _separately(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, "u4") for text in texts]
-        return np.concatenate(ids), np.array([len(run) for run in ids])
+        return ids, np.diff(ends, prepend=-1)
+
+    def _separately(self, texts: Sequence[str]) -> Encoded:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        runs = [encoding.ids for encoding in encodings]
+        ids = np.fromiter(chain.from_iterable(runs), self._id_type)
+        return ids, np.fromiter(map(len, runs), np.int64)
+
+
+def words_and_punctuation(texts: pa.Array) -> Words:
+    """Split at white space, and between a letter from a to z and a punctuation mark."""
+    data, lengths = from_blobs(texts.fill_null("").cast(pa.binary()), np.uint8)
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool))
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    added = np.diff(np.searchsorted(marks, offsets_of(lengths)))
+    return Words.of(as_blobs(np.insert(data, marks, ord(" ")), lengths + added).view(pa.string()))
