@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import is_finite, positive_part, sum_if
 from lendlake.keys import WALLET
-from lendlake.operators.timelines import days_back
+from lendlake.operators.timelines import earlier_days
 from lendlake.plans.actions import ACTIONS, TRANSFER_IN, TRANSFER_OUT
 from lendlake.storage.scratch import materialize
 
 MEASURES = [*(f"{action}_usd" for action in ACTIONS), "transferred_usd", "transactions", "markets"]
 
-_HISTORY_DAYS = 60
 # What is normal on the blockchain counts as much as this many of the wallet's own days.
 _PRIOR_DAYS = 3
 # The least spread, in logarithms, so that a slight change of a rigid habit is not alarming.
@@ -38,21 +37,17 @@ def wallet_day_measures(entries: DataFrame) -> DataFrame:
 def score_wallet_days(measures: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Add a `score`, the `leading_measure` behind it, and whether that makes the day `unusual`.
 
-    Each measure's logarithm is compared with the wallet's own earlier active days, blended with
-    all wallets of its blockchain so that a newcomer has a baseline too. The score is the length of
-    the vector of excesses, in standard deviations. Doing less than usual does not count.
+    Each measure's logarithm is compared with all of the wallet's earlier active days, blended with
+    the earlier days of its whole blockchain so that a newcomer has a baseline too. No later day
+    affects a score. It is the length of the vector of excesses, in standard deviations; doing less
+    than usual does not count.
     """
     days = materialize(measures, "wallet-days")
-    moments = [
-        F.struct(F.avg(F.log1p(name)).alias("mean"), F.var_pop(F.log1p(name)).alias("variance"))
-        for name in MEASURES
-    ]
-    usual = F.struct(*[moment.alias(name) for moment, name in zip(moments, MEASURES, strict=True)])
-    baselines = materialize(days.groupBy("blockchain").agg(usual.alias("usual")), "baselines")
+    baselines = materialize(_blockchain_baselines(days), "baselines")
     excesses = [F.struct(_excess(name).alias("z"), F.lit(name).alias("name")) for name in MEASURES]
     length = F.sqrt(F.aggregate("excesses.z", F.lit(0.0), lambda total, z: total + z * z))
     return (
-        days.join(baselines, "blockchain")
+        days.join(baselines, ["blockchain", "day"])
         .withColumn("excesses", F.array(*excesses))
         .withColumn("score", length)
         .select(
@@ -64,9 +59,29 @@ def score_wallet_days(measures: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
+def _blockchain_baselines(days: DataFrame) -> DataFrame:
+    """The `usual` mean and variance of each measure before each day; on the first day, its own."""
+    powers = {f"{name}_{n}": F.log1p(name) ** n for name in MEASURES for n in (1, 2)}
+    sums = days.groupBy("blockchain", "day").agg(
+        F.count("*").alias("wallets"), *[F.sum(power).alias(name) for name, power in powers.items()]
+    )
+    earlier = earlier_days(["blockchain"])
+
+    def mean(total: str) -> Column:
+        before = F.sum(total).over(earlier) / F.sum("wallets").over(earlier)
+        return F.coalesce(before, F.col(total) / F.col("wallets"))
+
+    def moments(name: str) -> Column:
+        level, square = mean(f"{name}_1"), mean(f"{name}_2")
+        return F.struct(level.alias("mean"), positive_part(square - level**2).alias("variance"))
+
+    usual = F.struct(*[moments(name).alias(name) for name in MEASURES])
+    return sums.select("blockchain", "day", usual.alias("usual"))
+
+
 def _excess(name: str) -> Column:
     """By how many standard deviations a measure is above the wallet's norm, at least 0."""
-    earlier = days_back(WALLET, _HISTORY_DAYS, 1)
+    earlier = earlier_days(WALLET)
     level = F.log1p(name)
     own_days = F.count("*").over(earlier)
 

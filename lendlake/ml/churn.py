@@ -14,13 +14,15 @@ from lendlake.ml.classifier import EXAMPLE, HORIZON, cutoffs_for, seen_from, tra
 from lendlake.plans.actions import ACTIONS, event_day
 
 
-def churn_scores(actions: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
+def churn_scores(
+    actions: DataFrame, cutoff: date, training_weeks: int, model_folder: str
+) -> DataFrame:
     """A `churn_score` for each wallet active in the four weeks before the cutoff.
 
     `churned` says what the given actions show for the four weeks from the cutoff on.
     """
     features = _features()
-    examples = _examples(actions, cutoffs_for(cutoff), features)
+    examples = _examples(actions, cutoffs_for(cutoff, training_weeks), features)
     return train_and_score(examples, list(features), cutoff, model_folder).selectExpr(
         *WALLET, "idle_days", "outcome AS churned", "probability AS churn_score"
     )

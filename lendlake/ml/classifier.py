@@ -23,15 +23,14 @@ from lendlake.storage.scratch import materialize
 HORIZON = timedelta(days=28)
 EXAMPLE = [*WALLET, "cutoff"]
 
-_TRAINING_WEEKS = 3
 _RIDGE = 0.02
 _PRIOR_WEIGHT = 1e-3
 
 
-def cutoffs_for(cutoff: date) -> list[date]:
+def cutoffs_for(cutoff: date, training_weeks: int) -> list[date]:
     """The weekly cutoffs to learn from, and last the one to predict at."""
     latest = cutoff - HORIZON
-    return [*(latest - timedelta(weeks=back) for back in reversed(range(_TRAINING_WEEKS))), cutoff]
+    return [*(latest - timedelta(weeks=back) for back in reversed(range(training_weeks))), cutoff]
 
 
 def seen_from(wallet_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -1,13 +1,13 @@
 """A forecast of each market's total debt for the coming days.
 
 The forecast is the last known debt, moved along the last week's trend and pulled back towards that
-week's median. How strongly is learned for each horizon, by replaying the recent past of all markets
+week's median. How strongly is learned for each horizon, by replaying the whole past of all markets
 with every candidate pair of weights. Debt jumps, so the fit minimises the median error.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from lendlake.storage.scratch import materialize
 FORECAST_DAYS = 7
 
 _WEEK = 7
-_REPLAYED = timedelta(days=28)
 _CANDIDATES = {
     "trend_weight": [0.0, 0.1, 0.25, 0.5, 0.75, 1.0],
     "pull_weight": [0.0, 0.25, 0.5, 0.75, 1.0],
@@ -60,13 +59,13 @@ def fit_weights(replays: DataFrame) -> DataFrame:
 
 
 def _outlooks(history: DataFrame, cutoff: date) -> DataFrame:
-    """What was known about a market on each recent day, once for each later `day` to forecast."""
+    """What was known about a market on each day, once for each later `day` to forecast."""
     level = F.log1p(positive_part(F.col("borrows_raw")))
     last_week = by_day(MARKET).rowsBetween(1 - _WEEK, 0)
     trend = F.percentile("growth", 0.5).over(last_week)
     steepest = F.lit(_STEEPEST_TREND)
     return (
-        expand_to_days(history, cutoff - _REPLAYED - _WEEK * DAY, cutoff - DAY)
+        expand_to_days(history, None, cutoff - DAY)
         .withColumn("growth", level - F.lag(level).over(by_day(MARKET)))
         .select(
             *MARKET_DAY,
@@ -74,7 +73,6 @@ def _outlooks(history: DataFrame, cutoff: date) -> DataFrame:
             F.least(F.greatest(F.zeroifnull(trend), -steepest), steepest).alias("trend"),
             (F.percentile(level, 0.5).over(last_week) - level).alias("pull"),
         )
-        .where(F.col("day") >= cutoff - _REPLAYED)
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(FORECAST_DAYS))))
         .withColumn("day", F.date_add("day", F.col("horizon")))
     )

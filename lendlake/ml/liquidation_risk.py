@@ -22,7 +22,7 @@ def liquidation_risks(data: Datasets, cutoff: date, model_folder: str) -> DataFr
 
     `liquidated` says what the given liquidations show for the four weeks from the cutoff on.
     """
-    cutoffs = cutoffs_for(cutoff)
+    cutoffs = cutoffs_for(cutoff, data.settings.training_weeks)
     eves = [day - DAY for day in cutoffs]
     known = data.known_before(cutoff)
     examples = (

@@ -35,7 +35,8 @@ def wallet_churn_model(
     """Each recently active wallet's chance of staying away for the next four weeks."""
     data = Datasets.open(spark, source)
     folder = f"{target_or_scratch(spark, target, 'models')}/wallet_churn"
-    return churn.churn_scores(data.recorded_actions, cutoff or _four_weeks_back(data), folder)
+    cutoff = cutoff or _four_weeks_back(data)
+    return churn.churn_scores(data.recorded_actions, cutoff, data.settings.training_weeks, folder)
 
 
 def wallet_behaviour_groups(

@@ -29,6 +29,11 @@ def so_far(keys: Sequence[str]) -> WindowSpec:
     return by_day(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def earlier_days(keys: Sequence[str]) -> WindowSpec:
+    """All of each key's rows before the current one."""
+    return by_day(keys).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def days_back(keys: Sequence[str], farthest: int, nearest: int = 0) -> WindowSpec:
     """Each key's rows that are between so many calendar days before the current one."""
     return Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-farthest, -nearest)

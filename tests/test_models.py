@@ -194,6 +194,19 @@ def test_a_huge_borrow_is_unusual_only_for_a_wallet_that_is_normally_small(spark
     ]
 
 
+def test_a_score_depends_on_all_earlier_days_and_on_no_later_one(spark):
+    def score_on_day_200(*others):
+        rows = [("bnb", BEN, day(n), 100.0 + n) for n in range(1, 200)]
+        rows += [("bnb", user, day(n), 1e7) for user, n in [(ANN, 200), *others]]
+        quiet = {name: F.lit(1.0) for name in anomalies.MEASURES if name != "borrow_usd"}
+        measures = frame(spark, "blockchain string, user string, day date, borrow_usd double", rows)
+        scored = anomalies.score_wallet_days(measures.withColumns(quiet))
+        return scored.where(F.col("day") == day(200)).first().score
+
+    assert score_on_day_200((CAT, 201), (ANN, 300)) == pytest.approx(score_on_day_200())
+    assert score_on_day_200((ANN, 1)) < 0.9 * score_on_day_200((CAT, 1))
+
+
 def test_every_wallet_day_of_the_ledger_gets_a_finite_score(spark, data, data_dir):
     scored = queries.unusual_wallet_days(spark, data).toPandas()
     entries = run_sql(definition_sql("ledger_entries"), data_dir).to_pandas()
