@@ -67,7 +67,7 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
 def as_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The bytes of each run as one binary value, which Spark moves without looking inside."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
-    data = pa.py_buffer(np.ascontiguousarray(values))
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], data])
 
 

@@ -58,21 +58,25 @@ def corpus_bytes(texts: DataFrame) -> int:
     return texts.select(F.zeroifnull(size)).first()[0]
 
 
+def block_count(texts: DataFrame, total_bytes: int) -> int:
+    """Enough blocks for each to be small, and for every shuffle partition to get one."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, total_bytes // CHUNK_BYTES + 1)
+
+
 def map_with_counts(
     texts: DataFrame,
-    total_bytes: int,
+    blocks: int,
     tokenize: Callable[[pa.Array], Tokens],
-    finish: Callable[[Tokens, np.ndarray], dict[str, np.ndarray | pa.Array]],
+    finish: Callable[[pa.Table, Tokens, np.ndarray], pa.Table],
     schema: StructType,
     hash_type: type = np.uint64,
 ) -> DataFrame:
-    """One row per distinct `key` of the texts, with the columns that `finish` makes for a block.
+    """The rows that `finish` makes of each block, which has one `text` per distinct `key`.
 
-    `finish` gets the block's tokens and the corpus count of each of their `hashes`. A `hash_type`
+    It also gets the block's tokens, and the corpus count of each of their `hashes`. A `hash_type`
     of 32 bits halves the traffic; then about one token in 5,000 shares its count with another.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(partitions, total_bytes // CHUNK_BYTES + 1)
 
     def ask(block: pa.Table) -> pa.Table:
         tokens = tokenize(block["text"].combine_chunks())
@@ -101,7 +105,7 @@ def map_with_counts(
         counts = np.empty(len(tokens.hashes))
         in_hash_order = answers.sort_by("bucket")["counts"]
         counts[np.argsort(tokens.hashes)] = from_blobs(in_hash_order, np.float32)[0]
-        return pa.table({"key": block["key"], **finish(tokens, counts)})
+        return finish(block, tokens, counts)
 
     dealt = (
         texts.select("key", "text", F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))

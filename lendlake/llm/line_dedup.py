@@ -7,33 +7,28 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.counts import lower_case_words
 from lendlake.llm.frames import keyed_rows, keyed_texts, once, store
-from lendlake.llm.set_join import SetJoin
+from lendlake.llm.set_join import SetJoin, Sets
+from lendlake.operators.lookups import lookup_join
 
-# Unrelated lines often share a word, so only a word of many lines hints at a group of copies.
-_CROWD = 256
-# The label of the lines already known to go. No id is as small.
-_REMOVED = -1
+# The label of the lines that are already known to go.
+_REMOVED = -(2**63)
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The document `key` and the `line_no`, from 0, of each line that matches an earlier one.
+    """Per document `key`, the numbers from 0 of its `repeats`: lines that match an earlier one.
 
     Lines end at line feeds, and their tokens are their distinct words in lower case. Two lines
     match if the Jaccard similarity of these reaches the threshold. Earlier means a smaller id, or
     further up in the same document; the earlier line counts even if it is a repeat itself. A line
     without words matches nothing.
     """
-    lines = keyed_texts(docs).select("key", F.posexplode(_lines(F.col("text"))))
-    lines = lines.selectExpr("struct(key AS document, pos AS line_no) AS key", "col AS text")
-    join = SetJoin(lines, lower_case_words, threshold, _CROWD)
-
-    near_hubs = _later_ends(join.hub_links("key"))
-    settled = near_hubs.select("id", F.lit(_REMOVED).cast("long").alias("label")).distinct()
-    near = near_hubs.union(_later_ends(join.links_across(settled))).select("key").distinct()
-
-    firsts = join.sets.select("digest", F.col("key").alias("first"))
-    equal = join.members.where("size > 0").join(firsts, "digest").where("key != first")
-    return near.union(equal.select("key")).selectExpr("key.document AS key", "key.line_no")
+    with SetJoin(keyed_texts(docs), Sets(lower_case_words, separator="\n"), threshold) as join:
+        near = _later_ends(join.first_links())
+        settled = near.select("id", F.lit(_REMOVED).alias("label")).distinct()
+        near = near.union(_later_ends(join.links_across(settled)))
+        repeats = near.select("place").union(_later_equals(join.members))
+        numbers = F.sort_array(F.collect_set(F.col("place.part").cast("int")))
+        return store(repeats.groupBy("place.key").agg(numbers.alias("repeats")), "repeated-lines")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -54,25 +49,31 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _shortened(docs: DataFrame, threshold: float) -> DataFrame:
     def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeats")
         return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
 
-    numbers = F.sort_array(F.collect_list("line_no")).alias("removed")
-    removals = store(repeated_lines(docs, threshold).groupBy("key").agg(numbers), "removals")
+    removals = repeated_lines(docs, threshold)
     text = F.col("row.text")
+    shortened = once(F.split(text, "\n"), remaining)
     return keyed_rows(docs).join(removals, "key", "left").withColumns(
         {
-            "text": F.when(F.isnull("removed"), text).otherwise(once(_lines(text), remaining)),
-            "removed_lines": F.coalesce("removed", F.array()),
+            "text": F.when(F.isnull("repeats"), text).otherwise(shortened),
+            "removed_lines": F.coalesce("repeats", F.array()),
         }
     )
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def _later_equals(members: DataFrame) -> DataFrame:
+    firsts = (
+        members.groupBy("id", "check")
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    copies = lookup_join(members, firsts, ["id", "check"], "inner")
+    return copies.where("place != first").select("place")
 
 
 def _later_ends(links: DataFrame) -> DataFrame:
     return links.selectExpr(
-        "if(src_key > dst_key, src, dst) AS id", "greatest(src_key, dst_key) AS key"
+        "if(src_place > dst_place, src, dst) AS id", "greatest(src_place, dst_place) AS place"
     )

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from lendlake.graph.components import connected_components
 from lendlake.llm.counts import Tokens
 from lendlake.llm.frames import keyed_rows, keyed_texts, store
-from lendlake.llm.set_join import SetJoin
+from lendlake.llm.set_join import SetJoin, Sets
 from lendlake.llm.words import Words, word_ngrams
-
-# Texts rarely share a shingle by chance, so even a few of them are likely a group of copies.
-_CROWD = 4
+from lendlake.operators.lookups import lookup_join
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -29,7 +27,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     smallest = groups.groupBy("group").agg(F.min("key.doc_id").alias("smallest"))
     return (
         keyed_texts(docs)
-        .join(groups.join(smallest, "group"), "key", "left")
+        .join(lookup_join(groups, smallest, ["group"]), "key", "left")
         .select(
             "key.doc_id",
             F.zeroifnull("size").alias("n_shingles"),
@@ -45,7 +43,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     """
     groups = _groups(docs, words, threshold)
     firsts = groups.groupBy("group").agg(F.min("key").alias("first"))
-    later = groups.join(firsts, "group").where("key != first")
+    later = lookup_join(groups, firsts, ["group"]).where("key != first")
     return keyed_rows(docs).dropDuplicates(["key"]).join(later, "key", "left_anti").select("row.*")
 
 
@@ -64,13 +62,13 @@ def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
 
     Links within a group that is already connected change nothing, so they are not looked for.
     """
-    join = SetJoin(keyed_texts(docs), lambda texts: shingles(texts, words), threshold, _CROWD)
-    stars = connected_components(join.hub_links("position"))
-    across = join.links_across(stars.toDF("id", "label"))
-    components = connected_components(across.select("src", "dst").union(stars))
-    groups = (
-        join.sets.join(components.toDF("id", "component"), "id", "left")
-        .select("digest", F.coalesce("component", "id").alias("group"))
-        .join(join.members.where("size > 0"), "digest")
-    )
-    return store(groups.select("key", "size", "group"), "groups")
+    sets = Sets(lambda texts: shingles(texts, words))
+    with SetJoin(keyed_texts(docs), sets, threshold) as join:
+        components = connected_components(join.first_links())
+        across = join.links_across(components.toDF("id", "label"))
+        if not across.isEmpty():
+            components = connected_components(across.select("src", "dst").union(components))
+        groups = join.members.join(components.toDF("id", "component"), "id", "left")
+        # Without a link, only the whole hash says that two sets are equal.
+        group = "struct(coalesce(component, id) AS id, if(isnull(component), check, 0) AS check)"
+        return store(groups.selectExpr("place.key", "size", f"{group} AS group"), "groups")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import as_blobs, from_blobs, run_sums
-from lendlake.llm.counts import Tokens, corpus_bytes, lower_case_words, map_with_counts
+from lendlake.llm.counts import Tokens, block_count, corpus_bytes, lower_case_words, map_with_counts
 from lendlake.llm.frames import keyed_texts, store, stored_briefly, sum_over_tasks, with_key
 from lendlake.llm.window_network import Shape, WindowNetwork
 from lendlake.llm.words import chunks, string_hashes
@@ -107,16 +107,15 @@ def _encoded(texts: DataFrame, training: MaskedTraining) -> DataFrame:
     size = corpus_bytes(texts)
     least_count, half = max(2, size / training.frequent_bytes), training.shape.symbols // 2
 
-    def encode(words: Tokens, counts: np.ndarray) -> dict:
+    def encode(block: pa.Table, words: Tokens, counts: np.ndarray) -> pa.Table:
         endings = string_hashes(pc.utf8_slice_codeunits(words.spellings, -_ENDING_LETTERS))
         symbols = np.where(counts >= least_count, words.hashes % half, half + endings % half)
-        return {
-            "symbols": as_blobs(symbols.astype(_SYMBOL)[words.codes], words.lengths),
-            "log_counts": run_sums(np.log(np.maximum(counts, 1))[words.codes], words.lengths),
-        }
+        symbols = as_blobs(symbols.astype(_SYMBOL)[words.codes], words.lengths)
+        log_counts = run_sums(np.log(np.maximum(counts, 1))[words.codes], words.lengths)
+        return pa.table({"key": block["key"], "symbols": symbols, "log_counts": log_counts})
 
     schema = with_key(texts, "symbols binary, log_counts double")
-    return map_with_counts(texts, size, lower_case_words, encode, schema)
+    return map_with_counts(texts, block_count(texts, size), lower_case_words, encode, schema)
 
 
 def _symbol_counts(encoded: DataFrame, shape: Shape) -> np.ndarray:

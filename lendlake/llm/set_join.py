@@ -1,222 +1,213 @@
-"""An exact Jaccard self-join by prefix filtering (Xiao et al., "Efficient similarity joins", 2008).
+"""An exact Jaccard self-join of texts, or of their lines, by prefix filtering.
 
-Every set is ordered by the corpus frequency of its tokens, rarest first. Two sets that reach the
-threshold must share a token near the start of both, so only those prefixes are joined. A match must
-pass a length, a positional and a suffix filter, and each remaining pair is verified once.
+Prefix entries are sent, packed, to the bucket of their token and matched there. Each pair that
+passes the filters is verified once, on the whole sets.
 
-A group of near copies would still give all its pairs. So the join has two steps. `hub_links`
-compares the sets of each crowded token with just one of them. From these links the caller labels
-the sets that need no further comparison with each other, and `links_across` finds every link between
-different labels. Nothing is capped or sampled.
+A group of near copies would give all its pairs that way. Its tokens are *crowded*, and are joined
+in two steps instead. `first_links` compares each of their sets with just two hubs. From the links so
+far, the caller labels sets that need no comparison with each other, and `links_across` finds every
+further link between different labels. Nothing is capped or sampled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.arrays import as_blobs, as_lists, offsets_of, ranges, run_sums, scramble
-from lendlake.llm.counts import Tokens, corpus_bytes, map_with_counts
-from lendlake.llm.frames import store, stored_briefly, with_key
-from lendlake.llm.words import chunks
+from lendlake.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, owners_of, ranges
+from lendlake.llm.counts import Tokens, block_count, corpus_bytes, map_with_counts
+from lendlake.llm.frames import stored_briefly, with_key
+from lendlake.llm.prefix_filter import ENTRY, Crowding, Filters, match_entries, prefix_entries
+from lendlake.llm.words import chunks, gathered
+from lendlake.operators.lookups import lookup_join
 
-_PREFIXES = (
-    "size long, digest binary, first_shared long, first_crowded long, "
-    "tokens array<long>, suffixes array<long>"
-)
+_SET = ("id", "size", "position", "suffix")
+_MATCHES = pa.schema((name, pa.int64()) for name in ("src", "dst", "token", *_SET))
 
 
-class SetJoin:
-    """The token sets of `texts`, which have a `key` and a `text`, ready to be joined.
+@dataclass(frozen=True)
+class Sets:
+    """How a text becomes sets: it is cut into parts at the `separator`, if any, and tokenized."""
 
-    `members` has the `key`, `size` and `digest` of each text. Texts with equal sets have equal
-    digests, and `sets` has one row for them: an `id`, the `digest` and the smallest `key`. Empty
-    sets are not in `sets`. A token is crowded if more than `crowd` texts have it; that number
-    affects only how the work is divided between the two steps.
+    tokenize: Callable[[pa.Array], Tokens]
+    separator: str | None = None
+
+    def parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All parts of the texts, and their number per text."""
+        if self.separator is None:
+            return texts, np.ones(len(texts), np.int64)
+        lists = pc.split_pattern(texts.fill_null(""), self.separator)
+        return lists.flatten(), pc.list_value_length(lists).to_numpy()
+
+    def tokens(self, texts: pa.Array) -> Tokens:
+        """The tokens of all parts of the texts."""
+        return self.tokenize(self.parts(texts)[0])
+
+
+class SetJoin(ExitStack):
+    """The sets of `texts`, which have a `key` and a `text`, with their prefixes matched.
+
+    `members` has the `place` (key and `part`), `size`, `id` and `check` of each set with tokens.
+    Equal sets have equal ids and checks, and are one set in links. A link has the ids `src` and
+    `dst`, and their first places `src_place` and `dst_place`. Leaving a `with` block on the join
+    frees the space of all these frames.
     """
 
     def __init__(
-        self, texts: DataFrame, tokenize: Callable[[pa.Array], Tokens], threshold: float, crowd: int
+        self, texts: DataFrame, sets: Sets, threshold: float, crowding: Crowding = Crowding()
     ) -> None:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
-        self._texts, self._tokenize = texts, tokenize
-        self._threshold = least = Fraction(threshold).limit_denominator(10_000)
-        prefixes = map_with_counts(
-            texts,
-            corpus_bytes(texts),
-            lambda batch: tokenize(batch).as_sets(),
-            lambda tokens, counts: _prefixes(tokens, counts, least, crowd),
-            with_key(texts, _PREFIXES),
-            hash_type=np.uint32,
-        )
-        with stored_briefly(prefixes, "prefixes") as prefixes:
-            self.members = store(prefixes.select("key", "size", "digest"), "members")
-            first = F.min(F.struct(*prefixes.drop("digest").columns)).alias("first")
-            distinct = prefixes.where("size > 0").groupBy("digest").agg(first)
-            numbered = F.monotonically_increasing_id().alias("id")
-            self.sets = store(distinct.select(numbered, "digest", "first.*"), "sets")
-
-    def hub_links(self, hub_by: str) -> DataFrame:
-        """The links of sets to the hub of any of their crowded tokens.
-
-        A token's hub is its set with the smallest `key`, or the one that has it at the smallest
-        `position` and so has the fewest rarer tokens. A link has the ids `src` and `dst`, and the
-        keys `src_key` and `dst_key`.
-        """
-        entries = self._entries().where("crowded")
-        hub = F.min(F.struct(hub_by, "set")).getField("set")
-        hubs = entries.groupBy("token").agg(hub.alias("other"))
-        matches = entries.join(hubs, "token").where("set.id != other.id")
-        return self._verified(self._candidates(matches))
+        super().__init__()
+        self._filters = filters = Filters(Fraction(threshold).limit_denominator(10_000))
+        blocks = block_count(texts, corpus_bytes(texts))
+        prefixes = self._keep(_prefixes(texts, blocks, sets, filters, crowding), "prefixes")
+        self.members = prefixes.selectExpr("struct(key, part) AS place", "size", "id", "check")
 
-    def links_across(self, labels: DataFrame) -> DataFrame:
-        """Every link between sets that do not have the same label.
+        matches = self._keep(_matches(prefixes, blocks, filters, crowding), "matches")
+        ids = matches.select(F.explode(F.array_compact(F.array("src", "dst", "id"))).alias("id"))
+        involved = lookup_join(self.members, ids.distinct(), ["id"], "left_semi")
+        self._whole = self._keep(_whole_sets(texts, involved, sets), "whole-sets")
 
-        `labels` gives some sets, by `id`, a `label`; each other set has its own id for a label.
-        """
-        entries = self._with_insiders(self._entries(), labels)
-        # Insiders meet only outsiders, so the join never walks through the pairs of a large group.
-        meets = F.when(F.expr("crowded AND NOT inside"), F.lit([False, True]))
-        probes = entries.withColumn("inside", F.explode(meets.otherwise(F.lit([False]))))
-        indexed = entries.where(self._within_reach(F.col("set"), F.col("set"))).selectExpr(
-            "token", "inside", "set AS other", "label AS other_label"
-        )
-        matches = (
-            probes.join(indexed, ["token", "inside"])
-            .where("other.size < set.size OR other.size = set.size AND other.id < set.id")
-            .where("(label = other_label) IS NOT TRUE")
-        )
-        pairs = self._candidates(matches)
-        for end in ("src", "dst"):
-            pairs = pairs.join(labels.select("id", "label").toDF(end, f"{end}_label"), end, "left")
-        apart = "coalesce(src_label, src) != coalesce(dst_label, dst)"
-        return self._verified(pairs.where(apart).select("src", "dst"))
-
-    def _entries(self) -> DataFrame:
-        """A row for each set and prefix token that some other text has too."""
-        position = F.col("first_shared") + F.col("index")
-        suffix = F.get("suffixes", "index")
-        return self.sets.select("*", F.posexplode("tokens").alias("index", "token")).select(
-            "token",
-            "key",
-            position.alias("position"),
-            (position >= F.col("first_crowded")).alias("crowded"),
-            F.struct("id", "size", position.alias("position"), suffix.alias("suffix")).alias("set"),
-        )
+        self._crowded = matches.where("token IS NOT NULL").select("token", *_SET)
+        ordinary = matches.where("token IS NULL").select("src", "dst")
+        self._first_pairs = self._keep(ordinary.union(self._hub_pairs()).distinct(), "candidates")
 
-    @staticmethod
-    def _with_insiders(entries: DataFrame, labels: DataFrame) -> DataFrame:
-        """Mark as `inside` the entries that have the smallest `label` of a crowded token.
+    def first_links(self) -> DataFrame:
+        """All links through ordinary tokens, and those to the hubs of crowded ones."""
+        return self._verified(self._first_pairs)
 
-        Ids are in hash order, so the smallest label most likely belongs to the largest group.
+    def links_across(self, labels: DataFrame) -> DataFrame:
+        """The links that `first_links` left out, but for those between sets of the same label.
+
+        `labels` gives some sets, by `id`, a `label`; each other set has its own id for a label.
         """
-        crowded = (
-            entries.where("crowded")
-            .join(labels, F.col("set.id") == F.col("id"), "left")
-            .select("token", "set", "crowded", F.coalesce("label", "set.id").alias("label"))
+        entries = self._crowded.distinct().join(labels, "id", "left")
+        label = F.coalesce("label", "id").alias("label")
+        entries = entries.select("token", label, F.struct(*_SET).alias("set"))
+        # Ids are hashes, so a token's smallest label most likely belongs to its largest group.
+        majorities = (
+            entries.groupBy("token")
+            .agg(F.min("label").alias("majority"), F.max("label").alias("last"))
+            .where("majority != last")
         )
-        smallest = crowded.groupBy("token").agg(F.min("label").alias("smallest"))
-        marked = crowded.join(smallest, "token").selectExpr(
-            "token", "set", "crowded", "label", "label = smallest AS inside"
+        mixed = lookup_join(entries, majorities, ["token"], "inner")
+        mixed = mixed.select(*entries.columns, F.expr("label = majority AS inside"))
+        mixed = self._keep(mixed, "mixed-entries")
+        # Every pair has an outsider, so the join never walks through a large group's own pairs.
+        outsiders = mixed.where("NOT inside").selectExpr("token", "label AS own", "set AS other")
+        matches = mixed.join(outsiders, "token").where("label < own")
+        return self._verified(self._passing(matches).subtract(self._first_pairs))
+
+    def _hub_pairs(self) -> DataFrame:
+        """A token's hubs are its first set in the corpus, and that with the fewest rarer tokens."""
+        entries = self._crowded.select("token", "id", "position", F.struct(*_SET).alias("set"))
+        firsts = [F.min(F.struct(order, "set"))["set"] for order in ("place", "position")]
+        hubs = (
+            entries.join(self._whole.select("id", "place"), "id")
+            .groupBy("token")
+            .agg(F.array_distinct(F.array(*firsts)).alias("hubs"))
         )
-        others = entries.where("NOT crowded").selectExpr(
-            "token", "set", "crowded", "NULL AS label", "false AS inside"
-        )
-        return marked.union(others)
+        matches = lookup_join(entries, hubs, ["token"]).withColumn("other", F.explode("hubs"))
+        return self._passing(matches)
 
-    def _candidates(self, matches: DataFrame) -> DataFrame:
-        """The distinct pairs with a match that could be the first token that they share."""
+    def _passing(self, matches: DataFrame) -> DataFrame:
         one, other = F.col("set"), F.col("other")
-        return (
-            matches.where(self._similar_in_size(one, other))
-            .where(self._within_reach(one, other))
-            .where(self._similar_suffixes(one, other))
-            .select(F.least(one.id, other.id).alias("src"), F.greatest(one.id, other.id).alias("dst"))
-            .distinct()
-        )
-
-    def _suffices(self, overlap: Column, sizes: Column) -> Column:
-        """Whether two sets with this overlap and sum of sizes reach the threshold, in integers."""
-        part, whole = self._threshold.as_integer_ratio()
-        return overlap * (part + whole) >= sizes * part
-
-    def _similar_in_size(self, one: Column, other: Column) -> Column:
-        """The length filter: the overlap is at most the smaller set."""
-        return self._suffices(F.least(one.size, other.size), one.size + other.size)
-
-    def _within_reach(self, one: Column, other: Column) -> Column:
-        """The positional filter: only the tokens from the first shared one on can be shared."""
-        remaining = F.least(one.size - one.position, other.size - other.position)
-        return self._suffices(remaining, one.size + other.size)
-
-    def _similar_suffixes(self, one: Column, other: Column) -> Column:
-        """The suffix filter: a lower bound on the Hamming distance of what follows the match.
-
-        The tokens are divided into 64 parts. Where one suffix has an odd number of a part's tokens
-        and the other an even number, at least one token is not shared.
-        """
-        sizes = one.size + other.size
-        unshared = one.position + other.position + F.bit_count(one.suffix.bitwiseXOR(other.suffix))
-        return self._suffices(F.shiftright(sizes - unshared, 1), sizes)
+        passing = matches.where(self._filters.all_pass(one, other, _differing_bits))
+        ends = F.least(one.id, other.id).alias("src"), F.greatest(one.id, other.id).alias("dst")
+        return passing.where(one.id != other.id).select(*ends)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets reach the threshold."""
-        with (
-            stored_briefly(pairs, "candidates") as pairs,
-            stored_briefly(self._whole_sets(pairs), "whole-sets") as whole,
-        ):
-            for end in ("src", "dst"):
-                pairs = pairs.join(whole.toDF(f"{end}_key", end, f"{end}_tokens"), end)
-            overlap = F.size(F.array_intersect("src_tokens", "dst_tokens")).cast("long")
-            sizes = F.size("src_tokens").cast("long") + F.size("dst_tokens")
-            links = pairs.where(self._suffices(overlap, sizes))
-            return store(links.select("src", "dst", "src_key", "dst_key"), "links")
-
-    def _whole_sets(self, pairs: DataFrame) -> DataFrame:
-        """Tokenize the few texts in question again; all sets would take more room than the texts."""
-        tokenize = self._tokenize
-
-        def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chunks(batches):
-                sets = tokenize(batch["text"]).as_sets()
-                tokens = as_lists(sets.hashes[sets.codes].view(np.int64), sets.lengths)
-                yield batch.select(["key", "id"]).append_column("tokens", tokens)
-
-        ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        return (
-            self._texts.join(self.sets.select("id", "key").join(ids, "id"), "key")
-            .dropDuplicates(["key"])
-            .select("key", "id", "text")
-            .mapInArrow(rebuild, with_key(self._texts, "id long, tokens array<long>"))
-        )
-
-
-def _prefixes(tokens: Tokens, counts: np.ndarray, threshold: Fraction, crowd: int) -> dict:
-    """Order each set by rarity and describe its prefix. Tokens of only one text are left out."""
-    order = np.lexsort((tokens.hashes, counts))
-    sets = tokens.as_sets(order)
-    sizes, offsets = sets.lengths, offsets_of(sets.lengths)
-    hashes, counts = sets.hashes[sets.codes], counts[order][sets.codes]
-
-    first_shared = run_sums((counts < 2).astype(np.int64), sizes)
-    least_overlap = np.maximum(-(-sizes * threshold.numerator // threshold.denominator), 1)
-    lengths = np.maximum(sizes - least_overlap + 1 - first_shared, 0)
-    places = ranges(offsets[:-1] + first_shared, lengths)
-
-    parities = np.bitwise_xor.accumulate(np.uint64(1) << (hashes & 63))
-    suffixes = parities[places] ^ parities[np.repeat(offsets[1:] - 1, lengths)]
-    digests = np.stack([run_sums(hashes, sizes), run_sums(scramble(hashes), sizes)], axis=1)
-    return {
-        "size": sizes,
-        "digest": as_blobs(digests.ravel(), np.full(len(sizes), 2)),
-        "first_shared": first_shared,
-        "first_crowded": run_sums((counts <= crowd).astype(np.int64), sizes),
-        "tokens": as_lists(hashes[places].view(np.int64), lengths),
-        "suffixes": as_lists(suffixes.view(np.int64), lengths),
-    }
+        for end in ("src", "dst"):
+            pairs = pairs.join(self._whole.toDF(end, f"{end}_place", f"{end}_tokens"), end)
+        overlap = F.size(F.array_intersect("src_tokens", "dst_tokens")).cast("long")
+        sizes = F.size("src_tokens").cast("long") + F.size("dst_tokens")
+        links = pairs.where(self._filters.suffices(overlap, sizes))
+        return self._keep(links.select("src", "dst", "src_place", "dst_place"), "links")
+
+    def _keep(self, rows: DataFrame, label: str) -> DataFrame:
+        return self.enter_context(stored_briefly(rows, label))
+
+
+def _prefixes(
+    texts: DataFrame, blocks: int, sets: Sets, filters: Filters, crowding: Crowding
+) -> DataFrame:
+    def describe(block: pa.Table, tokens: Tokens, counts: np.ndarray) -> pa.Table:
+        columns, entries, lengths = prefix_entries(tokens, counts, filters.threshold, crowding)
+        _, parts = sets.parts(block["text"].combine_chunks())
+        places = {"key": block["key"].take(owners_of(parts)), "part": ranges(0 * parts, parts)}
+        table = pa.table({**places, **columns, "entries": as_blobs(entries, lengths)})
+        return table.filter(columns["size"] > 0)
+
+    schema = with_key(texts, "part long, size long, id long, check long, entries binary")
+    # The counts only order the tokens, so short hashes will do.
+    return map_with_counts(texts, blocks, sets.tokens, describe, schema, hash_type=np.uint32)
+
+
+def _matches(prefixes: DataFrame, buckets: int, filters: Filters, crowding: Crowding) -> DataFrame:
+    """Rows that are either a candidate pair, or an entry of a crowded `token`."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(chunks(batches, "entries")):
+            entries, _ = from_blobs(batch["entries"], ENTRY)
+            # Entries that are known to be crowded are only passed through, so they are spread out.
+            bucket = np.where(entries["crowded"], entries["id"], entries["token"]) % buckets
+            numbers, lengths = np.unique(bucket, return_counts=True)
+            packed = as_blobs(entries.take(np.argsort(bucket)), lengths)
+            yield pa.record_batch({"bucket": numbers, "entries": packed})
+
+    def match(bucket: pa.Table) -> pa.Table:
+        pairs, crowded = match_entries(from_blobs(bucket["entries"], ENTRY)[0], filters, crowding)
+        tables = [
+            _MATCHES.empty_table(),
+            pa.table({"src": pairs[0], "dst": pairs[1]}),
+            pa.table({name: crowded[name].astype(np.int64) for name in ("token", *_SET)}),
+        ]
+        return pa.concat_tables(tables, promote_options="default")
+
+    return (
+        prefixes.select("entries")
+        .mapInArrow(send, "bucket long, entries binary")
+        .groupBy("bucket")
+        .applyInArrow(match, ", ".join(f"{name} long" for name in _MATCHES.names))
+    )
+
+
+def _whole_sets(texts: DataFrame, members: DataFrame, sets: Sets) -> DataFrame:
+    """The `id`, first `place` and `tokens` of some sets. All would take more room than the texts."""
+
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            parts, counts = sets.parts(batch["text"])
+            rows = owners_of(pc.list_value_length(batch["wanted"]).to_numpy())
+            numbers, ids = batch["wanted"].flatten().flatten()
+            found = sets.tokenize(parts.take(offsets_of(counts)[rows] + numbers.to_numpy()))
+            found = found.as_sets()
+            tokens = as_lists(found.hashes[found.codes].view(np.int64), found.lengths)
+            keys = batch["key"].take(rows)
+            yield pa.record_batch({"key": keys, "part": numbers, "id": ids, "tokens": tokens})
+
+    wanted = (
+        members.groupBy("id")
+        .agg(F.min("place").alias("place"))
+        .groupBy("place.key")
+        .agg(F.collect_list(F.struct("place.part", "id")).alias("wanted"))
+    )
+    return (
+        texts.join(wanted, "key")
+        .dropDuplicates(["key"])
+        .mapInArrow(rebuild, with_key(texts, "part long, id long, tokens array<long>"))
+        .selectExpr("id", "struct(key, part) AS place", "tokens")
+    )
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    return F.bit_count(one.bitwiseXOR(other))

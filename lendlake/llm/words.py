@@ -30,6 +30,18 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     return (batch[bounds] for batch in batches for bounds in chunk_bounds(batch[column]))
 
 
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with small batches joined until they hold `CHUNK_BYTES`."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(each.nbytes for each in waiting) >= CHUNK_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
