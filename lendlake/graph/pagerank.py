@@ -78,4 +78,5 @@ def _transitions(graph: Graph, damping: float, hub_edges: int) -> DataFrame:
     own_place = "struct(node, relay) AS to"
     passes = extra.selectExpr("node", "0L AS relay", own_place, "1D AS chance", "false AS stays")
     places = graph.nodes.selectExpr("node", "0L AS relay").union(extra)
-    return stack([moves, passes, places.selectExpr("*", own_place, "0D AS chance", "true AS stays")])
+    stays = places.selectExpr("*", own_place, "0D AS chance", "true AS stays")
+    return stack([moves, passes, stays])

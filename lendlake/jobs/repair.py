@@ -68,9 +68,10 @@ def _equal_within_tolerance(table: Table, fresh: DataFrame, partitions: set) ->
     doubles = [name for name, kind in fresh.dtypes if kind == "double"]
     exact = [name for name in fresh.columns if name not in doubles]
     copy = F.row_number().over(Window.partitionBy(*exact).orderBy(*doubles)).alias("copy")
+    sides = {"old": table.read(partitions), "new": _within(table, fresh, partitions)}
     old, new = (
         rows.select(F.struct(*exact).alias("key"), copy, F.struct(*doubles).alias(side))
-        for rows, side in ((table.read(partitions), "old"), (_within(table, fresh, partitions), "new"))
+        for side, rows in sides.items()
     )
     close = reduce(and_, (_close(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in doubles))
     changed = old.join(new, ["key", "copy"]).where(~close)

@@ -120,7 +120,8 @@ def test_repair_rewrites_exactly_the_days_that_differ(table, rows):
 
 def test_repair_ignores_the_last_digits_of_doubles(spark, table):
     def amounts(*values):
-        return frame(spark, "day date, usd double", [(day(n // 2), v) for n, v in enumerate(values)])
+        two_a_day = [(day(n // 2), value) for n, value in enumerate(values)]
+        return frame(spark, "day date, usd double", two_a_day)
 
     table.overwrite(amounts(0.3, 5.0, 1.0, 2.0, None, 1.0, math.nan, math.inf))
     current = amounts(5.0, 0.1 + 0.2, 1.0, 2.000001, 0.0, 1.0, math.nan, math.inf)
