@@ -24,6 +24,7 @@ from lendlake.llm.words import Words, chunks, letters_and_digits, word_ngrams
 
 # Words are compared within one passage only, for which half of their hash is plenty.
 _ALIGNED_WORD = np.uint32
+_COPY = ("item_id", "score", "best_score", "start_word", "end_word")
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,7 @@ def benchmark_matches(
             .join(leads, "key")
             .mapInArrow(
                 lambda batches: (_copies(batch, matching) for batch in chunks(batches, "words")),
-                with_key(
-                    texts, "item_id long, score long, best_score long, start_word long, end_word long"
-                ),
+                with_key(texts, ", ".join(f"{name} long" for name in _COPY)),
             )
         )
         similarity = F.col("score") / F.col("best_score")
@@ -226,9 +225,9 @@ def _copies(batch: pa.RecordBatch, matching: Matching) -> pa.RecordBatch:
             best = max(_alignments(item, words, np.array(lead["origins"])), key=lambda a: a.score)
             if best.score >= matching.required_score(len(item)):
                 found.append((row, lead["item_id"], best.score, MATCH * len(item), *best[1:]))
-    rows, *columns = (pa.array([copy[at] for copy in found], pa.int64()) for at in range(6))
-    names = ["key", "item_id", "score", "best_score", "start_word", "end_word"]
-    return pa.record_batch([batch["key"].take(rows), *columns], names)
+    fields = range(1 + len(_COPY))
+    rows, *columns = (pa.array([copy[at] for copy in found], pa.int64()) for at in fields)
+    return pa.record_batch([batch["key"].take(rows), *columns], ["key", *_COPY])
 
 
 def _alignments(item: np.ndarray, words: np.ndarray, origins: np.ndarray) -> Iterator[Alignment]:

@@ -50,7 +50,7 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def per_worker(spark: SparkSession, build: Callable[[], _T]) -> Callable[[], _T]:
-    """A getter for tasks, which builds its value once per Python worker instead of once per task."""
+    """A getter for tasks, which builds its value once per Python worker and not per task."""
     holder = spark.sparkContext.broadcast([])
 
     def get() -> _T:

@@ -37,8 +37,8 @@ If a copy of the MPL was not distributed with this file, You can obtain one at""
 
 def _notices(*names: str) -> list[str]:
     """The usual one-line ways to name a licence."""
-    forms = ("{}", "Licensed under {}", "Released under the {}", "This work is licensed under the {}")
-    return [form.format(name) for name in names for form in forms]
+    openings = ("", "Licensed under ", "Released under the ", "This work is licensed under the ")
+    return [opening + name for name in names for opening in openings]
 
 
 def _gnu(kind: str, version: str) -> list[str]:

@@ -30,6 +30,7 @@ _CUES = (
 # It is tried at these lengths, and to the end of its comment or paragraph if that is near.
 _HEADER_LINES = (1, 2, 4, 8, 16)
 _COMMENT_LINES = 60
+_WORD = r"\p{L}+|\d+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?:md|rst|txt))?$"
 
 
@@ -38,8 +39,8 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row of `doc_id`, `repository`, `path` and `text`: its `license` and where from.
 
-    `origin` is `license_file` or `header` for the file's own text, `inherited` with the licence file
-    in `inherited_from`, or `none`. `similarity` is the cosine, which must reach the threshold. A
+    `origin` is `license_file` or `header` for the file's own text, `inherited` with that file's
+    path in `inherited_from`, or `none`. The cosine, `similarity`, must reach the threshold. A
     licence file that matches nothing is `NOASSERTION`, and hides those further up. Of several
     candidates a named licence beats "all rights reserved"; then the closer and fuller wording wins,
     then the first name. A file without a repository or a path neither inherits nor bequeaths.
@@ -163,10 +164,10 @@ def _terms() -> Column:
     """The words and version numbers of a `text`, and each two that stand together."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    return once(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0), with_pairs)
+    return once(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), with_pairs)
 
 
 def _folder() -> Column:

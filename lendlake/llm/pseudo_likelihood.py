@@ -96,7 +96,8 @@ def frequency_classes(counts: np.ndarray, classes: int) -> np.ndarray:
     others = counts[order[single:]]
     weight_before = (np.cumsum(others) - others) / (others.sum() + 1)
     class_of = np.empty(len(counts), np.int64)
-    class_of[order] = np.concatenate([np.arange(single), single + weight_before * (classes - single)])
+    class_of[order[:single]] = np.arange(single)
+    class_of[order[single:]] = single + weight_before * (classes - single)
     return class_of
 
 

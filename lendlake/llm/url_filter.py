@@ -27,7 +27,7 @@ _ID = r"(?i)\b(?=[a-f-]{0,15}\d)[0-9a-f][0-9a-f-]{15,}"
 
 @dataclass(frozen=True)
 class Rule:
-    """A fixed `allow` or `block` for a host and its subdomains, where the path starts with `path`."""
+    """An `allow` or `block` for a host and its subdomains, on paths that start with `path`."""
 
     verdict: str
     host: str
@@ -80,7 +80,9 @@ def judge_urls(
     ).withColumns({"rule": _longest_rule(rules), "shape": _shape(F.col("path"), settings.depth)})
     label = F.coalesce("label", F.col("rule.verdict") == "block")
     shapes = addresses.groupBy("host", "shape").agg(
-        F.count("*").alias("pages"), F.count(label).alias("labelled"), F.count_if(label).alias("bad")
+        F.count("*").alias("pages"),
+        F.count(label).alias("labelled"),
+        F.count_if(label).alias("bad"),
     )
     by_template = F.when(F.col("purity") >= settings.purity, "block").otherwise("allow")
     return addresses.join(path_templates(shapes, settings), ["host", "shape"]).select(

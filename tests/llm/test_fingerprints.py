@@ -57,4 +57,5 @@ def test_shared_spans_locate_moved_passages(spark):
 def test_no_documents_give_no_rows_and_no_text_an_empty_fingerprint(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
     docs = documents(spark, [(1, None), (2, "")])
-    assert rows_of(docs.select(as_text(SYNCMERS.fingerprint(docs.text)).alias("hex"))) == [("",)] * 2
+    spelled = docs.select(as_text(SYNCMERS.fingerprint(docs.text)).alias("hex"))
+    assert rows_of(spelled) == [("",), ("",)]

@@ -28,10 +28,8 @@ def model(spark):
 
 def test_fusion_beats_the_text_alone_on_held_out_short_pages(spark, model):
     truth = [list(WRITERS)[n % 3] for n in range(600)]
-    rows = [
-        (n, f"http://www.site{n % 12}.example/{n}", page(WRITERS[lang].text(2), n % 5 == 0 and lang))
-        for n, lang in enumerate(truth)
-    ]
+    htmls = [page(WRITERS[lang].text(2), None if n % 5 else lang) for n, lang in enumerate(truth)]
+    rows = [(n, f"http://www.site{n % 12}.example/{n}", html) for n, html in enumerate(htmls)]
     found = identify_languages(pages(spark, rows), model).collect()
     by_text, fused = (
         sum(row[column] == truth[row.page_id] for row in found) / 600

@@ -38,14 +38,16 @@ def test_cosines_equal_those_of_dense_vectors(spark):
 
     best = [max((cosine(v, t), f"T{n}") for n, t in enumerate(vectors[-4:])) for v in vectors[:-4]]
     rows = frame(spark, "passage int, text string", list(enumerate(passages)) * 2)
-    found = rows_of(best_templates(rows, templates, 0.4), "passage", "match.cosine", "match.license")
+    matches = best_templates(rows, templates, 0.4)
+    found = rows_of(matches, "passage", "match.cosine", "match.license")
     expected = [(n, pytest.approx(value), name) for n, (value, name) in enumerate(best)]
     assert found == [row for row, (value, _) in zip(expected, best) if value >= 0.4]
     assert 5 < len(found) < len(passages)
 
 
 def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
-    prose, holder = Writer().text(20_000), "Copyright (c) 2020 Example Authors.\nAll rights reserved."
+    prose = Writer().text(20_000)
+    holder = "Copyright (c) 2020 Example Authors.\nAll rights reserved."
     bsd, gpl = (as_comment(longest_wording(name)) for name in ("BSD-3-Clause", "GPL-2.0"))
     cases = [
         ("a", "LICENSE.md", f"{holder}\n\n{longest_wording('MIT')}", "MIT", "license_file", None),

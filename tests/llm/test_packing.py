@@ -98,7 +98,7 @@ def test_sequences_are_full_and_give_every_document_back(spark, vocabulary, toke
 
 
 def test_neighbours_on_the_curve_share_their_topic(spark, vocabulary):
-    topics = [Writer(n, " ".join(c + v for c in "bdfgk" for v in vowel)) for n, vowel in enumerate("aeio")]
+    topics = [Writer(n, " ".join(c + vowel for c in "bdfgk")) for n, vowel in enumerate("aeio")]
     rows = [(n, topics[n % 4].text(300)) for n in range(200)]
     packed = pack_documents(documents(spark, rows), vocabulary).where("start = 0")
     order = [piece.doc_id % 4 for piece in packed.orderBy("sequence_id", "offset").collect()]

@@ -40,7 +40,7 @@ def rows():
 @pytest.fixture(scope="module")
 def model(spark, rows):
     known = [(n, int(is_good(n))) for n in range(300)]
-    odd = [(0, 0), (1, None), (2, 7), (None, 1), (10_000, 1), (10_001, 0), (10_001, 1), (555_555, 1)]
+    odd = [(0, 0), (1, None), (2, 7), (None, 1), (10_000, 1), (10_001, 0), (10_001, 1), (777, 1)]
     return train_quality_model(documents(spark, rows), labels(spark, known + odd), TRAINING)
 
 

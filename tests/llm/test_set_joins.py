@@ -81,7 +81,8 @@ def test_groups_equal_those_of_all_pairs(spark):
         for edits in (0, 0, 1, 1, 2, 3, 5, 9)
     ]
     chain = [numbered(100, start) for start in range(1000, 1200, 10)]
-    exactly_enough, just_short = [numbered(14), numbered(12)], [numbered(104, 200), numbered(83, 200)]
+    exactly_enough = [numbered(14), numbered(12)]
+    just_short = [numbered(104, 200), numbered(83, 200)]
     texts += chain + exactly_enough + just_short + ["É a", "é a"]
     writer.random.shuffle(texts)
     rows = list(enumerate(texts)) + odd_rows(writer)

@@ -34,7 +34,8 @@ def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
 
 def test_labels_spread_within_a_template_and_no_further(spark):
     def site(host, section, label, count=12):
-        return [(f"http://{host}/{section}/{'abcdefghijkl'[n]}/p{n}.htm", label) for n in range(count)]
+        slugs = enumerate("abcdefghijkl"[:count])
+        return [(f"http://{host}/{section}/{slug}/p{n}.htm", label) for n, slug in slugs]
 
     labelled = [
         *site("mixed.example", "tag", "bad"),
@@ -57,7 +58,8 @@ def test_labels_spread_within_a_template_and_no_further(spark):
     found = rows_of(judged, "page_id", "template", "verdict", "purity")
     assert [row[1:3] for row in found] == [case[1:] for case in cases]
     overall = (25 + 0.5) / (85 + 1)
-    assert [row[3] for row in found[3:]] == pytest.approx([(12 + overall) / 13, (1 + overall) / 2, overall])
+    purities = [(12 + overall) / 13, (1 + overall) / 2, overall]
+    assert [row[3] for row in found[3:]] == pytest.approx(purities)
 
 
 def test_terms_label_only_whole_words(spark):
