@@ -28,7 +28,8 @@ class QualityTraining:
     """How the classifier is fitted.
 
     One task fits it on a sample of the labelled documents, drawn by hash. The sample has at most
-    `max_documents` rows and `max_bytes` of text, which bounds that task's time and memory.
+    `max_documents` rows and `max_bytes` of text, which bounds that task's time and memory. No
+    single text may take up more than a quarter of it.
     """
 
     max_documents: int = 5000
@@ -123,6 +124,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: QualityTraining) -> Da
     chosen = (
         texts.select("key", "doc_id", F.zeroifnull(F.octet_length("text")).alias("bytes"))
         .join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
+        .where(F.col("bytes") <= training.max_bytes // 4)
         .distinct()
         .orderBy(*draw)
         .limit(training.max_documents)
