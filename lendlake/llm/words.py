@@ -98,7 +98,7 @@ def word_ngrams(hashes: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.nda
     counts = np.maximum(lengths - n + 1, 0)
     combined = hashes
     for shift in range(1, n):
-        combined = scramble(combined[:-1]) + hashes[shift:]
+        combined = scramble(combined[:-1] * GOLDEN + hashes[shift:])
     return combined[ranges(offsets_of(lengths)[:-1], counts)], counts
 
 

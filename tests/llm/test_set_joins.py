@@ -83,7 +83,10 @@ def test_groups_equal_those_of_all_pairs(spark):
     chain = [numbered(100, start) for start in range(1000, 1200, 10)]
     exactly_enough = [numbered(14), numbered(12)]
     just_short = [numbered(104, 200), numbered(83, 200)]
-    texts += chain + exactly_enough + just_short + ["É a", "é a"]
+    # Passages swapped between repeats of three words leave all four-word runs as they were.
+    orders = (4, 5, 6, 7), (4, 6, 5, 7)
+    swapped = [" x y z ".join(numbered(60, 100 * n) for n in order) for order in orders]
+    texts += chain + exactly_enough + just_short + swapped + ["É a", "é a"]
     writer.random.shuffle(texts)
     rows = list(enumerate(texts)) + odd_rows(writer)
 
