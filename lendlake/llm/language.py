@@ -55,8 +55,39 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     is ignored. Ties go to the first language in the alphabet, and repeated rows each count.
     `smoothing` is the weight of the next wider prior, in pages.
     """
-    languages = model.languages
-    evidence = store(_evidence(pages, model), "language-evidence")
+    host = F.regexp_replace(host_of(F.col("url")), r"^.*@|\.?(:\d*)?$", "")
+    declared = F.lower(F.regexp_extract("html", _DECLARATION, 1))
+    evidence = pages.select(
+        "page_id",
+        host.alias("host"),
+        F.when(declared.isin(*model.languages), declared).otherwise("").alias("declared"),
+        model.log_likelihoods(visible_text(F.col("html"))).alias("text"),
+    )
+    return _fused(evidence, "page_id", model.languages, smoothing)
+
+
+def identify_document_languages(
+    docs: DataFrame, model: TextModel, smoothing: float = 5.0
+) -> DataFrame:
+    """The same for rows of `doc_id`, `source` and plain `text`. The source stands for the host."""
+    evidence = docs.select(
+        "doc_id",
+        F.coalesce("source", F.lit("")).alias("host"),
+        F.lit("").alias("declared"),
+        model.log_likelihoods(F.col("text")).alias("text"),
+    )
+    return _fused(evidence, "doc_id", model.languages, smoothing)
+
+
+def visible_text(html: Column) -> Column:
+    """A page without its scripts, styles, comments, menus, tags and entities."""
+    return F.regexp_replace(F.regexp_replace(html, _INVISIBLE, " "), _MARKUP, " ")
+
+
+def _fused(evidence: DataFrame, key: str, languages: Sequence[str], smoothing: float) -> DataFrame:
+    """Combine each row's `text` likelihoods with its `declared` language and its `host`."""
+    domain, suffix = F.regexp_extract("host", _DOMAIN, 1), F.substring_index("host", ".", -1)
+    evidence = store(evidence.withColumns({"domain": domain, "suffix": suffix}), "evidence")
     has_text = F.array_min("text") < 0
     zeros = F.array_repeat(F.lit(0.0), len(languages))
     evidence = evidence.withColumn("votes", F.when(has_text, _softmax("text")).otherwise(zeros))
@@ -71,7 +102,7 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
         .withColumn("prior", F.when(has_host, prior).otherwise(F.col("domain_prior")))
         .withColumn("fused", F.zip_with("text", context, lambda text, other: text + other))
         .select(
-            "page_id",
+            key,
             _likeliest("fused", languages).alias("language"),
             F.array_max(_softmax("fused")).alias("confidence"),
             F.when(has_text, _likeliest("text", languages)).alias("text_language"),
@@ -82,27 +113,6 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     )
 
 
-def visible_text(html: Column) -> Column:
-    """A page without its scripts, styles, comments, menus, tags and entities."""
-    return F.regexp_replace(F.regexp_replace(html, _INVISIBLE, " "), _MARKUP, " ")
-
-
-def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    host = F.regexp_replace(host_of(F.col("url")), r"^.*@|\.?(:\d*)?$", "")
-    declared = F.lower(F.regexp_extract("html", _DECLARATION, 1))
-    return pages.select(
-        "page_id",
-        host.alias("host"),
-        F.when(declared.isin(*model.languages), declared).otherwise("").alias("declared"),
-        model.log_likelihoods(visible_text(F.col("html"))).alias("text"),
-    ).withColumns(
-        {
-            "domain": F.regexp_extract("host", _DOMAIN, 1),
-            "suffix": F.substring_index("host", ".", -1),
-        }
-    )
-
-
 def _site_evidence(sites: DataFrame, languages: Sequence[str], smoothing: float) -> DataFrame:
     """Per `host` and `declared` language: `host_votes`, `domain_prior` and `declaration`."""
     count = len(languages)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.decontamination import flag_contamination
-from lendlake.llm.language import identify_languages
+from lendlake.llm.language import identify_document_languages, identify_languages
 from lendlake.llm.language_text import train_text_model
 from lendlake.llm.line_dedup import remove_repeated_lines
 from lendlake.llm.near_duplicates import near_duplicate_groups
@@ -15,6 +15,7 @@ from lendlake.llm.pseudo_likelihood import score_pseudo_likelihood
 from lendlake.llm.quality import QualityModel, score_quality, train_quality_model
 from lendlake.llm.tokens import Vocabulary
 from lendlake.llm.url_filter import Rule, judge_urls, mentions
+from lendlake.operators.rows import stack
 
 # The hand-kept verdicts on parts of the web.
 URL_RULES = (
@@ -94,10 +95,11 @@ def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return score_pseudo_likelihood(read_table(spark, folder, "documents"))
 
 
-def page_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's language, with a text model learnt from the documents' `lang`."""
-    model = train_text_model(read_table(spark, folder, "documents"))
-    return identify_languages(read_table(spark, folder, "pages"), model)
+def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each page and each document, with a text model learnt from `lang`."""
+    docs, pages = (read_table(spark, folder, name) for name in ("documents", "pages"))
+    model = train_text_model(docs)
+    return stack([identify_languages(pages, model), identify_document_languages(docs, model)])
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lendlake.llm.language import identify_languages
+from lendlake.llm.language import identify_document_languages, identify_languages
 from lendlake.llm.language_text import train_text_model
 from tests.build import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, Writer, pages
@@ -58,6 +58,15 @@ def test_each_source_decides_only_where_stronger_ones_are_silent(spark, model):
     assert rows_of(found, "page_id", "language") == [(n, case[2]) for n, case in enumerate(cases)]
 
 
+def test_a_document_without_text_gets_the_language_of_its_source(spark, model):
+    rows = [(n, lang, WRITERS[lang].text(200)) for n, lang in enumerate(["es", "fr"] * 9, 10)]
+    rows = [(n, f"feed-{lang}", text) for n, lang, text in rows]
+    rows += [(1, "feed-es", None), (2, "feed-fr", ""), (3, None, WRITERS["de"].text(9))]
+    docs = frame(spark, "doc_id bigint, source string, text string", rows)
+    found = identify_document_languages(docs, model).where("doc_id < 10")
+    assert rows_of(found, "doc_id", "language") == [(1, "es"), (2, "fr"), (3, "de")]
+
+
 def test_odd_pages_each_get_an_answer(spark, model):
     broken = ["<script>" * 5000, "<" * 50_000, "<html " * 3000, page(WRITERS["de"].text(50_000))]
     rows = [(None, text, text) for text in ODD_TEXTS + broken] * 2
