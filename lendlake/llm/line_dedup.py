@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lendlake.llm.counts import lower_case_words
 from lendlake.llm.frames import keyed_rows, keyed_texts, once, store
 from lendlake.llm.set_join import SetJoin, Sets
-from lendlake.operators.lookups import lookup_join
 
 # The label of the lines that are already known to go.
 _REMOVED = -(2**63)
@@ -26,7 +25,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         near = _later_ends(join.first_links())
         settled = near.select("id", F.lit(_REMOVED).alias("label")).distinct()
         near = near.union(_later_ends(join.links_across(settled)))
-        repeats = near.select("place").union(_later_equals(join.members))
+        repeats = near.select("place").union(join.later_copies())
         numbers = F.sort_array(F.collect_set(F.col("place.part").cast("int")))
         return store(repeats.groupBy("place.key").agg(numbers.alias("repeats")), "repeated-lines")
 
@@ -63,16 +62,6 @@ def _shortened(docs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _later_equals(members: DataFrame) -> DataFrame:
-    firsts = (
-        members.groupBy("id", "check")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    copies = lookup_join(members, firsts, ["id", "check"], "inner")
-    return copies.where("place != first").select("place")
-
-
 def _later_ends(links: DataFrame) -> DataFrame:
     return links.selectExpr(
         "if(src_place > dst_place, src, dst) AS id", "greatest(src_place, dst_place) AS place"

@@ -108,37 +108,50 @@ def match_entries(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Join entries on their token: the distinct pairs of ids that pass, and the crowded entries.
 
-    In order of token and size, every entry meets the next one, then the one after that, for as long
-    as the other set can be small enough. A token that turns out to be crowded is given up at once.
+    A set whose entries come more than once is paired with itself.
     """
-    entries = entries[np.lexsort((entries["id"], entries["size"], entries["token"]))]
+    entries = entries.take(np.lexsort((entries["id"], entries["size"], entries["token"])))
+    again = np.append(False, entries[["token", "id"]][1:] == entries[["token", "id"]][:-1])
+    repeated = entries["id"][again & (entries["position"] == 0)]
+    entries = entries.compress(~again)
+
+    matches, crowded = _passing_matches(entries, filters, crowding)
+    pairs = np.hstack([np.sort(entries["id"][matches], axis=0), [repeated, repeated]])
+    return np.unique(pairs, axis=1), entries.compress(crowded)
+
+
+def _passing_matches(
+    entries: np.ndarray, filters: Filters, crowding: Crowding
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the matches in entries sorted by token and size, and which ones are crowded.
+
+    Every entry meets the next one, then the one after that, for as long as the other set is small
+    enough. A token that turns out to be crowded is given up at once.
+    """
+    starts_token = np.append(True, entries["token"][1:] != entries["token"][:-1])
+    token_of = np.cumsum(starts_token) - 1
+    allowance = crowding.pairs * np.bincount(token_of)
+    allowance[entries["crowded"][starts_token]] = -1
     columns = {name: entries[name].astype(np.int64) for name in ("size", "position", "suffix")}
-    ids, tokens = entries["id"], entries["token"]
-    starts_token = np.append(True, tokens[1:] != tokens[:-1])
-    distinct = np.flatnonzero(starts_token | np.append(True, ids[1:] != ids[:-1]))
-    columns = {name: values[distinct] for name, values in columns.items()}
-    ids, token_of = ids[distinct], np.cumsum(starts_token)[distinct] - 1
-    allowance = np.where(entries["crowded"][starts_token], -1, crowding.pairs * np.bincount(token_of))
-
-    remaining = columns["size"] - columns["position"]
-    shorter, found = np.arange(len(ids)), [np.empty((2, 0), np.int64)]
-    for distance in range(1, len(ids)):
-        shorter = shorter[shorter + distance < len(ids)]
-        sizes = columns["size"][shorter] + columns["size"][shorter + distance]
+    sizes, remaining = columns["size"], columns["size"] - columns["position"]
+
+    def at(places: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: values[places] for name, values in columns.items()}
+
+    shorter, found = np.arange(len(entries)), [np.empty((2, 0), np.int64)]
+    for step in range(1, len(entries)):
+        shorter = shorter[shorter + step < len(entries)]
         token = token_of[shorter]
-        going_on = (token == token_of[shorter + distance]) & (allowance[token] >= 0)
-        shorter = shorter[going_on & filters.suffices(remaining[shorter], sizes)]
+        in_reach = filters.suffices(remaining[shorter], sizes[shorter] + sizes[shorter + step])
+        shorter = shorter[in_reach & (token == token_of[shorter + step]) & (allowance[token] >= 0)]
         if not len(shorter):
             break
-        one, other = ({n: v[at] for n, v in columns.items()} for at in (shorter, shorter + distance))
-        passed = shorter[filters.all_pass(one, other, _differing_bits)]
+        passed = shorter[filters.all_pass(at(shorter), at(shorter + step), _differing_bits)]
         np.subtract.at(allowance, token_of[passed], 1)
-        found.append(np.stack([passed, passed + distance]))
+        found.append(np.stack([passed, passed + step]))
 
-    crowded = (allowance < 0)[token_of]
-    matches = np.concatenate(found, axis=1)
-    pairs = np.sort(ids[matches[:, ~crowded[matches[0]]]], axis=0)
-    return np.unique(pairs, axis=1), entries[distinct[crowded]]
+    crowded, matches = (allowance < 0)[token_of], np.hstack(found)
+    return matches[:, ~crowded[matches[0]]], crowded
 
 
 def _differing_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:

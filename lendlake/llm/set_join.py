@@ -4,9 +4,9 @@ Prefix entries are sent, packed, to the bucket of their token and matched there.
 passes the filters is verified once, on the whole sets.
 
 A group of near copies would give all its pairs that way. Its tokens are *crowded*, and are joined
-in two steps instead. `first_links` compares each of their sets with just two hubs. From the links so
-far, the caller labels sets that need no comparison with each other, and `links_across` finds every
-further link between different labels. Nothing is capped or sampled.
+in two steps instead. `first_links` compares each of their sets with just two hubs. From the links
+so far, the caller labels sets that need no comparison with each other, and `links_across` finds
+every further link between different labels. Nothing is capped or sampled.
 """
 
 from __future__ import annotations
@@ -73,14 +73,22 @@ class SetJoin(ExitStack):
         self.members = prefixes.selectExpr("struct(key, part) AS place", "size", "id", "check")
 
         matches = self._keep(_matches(prefixes, blocks, filters, crowding), "matches")
-        ids = matches.select(F.explode(F.array_compact(F.array("src", "dst", "id"))).alias("id"))
-        involved = lookup_join(self.members, ids.distinct(), ["id"], "left_semi")
-        self._whole = self._keep(_whole_sets(texts, involved, sets), "whole-sets")
+        self._matched = self._keep(_named_in(matches, self.members), "matched-sets")
+        firsts = self._matched.groupBy("id", "check").agg(F.min("place").alias("first"))
+        self._firsts = self._keep(firsts, "first-places")
 
+        matches = matches.where("token IS NOT NULL OR src != dst")
+        compared = _named_in(matches, self._firsts)
+        self._whole = self._keep(_whole_sets(texts, compared, sets), "whole-sets")
         self._crowded = matches.where("token IS NOT NULL").select("token", *_SET)
         ordinary = matches.where("token IS NULL").select("src", "dst")
         self._first_pairs = self._keep(ordinary.union(self._hub_pairs()).distinct(), "candidates")
 
+    def later_copies(self) -> DataFrame:
+        """The `place` of each set that equals one at an earlier place."""
+        copies = self._matched.join(self._firsts, ["id", "check"])
+        return copies.where("place != first").select("place")
+
     def first_links(self) -> DataFrame:
         """All links through ordinary tokens, and those to the hubs of crowded ones."""
         return self._verified(self._first_pairs)
@@ -153,10 +161,12 @@ def _prefixes(
 
 
 def _matches(prefixes: DataFrame, buckets: int, filters: Filters, crowding: Crowding) -> DataFrame:
-    """Rows that are either a candidate pair, or an entry of a crowded `token`."""
+    """Rows that are a candidate pair, a repeated set twice, or an entry of a crowded `token`."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in gathered(chunks(batches, "entries")):
+            # Two copies of a set are enough to show that it is repeated.
+            batch = batch.take(_at_most_twice(batch["id"].to_numpy()))
             entries, _ = from_blobs(batch["entries"], ENTRY)
             # Entries that are known to be crowded are only passed through, so they are spread out.
             bucket = np.where(entries["crowded"], entries["id"], entries["token"]) % buckets
@@ -174,15 +184,26 @@ def _matches(prefixes: DataFrame, buckets: int, filters: Filters, crowding: Crow
         return pa.concat_tables(tables, promote_options="default")
 
     return (
-        prefixes.select("entries")
+        prefixes.select("id", "entries")
         .mapInArrow(send, "bucket long, entries binary")
         .groupBy("bucket")
         .applyInArrow(match, ", ".join(f"{name} long" for name in _MATCHES.names))
     )
 
 
-def _whole_sets(texts: DataFrame, members: DataFrame, sets: Sets) -> DataFrame:
-    """The `id`, first `place` and `tokens` of some sets. All would take more room than the texts."""
+def _named_in(matches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose `id` is in any of the matches."""
+    ids = F.explode(F.array_compact(F.array("src", "dst", "id"))).alias("id")
+    return rows.join(matches.select(ids), "id", "left_semi")
+
+
+def _at_most_twice(ids: np.ndarray) -> np.ndarray:
+    order = np.argsort(ids)
+    return np.append(order[:2], order[2:][ids[order[2:]] != ids[order[:-2]]])
+
+
+def _whole_sets(texts: DataFrame, firsts: DataFrame, sets: Sets) -> DataFrame:
+    """The `id`, first `place` and `tokens` of some sets. All would take more room than texts do."""
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -195,12 +216,8 @@ def _whole_sets(texts: DataFrame, members: DataFrame, sets: Sets) -> DataFrame:
             keys = batch["key"].take(rows)
             yield pa.record_batch({"key": keys, "part": numbers, "id": ids, "tokens": tokens})
 
-    wanted = (
-        members.groupBy("id")
-        .agg(F.min("place").alias("place"))
-        .groupBy("place.key")
-        .agg(F.collect_list(F.struct("place.part", "id")).alias("wanted"))
-    )
+    parts_and_ids = F.collect_list(F.struct("first.part", "id"))
+    wanted = firsts.groupBy("first.key").agg(parts_and_ids.alias("wanted"))
     return (
         texts.join(wanted, "key")
         .dropDuplicates(["key"])
