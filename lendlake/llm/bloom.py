@@ -1,4 +1,4 @@
-"""A Bloom filter of fixed size that Spark builds and NumPy tasks test."""
+"""A Bloom filter of bounded size that Spark builds and NumPy tasks test."""
 
 from __future__ import annotations
 
@@ -9,31 +9,36 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The top bits of a hash choose one of 2**21 words (16 MB), and three low fields choose bits in it.
-_WORD_SHIFT = 64 - 21
-_BIT_SHIFTS = (0, 6, 12)
+# The top bits of a hash choose a word, of at most 2**21 (16 MB); five low fields choose its bits.
+_MOST_WORD_BITS = 21
+_BIT_SHIFTS = (0, 6, 12, 18, 24)
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Never misses a member. Of other hashes it lets 1% pass at ten million members."""
+    """Never misses a member, and lets about one in a million other hashes pass.
+
+    Beyond 250,000 members it stops growing; at ten million, one in a hundred passes.
+    """
 
     words: np.ndarray
+    shift: int
 
     @classmethod
     def of(cls, rows: DataFrame, hashes: str) -> BloomFilter:
         """The filter for a column of 64-bit hashes."""
+        shift = 64 - min((8 * rows.count() + 1).bit_length(), _MOST_WORD_BITS)
         one = F.lit(1).cast("long")
-        places = (F.shiftright(hashes, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+        places = (F.shiftright(hashes, by).bitwiseAND(63).cast("int") for by in _BIT_SHIFTS)
         bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
-        word = F.shiftrightunsigned(hashes, _WORD_SHIFT).alias("word")
+        word = F.shiftrightunsigned(hashes, shift).alias("word")
         filled = rows.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
-        words = np.zeros(1 << (64 - _WORD_SHIFT), np.int64)
+        words = np.zeros(1 << (64 - shift), np.int64)
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words.view(np.uint64))
+        return cls(words.view(np.uint64), shift)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each unsigned hash may be a member."""
-        words = self.words[hashes >> _WORD_SHIFT]
-        bits = (words >> (hashes >> shift & 63) for shift in _BIT_SHIFTS)
+        words = self.words[hashes >> self.shift]
+        bits = (words >> (hashes >> by & 63) for by in _BIT_SHIFTS)
         return reduce(np.bitwise_and, bits) & 1 == 1

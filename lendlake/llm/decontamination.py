@@ -2,7 +2,7 @@
 
 The rare word n-grams of each item are its seeds. Documents are joined to items on those, and the
 passage around each hit is aligned with the item. Case, punctuation and spacing play no part. A
-filter of fixed size spares the join nearly all n-grams, so the benchmark may be of any size.
+filter of bounded size spares the join nearly all n-grams, so the benchmark can have any size.
 """
 
 from __future__ import annotations

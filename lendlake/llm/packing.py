@@ -43,15 +43,14 @@ def pack_documents(
     text is just the end id, and a long one runs through consecutive sequences. Documents at the
     same `curve_key` are ordered by id. No rows give no pieces.
     """
-    id_type = vocabulary.id_type()
-    tokenized = store(_tokenized(docs, vocabulary, id_type, dimensions, seed), "tokens")
+    tokenized = store(_tokenized(docs, vocabulary, dimensions, seed), "tokens")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(batch, id_type, sequence_length) for batch in chunks(batches, "ids"))
+        return (_pieces(batch, sequence_length) for batch in chunks(batches, "ids"))
 
     return (
         tokenized.join(_stream_positions(tokenized), "row")
-        .select(F.col("key.doc_id").cast("long").alias("doc_id"), "curve_key", "position", "ids")
+        .selectExpr("bigint(key.doc_id) AS doc_id", "curve_key", "position", "doc_tokens", "ids")
         .mapInArrow(cut, _PIECES)
     )
 
@@ -98,10 +97,8 @@ def curve_keys(words: Words, dimensions: int, seed: int) -> np.ndarray:
     return hilbert_keys((spread * ((1 << bits) - 1)).round(), bits)
 
 
-def _tokenized(
-    docs: DataFrame, vocabulary: Vocabulary, id_type: np.dtype, dimensions: int, seed: int
-) -> DataFrame:
-    encoder = per_worker(docs.sparkSession, lambda: Encoder(vocabulary, id_type))
+def _tokenized(docs: DataFrame, vocabulary: Vocabulary, dimensions: int, seed: int) -> DataFrame:
+    encoder = per_worker(docs.sparkSession, lambda: Encoder(vocabulary))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -134,8 +131,9 @@ def _stream_positions(tokenized: DataFrame) -> DataFrame:
     return ends.select("row", (F.col("end") - F.col("doc_tokens")).alias("position"))
 
 
-def _pieces(batch: pa.RecordBatch, id_type: np.dtype, sequence_length: int) -> pa.RecordBatch:
-    ids, doc_tokens = from_blobs(batch["ids"], id_type)
+def _pieces(batch: pa.RecordBatch, sequence_length: int) -> pa.RecordBatch:
+    data, doc_tokens = from_blobs(batch["ids"], np.uint8)[0], batch["doc_tokens"].to_numpy()
+    ids = data.view(f"u{len(data) // doc_tokens.sum()}")
     begin = batch["position"].to_numpy()
     end = begin + doc_tokens
     first_sequence = begin // sequence_length

@@ -46,27 +46,25 @@ class QualityTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A vector per hash bucket, and a softmax layer whose last row is the bias."""
+    """What each hash bucket, and the `bias`, add to the log odds that a text is good."""
 
-    embeddings: np.ndarray
-    output: np.ndarray
+    log_odds: np.ndarray
+    bias: float
     ngram_sizes: range
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good. One without words is judged by the bias alone."""
-        # The layer is linear, so each feature's vector can be reduced to its log odds first.
-        direction = (self.output[:, 1] - self.output[:, 0]).astype(np.float64)
-        odds_of_feature = self.embeddings @ direction[:-1]
+        odds_of_feature = self.log_odds.astype(np.float64)
         words = Words.of(texts)
         per_word = sum(
             np.stack([run_sums(odds_of_feature[features], counts), counts], axis=1)
-            for features, counts in _word_features(words, self.ngram_sizes, len(self.embeddings))
+            for features, counts in _word_features(words, self.ngram_sizes, len(self.log_odds))
         )
         odds, features = run_sums(per_word[words.codes], words.lengths).T
-        pairs, pair_counts = _word_pairs(words, len(self.embeddings))
+        pairs, pair_counts = _word_pairs(words, len(self.log_odds))
         odds += run_sums(odds_of_feature[pairs], pair_counts)
         average = odds / np.maximum(features + pair_counts, 1)
-        return np.exp(-np.logaddexp(0, -(average + direction[-1])))
+        return np.exp(-np.logaddexp(0, -(average + self.bias)))
 
     def score(self, text: Column) -> Column:
         """`probabilities` as a column. Its tasks get the model, whose size is fixed."""
@@ -94,17 +92,16 @@ def train_quality_model(
             bags.extend(_bags(Words.of(batch["text"]), training))
             targets.extend(batch["quality"].to_pylist())
         embeddings, output = _descend(bags, targets, training)
-        yield pa.record_batch({"embeddings": [embeddings.tobytes()], "output": [output.tobytes()]})
+        # The layer is linear, so it can be applied to each vector now instead of to each average.
+        *weights, bias = output[:, 1] - output[:, 0]
+        yield pa.record_batch({"log_odds": [(embeddings @ weights).tobytes()], "bias": [bias]})
 
     sample = _sample(docs, labels, training).repartition(1).sortWithinPartitions("key", "quality")
-    fitted = sample.mapInArrow(fit, "embeddings binary, output binary").first()
+    fitted = sample.mapInArrow(fit, "log_odds binary, bias float").first()
     if fitted is None:
-        return QualityModel(*_descend([], [], training), training.ngram_sizes)
-    return QualityModel(
-        np.frombuffer(fitted.embeddings, np.float32).reshape(training.buckets, -1),
-        np.frombuffer(fitted.output, np.float32).reshape(-1, 2),
-        training.ngram_sizes,
-    )
+        return QualityModel(np.zeros(training.buckets, np.float32), 0.0, training.ngram_sizes)
+    log_odds = np.frombuffer(fitted.log_odds, np.float32)
+    return QualityModel(log_odds, fitted.bias, training.ngram_sizes)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -168,7 +165,10 @@ def _bags(words: Words, training: QualityTraining) -> Iterator[Bag]:
 def _descend(
     bags: list[Bag], targets: list[int], training: QualityTraining
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Stochastic gradient descent on the cross-entropy, with steps that shrink to nothing."""
+    """The embeddings, and the softmax layer with its bias as the last row.
+
+    They come from stochastic gradient descent on the cross-entropy, with steps that shrink to 0.
+    """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((training.buckets, training.dimensions), np.float32)
     output = np.zeros((training.dimensions + 1, 2), np.float32)

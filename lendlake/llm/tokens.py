@@ -46,24 +46,20 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         return cls(path.read_text(encoding="utf-8"), end_id, by_word)
 
-    def id_type(self) -> np.dtype:
-        """The narrowest unsigned type that holds every id."""
-        largest = max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
-        return np.min_scalar_type(largest)
-
 
 class Encoder:
-    """Tokenizes one batch after another, and remembers the ids of words between them."""
+    """Tokenizes batches into the narrowest type that holds all ids, and remembers their words."""
 
-    def __init__(self, vocabulary: Vocabulary, id_type: np.dtype) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._vocabulary, self._id_type = vocabulary, id_type
+        self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
         tokens = self._tokenizer.get_vocab()
+        self._id_type = np.min_scalar_type(max(vocabulary.end_id, *tokens.values()))
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self._ends_word[[id_ for token, id_ in tokens.items() if token.endswith(suffix)]] = True

@@ -31,7 +31,7 @@ def tokenizer(vocabulary):
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return Encoder(vocabulary, vocabulary.id_type())
+    return Encoder(vocabulary)
 
 
 def plain_ids(tokenizer, text, end_id=1):
@@ -60,7 +60,7 @@ def test_tokenizing_by_word_gives_the_ids_of_the_whole_text(encoder, tokenizer,
 def test_a_full_memory_with_shared_slots_changes_no_id(vocabulary, tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "_SLOTS", 8)
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
-    encoder, writer = Encoder(vocabulary, vocabulary.id_type()), Writer()
+    encoder, writer = Encoder(vocabulary), Writer()
     for text in (writer.text(30) for _ in range(9)):
         assert encoded(encoder, [text]) == [plain_ids(tokenizer, text)]
 
@@ -69,7 +69,7 @@ def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=70_000)
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     expected = [plain_ids(tokenizer, text, 70_000) for text in ODD_TEXTS]
-    assert encoded(Encoder(vocabulary, vocabulary.id_type()), ODD_TEXTS) == expected
+    assert encoded(Encoder(vocabulary), ODD_TEXTS) == expected
 
 
 def test_sequences_are_full_and_give_every_document_back(spark, vocabulary, tokenizer):

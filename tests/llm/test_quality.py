@@ -67,7 +67,7 @@ def test_the_sample_keeps_both_bounds_and_ignores_partitioning(spark, rows):
     small = quality._sample(docs, known, replace(TRAINING, max_bytes=5000)).collect()
     assert 4000 < sum(len(row.text) for row in small) <= 5000
     one, other = (train_quality_model(docs.repartition(n), known, few) for n in (1, 5))
-    assert np.array_equal(one.embeddings, other.embeddings)
+    assert np.array_equal(one.log_odds, other.log_odds)
 
 
 def test_without_labels_every_score_is_a_half(spark):
