@@ -18,38 +18,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendlake.llm.arrays import as_blobs, from_blobs, owners_of, sorted_distinct
-from lendlake.llm.words import CHUNK_BYTES, Words
+from lendlake.llm.arrays import as_blobs, from_blobs, sorted_distinct
+from lendlake.llm.words import CHUNK_BYTES, hashed_words
 
 _BYTES_PER_ROW = 32
 
+# The 64-bit hashes of the tokens of some texts, end to end, and their number per text.
+Tokenizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Tokens:
-    """Text `i` has `lengths[i]` tokens; `codes` has the place of each among distinct `hashes`.
-
-    Tokens that are words also have their `spellings`, in the order of the hashes.
-    """
+    """Text `i` has `lengths[i]` tokens; `codes` has the place of each among distinct `hashes`."""
 
-    lengths: np.ndarray
-    codes: np.ndarray
     hashes: np.ndarray
-    spellings: pa.Array | None = None
+    codes: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, tokenize: Tokenizer) -> Tokens:
+        """The tokens of the texts, with the distinct hashes in ascending order."""
+        hashes, lengths = tokenize(texts)
+        return cls(*np.unique(hashes, return_inverse=True), lengths)
 
     def as_sets(self, order: np.ndarray | None = None) -> Tokens:
         """Each text's distinct tokens, sorted as `order` lists their codes."""
         order = np.arange(len(self.hashes)) if order is None else order
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
-        entries = sorted_distinct(owners_of(self.lengths).astype(np.int64) << 32 | rank[self.codes])
-        lengths = np.bincount(entries >> 32, minlength=len(self.lengths))
-        return Tokens(lengths, entries & 0xFFFFFFFF, self.hashes[order])
+        firsts = np.arange(len(self.lengths) + 1) << 32
+        entries = sorted_distinct(np.repeat(firsts[:-1], self.lengths) | rank[self.codes])
+        lengths = np.diff(np.searchsorted(entries, firsts))
+        return Tokens(self.hashes[order], entries & 0xFFFFFFFF, lengths)
 
 
-def lower_case_words(texts: pa.Array) -> Tokens:
-    """The words of each text, in lower case."""
-    words = Words.of(pc.utf8_lower(texts))
-    return Tokens(words.lengths, words.codes, words.vocabulary_hashes, words.vocabulary)
+def lower_case_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokenizer whose tokens are words in lower case."""
+    return hashed_words(pc.utf8_lower(texts))
 
 
 def corpus_bytes(texts: DataFrame) -> int:
@@ -67,7 +72,7 @@ def block_count(texts: DataFrame, total_bytes: int) -> int:
 def map_with_counts(
     texts: DataFrame,
     blocks: int,
-    tokenize: Callable[[pa.Array], Tokens],
+    tokenize: Tokenizer,
     finish: Callable[[pa.Table, Tokens, np.ndarray], pa.Table],
     schema: StructType,
     hash_type: type = np.uint64,
@@ -79,10 +84,7 @@ def map_with_counts(
     """
 
     def ask(block: pa.Table) -> pa.Table:
-        tokens = tokenize(block["text"].combine_chunks())
-        order = np.argsort(tokens.hashes)
-        hashes = tokens.hashes[order]
-        counts = np.bincount(tokens.codes, minlength=len(hashes))[order]
+        hashes, counts = np.unique(tokenize(block["text"].combine_chunks())[0], return_counts=True)
         buckets, lengths = np.unique((hashes >> 32) * np.uint64(blocks) >> 32, return_counts=True)
         return pa.table(
             {
@@ -101,11 +103,8 @@ def map_with_counts(
         return bucket.select(["bucket", "sender"]).append_column("counts", answers)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = tokenize(block["text"].combine_chunks())
-        counts = np.empty(len(tokens.hashes))
-        in_hash_order = answers.sort_by("bucket")["counts"]
-        counts[np.argsort(tokens.hashes)] = from_blobs(in_hash_order, np.float32)[0]
-        return finish(block, tokens, counts)
+        counts, _ = from_blobs(answers.sort_by("bucket")["counts"], np.float32)
+        return finish(block, Tokens.of(block["text"].combine_chunks(), tokenize), counts)
 
     dealt = (
         texts.select("key", "text", F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))

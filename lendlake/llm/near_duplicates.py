@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.graph.components import connected_components
-from lendlake.llm.counts import Tokens
 from lendlake.llm.frames import keyed_rows, keyed_texts, store
 from lendlake.llm.set_join import SetJoin, Sets
-from lendlake.llm.words import Words, word_ngrams
+from lendlake.llm.words import hashed_words, word_ngrams
 from lendlake.operators.lookups import lookup_join
 
 
@@ -47,14 +46,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return keyed_rows(docs).dropDuplicates(["key"]).join(later, "key", "left_anti").select("row.*")
 
 
-def shingles(texts: pa.Array, words: int) -> Tokens:
-    """The hashed shingles of each text."""
-    split = Words.of(pc.ascii_lower(texts))
-    padding = np.where(split.lengths > 0, np.maximum(words - split.lengths, 0), 0)
-    padded = np.insert(split.hashes(), np.repeat(np.cumsum(split.lengths), padding), 0)
-    hashes, lengths = word_ngrams(padded, split.lengths + padding, words)
-    distinct, codes = np.unique(hashes, return_inverse=True)
-    return Tokens(lengths, codes, distinct)
+def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed shingles of the texts, and their number per text."""
+    hashes, lengths = hashed_words(pc.ascii_lower(texts))
+    padding = np.where(lengths > 0, np.maximum(words - lengths, 0), 0)
+    padded = np.insert(hashes, np.repeat(np.cumsum(lengths), padding), 0)
+    return word_ngrams(padded, lengths + padding, words)
 
 
 def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:

@@ -82,7 +82,8 @@ def prefix_entries(
 
     A token that occurs once in the corpus fills a place of the prefix, but needs no entry.
     """
-    order = np.lexsort((tokens.hashes, counts))
+    # The hashes come sorted, so they break ties in the same way in every block.
+    order = np.argsort(counts, kind="stable")
     sets, counts = tokens.as_sets(order), counts[order]
     sizes, offsets, hashes = sets.lengths, offsets_of(sets.lengths), sets.hashes[sets.codes]
     ids, checks = (run_sums(values, sizes).view(np.int64) for values in (hashes, scramble(hashes)))

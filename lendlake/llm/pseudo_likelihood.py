@@ -23,7 +23,7 @@ from lendlake.llm.arrays import as_blobs, from_blobs, run_sums
 from lendlake.llm.counts import Tokens, block_count, corpus_bytes, lower_case_words, map_with_counts
 from lendlake.llm.frames import keyed_texts, store, stored_briefly, sum_over_tasks, with_key
 from lendlake.llm.window_network import Shape, WindowNetwork
-from lendlake.llm.words import chunks, string_hashes
+from lendlake.llm.words import Words, chunks, string_hashes
 
 _SYMBOL = np.uint16
 _ENDING_LETTERS = 3
@@ -109,10 +109,15 @@ def _encoded(texts: DataFrame, training: MaskedTraining) -> DataFrame:
     least_count, half = max(2, size / training.frequent_bytes), training.shape.symbols // 2
 
     def encode(block: pa.Table, words: Tokens, counts: np.ndarray) -> pa.Table:
-        endings = string_hashes(pc.utf8_slice_codeunits(words.spellings, -_ENDING_LETTERS))
-        symbols = np.where(counts >= least_count, words.hashes % half, half + endings % half)
-        symbols = as_blobs(symbols.astype(_SYMBOL)[words.codes], words.lengths)
-        log_counts = run_sums(np.log(np.maximum(counts, 1))[words.codes], words.lengths)
+        spelled = Words.of(pc.utf8_lower(block["text"].combine_chunks()))
+        endings = string_hashes(pc.utf8_slice_codeunits(spelled.vocabulary, -_ENDING_LETTERS))
+        symbols = np.where(
+            (counts >= least_count)[words.codes],
+            (words.hashes % half).astype(_SYMBOL)[words.codes],
+            (half + endings % half).astype(_SYMBOL)[spelled.codes],
+        )
+        symbols = as_blobs(symbols, words.lengths)
+        log_counts = run_sums(np.log(counts, dtype=np.float64)[words.codes], words.lengths)
         return pa.table({"key": block["key"], "symbols": symbols, "log_counts": log_counts})
 
     schema = with_key(texts, "symbols binary, log_counts double")

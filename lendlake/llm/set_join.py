@@ -11,7 +11,7 @@ every further link between different labels. Nothing is capped or sampled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from fractions import Fraction
@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, owners_of, ranges
-from lendlake.llm.counts import Tokens, block_count, corpus_bytes, map_with_counts
-from lendlake.llm.frames import stored_briefly, with_key
+from lendlake.llm.counts import Tokenizer, Tokens, block_count, corpus_bytes, map_with_counts
+from lendlake.llm.frames import probably_in, stored_briefly, with_key
 from lendlake.llm.prefix_filter import ENTRY, Crowding, Filters, match_entries, prefix_entries
 from lendlake.llm.words import chunks, gathered
 from lendlake.operators.lookups import lookup_join
@@ -37,7 +37,7 @@ _MATCHES = pa.schema((name, pa.int64()) for name in ("src", "dst", "token", *_SE
 class Sets:
     """How a text becomes sets: it is cut into parts at the `separator`, if any, and tokenized."""
 
-    tokenize: Callable[[pa.Array], Tokens]
+    tokenize: Tokenizer
     separator: str | None = None
 
     def parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -47,7 +47,7 @@ class Sets:
         lists = pc.split_pattern(texts.fill_null(""), self.separator)
         return lists.flatten(), pc.list_value_length(lists).to_numpy()
 
-    def tokens(self, texts: pa.Array) -> Tokens:
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all parts of the texts."""
         return self.tokenize(self.parts(texts)[0])
 
@@ -78,7 +78,7 @@ class SetJoin(ExitStack):
         self._firsts = self._keep(firsts, "first-places")
 
         matches = matches.where("token IS NOT NULL OR src != dst")
-        compared = _named_in(matches, self._firsts)
+        compared = self._keep(_named_in(matches, self._firsts), "compared-sets")
         self._whole = self._keep(_whole_sets(texts, compared, sets), "whole-sets")
         self._crowded = matches.where("token IS NOT NULL").select("token", *_SET)
         ordinary = matches.where("token IS NULL").select("src", "dst")
@@ -210,8 +210,8 @@ def _whole_sets(texts: DataFrame, firsts: DataFrame, sets: Sets) -> DataFrame:
             parts, counts = sets.parts(batch["text"])
             rows = owners_of(pc.list_value_length(batch["wanted"]).to_numpy())
             numbers, ids = batch["wanted"].flatten().flatten()
-            found = sets.tokenize(parts.take(offsets_of(counts)[rows] + numbers.to_numpy()))
-            found = found.as_sets()
+            chosen = parts.take(offsets_of(counts)[rows] + numbers.to_numpy())
+            found = Tokens.of(chosen, sets.tokenize).as_sets()
             tokens = as_lists(found.hashes[found.codes].view(np.int64), found.lengths)
             keys = batch["key"].take(rows)
             yield pa.record_batch({"key": keys, "part": numbers, "id": ids, "tokens": tokens})
@@ -219,7 +219,8 @@ def _whole_sets(texts: DataFrame, firsts: DataFrame, sets: Sets) -> DataFrame:
     parts_and_ids = F.collect_list(F.struct("first.part", "id"))
     wanted = firsts.groupBy("first.key").agg(parts_and_ids.alias("wanted"))
     return (
-        texts.join(wanted, "key")
+        probably_in(texts, firsts.select("first.key"))
+        .join(wanted, "key")
         .dropDuplicates(["key"])
         .mapInArrow(rebuild, with_key(texts, "part long, id long, tokens array<long>"))
         .selectExpr("id", "struct(key, part) AS place", "tokens")

@@ -93,6 +93,30 @@ class Words:
         return Words(lengths, self.codes[kept], self.vocabulary)
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the words that `Words.of` finds, and their number per text.
+
+    It reads the texts eight bytes at a time, which is quicker where spellings are not needed.
+    """
+    spaced = pc.binary_join_element_wise(texts.fill_null(""), "", " ")
+    data = np.frombuffer(b"".join([*spaced.cast(pa.binary()).to_numpy(False), b" " * 8]), np.uint8)
+    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def cell(at: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return eight_bytes[at] << (8 * np.maximum(at + 8 - end, 0)).view(np.uint64)
+
+    sizes = ends - starts
+    hashes = scramble(cell(starts, ends) + sizes.view(np.uint64) * GOLDEN)
+    long = np.flatnonzero(sizes > 8)
+    further = (sizes[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    rest = scramble(scramble(cell(starts[word] + skipped, ends[word])) + skipped.view(np.uint64))
+    hashes[long] = scramble(hashes[long] + run_sums(rest, further))
+    return hashes, np.diff(np.searchsorted(starts, offsets_of(pc.binary_length(spaced).to_numpy())))
+
+
 def word_ngrams(hashes: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of `n` words within a text, in order, and their number per text."""
     counts = np.maximum(lengths - n + 1, 0)
