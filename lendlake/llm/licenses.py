@@ -30,6 +30,7 @@ _CUES = (
 # It is tried at these lengths, and to the end of its comment or paragraph if that is near.
 _HEADER_LINES = (1, 2, 4, 8, 16)
 _COMMENT_LINES = 60
+_NO_TEMPLATE = -1
 _WORD = r"\p{L}+|\d+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*)?(?:\.(?:md|rst|txt))?$"
 
@@ -56,7 +57,7 @@ def scan_licenses(
     files = store(files.drop("text"), "passages")
 
     passages = files.select("file", F.explode("passages").alias("text"))
-    passages = passages.withColumn("passage", F.unhex(F.md5("text")))
+    passages = passages.withColumn("passage", F.xxhash64("text"))
     matches = best_templates(passages.select("passage", "text"), templates, threshold)
     own = passages.join(matches, "passage").groupBy("file").agg(F.min("match").alias("own"))
     unknown = F.lit(None).cast("double")
@@ -86,41 +87,48 @@ def scan_licenses(
 def best_templates(
     passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
 ) -> DataFrame:
-    """The best `match` of each distinct `passage` whose `text` is close enough to a template.
+    """The best `match` of each distinct `passage`, a number, whose `text` is close to a template.
 
     Document frequencies are counted over all distinct passages and the templates. Only the terms
     that a passage shares with a template meet in the join.
     """
-    listed = F.array(*(F.struct(F.lit(name), F.lit(text)) for name, text in templates))
-    wordings = passages.sparkSession.range(0, 1, 1, 1).select(F.posexplode(listed))
-    wordings = wordings.select("pos", "col.*").toDF("template", "license", "text")
-    texts = passages.distinct().unionByName(wordings, allowMissingColumns=True)
-    owner = F.struct("passage", "template", "license").alias("owner")
-    counts = texts.select(owner, F.explode(_terms()).alias("term")).groupBy("owner", "term").count()
-
-    documents = counts.groupBy("term").agg(F.count("*").alias("documents"))
-    rarity = F.log((texts.count() + 1) / F.col("documents"))
-    weight = ((1 + F.log("count")) * rarity).alias("weight")
-    vectors = store(counts.join(documents, "term").select("owner", "term", weight), "tf-idf")
-    norms = vectors.groupBy("owner").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
-    units = vectors.join(norms, "owner").selectExpr(
-        "owner.*", "norm", "term", "weight / norm AS weight"
-    )
-
-    of_passages = units.where("template IS NULL").select("passage", "term", "weight")
-    of_templates = units.where("template IS NOT NULL").selectExpr(
-        "template", "license", "norm", "term", "weight AS template_weight"
-    )
+    names, wordings = (F.lit([entry[at] for entry in templates]) for at in (0, 1))
+    listed = passages.sparkSession.range(0, 1, 1, 1).select("id", F.posexplode(wordings))
+    texts = passages.select("passage", F.lit(_NO_TEMPLATE).alias("template"), "text").distinct()
+    vectors = _unit_vectors(store(texts.union(listed), "wordings"), ["passage", "template"])
+
+    is_passage = F.col("template") == _NO_TEMPLATE
+    of_templates = vectors.where(~is_passage).drop("passage").withColumnRenamed("weight", "own")
+    name = F.get(names, "template").cast("string")
     return (
-        of_passages.join(F.broadcast(of_templates), "term")
-        .groupBy("passage", "template", "license", "norm")
-        .agg(F.round(F.sum(F.expr("weight * template_weight")), 9).alias("cosine"))
+        vectors.where(is_passage)
+        .select("passage", "term", "weight")
+        .join(F.broadcast(of_templates), "term")
+        .groupBy("passage", "template", "norm")
+        .agg(F.round(F.sum(F.expr("weight * own")), 9).alias("cosine"))
         .where(F.col("cosine") >= threshold)
         .groupBy("passage")
-        .agg(F.min(_match(F.col("license"), F.col("cosine"), F.col("norm"))).alias("match"))
+        .agg(F.min(_match(name, F.col("cosine"), F.col("norm"))).alias("match"))
     )
 
 
+def _unit_vectors(texts: DataFrame, key: list[str]) -> DataFrame:
+    """The TF-IDF `weight` of each hashed `term` of each text, divided by the text's `norm`."""
+    counts = (
+        texts.repartition(*key)
+        .select(*key, F.explode(_terms()).alias("term"))
+        .groupBy(*key, F.xxhash64("term").alias("term"))
+        .count()
+    )
+    shared = counts.groupBy("term").agg(F.count("*").alias("documents")).where("documents > 1")
+    rarity = F.log((texts.count() + 1) / F.coalesce("documents", F.lit(1)))
+    weight = ((1 + F.log("count")) * rarity).alias("weight")
+    weighted = counts.join(store(shared, "shared-terms"), "term", "left")
+    vectors = store(weighted.select(*key, "term", weight), "tf-idf")
+    norms = vectors.groupBy(*key).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
+    return vectors.join(norms, key).withColumn("weight", F.col("weight") / F.col("norm"))
+
+
 def _match(license_name: Column, cosine: Column, template_norm: Column) -> Column:
     """A finding, in a form in which the smallest is the best.
 
