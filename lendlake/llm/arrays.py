@@ -10,6 +10,14 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def reuse_freed_memory() -> None:
+    """Have the C library keep the memory of temporary arrays, instead of faulting it in anew.
+
+    It keeps up to twice the largest block that it has seen freed, if that is under 32 MB.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit values in which every bit depends on all others."""
     mixed = values + GOLDEN

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +17,15 @@ _BIT_SHIFTS = (0, 6, 12, 18, 24)
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Never misses a member, and lets about one in a million other hashes pass.
-
-    Beyond 250,000 members it stops growing; at ten million, one in a hundred passes.
-    """
+    """Never misses a member. At its full size and ten million members, 1% of other hashes pass."""
 
     words: np.ndarray
     shift: int
 
     @classmethod
-    def of(cls, rows: DataFrame, hashes: str) -> BloomFilter:
+    def of(cls, rows: DataFrame, hashes: Column | str, bits_per_row: int = 512) -> BloomFilter:
         """The filter for a column of 64-bit hashes."""
-        shift = 64 - min((8 * rows.count() + 1).bit_length(), _MOST_WORD_BITS)
+        shift = 64 - min((bits_per_row * rows.count() // 64 + 1).bit_length(), _MOST_WORD_BITS)
         one = F.lit(1).cast("long")
         places = (F.shiftright(hashes, by).bitwiseAND(63).cast("int") for by in _BIT_SHIFTS)
         bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
@@ -42,3 +40,12 @@ class BloomFilter:
         words = self.words[hashes >> self.shift]
         bits = (words >> (hashes >> by & 63) for by in _BIT_SHIFTS)
         return reduce(np.bitwise_and, bits) & 1 == 1
+
+    def passes(self, hashes: Column) -> Column:
+        """`may_hold` for a column without nulls."""
+
+        @F.arrow_udf("boolean")
+        def in_bloom_filter(values: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(values.to_numpy().view(np.uint64)))
+
+        return in_bloom_filter(hashes)

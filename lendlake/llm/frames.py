@@ -16,11 +16,11 @@ from lendlake.storage.scratch import Scratch
 
 _T = TypeVar("_T")
 
-_BITMAP_WORDS = 1 << 18
 _WHILE_STORING = {
-    # Hashes and token ids hardly shrink under the default codec.
+    # Hashes and token ids hardly shrink under the default codec, or in a dictionary.
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     # Once the rows are stored, the shuffles that led to them are of no use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
@@ -46,19 +46,6 @@ def with_key(rows: DataFrame, columns: str) -> StructType:
     return StructType([rows.schema["key"], *StructType.fromDDL(columns)])
 
 
-def probably_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `key` is wanted, and some others, found without shuffling any of them.
-
-    What is broadcast is a bitmap of the wanted keys' hashes, in at most `_BITMAP_WORDS` rows.
-    """
-    place = F.xxhash64("key")
-    word = F.pmod(F.shiftright(place, 6), F.lit(_BITMAP_WORDS)).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word")
-    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
-
-
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once per row, where Spark would repeat it for every element of an array."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of, owners_of, ranges
+from lendlake.llm.bloom import BloomFilter
 from lendlake.llm.counts import Tokenizer, Tokens, block_count, corpus_bytes, map_with_counts
-from lendlake.llm.frames import probably_in, stored_briefly, with_key
+from lendlake.llm.frames import stored_briefly, with_key
 from lendlake.llm.prefix_filter import ENTRY, Crowding, Filters, match_entries, prefix_entries
 from lendlake.llm.words import chunks, gathered
 from lendlake.operators.lookups import lookup_join
@@ -218,8 +219,9 @@ def _whole_sets(texts: DataFrame, firsts: DataFrame, sets: Sets) -> DataFrame:
 
     parts_and_ids = F.collect_list(F.struct("first.part", "id"))
     wanted = firsts.groupBy("first.key").agg(parts_and_ids.alias("wanted"))
+    maybe_wanted = BloomFilter.of(firsts, F.xxhash64("first.key"), bits_per_row=8)
     return (
-        probably_in(texts, firsts.select("first.key"))
+        texts.where(maybe_wanted.passes(F.xxhash64("key")))
         .join(wanted, "key")
         .dropDuplicates(["key"])
         .mapInArrow(rebuild, with_key(texts, "part long, id long, tokens array<long>"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from lendlake.llm.arrays import GOLDEN, offsets_of, ranges, run_sums, scramble
+from lendlake.llm.arrays import GOLDEN, offsets_of, ranges, reuse_freed_memory, run_sums, scramble
 
 # How much text a task works on at a time. Its arrays take about 25 times as much memory.
 CHUNK_BYTES = 4 << 20
@@ -98,10 +98,11 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     It reads the texts eight bytes at a time, which is quicker where spellings are not needed.
     """
+    reuse_freed_memory()
     spaced = pc.binary_join_element_wise(texts.fill_null(""), "", " ")
     data = np.frombuffer(b"".join([*spaced.cast(pa.binary()).to_numpy(False), b" " * 8]), np.uint8)
     in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
     eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
     def cell(at: np.ndarray, end: np.ndarray) -> np.ndarray:
