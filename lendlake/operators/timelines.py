@@ -83,20 +83,50 @@ def resolve_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn day intervals that may overlap or leave gaps into a timeline of the winning `value`.
 
     `intervals` has the keys, `start`, `end` (excluded, null is open) and `value`. The greatest
-    value among the covering intervals wins, and it is null in a gap. Intervals with the same ends
-    are reduced to one first, so the calendar bounds the list of a key, not the number of its rows.
+    value among the covering intervals wins, and it is null in a gap. The timeline has a row for
+    each day on which an interval starts or ends.
     """
-    start, end = F.col("start"), F.col("end")
     per_key = (
-        intervals.where(covers(start, end, start))
-        .groupBy(*keys, "start", "end")
-        .agg(F.max("value").alias("value"))
+        covering_pieces(intervals, keys)
         .groupBy(*keys)
-        .agg(F.collect_list(F.struct("value", "start", "end")).alias("spans"))
+        .agg(
+            F.collect_list(F.struct("value", "start", "end")).alias("spans"),
+            F.collect_list(F.when(F.col("opens"), F.col("start"))).alias("starts"),
+            F.collect_list(F.when(F.col("closes"), F.col("end"))).alias("ends"),
+        )
     )
-    boundaries = F.array_compact(F.array_union("spans.start", "spans.end"))
-    return per_key.select(*keys, "spans", F.explode(boundaries).alias("day")).select(
-        *keys, "day", greatest_covering(F.col("spans"), F.col("day")).alias("value")
+
+    def change(day: Column) -> Column:
+        return F.struct(day.alias("day"), greatest_covering(F.col("spans"), day).alias("value"))
+
+    return per_key.select(*keys, F.inline(F.transform(F.array_union("starts", "ends"), change)))
+
+
+def covering_pieces(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fewer intervals with the same greatest `value` on each day.
+
+    An interval is the union of two whose length is a power of two: one `opens` it and one `closes`
+    it. Equal pieces are reduced to one before the shuffle. So ten years leave a key at most 13
+    pieces a day, however many rows it had.
+    """
+    start, end = F.col("start"), F.col("end")
+    length = F.expr("shiftleft(1, length(bin(date_diff(end, start))) - 1)")
+    starts = F.array(start, F.coalesce(F.date_sub(end, "length"), start))
+    piece_start, piece_end = F.col("piece"), F.date_add("piece", "length")
+    return (
+        intervals.where(covers(start, end, start))
+        .select(*keys, "start", "end", "value", length.alias("length"))
+        .withColumn("piece", F.explode(F.array_distinct(starts)))
+        .select(
+            *keys,
+            piece_start.alias("start"),
+            piece_end.alias("end"),
+            "value",
+            (piece_start == start).alias("opens"),
+            (piece_end == end).alias("closes"),
+        )
+        .groupBy(*keys, "start", "end")
+        .agg(*[F.max(name).alias(name) for name in ("value", "opens", "closes")])
     )
 
 

@@ -77,6 +77,24 @@ def test_overlapping_intervals_resolve_to_the_greatest_value(spark, draw):
     assert rows_of(timelines.on_days(stretches, days[2:10])) == expected
 
 
+def test_a_key_with_every_possible_interval_is_reduced_to_a_few_per_day(spark, draw):
+    days = [day(1) + timedelta(number) for number in range(150)]
+    # Shorter intervals tend to have greater values, so few lie hidden inside another.
+    intervals = [
+        (0, start, end, draw.randrange(40) - (end - start).days)
+        for start in days
+        for end in days
+        if start < end
+    ]
+    intervals += [(1, days[0], days[100], 5), (1, days[3], days[10], 7), (1, days[90], None, 1)]
+    rows = frame(spark, "key int, start date, end date, value int", intervals)
+    assert timelines.covering_pieces(rows, ["key"]).count() < 8 * len(days)
+
+    changes = sorted({(key, on) for key, *ends, _ in intervals for on in ends if on})
+    expected = [(key, on, winner(intervals, key, on)) for key, on in changes]
+    assert rows_of(timelines.resolve_overlaps(rows, ["key"])) == expected
+
+
 def test_adjacent_stretches_fuse_only_if_they_touch_and_agree(spark):
     stretches = [(1, 2, 7), (2, 4, 7), (5, 6, 7), (6, 7, None), (7, None, None)]
     rows = [(0, day(start), end and day(end), value) for start, end, value in stretches]
