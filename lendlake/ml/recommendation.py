@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.keys import MARKET
-from lendlake.operators.rows import top_per_key
+from lendlake.operators.rows import stack, top_per_key
 from lendlake.storage.scratch import materialize
 
 # A market's habits are blended with everyone's, as if it had this many more average users.
@@ -16,20 +16,36 @@ _SMOOTHING_USERS = 10
 def recommend_markets(history: DataFrame, places: int = 3) -> DataFrame:
     """For each user in the history of actions, the best markets that they have not used in it.
 
-    A market's `score` is the fraction of users who also use it, averaged over the user's own
-    markets. All is worked out once per distinct *basket*, the set of a user's markets, which the
-    registry bounds; users are never compared with each other.
+    A market's `score` is the smoothed fraction of users who also use it, averaged over the user's
+    own markets. All is worked out once per distinct *basket*, the set of a user's markets; users
+    are never compared with each other. Markets that share no user with a basket score by their
+    popularity alone, so only the most popular of them can win a place and need to be scored.
     """
     basket = F.sort_array(F.collect_set(F.struct(*MARKET))).alias("basket")
     users = materialize(history.groupBy("user").agg(basket), "baskets")
     baskets = users.groupBy("basket").agg(F.count("*").alias("users"))
-    affinities = materialize(_affinities(baskets), "affinities")
+    memberships = baskets.withColumn("market", F.explode("basket"))
+    markets = materialize(_by_popularity(memberships), "popularity")
+
+    weight = (1 / ((F.col("fans") + _SMOOTHING_USERS) * F.size("basket"))).alias("weight")
+    weighted = memberships.join(markets, "market").select("basket", "market", weight)
+    related = weighted.join(materialize(_shared_users(memberships), "shared-users"), "market")
+    related = related.select("basket", "candidate", F.expr("weight * shared AS evidence"))
+    popular = (
+        baskets.withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("basket") + places)))
+        .join(markets, "rank")
+        .select("basket", F.col("market").alias("candidate"), F.lit(0.0).alias("evidence"))
+    )
+
+    usual = F.col("fans") / users.count()
     scores = (
-        baskets.withColumn("used", F.explode("basket"))
-        .join(affinities, "used")
+        stack([related, popular])
         .where(~F.array_contains("basket", F.col("candidate")))
         .groupBy("basket", "candidate")
-        .agg(F.avg("affinity").alias("score"))
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(weighted.groupBy("basket").agg(F.sum("weight").alias("weight")), "basket")
+        .join(markets.withColumnRenamed("market", "candidate"), "candidate")
+        .withColumn("score", F.col("evidence") + _SMOOTHING_USERS * usual * F.col("weight"))
     )
     best = top_per_key(scores, ["basket"], [F.desc("score"), "candidate"], places)
     return users.join(materialize(best, "suggestions"), "basket").select(
@@ -37,22 +53,16 @@ def recommend_markets(history: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
-def _affinities(baskets: DataFrame) -> DataFrame:
-    """The model: for a `used` market, the smoothed fraction of its users in each `candidate`."""
-    memberships = baskets.withColumn("used", F.explode("basket"))
-    shared = (
+def _by_popularity(memberships: DataFrame) -> DataFrame:
+    """Each `market`, its number of `fans` and its `rank` by that, from 1."""
+    fans = memberships.groupBy("market").agg(F.sum("users").alias("fans"))
+    return fans.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("fans"), "market")))
+
+
+def _shared_users(memberships: DataFrame) -> DataFrame:
+    """The number of users that a `market` and a `candidate` have in common, if they have any."""
+    return (
         memberships.withColumn("candidate", F.explode("basket"))
-        .groupBy("used", "candidate")
+        .groupBy("market", "candidate")
         .agg(F.sum("users").alias("shared"))
     )
-    sizes = memberships.groupBy("used").agg(F.sum("users").alias("users"))
-    catalogue = sizes.toDF("candidate", "fans").select(F.collect_list(F.struct("*")))
-    usual = F.col("fans") / baskets.select(F.sum("users")).scalar()
-    in_both = F.zeroifnull("shared") + _SMOOTHING_USERS * usual
-    affinity = in_both / (F.col("users") + _SMOOTHING_USERS)
-    return (
-        sizes.withColumn("catalogue", catalogue.scalar())
-        .select("used", "users", F.inline("catalogue"))
-        .join(shared, ["used", "candidate"], "left")
-        .select("used", "candidate", affinity.alias("affinity"))
-    )

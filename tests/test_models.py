@@ -11,6 +11,7 @@ from lendlake.definitions import definition_sql
 from lendlake.keys import MARKET
 from lendlake.ml import anomalies, queries
 from lendlake.ml.behaviour import COUNTS, assign_groups
+from lendlake.ml.recommendation import recommend_markets
 from lendlake.plans.datasets import Datasets
 from tests.build import ANN, BEN, CAT, address, at, day, frame, rows_of
 from tests.compare import assert_same_rows, run_sql
@@ -157,6 +158,15 @@ def test_recommendations_equal_a_direct_count(spark, awkward_dir):
         assert [row.score for row in rows] == pytest.approx([scores[row[2:4]] for row in rows])
 
 
+def test_markets_without_shared_users_are_recommended_by_popularity(spark):
+    rows = [(f"{size}-{n}", "bnb", f"market{size}") for size in range(1, 8) for n in range(size)]
+    history = frame(spark, "user string, blockchain string, vtoken_address string", rows)
+    found = rows_of(recommend_markets(history), "user", "place", "vtoken_address")
+    for user, sizes in {"1-0": (7, 6, 5), "6-0": (7, 5, 4), "7-0": (6, 5, 4)}.items():
+        assert [row[2] for row in found if row[0] == user] == [f"market{size}" for size in sizes]
+    assert recommend_markets(history.limit(0)).isEmpty()
+
+
 def test_unpriced_and_unregistered_debts_get_a_risk(spark, awkward_dir):
     risks = queries.liquidation_risk_model(spark, awkward_dir).toPandas()
     assert "zksync" in set(risks.blockchain)
