@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.frames import once, store
 from lendlake.llm.language_text import TextModel
 from lendlake.llm.urls import host_of
+from lendlake.operators.lookups import lookup_join
 
 # Country suffixes by the language that most of their sites use.
 COUNTRY_SUFFIXES = {
@@ -124,7 +125,7 @@ def _site_evidence(sites: DataFrame, languages: Sequence[str], smoothing: float)
     joined = sites.drop("votes")
     for level in (["suffix"], ["suffix", "domain"], ["host"]):
         votes = _votes_by(sites, level, count).withColumnRenamed("votes", f"{level[-1]}_votes")
-        joined = joined.join(votes, level)
+        joined = lookup_join(joined, votes, level)
     country = _country_prior(languages, crawl_prior)
     suffix, domain, host = (F.col(f"{level}_votes") for level in ("suffix", "domain", "host"))
     return joined.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.frames import once, store
 from lendlake.llm.license_templates import PROPRIETARY, TEMPLATES, UNRECOGNISED
+from lendlake.operators.lookups import lookup_join
 
 # A header starts at a line with one of these, wherever in the file that stands.
 _CUES = (
@@ -59,7 +60,8 @@ def scan_licenses(
     passages = files.select("file", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.xxhash64("text"))
     matches = best_templates(passages.select("passage", "text"), templates, threshold)
-    own = passages.join(matches, "passage").groupBy("file").agg(F.min("match").alias("own"))
+    matched = lookup_join(passages, matches, ["passage"], "inner")
+    own = matched.groupBy("file").agg(F.min("match").alias("own"))
     unknown = F.lit(None).cast("double")
     unrecognised = F.when(F.col("is_license_file"), _match(F.lit(UNRECOGNISED), unknown, unknown))
     files = files.drop("passages").join(own, "file", "left")
@@ -73,7 +75,7 @@ def scan_licenses(
         .otherwise("none")
     )
     match = F.coalesce("own", "nearest.own")
-    return files.join(_nearest_license_files(files), ["repository", "folder"], "left").select(
+    return lookup_join(files, _nearest_license_files(files), ["repository", "folder"]).select(
         "doc_id",
         "repository",
         "path",
@@ -192,12 +194,10 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
     )
     depths = F.sequence(F.lit(0), F.size("folder"))
     ancestors = F.transform(depths, lambda depth: F.slice("folder", 1, depth))
+    folders = files.select("repository", "folder").dropna().distinct()
+    lineages = folders.withColumn("ancestor", F.explode(ancestors))
     return (
-        files.select("repository", "folder")
-        .dropna()
-        .distinct()
-        .withColumn("ancestor", F.explode(ancestors))
-        .join(licensed, ["repository", "ancestor"])
+        lookup_join(lineages, licensed, ["repository", "ancestor"], "inner")
         .groupBy("repository", "folder")
         .agg(F.max_by("best", F.size("ancestor")).alias("nearest"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.frames import store
 from lendlake.llm.urls import host_of, path_of
+from lendlake.operators.lookups import lookup_join
 from lendlake.operators.rows import stack
 
 _COUNTS = ("pages", "labelled", "bad")
@@ -114,7 +115,7 @@ def path_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     roots = shapes.groupBy("host").agg(*_sums(), F.lit(prior).alias("prior"))
     roots = roots.select("host", F.lit("").alias("template"), "prior", _purity(settings))
 
-    levels = [shapes.join(roots, "host")]
+    levels = [lookup_join(shapes, roots, ["host"])]
     for level in range(overall.depth or 0):
         deeper = levels[-1].where(F.size("shape") > level)
         levels.append(store(_descend(deeper, level, settings), "path-level"))
@@ -134,7 +135,7 @@ def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     only_child = F.col("pages") == F.col("family.pages")
     distinctive = (F.col("pages") >= settings.least_pages) & (_z_score() >= settings.z_score)
     name = F.when(only_child | distinctive, F.col("segment")).otherwise("*")
-    named = branches.join(families, node).withColumn("name", name)
+    named = lookup_join(branches, families, node).withColumn("name", name)
     siblings = F.expr("family.bad - bad"), F.expr("family.labelled - labelled")
     children = (
         named.groupBy(*node, "name", "family", "prior")
@@ -142,7 +143,7 @@ def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
         .withColumn("prior", _smoothed(*siblings, settings))
         .select(*node, "name", "prior", _purity(settings))
     )
-    steps = named.select(*node, "segment", "name").join(children, [*node, "name"])
+    steps = lookup_join(named.select(*node, "segment", "name"), children, [*node, "name"])
     return (
         paths.drop("prior", "purity")
         .join(steps, [*node, "segment"])
