@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,33 @@ from lendlake.llm.words import hashed_words, word_ngrams
 from lendlake.operators.lookups import lookup_join
 
 
+class SimilarPairs(NamedTuple):
+    """The `members` of classes, as `doc_id` and `class_id`, and the `links` between classes."""
+
+    members: DataFrame
+    links: DataFrame
+
+
+def similar_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """Every link behind `near_duplicate_groups`, without pairing up exact copies.
+
+    Documents with the same shingles are one class, named by its first id; a null id comes first.
+    A link is a `class_id` and a later `other_class_id`. A text without words is in no class, and a
+    repeated row is one member. Thousands of near copies have millions of links, so ask for the
+    groups where those are enough.
+    """
+    with _shingle_join(docs, words, threshold) as join:
+        first = F.min("place.key")["doc_id"].alias("class_id")
+        classes = join.members.groupBy("id", "check").agg(first)
+        members = lookup_join(join.members, classes, ["id", "check"])
+        links = join.all_links().selectExpr(
+            "least(src_place, dst_place).key.doc_id AS class_id",
+            "greatest(src_place, dst_place).key.doc_id AS other_class_id",
+        )
+        members = members.select("place.key.doc_id", "class_id")
+        return SimilarPairs(store(members, "classes"), store(links, "class-links"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Each row's `doc_id`, its number of distinct shingles `n_shingles`, and its `component_id`.
 
@@ -54,13 +83,16 @@ def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return word_ngrams(padded, lengths + padding, words)
 
 
+def _shingle_join(docs: DataFrame, words: int, threshold: float) -> SetJoin:
+    return SetJoin(keyed_texts(docs), Sets(lambda texts: shingles(texts, words)), threshold)
+
+
 def _groups(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """The `key`, `size` and `group` of each document that has words.
 
     Links within a group that is already connected change nothing, so they are not looked for.
     """
-    sets = Sets(lambda texts: shingles(texts, words))
-    with SetJoin(keyed_texts(docs), sets, threshold) as join:
+    with _shingle_join(docs, words, threshold) as join:
         components = connected_components(join.first_links())
         across = join.links_across(components.toDF("id", "label"))
         if not across.isEmpty():

@@ -90,6 +90,11 @@ class SetJoin(ExitStack):
         copies = self._matched.join(self._firsts, ["id", "check"])
         return copies.where("place != first").select("place")
 
+    def all_links(self) -> DataFrame:
+        """Every link between two different sets, once."""
+        no_labels = self.members.selectExpr("id", "id AS label").limit(0)
+        return self.first_links().union(self.links_across(no_labels))
+
     def first_links(self) -> DataFrame:
         """All links through ordinary tokens, and those to the hubs of crowded ones."""
         return self._verified(self._first_pairs)

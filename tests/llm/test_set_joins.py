@@ -10,10 +10,10 @@ import pytest
 from lendlake.llm.counts import lower_case_words
 from lendlake.llm.frames import keyed_texts
 from lendlake.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from lendlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from lendlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from lendlake.llm.prefix_filter import Crowding
 from lendlake.llm.set_join import SetJoin, Sets
-from tests.build import frame, rows_of
+from tests.build import rows_of
 from tests.llm.corpus import Writer, documents, odd_rows
 
 
@@ -63,9 +63,7 @@ def test_the_filters_lose_no_link_and_leave_few_other_pairs(spark, verified, thr
     docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(sets)])
 
     with SetJoin(keyed_texts(docs), Sets(lower_case_words), float(threshold), crowding) as join:
-        no_labels = frame(spark, "id bigint, label bigint", [])
-        links = join.first_links().union(join.links_across(no_labels))
-        ends = rows_of(links, "src_place.key.doc_id", "dst_place.key.doc_id")
+        ends = rows_of(join.all_links(), "src_place.key.doc_id", "dst_place.key.doc_id")
     pairs = combinations(range(len(sets)), 2)
     expected = [[a, b] for a, b in pairs if similar(sets[a], sets[b], threshold)]
     assert sorted(map(sorted, ends)) == expected
@@ -103,6 +101,23 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert Counter(rows_of(near_duplicate_groups(documents(spark, rows)))) == Counter(expected)
 
 
+def test_classes_and_their_links_stand_for_all_similar_pairs(spark):
+    writer = Writer()
+    originals = numbered(120), writer.text(80)
+    rows = [(n, writer.edited(originals[n % 2], n % 5)) for n in range(120)] + odd_rows(writer)
+
+    classes, members = {}, []
+    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
+        if shingles := frozenset(shingles_of(text)):
+            members.append((doc_id, classes.setdefault(shingles, doc_id)))
+    links = [(classes[a], classes[b]) for a, b in combinations(classes, 2) if similar(a, b)]
+
+    found = similar_pairs(documents(spark, rows))
+    assert Counter(rows_of(found.members)) == Counter(members)
+    assert rows_of(found.links) == sorted(links)
+    assert len(links) > len(rows) and len(classes) < len(members)
+
+
 def test_a_mass_of_near_copies_costs_few_comparisons_and_leaves_one(spark, verified):
     writer = Writer()
     original = numbered(200)
@@ -150,3 +165,7 @@ def test_only_documents_that_lose_all_their_words_are_dropped(spark):
 @pytest.mark.parametrize("operator", [near_duplicate_groups, remove_repeated_lines])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
+
+
+def test_no_documents_give_no_classes_and_no_links(spark):
+    assert all(rows.isEmpty() for rows in similar_pairs(documents(spark, [])))
