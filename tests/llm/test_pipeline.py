@@ -3,13 +3,16 @@
 import os
 import zlib
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lendlake.definitions import definition_sql
 from lendlake.llm import queries
 from lendlake.llm.frames import store
 from tests.build import rows_of
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,13 @@ def test_held_out_labels_affect_no_score(spark, sample_dir, table, tmp_path):
     assert [row[2] for row in one] == pytest.approx([row[2] for row in other])
 
 
+def test_near_duplicate_components_equal_their_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(definition_sql("near_duplicate_components")).to_arrow_table()
+    assert_same_rows(queries.near_duplicate_components(spark, sample_dir), expected)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, table, monkeypatch):
     results = {}
