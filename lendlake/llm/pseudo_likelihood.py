@@ -5,7 +5,7 @@ probability of the word's class, and the word's corpus count gives its share of
 distinct word has a probability of its own, while the network's size stays fixed.
 
 The network reads a frequent word as its hash, and any other as the hash of its ending. It is
-trained on all documents: shards descend on their own, and each epoch averages their parameters.
+trained on every word: shards descend on their own, and each epoch averages their parameters.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.arrays import as_blobs, from_blobs, run_sums
+from lendlake.llm.arrays import as_blobs, from_blobs, ranges, run_sums
 from lendlake.llm.counts import Tokens, block_count, corpus_bytes, lower_case_words, map_with_counts
 from lendlake.llm.frames import keyed_texts, store, stored_briefly, sum_over_tasks, with_key
 from lendlake.llm.window_network import Shape, WindowNetwork
@@ -34,15 +34,13 @@ _SCORING_BATCH = 1024
 class MaskedTraining:
     """How the network is fitted.
 
-    A word is frequent if it occurs twice, and once in every `frequent_bytes` of the corpus. An
-    epoch masks `mask_share` of the places in all texts, or more to reach `least_masked` places.
+    A word is frequent if it occurs twice, and once in every `frequent_bytes` of the corpus. The
+    `epochs` take turns at the places of each text, so every place is a target exactly once.
     """
 
     shape: Shape = Shape()
     frequent_bytes: int = 50_000
     epochs: int = 3
-    mask_share: float = 0.05
-    least_masked: int = 300_000
     shard_words: int = 4_000_000
     batch: int = 256
     learning_rate: float = 0.003
@@ -134,13 +132,18 @@ def _symbol_counts(encoded: DataFrame, shape: Shape) -> np.ndarray:
     return sum_over_tasks(encoded.select("symbols"), count, shape.symbols)
 
 
+def _places_of_epoch(lengths: np.ndarray, epoch: int, epochs: int) -> np.ndarray:
+    """The places that an epoch masks. They depend on each text alone, not on how it is batched."""
+    # Counting from a text's length spreads the first words of texts over all epochs.
+    return np.flatnonzero(ranges(lengths, lengths) % epochs == epoch)
+
+
 def _train(
     encoded: DataFrame, class_of: np.ndarray, class_counts: np.ndarray, training: MaskedTraining
 ) -> np.ndarray:
     """The network's parameters. An epoch is one Spark job, so a lost shard is simply run again."""
     shape, words = training.shape, max(class_counts.sum(), 1)
     shards = encoded.select("symbols").coalesce(int(words // training.shard_words) + 1)
-    share = max(training.mask_share, training.least_masked / words)
 
     def descend(start: np.ndarray, epoch: int) -> np.ndarray:
         rate = training.learning_rate * (1 - epoch / training.epochs)
@@ -150,7 +153,7 @@ def _train(
             random = np.random.default_rng([training.seed, epoch])
             for batch in chunks(batches, "symbols"):
                 symbols, lengths = from_blobs(batch["symbols"], _SYMBOL)
-                masked = random.permutation(np.flatnonzero(random.random(len(symbols)) < share))
+                masked = random.permutation(_places_of_epoch(lengths, epoch, training.epochs))
                 for contexts, hidden in shape.windows(symbols, lengths, masked, training.batch):
                     network.learn(contexts, class_of[hidden], rate)
                 seen += len(symbols)

@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
-from lendlake.llm import window_network
+from lendlake.llm import pseudo_likelihood, window_network
 from lendlake.llm.pseudo_likelihood import MaskedTraining, score_pseudo_likelihood
 from lendlake.llm.window_network import Shape, WindowNetwork
 from tests.llm.corpus import Writer, documents, odd_rows
@@ -71,6 +72,26 @@ def test_shuffled_words_score_worse_than_the_same_words_in_order(spark):
         assert -math.inf < likelihood < 0 if tokens else (likelihood, value) == (0, None)
 
 
+def test_every_place_of_a_large_corpus_is_a_training_target_once(spark, monkeypatch):
+    learnt = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    class Recording(WindowNetwork):
+        def learn(self, contexts, classes, rate):
+            learnt.add(contexts.tolist())
+
+    monkeypatch.setattr(pseudo_likelihood, "WindowNetwork", Recording)
+    shape, lengths = Shape(), np.arange(900)
+    symbols = np.random.default_rng(0).integers(0, shape.symbols, lengths.sum())
+    texts = np.split(symbols.astype(pseudo_likelihood._SYMBOL), np.cumsum(lengths))
+    encoded = spark.createDataFrame([(text.tobytes(),) for text in texts], "symbols binary")
+    class_of = np.arange(shape.symbols) % shape.classes
+    training = MaskedTraining(shard_words=150_000)
+    pseudo_likelihood._train(encoded, class_of, np.bincount(class_of[symbols]), training)
+
+    [(contexts, _)] = shape.windows(symbols, lengths, np.arange(len(symbols)), len(symbols))
+    assert np.array_equal(sorted(learnt.value), sorted(contexts.tolist()))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     found = score_pseudo_likelihood(documents(spark, rows)).collect()
