@@ -32,8 +32,9 @@ class Matching:
     """What makes a seed, and what makes a copy.
 
     An n-gram of `seed_words` is rare if the corpus frequencies of its words multiply to at most
-    `seed_rate`, and at most `seed_items` items have it. Each item's rarest `seed_share` of n-grams
-    are seeds in any case.
+    `seed_rate`, however many items have it. Each item's rarest `seed_share` of n-grams are seeds in
+    any case; for that share, those that over `seed_items` items have come last. So is the rarest
+    n-gram of every run that is long enough to be a copy, so no exact copy is ever missed.
 
     A copy scores as much as an exact run of `similarity` times the item's words would. That run
     need never be longer than `enough_words`, and never counts if shorter than `least_words`; so an
@@ -147,7 +148,8 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
 
 def _seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     """The `ngram`, `item` and `item_position` of every seed."""
-    places = items.select("item", "ngrams", F.posexplode("hashes").alias("item_position", "word"))
+    length, words = F.size("hashes").alias("item_words"), F.posexplode("hashes")
+    places = items.select("item", "ngrams", length, words.alias("item_position", "word"))
     places = places.withColumn("ngram", F.get("ngrams", "item_position")).drop("ngrams")
     counts = store(_word_counts(texts, BloomFilter.of(places, "word")), "word-counts")
     corpus_words = counts.select(F.zeroifnull(F.sum("count"))).first()[0]
@@ -158,17 +160,33 @@ def _seeds(items: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     log_frequency = F.log((F.zeroifnull("count") + 1) / (corpus_words + 1))
     formulaic = F.col("items") > matching.seed_items
     rank = F.percent_rank().over(per_item.orderBy(formulaic, "log_rate"))
-    rare = ~formulaic & (F.col("log_rate") <= math.log(matching.seed_rate))
+    rare = F.col("log_rate") <= math.log(matching.seed_rate)
     return (
         places.join(counts, "word", "left")
         .withColumn("log_rate", F.sum(log_frequency).over(its_words))
         .join(sharing, "ngram")
-        .withColumn("chosen", rare | (rank <= matching.seed_share))
+        .withColumn("chosen", rare | (rank <= matching.seed_share) | _rarest_of_a_run(matching))
         .where("chosen")
         .select("ngram", "item", "item_position")
     )
 
 
+def _rarest_of_a_run(matching: Matching) -> Column:
+    """Whether an n-gram is the first rarest in some run of its item that would count as a copy."""
+    share = F.ceil(matching.similarity * F.col("item_words"))
+    run = F.least(F.greatest(share, F.lit(matching.least_words)), F.lit(matching.enough_words))
+    in_order, own = Window.partitionBy("item").orderBy("item_position"), F.col("log_rate")
+    steps = range(1, matching.enough_words + 1)
+
+    def reach(outdone: list[Column]) -> Column:
+        stops = [F.when(~each.eqNullSafe(True), passed) for passed, each in enumerate(outdone)]
+        return F.coalesce(*stops, F.lit(len(outdone)))
+
+    before = reach([F.lag(own, step).over(in_order) > own for step in steps])
+    after = reach([F.lead(own, step).over(in_order) >= own for step in steps])
+    return before + matching.seed_words + after >= run
+
+
 def _word_counts(texts: DataFrame, wanted: BloomFilter) -> DataFrame:
     """The corpus `count` of each wanted `word`, and of all the others together as a null word."""
 

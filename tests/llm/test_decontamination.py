@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -63,6 +64,25 @@ def test_a_copy_is_found_whatever_its_case_and_place_among_odd_rows(spark):
     assert found == {n: (1, 1.0, 7, 0, 16) for n in range(300)} | {400: (1, 1.0, 7, 30_000, 30_016)}
 
 
+@pytest.mark.parametrize("shared_words, own_words", [(13, 30), (7, 7)])
+def test_a_passage_of_common_words_is_found_for_all_its_items(spark, shared_words, own_words):
+    passage = " ".join(f"shared{n}" for n in range(shared_words))
+    items = [(n, passage + "".join(f" own{n}x{at}" for at in range(own_words))) for n in range(25)]
+    rows = [(1, f"ka lo {passage} mi"), (2, passage.rpartition(" ")[0])]
+    flags = flag_contamination(documents(spark, rows), benchmark(spark, items))
+    assert rows_of(flags, "doc_id", "matched_items") == [(1, 25), (2, 0)]
+
+
+def test_an_edited_passage_of_rare_words_is_found_for_all_its_items(spark):
+    passage = [f"shared{n}" for n in range(16)]
+    items = [(n, " ".join(passage + [f"own{n}x{at}" for at in range(30)])) for n in range(25)]
+    # Made-up copies, each with another word deliberately replaced.
+    rows = [(at, " ".join([*passage[:at], "typo", *passage[at + 1 :]])) for at in range(16)]
+    docs = documents(spark, [*rows, (16, Writer().text(20_000))])
+    flags = flag_contamination(docs, benchmark(spark, items))
+    assert rows_of(flags, "doc_id", "matched_items") == [(at, 25) for at in range(16)] + [(16, 0)]
+
+
 def test_empty_tables_remove_nothing(spark):
     docs, items = documents(spark, [(1, "a b c d e f")]), benchmark(spark, [(1, "a b c d e f")])
     assert drop_contaminated(docs, benchmark(spark, [])).collect() == docs.collect()
