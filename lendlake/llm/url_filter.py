@@ -1,6 +1,6 @@
 """Judge addresses by the path templates of their hosts, in built-in Spark functions only.
 
-Each host's paths form a tree, which is grown one level at a time. Numbers and ids in a segment
+Each host's paths form a tree, which is grown from fork to fork. Numbers and ids in a segment
 become placeholders. Sibling branches merge into `*` if they are rare, or if their labels do not
 differ significantly from their siblings'; their subtrees then merge as well. A template's purity is
 the share of bad among its labelled pages, smoothed towards that of the rest of its parent. So a few
@@ -50,14 +50,13 @@ class TreeSettings:
 
     A branch keeps its name if it has no siblings, or if it has `least_pages` pages and its share of
     bad labels is `z_score` standard errors from theirs. `smoothing` is the weight of a parent's
-    purity, in labels. A template is rejected from `purity` on. Segments below `depth` count as one.
+    purity, in labels. A template is rejected from `purity` on.
     """
 
     least_pages: int = 3
     z_score: float = 1.96
     smoothing: float = 1.0
     purity: float = 0.75
-    depth: int = 8
 
 
 def judge_urls(
@@ -78,7 +77,7 @@ def judge_urls(
         host_of(F.col("url")).alias("host"),
         path_of(F.col("url")).alias("path"),
         is_bad.alias("label"),
-    ).withColumns({"rule": _longest_rule(rules), "shape": _shape(F.col("path"), settings.depth)})
+    ).withColumns({"rule": _longest_rule(rules), "shape": _shape(F.col("path"))})
     label = F.coalesce("label", F.col("rule.verdict") == "block")
     shapes = addresses.groupBy("host", "shape").agg(
         F.count("*").alias("pages"),
@@ -109,32 +108,64 @@ def path_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     Every step is a sum or a join on a node of the tree, so no host has to fit into one task.
     """
     shapes = store(shapes, "path-shapes")
-    overall = shapes.agg(*_sums(), F.max(F.size("shape")).alias("depth")).first()
+    overall = shapes.agg(*_sums()).first()
     # Other hosts alone must never get a host rejected.
     prior = min(((overall.bad or 0) + 0.5) / ((overall.labelled or 0) + 1), 0.5)
     roots = shapes.groupBy("host").agg(*_sums(), F.lit(prior).alias("prior"))
     roots = roots.select("host", F.lit("").alias("template"), "prior", _purity(settings))
 
-    levels = [lookup_join(shapes, roots, ["host"])]
-    for level in range(overall.depth or 0):
-        deeper = levels[-1].where(F.size("shape") > level)
-        levels.append(store(_descend(deeper, level, settings), "path-level"))
-    return stack(
-        paths.where(F.size("shape") == level).select("host", "shape", "template", "purity")
-        for level, paths in enumerate(levels)
+    paths = lookup_join(shapes, roots, ["host"]).withColumn("level", F.lit(0))
+    ended, at_end = [], F.size("shape") == F.col("level")
+    while True:
+        paths = store(_to_next_fork(paths, settings), "path-fork")
+        ended.append(paths.where(at_end).select("host", "shape", "template", "purity"))
+        deeper = paths.where(~at_end)
+        if deeper.isEmpty():
+            return stack(ended)
+        paths = store(_descend(deeper, settings), "path-level")
+
+
+def _to_next_fork(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each path's template to its end, or up to the first level with a distinctive branch.
+
+    Until then every node has one child, which inherits its prior. So all those levels are summed
+    at once, and the number of Spark jobs does not grow with the length of a path.
+    """
+    node = ["host", "template"]
+    rest = F.posexplode(F.slice("shape", F.col("level") + 1, F.size("shape")))
+    segments = paths.select(*node, *_COUNTS, rest.alias("step", "segment"))
+    branches = segments.groupBy(*node, "step", "segment").agg(*_sums())
+    families = branches.groupBy(*node, "step").agg(F.struct(*_sums()).alias("family"))
+    name = F.when(F.count("*") == 1, F.max("segment")).otherwise("*")
+    chains = (
+        lookup_join(branches, families, [*node, "step"])
+        .groupBy(*node, "step", "family")
+        .agg(name.alias("name"), F.bool_or(_distinctive(settings)).alias("forks"))
+        .groupBy(*node)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("step", "name", "family"))).alias("chain"),
+            F.min(F.when(F.col("forks"), F.col("step"))).alias("fork"),
+        )
     )
+    steps = F.least(F.size("shape") - F.col("level"), "fork")
+    reached = F.get("chain", steps - 1).family
+    moved = {
+        "template": F.concat_ws("/", "template", F.slice("chain", 1, steps)["name"]),
+        "purity": F.coalesce(_smoothed(reached.bad, reached.labelled, settings), "purity"),
+        "level": F.col("level") + steps,
+    }
+    return lookup_join(paths, chains, node).withColumns(moved).drop("chain", "fork")
 
 
-def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
+def _descend(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each path's template by one segment, and give it the purity of that node."""
     node = ["host", "template"]
-    paths = paths.withColumn("segment", F.get("shape", level))
+    paths = paths.withColumn("segment", F.get("shape", F.col("level")))
     branches = paths.groupBy(*node, "segment").agg(*_sums(), F.max("prior").alias("prior"))
     families = branches.groupBy(*node).agg(F.struct(*_sums()).alias("family"))
 
     only_child = F.col("pages") == F.col("family.pages")
-    distinctive = (F.col("pages") >= settings.least_pages) & (_z_score() >= settings.z_score)
-    name = F.when(only_child | distinctive, F.col("segment")).otherwise("*")
+    name = F.when(only_child | _distinctive(settings), F.col("segment")).otherwise("*")
     named = lookup_join(branches, families, node).withColumn("name", name)
     siblings = F.expr("family.bad - bad"), F.expr("family.labelled - labelled")
     children = (
@@ -148,10 +179,15 @@ def _descend(paths: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
         paths.drop("prior", "purity")
         .join(steps, [*node, "segment"])
         .withColumn("template", F.concat_ws("/", "template", "name"))
+        .withColumn("level", F.col("level") + 1)
         .drop("segment", "name")
     )
 
 
+def _distinctive(settings: TreeSettings) -> Column:
+    return (F.col("pages") >= settings.least_pages) & (_z_score() >= settings.z_score)
+
+
 def _z_score() -> Column:
     """The two-proportion test of a branch against its siblings; null if it cannot be made."""
     others = F.col("family.labelled") - F.col("labelled")
@@ -173,12 +209,10 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _shape(path: Column, depth: int) -> Column:
+def _shape(path: Column) -> Column:
     """The segments of a path, with placeholders for what varies from page to page."""
     general = F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), r"\d+", "{n}")
-    segments = F.array_remove(F.split(general, "/"), "")
-    shortened = F.array_append(F.slice(segments, 1, depth), "**")
-    return F.when(F.size(segments) > depth, shortened).otherwise(segments)
+    return F.array_remove(F.split(general, "/"), "")
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -62,6 +62,19 @@ def test_labels_spread_within_a_template_and_no_further(spark):
     assert [row[3] for row in found[3:]] == pytest.approx(purities)
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    verdicts = {"bad": "block", "good": "allow"}
+    cases = [("/x" * depth + f"/{label}", label) for depth in (8, 600) for label in verdicts]
+    rows = []
+    for n, (path, label) in enumerate(cases):
+        folder = f"http://site{n // 2}.example{path}"
+        rows += [(None, f"{folder}/{page}", None, None, label) for page in range(12)]
+        rows.append((n, f"{folder}/77"))
+    judged = judge_urls(pages(spark, rows), F.col("label") == "bad").where("page_id >= 0")
+    expected = [(n, path + "/{n}", verdicts[label]) for n, (path, label) in enumerate(cases)]
+    assert rows_of(judged, "page_id", "template", "verdict") == expected
+
+
 def test_terms_label_only_whole_words(spark):
     rows = pages(spark, [(1, "http://Free-BETS.example"), (2, "http://alphabets.example"), (3,)])
     labels = rows.select("page_id", mentions(rows.url, ["bets"]).alias("bad"))
