@@ -72,10 +72,11 @@ class Syncmers:
     def _per_anchor(self, text: Column, result: Callable[[Column, Column], Column]) -> Column:
         def from_bytes(data: Column) -> Column:
             starts = once(self._inner_hashes(data), self._syncmer_starts)
-            starts = once(starts, lambda found: _or_else(found, F.array(F.lit(0))))
             anchors = F.transform(
                 starts, lambda at: result(at, F.xxhash64(F.substring(data, at + 1, self.k)))
             )
+            whole_text = F.array(result(F.lit(0), F.xxhash64(data)))
+            anchors = once(anchors, lambda found: _or_else(found, whole_text))
             return F.when(F.length(data) > 0, anchors).otherwise(F.array())
 
         return once(text.cast("binary"), from_bytes)

@@ -44,6 +44,24 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert found == pytest.approx([1, 1, 1, 0, 0, 1 / 3], abs=0.04)
 
 
+def test_a_text_without_a_syncmer_is_hashed_whole(spark):
+    texts = [Writer(seed).text(20)[: 24 + seed % 14] for seed in range(140)]
+    parts = {(f"{text}{end}"[at : at + 8],) for text in texts for end in "!?" for at in range(31)}
+    rank = dict(frame(spark, "part string", parts).select("part", F.hash("part")).collect())
+
+    def has_syncmer(text):
+        ranks = [rank[text[at : at + 8]] for at in range(len(text) - 7)]
+        windows = [ranks[at : at + 17] for at in range(len(text) - 23)]
+        return any(min(inner) in (inner[0], inner[-1]) for inner in windows)
+
+    pairs = [(f"{text}!", f"{text}?") for text in texts]
+    pairs = [pair for pair in pairs if not any(map(has_syncmer, pair))]
+    assert len(pairs) > 20
+    same = [(one, one) for one, _ in pairs]
+    found = compared(spark, pairs + same, likeness, Syncmers().fingerprint)
+    assert found == [0] * len(pairs) + [1] * len(same)
+
+
 def test_shared_spans_locate_moved_passages(spark):
     first, second = Writer(1).text(100), Writer(2, "ab ec id of ug ha je").text(100)
     pairs = [(f"{first}#{second}", f"{second}%%%%{first}"), (first, second), (None, first)]
