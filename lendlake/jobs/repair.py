@@ -16,25 +16,33 @@ from lendlake.storage.tables import Partition, Table
 
 # Sums of doubles depend on the order of their rows, by far less than this fraction.
 _TOLERANCE = 1e-9
+_BUCKETS = 1 << 14
+_IS_STORED = "_is_stored"
 
 
-def repair(table: Table, current: DataFrame, usd_column: str | None = None) -> DataFrame:
+def repair(
+    table: Table, current: DataFrame, usd_column: str | None = None, arranged: bool = False
+) -> DataFrame:
     """Make the table equal `current` by replacing its stale partitions, and return those.
 
     A partition is stale if a row was added, lost, changed or repeated; doubles that agree to nine
     digits are equal. The result has the stored `rows_before` and `rows_after`, and likewise
     `usd_before` and `usd_after` for the sum of a given column.
+
+    Rows that are `arranged` are read from files, with each partition in few tasks. They go
+    straight into the table, without a copy or a shuffle.
     """
     table.recover()
-    differing, only_in_doubles = _differing_partitions(table, current)
+    differing, only_in_doubles, vanished = _differing_partitions(table, current)
     with Scratch.for_session(table.spark, "repair") as scratch:
-        fresh = scratch.save(_within(table, current, differing), "fresh")
-        stale = differing - _equal_within_tolerance(table, fresh, only_in_doubles)
+        fresh = _within(table, current, differing)
+        if not arranged:
+            fresh = scratch.save(fresh, "fresh")
+        stale = differing - _equal_within_tolerance(table, fresh, only_in_doubles, scratch)
         before = scratch.save(_totals(table, stale, usd_column, "before"), "before")
-        refilled = _within(table, fresh, stale)
         if stale:
-            table.replace_partitions(refilled)
-            table.clear(stale - set(table.partitions_of(refilled)))
+            table.replace_partitions(_within(table, fresh, stale), arranged)
+            table.clear(vanished)
         both = stack([before, _totals(table, stale, usd_column, "after")])
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")]
         if usd_column:
@@ -42,42 +50,67 @@ def repair(table: Table, current: DataFrame, usd_column: str | None = None) -> D
         return materialize(both.groupBy(table.partition_by).agg(*totals), "repaired")
 
 
-def _differing_partitions(table: Table, current: DataFrame) -> tuple[set, set]:
-    """The partitions that differ in any bit, and those of them that differ only in doubles.
+def _differing_partitions(table: Table, current: DataFrame) -> tuple[set, set, set]:
+    """The partitions that differ in any bit, that differ only in doubles, and that have vanished.
 
     Each side is reduced to sums of 64-bit row hashes per partition, so no row is shuffled.
     """
-    exact = [name for name, kind in current.dtypes if kind != "double"]
-    hashes = stack(
-        rows.select(
-            table.partition_by,
-            signed(_row_hash(current.columns), F.lit(is_stored)).alias("whole"),
-            signed(_row_hash(exact), F.lit(is_stored)).alias("exact"),
-        )
-        for rows, is_stored in ((table.read(), True), (current, False))
+    sums = (
+        _both(table.read(), current)
+        .groupBy(table.partition_by)
+        .agg(_imbalance(current.columns), _imbalance(_exact(current)), F.bool_and(_IS_STORED))
+        .collect()
     )
-    sums = hashes.groupBy(table.partition_by).sum("whole", "exact").collect()
-    differing = {partition for partition, whole, _ in sums if whole}
-    return differing, differing - {partition for partition, _, exact_sum in sums if exact_sum}
+    differing = {partition for partition, whole, _, _ in sums if whole}
+    only_in_doubles = differing - {partition for partition, _, exact, _ in sums if exact}
+    return differing, only_in_doubles, {partition for partition, *_, gone in sums if gone}
+
 
+def _equal_within_tolerance(
+    table: Table, fresh: DataFrame, partitions: set, scratch: Scratch
+) -> set:
+    """Pair the rows of partitions that agree in all exact columns, and compare their doubles.
 
-def _equal_within_tolerance(table: Table, fresh: DataFrame, partitions: set) -> set:
-    """Pair the rows of partitions that agree in all exact columns, and compare their doubles."""
+    Rows are dealt into buckets by those columns, and only buckets whose hashes differ are paired.
+    """
     if not partitions:
         return set()
-    doubles = [name for name, kind in fresh.dtypes if kind == "double"]
-    exact = [name for name in fresh.columns if name not in doubles]
-    copy = F.row_number().over(Window.partitionBy(*exact).orderBy(*doubles)).alias("copy")
-    sides = {"old": table.read(partitions), "new": _within(table, fresh, partitions)}
-    old, new = (
-        rows.select(F.struct(*exact).alias("key"), copy, F.struct(*doubles).alias(side))
-        for side, rows in sides.items()
-    )
+    exact = _exact(fresh)
+    doubles = [name for name in fresh.columns if name not in exact]
+    bucket = F.xxhash64(table.partition_by, F.pmod(F.xxhash64(*exact), F.lit(_BUCKETS)))
+    rows = _both(table.read(partitions), _within(table, fresh, partitions))
+    rows = rows.withColumn("_bucket", bucket)
+    sums = rows.groupBy("_bucket").agg(_imbalance(fresh.columns).alias("imbalance"))
+    differing = scratch.save(sums.where("imbalance != 0").select("_bucket"), "buckets")
+
+    copy = F.row_number().over(Window.partitionBy("key", _IS_STORED).orderBy("doubles"))
+    sides = {"old": F.col(_IS_STORED), "new": ~F.col(_IS_STORED)}
     close = reduce(and_, (_close(F.col(f"old.{name}"), F.col(f"new.{name}")) for name in doubles))
-    changed = old.join(new, ["key", "copy"]).where(~close)
+    changed = (
+        rows.join(differing, "_bucket", "left_semi")
+        .select(F.struct(*exact).alias("key"), _IS_STORED, F.struct(*doubles).alias("doubles"))
+        .repartition("key")
+        .withColumn("copy", copy)
+        .groupBy("key", "copy")
+        .agg(*[F.max(F.when(side, F.col("doubles"))).alias(name) for name, side in sides.items()])
+        .where(~close)
+    )
     return partitions - set(table.partitions_of(changed.select("key.*")))
 
 
+def _exact(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind != "double"]
+
+
+def _both(stored: DataFrame, current: DataFrame) -> DataFrame:
+    sides = {True: stored.select(current.columns), False: current}
+    return stack(rows.withColumn(_IS_STORED, F.lit(side)) for side, rows in sides.items())
+
+
+def _imbalance(columns: Sequence[str]) -> Column:
+    return F.sum(signed(_row_hash(columns), F.col(_IS_STORED)))
+
+
 def _close(old: Column, new: Column) -> Column:
     near = F.abs(old - new) < _TOLERANCE * F.greatest(F.abs(old), F.abs(new))
     return old.eqNullSafe(new) | F.coalesce(near, F.lit(False))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from lendlake.plans.ledger import EXACT_COLUMNS
 from lendlake.settings import Settings
 from lendlake.sources.inputs import Inputs
 from lendlake.storage.compaction import compact, fragmented
+from lendlake.storage.scratch import Scratch
 from lendlake.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -26,7 +28,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """How a warehouse table is built, and from which raw inputs and other tables."""
+    """How a warehouse table is built, and from which raw inputs and other tables.
+
+    A full build that is `arranged` has each day's rows in few tasks. One that is `expanded` only
+    spells out far fewer stored rows, so it is cheaper to compute again than to keep.
+    """
 
     build: Callable[[Datasets, date | None], DataFrame]
     inputs: tuple[str, ...]
@@ -34,6 +40,8 @@ class TableSpec:
     usd_column: str
     day_column: str = "day"
     unpublished: tuple[str, ...] = ()
+    arranged: bool = False
+    expanded: bool = False
 
 
 # In build order: every table comes after those that it reads.
@@ -66,10 +74,12 @@ TABLES: Mapping[str, TableSpec] = {
         usd_column="usd_supply",
     ),
     "daily_user_stats": TableSpec(
-        build=Datasets.build_user_stats,
+        build=partial(Datasets.build_user_stats, by_day=True),
         inputs=("user_events", "borrower_fees", "wallet_status"),
         upstream=("daily_market_info", "all_user_transactions"),
         usd_column="supply_balance_usd",
+        arranged=True,
+        expanded=True,
     ),
 }
 
@@ -148,8 +158,11 @@ class Warehouse:
         """
         rewritten = []
         for name in self._checked_selection(select, inputs):
-            spec = TABLES[name]
-            stale = repair(self.tables[name], self._build(name, inputs, settings), spec.usd_column)
+            spec, table = TABLES[name], self.tables[name]
+            with Scratch.for_session(table.spark, "current") as scratch:
+                rows = self._build(name, inputs, settings)
+                current = rows if spec.expanded else scratch.save(rows)
+                stale = repair(table, current, spec.usd_column, spec.arranged)
             days = stale.withColumnRenamed(spec.day_column, "day")
             rewritten.append(days.select(F.lit(name).alias("table_name"), "*"))
         return stack(rewritten)
@@ -203,7 +216,7 @@ class Warehouse:
     def _write(self, name: str, inputs: Inputs, settings: Settings, full_refresh: bool) -> Outcome:
         table = self.tables[name]
         if full_refresh or not table.exists():
-            table.overwrite(self._build(name, inputs, settings))
+            table.overwrite(self._build(name, inputs, settings), TABLES[name].arranged)
             return Outcome.BUILT
         table.replace_partitions(self._build(name, inputs, settings, settings.refresh_start))
         window = [settings.as_of - back * DAY for back in range(settings.lookback_days + 1)]

@@ -12,11 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.operators.rows import stack
+from lendlake.storage.scratch import materialize
+
+# So many rows of days can be sorted or grouped in the memory of one task.
+DAYS_PER_TASK = 1_000_000
+_FEWEST_READS, _MOST_READS = 8, 64
 
 
 def by_day(keys: Sequence[str]) -> WindowSpec:
@@ -149,11 +155,31 @@ def months_between(first: Column, last: Column) -> Column:
 
 def expand_to_days(stretches: DataFrame, first_day: date | None, last_day: date) -> DataFrame:
     """Repeat each stretch for every `day` on which it holds within the period."""
-    first = F.greatest("day", F.lit(first_day).cast("date"))
-    last = F.least(F.date_sub("next_update_day", 1), F.lit(last_day))
+    first, last = F.greatest("day", F.lit(first_day).cast("date")), _last_held(last_day)
     return stretches.withColumn("day", days_between(first, last)).drop("next_update_day")
 
 
+def expand_by_day(stretches: DataFrame, last_day: date) -> DataFrame:
+    """The rows of `expand_to_days` for all history, with the rows of a day in few tasks.
+
+    The stretches are stored and read several times, and each of n readings yields every nth day.
+    So the days, which are many times larger, can be written to large files without a shuffle.
+    """
+    stored, last = materialize(stretches, "stretches"), _last_held(last_day)
+    length = F.greatest(F.date_diff(last, "day") + 1, F.lit(0))
+    count, days = stored.agg(F.count("*"), F.zeroifnull(F.sum(length))).first()
+    # Spark would run a union of single partitions as one task.
+    parts = max(ceil(count / DAYS_PER_TASK), 2)
+    reads = min(max(ceil(days / (parts * DAYS_PER_TASK)), _FEWEST_READS), _MOST_READS)
+
+    def every_nth_day(remainder: int) -> DataFrame:
+        first = F.date_add("day", F.pmod(remainder - F.unix_date("day"), F.lit(reads)))
+        dates = F.when(first <= last, F.sequence(first, last, F.expr(f"INTERVAL {reads} DAYS")))
+        return stored.coalesce(parts).withColumn("day", F.explode(dates))
+
+    return stack(map(every_nth_day, range(reads))).drop("next_update_day")
+
+
 def on_days(stretches: DataFrame, days: Sequence[date]) -> DataFrame:
     """Repeat each stretch for those of the given days on which it holds."""
     holds = F.filter(F.lit(list(days)), lambda d: covers(F.col("day"), F.col("next_update_day"), d))
@@ -184,5 +210,9 @@ def join_adjacent(stretches: DataFrame, keys: Sequence[str], values: Sequence[st
     )
 
 
+def _last_held(last_day: date) -> Column:
+    return F.least(F.date_sub("next_update_day", 1), F.lit(last_day))
+
+
 def _state(timeline: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in timeline.columns if name not in (*keys, "next_update_day")])

@@ -223,7 +223,7 @@ class Datasets:
             self.settings,
         )
 
-    def build_user_stats(self, since: date | None = None) -> DataFrame:
+    def build_user_stats(self, since: date | None = None, by_day: bool = False) -> DataFrame:
         """The rows of `daily_user_stats` from a day on. Balances come from all history."""
         return user_stats.daily_user_stats(
             self.ledger_entries,
@@ -233,6 +233,7 @@ class Datasets:
             self.segment_history,
             self.settings,
             since,
+            by_day,
         )
 
     def _dated_from(self, since: date | None) -> Datasets:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import flag
 from lendlake.keys import POSITION, WALLET
-from lendlake.operators.timelines import expand_to_days
+from lendlake.operators.timelines import expand_by_day, expand_to_days
 from lendlake.plans import positions
 from lendlake.plans.actions import ACTIONS
 from lendlake.plans.fees import PAYER, fee_columns
@@ -51,12 +51,16 @@ def daily_user_stats(
     segment_history: DataFrame,
     settings: Settings,
     since: date | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """One row per position and day on which it has a positive USD balance or is active.
 
     This is by far the largest table: positions times days. Shares, debt, fees and segments are
     therefore merged while each still has one row per change, and closed positions are dropped,
     before anything is expanded to days. The ledger is scanned once.
+
+    The rows of a wallet share a task, which suits reports. With `by_day`, those of a full build
+    are arranged by day instead, which suits storing them.
     """
     activity = materialize(positions.daily_activity(entries, since), "activity")
     held = activity.where("has_pool").select(*POSITION).distinct()
@@ -67,7 +71,10 @@ def daily_user_stats(
         fees=held.join(fee_timeline, PAYER),
         segments=held.join(segment_history, WALLET),
     )
-    days = expand_to_days(_cut_closed(stretches), since, settings.as_of)
+    if by_day and since is None:
+        days = expand_by_day(_cut_closed(stretches), settings.as_of)
+    else:
+        days = expand_to_days(_cut_closed(stretches), since, settings.as_of)
 
     today = F.when(F.col("state.day") == F.col("day"), F.col("state"))
     did = {action: flag(today[f"daily_{action}"] > 0) for action in ACTIONS}

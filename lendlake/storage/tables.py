@@ -76,10 +76,13 @@ class Table:
         """The partitions that the rows fall into; the calendar or bucket count bounds the list."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make the rows the whole table."""
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Make the rows the whole table.
+
+        Rows are `arranged` if each partition's are in few tasks already, and need no shuffle.
+        """
         self._refuse_foreign_folder()
-        self._write(rows, "overwrite", "static")
+        self._write(rows, "overwrite", "static", arranged)
         self._schema_file.create_text(rows.schema.json())
 
     def prepare(self, schema: StructType) -> None:
@@ -96,10 +99,10 @@ class Table:
         self.prepare(rows.schema)
         self._write(rows, "append", "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions for which there are rows, which come from other tables."""
         self.prepare(rows.schema)
-        self._write(rows, "overwrite", "dynamic")
+        self._write(rows, "overwrite", "dynamic", arranged)
 
     def clear(self, partitions: Collection[Partition]) -> None:
         """Leave the partitions without rows."""
@@ -163,17 +166,19 @@ class Table:
                     self._last_change.write_text(ticket["change"])
                 ticket_file.move_to(self._pending / ticket["staging"] / "published.json")
 
-    def _write(self, rows: DataFrame, mode: str, overwrite_scope: str) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, overwrite_scope: str, arranged: bool = False
+    ) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         if FILE_NUMBER in rows.columns:
-            arranged = rows.repartition(self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
-        else:
-            arranged = rows.hint("rebalance", self.partition_by)
+            rows = rows.repartition(self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+        elif not arranged:
+            rows = rows.hint("rebalance", self.partition_by)
         # Hadoop commits all finished task files in an attempt's work folder, even those that a
         # killed write left there. An attempt number of its own keeps this write from adopting them.
         attempt = secrets.randbits(31)
         (
-            arranged.write.mode(mode)
+            rows.write.mode(mode)
             .option("mapreduce.job.application.attempt.id", attempt)
             .option("partitionOverwriteMode", overwrite_scope)
             .option("maxRecordsPerFile", self.rows_per_file)

@@ -195,3 +195,15 @@ def test_latest_row_orders_nulls_lowest_but_keeps_a_null_value(spark):
     rows = [(1, None, 9), (1, 1, 8), (1, 2, None), (2, 1, None), (2, 1, 0)]
     latest = latest_per_key(frame(spark, "key int, step int, v int", rows), ["key"], ["step", "v"])
     assert rows_of(latest) == [(1, 2, None), (2, 1, 0)]
+
+
+def test_expanding_by_day_gives_the_same_rows_with_each_day_in_few_tasks(spark, draw):
+    starts = [draw.randrange(1, 50) for _ in range(200)]
+    rows = [
+        (key, day(start), draw.choice([None, day(start + draw.randrange(1, 20))]))
+        for key, start in enumerate(starts)
+    ]
+    stretches = frame(spark, "key int, day date, next_update_day date", rows).repartition(6)
+    days = timelines.expand_by_day(stretches, day(40))
+    assert rows_of(days) == rows_of(timelines.expand_to_days(stretches, None, day(40)))
+    assert len(set(rows_of(days.select("day", F.spark_partition_id())))) <= 2 * 40

@@ -14,6 +14,7 @@ from lendlake.sources.schemas import SchemaError
 from lendlake.storage.tables import Table
 from tests.build import ANN, COMPTROLLER, MARKET_A, World, at, day, rows_of
 from tests.faults import files_by_partition, stop_once
+from tests.shuffles import record_writes, shuffled_rows
 
 
 def three_days() -> World:
@@ -188,3 +189,11 @@ def test_nothing_is_written_for_a_bad_selection_or_input(spark, world, tmp_path)
     with pytest.raises(SchemaError, match="borrower_fees"):
         empty.run(Inputs(lambda name: inputs[name].drop("fee_day")), DEFAULTS)
     assert not list(tmp_path.iterdir())
+
+
+def test_a_repair_writes_daily_positions_once_and_shuffles_none(spark, warehouse, monkeypatch):
+    written = record_writes(monkeypatch, "supply_balance_usd")
+    warehouse.repair(five_days_with_a_late_transfer().inputs(spark), DEFAULTS.on(day(5)))
+    assert [shuffled_rows(rows, "user") for rows in written] == [0]
+    repaired = by_day(warehouse, "daily_user_stats", "supply_balance")
+    assert repaired == approx([105, 126, 105, 105, 105])
