@@ -104,14 +104,18 @@ def position_stretches(
 
     The state has the lifetime totals, the `shares`, and those `details` of the day's activity that
     the caller needs. A wallet's stretches, at most one per market and day, share a partition, so
-    its days can later be summed up without a shuffle.
+    its days can later be summed up without a shuffle. The running totals use that shuffle too.
     """
-    shares = F.col("share_balance").cast("double").alias("shares")
-    running = with_running_state(activity)
-    state = running.select(*POSITION, "day", "opened", shares, *TOTALS, *details)
+    flows = ["raw", "net_shares", "has_pool"]
+    state = activity.select(*POSITION, "day", *dict.fromkeys([*flows, *details]))
     debt = debts.select(*POSITION, "day", F.col("account_borrows").cast("double").alias("raw"))
     merged = merge_timelines(POSITION, spread_by="user", state=state, debt=debt, **others)
-    return merged.where(F.col("state.opened"))
+
+    today = F.when(F.col("state.day").eqNullSafe(F.col("day")), F.col("state"))
+    running = with_running_state(merged.withColumns({name: today[name] for name in flows}))
+    shares = F.col("share_balance").cast("double").alias("shares")
+    totals = F.struct("state.day", "opened", shares, *TOTALS, *(f"state.{d}" for d in details))
+    return running.where("opened").withColumn("state", totals).select(merged.columns)
 
 
 def with_balances(position_days: DataFrame, market_info: DataFrame) -> DataFrame:
