@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import round_half_away, scale_down, share_difference, sum_if
+from lendlake.functions.packing import packed, unpacked
 from lendlake.functions.times import DAY
 from lendlake.keys import MARKET, MARKET_DAY, POSITION
 from lendlake.operators.rows import latest_per_key
@@ -44,15 +45,27 @@ def daily_activity(entries: DataFrame, since: date | None = None) -> DataFrame:
         amount = F.when((action == name) & decimals.isNotNull(), F.col("amount"))
         totals.append(F.try_sum(amount).alias(f"exact_{name}"))
         totals.append(F.sum(amount.cast("double")).alias(f"rough_{name}"))
-    days = entries.groupBy(*POSITION, _day_or_opening(F.col("day"), since)).agg(
+    transaction = F.when(_counts_as_transaction(since), F.col("tx_hash"))
+    entries = entries.withColumns(
+        {
+            "user": packed(F.col("user")),
+            "tx_hash": packed(transaction),
+            "day": _day_or_opening(F.col("day"), since),
+        }
+    )
+    if since is None:
+        # A position has few entries a day. Their partial totals are larger than they are, and the
+        # distinct count would shuffle those twice.
+        entries = entries.repartition(*POSITION, "day")
+    days = entries.groupBy(*POSITION, "day").agg(
         *totals,
         sum_if(action == TRANSFER_IN, F.col("transferred_shares")).alias("transfer_in"),
         sum_if(action == TRANSFER_OUT, F.col("transferred_shares")).alias("transfer_out"),
-        F.count_distinct(F.when(_counts_as_transaction(since), F.col("tx_hash"))).alias("num_txs"),
+        F.count_distinct("tx_hash").alias("num_txs"),
         F.max(decimals).alias("decimals"),
         F.bool_or(F.col("pool").isNotNull()).alias("has_pool"),
     )
-    return days.select(
+    return days.withColumn("user", unpacked(F.col("user"))).select(
         *POSITION,
         "day",
         *[_tokens(_raw_total(name)).alias(f"daily_{name}") for name in ACTIONS],

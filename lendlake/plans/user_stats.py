@@ -72,7 +72,8 @@ def daily_user_stats(
         segments=held.join(segment_history, WALLET),
     )
     if by_day and since is None:
-        days = expand_by_day(_cut_closed(stretches), settings.as_of)
+        # A wallet's positions compress better side by side.
+        days = expand_by_day(_cut_closed(stretches).sortWithinPartitions("user"), settings.as_of)
     else:
         days = expand_to_days(_cut_closed(stretches), since, settings.as_of)
 

@@ -32,3 +32,13 @@ def test_running_totals_share_the_shuffle_that_merges_in_the_debts(spark, world)
         (day(2), 10, 10, 7),
         (day(3), 15, 10, 7),
     }
+
+
+def test_daily_activity_shuffles_each_entry_at_most_once(spark, world):
+    entries = materialize(holders(spark, world, wallets=5, days=3).ledger_entries, "entries")
+    activity = positions.daily_activity(entries)
+    assert shuffled_rows(activity, "user") <= entries.count()
+    assert set(rows_of(activity, "day", "num_txs", "net_shares")) == {
+        (day(1), 1, 10),
+        (day(3), 0, 5),
+    }
