@@ -66,6 +66,7 @@ TABLES: Mapping[str, TableSpec] = {
         usd_column="amount_usd",
         day_column="evt_block_date",
         unpublished=tuple(EXACT_COLUMNS),
+        arranged=True,
     ),
     "daily_market_stats": TableSpec(
         build=Datasets.build_market_stats,

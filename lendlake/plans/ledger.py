@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import scale_down
+from lendlake.functions.packing import packed, unpacked
 from lendlake.keys import MARKET_DAY, WALLET
 from lendlake.operators.lookups import interval_lookup
 from lendlake.operators.rows import stack
@@ -16,6 +17,8 @@ from lendlake.settings import Settings
 
 # Stored beside the published doubles, so that balances built from the ledger close to exactly 0.
 EXACT_COLUMNS = ["amount", "underlying_token_decimals", "transferred_shares"]
+# These make up most of a shuffled row.
+_PACKED = ["user", "tx_hash"]
 
 
 def entries(actions: DataFrame, legs: DataFrame) -> DataFrame:
@@ -72,7 +75,9 @@ def all_user_transactions(
 ) -> DataFrame:
     """The ledger as it is stored. An entry on an unpriced day stays, without amounts."""
     flagged = with_emode(ledger_entries, wallet_status, settings)
-    return with_usd_value(flagged, market_info, prices_minute, settings).select(
+    slim = flagged.withColumns({name: packed(F.col(name)) for name in _PACKED})
+    valued = with_usd_value(slim, market_info, prices_minute, settings)
+    return valued.withColumns({name: unpacked(F.col(name)) for name in _PACKED}).select(
         "action",
         F.col("blockchain").alias("chain"),
         "evt_block_time",

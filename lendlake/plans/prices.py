@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import is_finite
 from lendlake.functions.times import MINUTE, floor_time, moment
 from lendlake.keys import MARKET, MARKET_DAY, TOKEN
-from lendlake.operators.lookups import lookup_join
+from lendlake.operators.rows import stack
 from lendlake.settings import PriceSeries, Settings, SpikeRule
 
 _SERIES_TYPE = "struct<feed:string,blockchain:string,name:string>"
@@ -84,7 +84,8 @@ def with_minute_price(
     """Add the `minute_price` of each event's market in the minute of its `evt_block_time`.
 
     It is null if that very minute has no sound price or the market has no row for the day. The
-    feed is cut down to lent tokens, and freed of its repeats, before it meets the events.
+    feed is cut down to lent tokens before it meets the events. Both are shuffled into ranges of
+    time, so the result can be stored by day without another shuffle.
     """
     lent = priced_days.select(
         *MARKET_DAY, F.col("underlying_token_address").alias("contract_address")
@@ -93,11 +94,16 @@ def with_minute_price(
         prices_minute.where(F.col("price").isNotNull() & ~is_known_spike(settings))
         .withColumn("day", F.to_date("price_time"))
         .join(lent, [*TOKEN, "day"])
-        .groupBy(*MARKET, F.col("price_time").alias("minute"))
-        .agg(F.max("price").alias("minute_price"))
+        .selectExpr(*MARKET, "price_time AS minute", "price AS _quote")
     )
     timed = events.withColumn("minute", floor_time(F.col("evt_block_time"), MINUTE))
-    return lookup_join(timed, quotes, [*MARKET, "minute"]).drop("minute")
+    return (
+        stack([timed, quotes])
+        .repartitionByRange("minute")
+        .withColumn("minute_price", F.max("_quote").over(Window.partitionBy("minute", *MARKET)))
+        .where(F.isnull("_quote"))
+        .drop("minute", "_quote")
+    )
 
 
 def positive_ticks(prices_minute: DataFrame) -> DataFrame:

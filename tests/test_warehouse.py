@@ -197,3 +197,11 @@ def test_a_repair_writes_daily_positions_once_and_shuffles_none(spark, warehouse
     assert [shuffled_rows(rows, "user") for rows in written] == [0]
     repaired = by_day(warehouse, "daily_user_stats", "supply_balance")
     assert repaired == approx([105, 126, 105, 105, 105])
+
+
+def test_a_rebuilt_ledger_is_not_shuffled_again_once_it_is_priced(spark, warehouse, monkeypatch):
+    name = "all_user_transactions"
+    before, written = rows_of(warehouse.read(name)), record_writes(monkeypatch, "amount_usd")
+    warehouse.run(three_days().inputs(spark), DEFAULTS.on(day(3)), [name], full_refresh=True)
+    assert [shuffled_rows(rows, "amount_usd") for rows in written] == [0]
+    assert rows_of(warehouse.read(name)) == before
