@@ -6,6 +6,7 @@ import pytest
 from pytest import approx
 
 from lendlake.audits.queries import warehouse_table_checks
+from lendlake.audits.tables import check_tables
 from lendlake.jobs.warehouse import TABLES, Outcome, RunFailed, Warehouse
 from lendlake.plans import ledger
 from lendlake.settings import DEFAULTS
@@ -205,3 +206,21 @@ def test_a_rebuilt_ledger_is_not_shuffled_again_once_it_is_priced(spark, warehou
     warehouse.run(three_days().inputs(spark), DEFAULTS.on(day(3)), [name], full_refresh=True)
     assert [shuffled_rows(rows, "amount_usd") for rows in written] == [0]
     assert rows_of(warehouse.read(name)) == before
+
+
+def test_the_table_checks_shuffle_only_the_keys_that_may_repeat(spark):
+    rows = spark.range(1003).selectExpr(
+        "'bnb' AS blockchain",
+        "'market' AS vtoken_address",
+        "string(nullif(id % 1000, 0)) AS user",
+        "DATE '2023-10-01' AS day",
+        "id - 2.0D AS supply_balance",
+        "1.0D AS supply_balance_usd",
+    )
+    checks = check_tables({"daily_user_stats": rows})
+    assert shuffled_rows(checks, "user") <= 6
+    assert rows_of(checks, "rule", "failing_rows", "row_count") == [
+        ("negative_balance", 2, 1003),
+        ("repeated_key", 3, 1003),
+        ("unvalued_balance", 0, 1003),
+    ]
