@@ -21,7 +21,7 @@ from lendlake.settings import Settings
 from lendlake.sources.inputs import Inputs
 from lendlake.storage.compaction import compact, fragmented
 from lendlake.storage.scratch import Scratch
-from lendlake.storage.tables import Table
+from lendlake.storage.tables import COMPRESSION, Table
 
 log = logging.getLogger(__name__)
 
@@ -162,7 +162,7 @@ class Warehouse:
             spec, table = TABLES[name], self.tables[name]
             with Scratch.for_session(table.spark, "current") as scratch:
                 rows = self._build(name, inputs, settings)
-                current = rows if spec.expanded else scratch.save(rows)
+                current = rows if spec.expanded else scratch.save(rows, compression=COMPRESSION)
                 stale = repair(table, current, spec.usd_column, spec.arranged)
             days = stale.withColumnRenamed(spec.day_column, "day")
             rewritten.append(days.select(F.lit(name).alias("table_name"), "*"))

@@ -31,9 +31,11 @@ class Scratch:
         file_system.deleteOnExit(path)
         return scratch
 
-    def save(self, rows: DataFrame, name: str = "rows") -> DataFrame:
+    def save(
+        self, rows: DataFrame, name: str = "rows", compression: str | None = None
+    ) -> DataFrame:
         """Write the rows into this folder and return them as read back."""
-        rows.write.parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}", compression=compression)
         return self._location.spark.read.schema(rows.schema).parquet(f"{self.path}/{name}")
 
     def remove(self) -> None:

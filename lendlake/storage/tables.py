@@ -17,6 +17,8 @@ from lendlake.storage.scratch import Scratch
 Partition = date | int | None
 
 ROWS_PER_FILE = 1_000_000
+# Addresses and hashes are hexadecimal text, which this codec halves and Snappy leaves as it is.
+COMPRESSION = "zstd"
 # Rows that bring this column along are written to one file per partition and value of it.
 FILE_NUMBER = "_file_number"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -183,7 +185,7 @@ class Table:
             .option("partitionOverwriteMode", overwrite_scope)
             .option("maxRecordsPerFile", self.rows_per_file)
             .partitionBy(self.partition_by)
-            .parquet(self.location.path)
+            .parquet(self.location.path, compression=COMPRESSION)
         )
 
     def _clear_folders(self, names: Sequence[str]) -> None:

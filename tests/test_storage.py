@@ -166,3 +166,10 @@ def test_only_the_last_two_generations_are_kept(rows):
     assert rows_of(second.union(third), "value") == [(1,), (2,)]
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         first.collect()
+
+
+def test_hexadecimal_hashes_are_stored_in_little_more_than_half_their_length(spark, tmp_path):
+    table, count = Table(spark, f"{tmp_path}/table"), 20_000
+    tx_hash = F.sha2(F.col("id").cast("string"), 256).alias("tx_hash")
+    table.replace_partitions(spark.range(count).select(F.lit(day(1)).alias("day"), tx_hash))
+    assert sum(table.folder_of(day(1)).file_sizes()) < 40 * count
