@@ -56,7 +56,11 @@ def covers(start: Column, end: Column, point: Column) -> Column:
 
 
 def merge_timelines(
-    keys: Sequence[str], *, spread_by: str | None = None, **timelines: DataFrame
+    keys: Sequence[str],
+    *,
+    spread_by: str | None = None,
+    tasks: int | None = None,
+    **timelines: DataFrame,
 ) -> DataFrame:
     """Stretches during which none of the timelines changes.
 
@@ -65,13 +69,14 @@ def merge_timelines(
     to null stays null instead of reviving an older one. It all takes one shuffle and one sort.
 
     `spread_by` names one of the keys to shuffle by, so that later groupings by it need no shuffle.
+    `tasks` fixes the size of that shuffle, for stretches that will be expanded to many more rows.
     """
     changes = stack(
         timeline.select(*keys, "day", _state(timeline, keys).alias(name))
         for name, timeline in timelines.items()
     )
     if spread_by:
-        changes = changes.repartition(spread_by)
+        changes = changes.repartition(tasks, spread_by) if tasks else changes.repartition(spread_by)
     in_force = {name: F.last(name, ignorenulls=True).over(so_far(keys)) for name in timelines}
     stretches = with_next_update(changes.withColumns(in_force), keys)
     superseded = F.coalesce(F.col("next_update_day") == F.col("day"), F.lit(False))
@@ -153,6 +158,19 @@ def months_between(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, months))
 
 
+def tasks_for_days(
+    timeline: DataFrame, keys: Sequence[str], first_day: date | None, last_day: date
+) -> int:
+    """Enough tasks to hold a row for each key and day of the period, and to use all cores.
+
+    Spark sizes tasks by the stretches that it shuffles, however many days they stand for.
+    """
+    first = F.greatest(F.min("day"), F.lit(first_day).cast("date"))
+    rows = F.approx_count_distinct(F.xxhash64(*keys)) * (F.date_diff(F.lit(last_day), first) + 1)
+    needed = ceil(timeline.select(F.zeroifnull(rows)).first()[0] / DAYS_PER_TASK)
+    return max(needed, timeline.sparkSession.sparkContext.defaultParallelism)
+
+
 def expand_to_days(stretches: DataFrame, first_day: date | None, last_day: date) -> DataFrame:
     """Repeat each stretch for every `day` on which it holds within the period."""
     first, last = F.greatest("day", F.lit(first_day).cast("date")), _last_held(last_day)

@@ -111,7 +111,11 @@ def debt_history(user_events: DataFrame, since: date | None = None) -> DataFrame
 
 
 def position_stretches(
-    activity: DataFrame, debts: DataFrame, details: Sequence[str] = (), **others: DataFrame
+    activity: DataFrame,
+    debts: DataFrame,
+    details: Sequence[str] = (),
+    tasks: int | None = None,
+    **others: DataFrame,
 ) -> DataFrame:
     """Stretches of each position's `state`, `debt` and other timelines, once its calendar is open.
 
@@ -122,7 +126,9 @@ def position_stretches(
     flows = ["raw", "net_shares", "has_pool"]
     state = activity.select(*POSITION, "day", *dict.fromkeys([*flows, *details]))
     debt = debts.select(*POSITION, "day", F.col("account_borrows").cast("double").alias("raw"))
-    merged = merge_timelines(POSITION, spread_by="user", state=state, debt=debt, **others)
+    merged = merge_timelines(
+        POSITION, spread_by="user", tasks=tasks, state=state, debt=debt, **others
+    )
 
     today = F.when(F.col("state.day").eqNullSafe(F.col("day")), F.col("state"))
     running = with_running_state(merged.withColumns({name: today[name] for name in flows}))

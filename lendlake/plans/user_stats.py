@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.amounts import flag
 from lendlake.keys import POSITION, WALLET
-from lendlake.operators.timelines import expand_by_day, expand_to_days
+from lendlake.operators.timelines import expand_by_day, expand_to_days, tasks_for_days
 from lendlake.plans import positions
 from lendlake.plans.actions import ACTIONS
 from lendlake.plans.fees import PAYER, fee_columns
@@ -64,14 +64,16 @@ def daily_user_stats(
     """
     activity = materialize(positions.daily_activity(entries, since), "activity")
     held = activity.where("has_pool").select(*POSITION).distinct()
+    by_day = by_day and since is None
     stretches = positions.position_stretches(
         activity,
         positions.debt_history(user_events, since),
         details=["num_txs", "net_shares", *positions.DAILY_AMOUNTS],
+        tasks=None if by_day else tasks_for_days(activity, POSITION, since, settings.as_of),
         fees=held.join(fee_timeline, PAYER),
         segments=held.join(segment_history, WALLET),
     )
-    if by_day and since is None:
+    if by_day:
         # A wallet's positions compress better side by side.
         days = expand_by_day(_cut_closed(stretches).sortWithinPartitions("user"), settings.as_of)
     else:

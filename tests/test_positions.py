@@ -1,6 +1,10 @@
 """How much the daily positions make Spark shuffle and hold."""
 
+from pyspark.sql import functions as F
+
+from lendlake.operators import timelines
 from lendlake.plans import positions
+from lendlake.reports.wallets import segment_balance_breakdown
 from lendlake.storage.scratch import materialize
 from tests.build import MARKET_A, address, at, day, rows_of
 from tests.shuffles import shuffled_rows
@@ -42,3 +46,12 @@ def test_daily_activity_shuffles_each_entry_at_most_once(spark, world):
         (day(1), 1, 10),
         (day(3), 0, 5),
     }
+
+
+def test_tasks_are_sized_by_the_days_that_their_stretches_stand_for(spark, world, monkeypatch):
+    monkeypatch.setattr(timelines, "DAYS_PER_TASK", 500, raising=False)
+    stats = holders(spark, world, wallets=400, days=50).user_stats
+    per_task = stats.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 1250
+    total = segment_balance_breakdown(stats).where(F.col("day") == day(50))
+    assert set(rows_of(total, "users", "positions", "supply_usd")) == {(400, 400, 6000)}
