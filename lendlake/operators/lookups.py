@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.rows import stack
 from lendlake.operators.timelines import covers
 from lendlake.storage.scratch import materialize
 
+# The 64-bit words of a bitmap of keys: 2 MB of bits, however many keys there are.
+_BITMAP_WORDS = 1 << 18
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -35,7 +39,8 @@ def interval_lookup(
     A key's range is cut into pages at some of its own boundaries, drawn by hash. A fact finds its
     page among those cuts, and meets only that page's intervals. A key with up to `page_size`
     intervals needs no cut. Beyond that, cuts and pages both grow with the square root of their
-    number, so no key ever pairs all its facts with all its intervals.
+    number, so no key ever pairs all its facts with all its intervals. Facts whose key is known to
+    have no interval are not shuffled.
     """
     start, end, page = F.col("start"), F.col("end"), F.col("_page")
     spans = intervals.where(covers(start, end, start))
@@ -56,12 +61,27 @@ def interval_lookup(
     def holds(span: Column) -> Column:
         return covers(F.coalesce(span["start"], point), span["end"], F.col(point))
 
-    placed = lookup_join(facts, cuts, keys).withColumn("_page", _page_of(F.col(point)))
-    return (
+    candidates, others = _split_by_keys(facts, spans, keys)
+    placed = lookup_join(candidates, cuts, keys).withColumn("_page", _page_of(F.col(point)))
+    found = (
         lookup_join(placed.drop("_cuts"), pages, [*keys, "_page"])
         .withColumn("value", F.array_max(F.filter("_spans", holds)["value"]))
         .drop("_page", "_spans")
     )
+    return stack([found, others])
+
+
+def _split_by_keys(
+    facts: DataFrame, known: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts whose key may be among the known ones, and those whose key certainly is not."""
+    code = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))
+    bitmap = known.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = facts.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_set).select(facts.columns), marked.where(~is_set).select(facts.columns)
 
 
 def _cuts(spans: DataFrame, keys: Sequence[str], page_size: int) -> DataFrame:

@@ -15,6 +15,7 @@ from lendlake.operators.ordered import ordered_scan
 from lendlake.operators.rows import latest_per_key
 from lendlake.operators.sessions import sessionize
 from tests.build import at, day, frame, rows_of
+from tests.shuffles import shuffled_rows
 
 
 @pytest.fixture
@@ -207,3 +208,17 @@ def test_expanding_by_day_gives_the_same_rows_with_each_day_in_few_tasks(spark,
     days = timelines.expand_by_day(stretches, day(40))
     assert rows_of(days) == rows_of(timelines.expand_to_days(stretches, None, day(40)))
     assert len(set(rows_of(days.select("day", F.spark_partition_id())))) <= 2 * 40
+
+
+def test_interval_lookup_does_not_shuffle_the_facts_of_keys_without_intervals(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = session.range(5000).selectExpr("nullif(id, 0) AS key", "id % 2 AS point")
+    intervals = session.range(10).selectExpr(
+        "int(nullif(id, 0)) AS key", "0L AS start", "1L AS end", "id AS value"
+    )
+    found = interval_lookup(facts, intervals, ["key"], "point")
+    assert shuffled_rows(found, "point") < 50
+    assert found.count() == 5000
+    matches = rows_of(found.where("value IS NOT NULL"), "key", "value")
+    assert matches == [(None, 0), (2, 2), (4, 4), (6, 6), (8, 8)]
